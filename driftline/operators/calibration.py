@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.ragged import list_offsets, list_values, lockstep
@@ -64,16 +64,37 @@ def with_rolling_calibration(returns: DataFrame, window_rows: int = 60, min_retu
     """Add `n_returns`, `mean`, `stddev` and `drift` over each row and the rows just before it.
 
     The three statistics are null while the window holds fewer than `min_returns` log returns.
+
+    Spark sums a sliding frame afresh for every row. Here the history is cut into blocks as long as the
+    window, so that any window is the tail of one block and the head of the next. Both are running
+    aggregates, and merging their moments (Chan, Golub and LeVeque, 1979) costs the same for any length.
     """
-    trailing = by_date().rowsBetween(1 - window_rows, 0)
-    count = F.count("log_returns").over(trailing)
-    enough = count >= min_returns
-    moments = {
-        "n_returns": count,
-        "mean": F.when(enough, F.avg("log_returns").over(trailing)),
-        "stddev": F.when(enough, F.stddev_samp("log_returns").over(trailing)),
+
+    def running_moments(order: Column) -> Column:
+        so_far = Window.partitionBy("symbol", "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        aggregates = {"n": F.count, "mean": F.avg, "variance": F.var_pop}
+        return F.struct(*(F.zeroifnull(f("log_returns").over(so_far)).alias(name) for name, f in aggregates.items()))
+
+    nothing = F.expr("named_struct('n', 0L, 'mean', 0D, 'variance', 0D)")
+    spans_two_blocks = F.expr(f"_block > 0 AND (_row + 1) % {window_rows} > 0")
+    squares = """_head.n * _head.variance + _tail.n * _tail.variance
+        + pow(_head.mean - _tail.mean, 2) * _head.n * _tail.n / n_returns"""
+    enough = f"n_returns >= {max(min_returns, 2)}"
+    statistics = {
+        "mean": F.expr(f"IF({enough}, (_head.n * _head.mean + _tail.n * _tail.mean) / n_returns, NULL)"),
+        "stddev": F.expr(f"IF({enough}, sqrt(({squares}) / (n_returns - 1)), NULL)"),
     }
-    return returns.withColumns(moments).withColumn("drift", drift(F.col("mean"), F.expr("stddev * stddev")))
+    return (
+        returns.withColumn("_row", F.row_number().over(by_date()) - 1)
+        .withColumn("_block", F.expr(f"_row div {window_rows}"))
+        .withColumn("_tail", running_moments(F.desc("_row")))
+        .withColumn("_head", running_moments(F.asc("_row")))
+        .withColumn("_tail", F.when(spans_two_blocks, F.lag("_tail", window_rows - 1).over(by_date())).otherwise(nothing))
+        .withColumn("n_returns", F.expr("_head.n + _tail.n"))
+        .withColumns(statistics)
+        .withColumn("drift", drift(F.col("mean"), F.expr("stddev * stddev")))
+        .drop("_row", "_block", "_head", "_tail")
+    )
 
 
 def weighted_volatility(series: DataFrame, decay: float = 0.94) -> DataFrame:
@@ -97,7 +118,7 @@ def weighted_volatility(series: DataFrame, decay: float = 0.94) -> DataFrame:
 
 
 def stress_volatility(models: DataFrame, percentages: Sequence[int]) -> DataFrame:
-    """One copy of each model per `volatility_pct`, with `stddev` scaled and `drift` following it."""
+    """One copy of each row per `volatility_pct`, with `stddev` scaled and `drift` following it."""
     return (
         models.withColumn("volatility_pct", F.explode(F.lit(list(percentages))))
         .withColumn("stddev", F.expr("stddev * (volatility_pct / 100)"))

@@ -5,17 +5,24 @@ symbols line up by joining on the quarter, with sixty times fewer rows than a jo
 quarters that all symbols concerned have in common are fetched, so one long history costs nothing extra.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.arrays import array_sum
 from driftline.functions.numeric import nearest_rank
+from driftline.functions.ragged import list_values
 from driftline.operators.portfolios import match
 from driftline.operators.skew import salted_join, spread
 
 QUARTER_DAYS = 92
 MIN_SHARED_DATES = 30
 
+_MOMENTS = (
+    "n bigint, a double, low_a double, high_a double, b double, low_b double, high_b double, "
+    "aa double, bb double, ab double"
+)
 _COMMON_QUARTERS = "IF(first_quarter <= last_quarter, sequence(first_quarter, last_quarter), NULL)"
 
 
@@ -54,13 +61,16 @@ def held_pair_correlations(members: DataFrame, vectors: DataFrame) -> DataFrame:
         quarters = salted_join(quarters, lookup, on, f"symbol_{other}", "left", members.selectExpr(symbol))
 
     pair = ("symbol_a", "symbol_b", "n_portfolios")
-    shared = "inline_outer(filter(arrays_zip(a, b), day -> day.a IS NOT NULL AND day.b IS NOT NULL))"
-    usable = f"count(a) >= {MIN_SHARED_DATES} AND min(a) < max(a) AND min(b) < max(b)"
-    pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
+    moments = quarters.select(*pair, F.arrow_udf(_joint_moments, _MOMENTS)("a", "b").alias("m")).select(*pair, "m.*")
+    # Each quarter's sums are around its own means; `a` and `b` become their distances from the pair's means.
+    weighted = "try_divide(sum(n * {0}) OVER ({1}), sum(n) OVER ({1}))"
+    distances = {side: F.expr(f"{side} - {weighted.format(side, 'PARTITION BY symbol_a, symbol_b')}") for side in "ab"}
+    usable = f"sum(n) >= {MIN_SHARED_DATES} AND min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
+    pearson = "try_divide(sum(ab + n * a * b), sqrt(sum(aa + n * a * a) * sum(bb + n * b * b)))"
     return (
-        quarters.selectExpr(*pair, shared)
+        moments.withColumns(distances)
         .groupBy(*pair)
-        .agg(F.expr("count(a) AS n_dates"), F.expr(f"IF({usable}, {pearson}, NULL) AS correlation"))
+        .agg(F.expr("sum(n) AS n_dates"), F.expr(f"IF({usable}, {pearson}, NULL) AS correlation"))
     )
 
 
@@ -116,6 +126,23 @@ def past_losses(dates: DataFrame, tail_percent: int = 5) -> DataFrame:
     )
 
 
+def _joint_moments(a: pa.Array, b: pa.Array) -> pa.Array:
+    """For each two vectors, over the days that both have: count, means, ranges and centred sums of products."""
+    missing = pa.scalar([None] * QUARTER_DAYS, a.type)
+    sides = {name: list_values(lists.fill_null(missing)).reshape(-1, QUARTER_DAYS) for name, lists in zip("ab", (a, b))}
+    shared = ~np.isnan(sides["a"] + sides["b"])
+    columns, centred = {"n": shared.sum(axis=1)}, {}
+    for name, values in sides.items():
+        known = np.where(shared, values, np.nan)
+        columns[name] = np.where(shared, values, 0).sum(axis=1) / np.maximum(columns["n"], 1)
+        columns[f"low_{name}"] = np.fmin.reduce(known, axis=1, initial=np.inf)
+        columns[f"high_{name}"] = np.fmax.reduce(known, axis=1, initial=-np.inf)
+        centred[name] = np.where(shared, values - columns[name][:, None], 0)
+    for left, right in ("aa", "bb", "ab"):
+        columns[left + right] = np.einsum("ij,ij->i", centred[left], centred[right])
+    return pa.record_batch(columns).to_struct_array()
+
+
 def _quarter_spans(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("symbol").agg(
         F.expr("min(quarter) AS first_quarter"), F.expr("max(quarter) AS last_quarter")

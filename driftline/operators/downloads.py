@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, FloatType, LongType, StructField, StructType
 
 from driftline.functions.numeric import finite_or_null
 from driftline.operators.history import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
@@ -12,10 +13,24 @@ from driftline.operators.versions import latest_per_key
 FILE_NAME = "daily_%s.csv"
 FILE_PATTERN = r"(?s)^(.*/|)daily_([^/]+)\.csv\z"
 HEADER = "timestamp,open,high,low,close,volume"
-LINE_SCHEMA = (
-    "trade_date date, open_price float, high_price float, low_price float, close_price float, volume bigint"
+LINE_SCHEMA = StructType(
+    [
+        StructField("trade_date", DateType()),
+        StructField("open_price", FloatType()),
+        StructField("high_price", FloatType()),
+        StructField("low_price", FloatType()),
+        StructField("close_price", FloatType()),
+        StructField("volume", LongType()),
+    ]
 )
 
+# Spark's casts are lenient: they take `2024-1` for a date, and `1f` or `0x1p3` for a float.
+_WRITTEN_AS = {
+    DateType(): r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    FloatType(): r"^[0-9.eE+ -]+\z",
+    LongType(): r"^[0-9+ -]+\z",
+}
+
 FILE_VERSION = ("fetched_at", "file_path")
 
 # Among a file's lines for one date, the one with the most volume was written last in the day.
@@ -73,7 +88,7 @@ def audit(files: DataFrame) -> DataFrame:
     shaped = (
         _one_task_per_file(files.select("file_path", "file_text"))
         .withColumn("lines", F.when(_is_price_file(), _non_empty_lines()))
-        .withColumn("header_ok", F.get("lines", 0).isin(HEADER, f"﻿{HEADER}"))
+        .withColumn("header_ok", F.get("lines", 0).isin(HEADER, f"\N{BYTE ORDER MARK}{HEADER}"))
     )
     lines = _with_fields(shaped.withColumn("line", F.explode_outer(_below_header(F.col("lines")))))
     dates = lines.groupBy("file_path", "header_ok", "trade_date").agg(
@@ -147,9 +162,10 @@ def _below_header(lines: Column) -> Column:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    date_text = F.regexp_extract("line", r"^((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?:,|\z)", 1)
-    # The CSV parser would take quotes, `1f` or `0x1p3`. Masking foreign characters makes such fields null.
-    numeric_text = F.regexp_replace("line", r"[^0-9.,eE+ -]", "?")
-    fields = {"trade_date": date_text.try_cast("date"), "_fields": F.from_csv(numeric_text, LINE_SCHEMA)}
-    typed = lines.withColumns(fields).select("*", *(f"_fields.{name}" for name in BAR_VALUES)).drop("_fields")
+    """Add the fields of `line` by LINE_SCHEMA. This is stricter than the CSV parser, and twice as fast."""
+    fields = {}
+    for position, field in enumerate(LINE_SCHEMA):
+        text = F.expr(f"get(_texts, {position})" if position else "substring_index(line, ',', 1)")
+        fields[field.name] = F.when(text.rlike(_WRITTEN_AS[field.dataType]), text.try_cast(field.dataType))
+    typed = lines.withColumn("_texts", F.split("line", ",")).withColumns(fields).drop("_texts")
     return typed.withColumns({name: finite_or_null(name) for name in PRICE_COLUMNS})

@@ -14,7 +14,6 @@ from driftline.functions.symbols import symbol_list
 from driftline.operators import downloads, ledgers, scenarios, simulation, trading
 from driftline.operators.calibration import calibrate
 from driftline.operators.history import with_returns
-from driftline.operators.paths import pack
 from driftline.operators.portfolios import explode_symbols
 from driftline.operators.skew import salted_join, spread
 
@@ -90,7 +89,7 @@ def failures(jobs: DataFrame, plan: DataFrame) -> DataFrame:
 def simulate_runs(plan: DataFrame) -> DataFrame:
     """All packed paths of every running job and symbol."""
     grid = simulation.path_grid(plan.where("runs"), F.col("iterations"), RUN_KEY)
-    return pack(simulation.simulate(grid, F.col("days"), F.col("job_id"), RUN_KEY), [*RUN_KEY, "path_no"])
+    return simulation.packed_paths(_with_shocks(grid), RUN_KEY)
 
 
 def summarize_runs(plan: DataFrame, paths: DataFrame) -> DataFrame:
@@ -107,9 +106,8 @@ def with_picks(plan: DataFrame) -> DataFrame:
 
 def trade_runs(plan: DataFrame) -> DataFrame:
     """The ledger of every running job. Only the picked paths are simulated, whatever the iterations."""
-    member = (*RUN_KEY, "slot", "funds")
-    prices = simulation.simulate(spread(with_picks(plan), "job_id"), F.col("days"), F.col("job_id"), member)
-    tracks = pack(prices, [*member, "path_no"])
+    shocks = _with_shocks(spread(with_picks(plan), "job_id"))
+    tracks = simulation.packed_paths(shocks, RUN_KEY, carry=["slot", "funds"])
     return trading.ledger(trading.open_accounts(tracks, ["job_id"], labels=["path_no"]))
 
 
@@ -121,6 +119,10 @@ def outcomes(ledger: DataFrame, failed: DataFrame) -> DataFrame:
     return done.unionByName(failed.select("job_id", "status"), allowMissingColumns=True)
 
 
+def _with_shocks(grid: DataFrame) -> DataFrame:
+    return simulation.with_shocks(grid, days=F.col("days"), seed=F.col("job_id"))
+
+
 def _number(name: str, pattern: str, data_type: str) -> Column:
     """The column cast to a number if all of it matches `pattern`, else null."""
     return F.when(F.col(name).rlike(rf"^{pattern}\z"), F.col(name).try_cast(data_type))

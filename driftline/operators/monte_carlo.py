@@ -74,7 +74,7 @@ def converge_mean_price(
 ) -> DataFrame:
     """Double each symbol's paths until the standard error of its mean last-day price is within `tolerance`.
 
-    The paths are those of `simulation.simulate`; level k holds `first_paths * 2**k` of them. The first
+    The paths are those of `simulation.price_rows`; level k holds `first_paths * 2**k` of them. The first
     pass goes straight to the level that the model's own variance calls for, checking all levels up to
     it. Later passes add two levels for the symbols still open, and no path is simulated twice.
     """

@@ -13,9 +13,10 @@ from driftline.functions.arrays import count_at_most
 from driftline.functions.numeric import is_positive_amount
 
 
-def pack(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pack `day_no, price` rows into one row per `key`. Exact repeats count once."""
-    points = rows.groupBy(*key).agg(F.expr("sort_array(collect_set(struct(day_no, price))) AS points"))
+def pack(rows: DataFrame, key: Sequence[str], has_repeats: bool = False) -> DataFrame:
+    """Pack `day_no, price` rows into one row per `key`. With `has_repeats`, equal rows count once."""
+    collect = F.collect_set if has_repeats else F.collect_list
+    points = rows.groupBy(*key).agg(F.sort_array(collect(F.struct("day_no", "price"))).alias("points"))
     return points.selectExpr(*key, "points.day_no AS days", "points.price AS prices")
 
 
@@ -26,7 +27,7 @@ def unpack(paths: DataFrame, *carried: str) -> DataFrame:
 
 def delivered_paths(rows: DataFrame) -> DataFrame:
     """Pack the usable rows, those with a finite price above 0, by `symbol` and `path_id`."""
-    return pack(rows.where(is_positive_amount("price")), ["symbol", "path_id"])
+    return pack(rows.where(is_positive_amount("price")), ["symbol", "path_id"], has_repeats=True)
 
 
 def past_paths(closes: DataFrame) -> DataFrame:

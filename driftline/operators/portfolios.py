@@ -11,8 +11,8 @@ from driftline.functions.arrays import count_at_most
 from driftline.functions.draws import DEFAULT_SEED, keyed_uniform, path_pick, uniform_rank
 from driftline.functions.numeric import is_positive_amount
 from driftline.functions.symbols import symbol_list
-from driftline.operators.paths import between_days, pack
-from driftline.operators.simulation import simulate
+from driftline.operators.paths import between_days
+from driftline.operators.simulation import packed_paths, with_shocks
 from driftline.operators.skew import rank_within, salted_join, spread
 from driftline.operators.trading import open_accounts
 
@@ -47,7 +47,8 @@ def unmatched(members: DataFrame, per_symbol: DataFrame) -> DataFrame:
 def whole_portfolios(members: DataFrame) -> DataFrame:
     """Keep the portfolios that still have all their members, so that none is traded with fewer."""
     present = F.count("*").over(Window.partitionBy("portfolio_id"))
-    return members.withColumn("_present", present).where("_present = n_symbols").drop("_present")
+    counted = spread(members, "portfolio_id").withColumn("_present", present)
+    return counted.where("_present = n_symbols").drop("_present")
 
 
 def number_paths(paths: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def number_paths(paths: DataFrame) -> DataFrame:
 
 def path_counts(numbered: DataFrame) -> DataFrame:
     """`symbol` and `n_paths` for every symbol of `number_paths`."""
-    return numbered.where("path_no = 1").select("symbol", "n_paths")
+    return numbered.groupBy("symbol").agg(F.expr("count(*) AS n_paths"))
 
 
 def picked_tracks(members: DataFrame, numbered: DataFrame, trials: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -66,10 +67,10 @@ def picked_tracks(members: DataFrame, numbered: DataFrame, trials: int = 1, seed
     return _with_paths(_picks(members, numbered, trials, seed).drop("_first"), numbered, members)
 
 
-def trial_accounts(members: DataFrame, numbered: DataFrame, trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One account per portfolio and `trial`, on the paths of `picked_tracks`.
+def trial_blocks(members: DataFrame, numbered: DataFrame, trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The trials of `picked_tracks` for `trading.trial_results`: one row per portfolio and block of trials.
 
-    Many trials pick the same path. It is shuffled once per block of trials, and shared out afterwards.
+    Many trials pick the same path, so a block holds each path once, with the `trials` that follow it.
     """
     distinct_picks = (
         _picks(members, numbered, trials, seed)
@@ -77,13 +78,7 @@ def trial_accounts(members: DataFrame, numbered: DataFrame, trials: int, seed: i
         .agg(F.collect_list("trial").alias("trials"))
     )
     tracks = spread(_with_paths(distinct_picks, numbered, members), "portfolio_id", "_first")
-    blocks = open_accounts(tracks, ["portfolio_id", "_first"], labels=["trials"])
-    own_members = """transform(
-        filter(members, m -> array_contains(m.trials, trial)),
-        m -> named_struct('slot', m.slot, 'symbol', m.symbol, 'days', m.days, 'prices', m.prices)
-    ) AS members"""
-    per_trial = blocks.withColumn("trial", _trials_of_block(trials))
-    return per_trial.selectExpr("portfolio_id", "trial", "funds", own_members)
+    return open_accounts(tracks, ["portfolio_id", "_first"], labels=["trials"]).drop("_first")
 
 
 def simulated_tracks(
@@ -92,7 +87,7 @@ def simulated_tracks(
     """Every member on one of `paths` simulated paths of its symbol. Each picked path is simulated once."""
     picks = members.withColumn("path_no", path_pick(seed, "portfolio_id", 1, paths).cast("int"))
     wanted = picks.select("symbol", "path_no").distinct().join(models, "symbol")
-    simulated = pack(simulate(spread(wanted, "symbol", "path_no"), days, seed), ["symbol", "path_no"])
+    simulated = packed_paths(with_shocks(spread(wanted, "path_no", "symbol"), days, seed))
     return whole_portfolios(salted_join(picks, simulated, ["symbol", "path_no"], "portfolio_id"))
 
 
@@ -101,9 +96,9 @@ def past_tracks(members: DataFrame, past: DataFrame) -> DataFrame:
 
     A portfolio is left out if any member has no close in the period.
     """
-    joined = salted_join(members, past, ["symbol"], "portfolio_id")
+    joined = salted_join(spread(members, "portfolio_id"), past, ["symbol"], "portfolio_id", demand=members)
     in_period = between_days(joined, F.unix_date("start_date"), F.unix_date("end_date"))
-    return whole_portfolios(spread(in_period.where("size(days) > 0"), "portfolio_id"))
+    return whole_portfolios(in_period.where("size(days) > 0"))
 
 
 def value_over_period(members: DataFrame, past: DataFrame) -> DataFrame:

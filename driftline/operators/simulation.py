@@ -7,11 +7,12 @@ as well as a million symbols do. Counts and seeds may be constants or columns of
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftline.functions.distributions import Quantile, with_shock
 from driftline.functions.draws import DEFAULT_SEED, day_draw, uniform_rank
+from driftline.operators.paths import pack
 from driftline.operators.skew import spread
 
 DEFAULT_DAYS = 20
@@ -51,25 +52,33 @@ def with_growth_factor(draws: DataFrame, quantile: Quantile | None = None) -> Da
     return with_shock(draws, quantile).withColumn("factor", growth_factor(F.col("shock")))
 
 
-def simulate(
-    grid: DataFrame,
-    days: Column | int = DEFAULT_DAYS,
-    seed: Column | int = DEFAULT_SEED,
-    key: Sequence[str] = ("symbol",),
-    quantile: Quantile | None = None,
+def with_shocks(
+    grid: DataFrame, days: Column | int, seed: Column | int = DEFAULT_SEED, quantile: Quantile | None = None
 ) -> DataFrame:
-    """`key, path_no, day_no, price` along every path of `grid`.
+    """One row per path of `grid` and day, with the `shock` that leads to that day: the day before's draw.
 
-    Day 1 is the last close, so `days` days hold one random step fewer. Draws are keyed, so any subset
-    of paths can be simulated alone and comes out as it would among all of them.
+    Draws are keyed, so any subset of paths can be simulated alone and comes out as it would among all.
     """
-    return _compound(with_growth_factor(_with_previous_draws(grid, days, seed), quantile), key)
+    return with_shock(_with_previous_draws(grid, days, seed), quantile)
+
+
+def price_rows(shocks: DataFrame, key: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Compound `with_shocks` rows into `key, path_no, day_no, price`.
+
+    Day 1 is the last close, so a horizon holds one random step fewer than it has days.
+    """
+    return _with_price(shocks, growth_factor(F.col("shock")), key).select(*key, "path_no", "day_no", "price")
+
+
+def packed_paths(shocks: DataFrame, key: Sequence[str] = ("symbol",), carry: Sequence[str] = ()) -> DataFrame:
+    """Like `price_rows`, with one row per path: `key`, `path_no`, the model's `carry` columns, `days` and `prices`."""
+    return pack(_with_price(shocks, growth_factor(F.col("shock")), key), [*key, "path_no", *carry])
 
 
 def resample(
     histories: DataFrame, days: int = DEFAULT_DAYS, paths: int = DEFAULT_PATHS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Like `simulate`, but each step repeats one of the symbol's own past `returns`, chosen uniformly.
+    """Like `price_rows`, but each step repeats one of the symbol's own past `returns`, chosen uniformly.
 
     `histories` has one row per symbol, with its `last_close` and its `returns` in ascending order.
     """
@@ -79,19 +88,21 @@ def resample(
     numbers = F.expr(f"explode(sequence(_first, least(_first + {PATHS_PER_BLOCK - 1}, {paths})))")
     grid = spread(blocks, "symbol", "_first").withColumn("path_no", numbers)
     chosen = F.element_at("returns", uniform_rank(F.col("u"), F.size("returns")).cast("int"))
-    steps = _with_previous_draws(grid, days, seed).withColumn("factor", F.exp(chosen))
-    return _compound(steps, ["symbol", "_first"]).drop("_first")
+    prices = _with_price(_with_previous_draws(grid, days, seed), F.exp(chosen), ["symbol", "_first"])
+    return prices.select("symbol", "path_no", "day_no", "price")
 
 
 def _with_previous_draws(grid: DataFrame, days: Column | int, seed: Column | int) -> DataFrame:
-    """Each day with the draw of the day before, which is the one that leads to it."""
     return with_days(grid, days).withColumn("u", day_draw(seed, F.col("day_no") - 1))
 
 
-def _compound(steps: DataFrame, key: Sequence[str]) -> DataFrame:
-    so_far = Window.partitionBy(*key, "path_no").orderBy("day_no").rowsBetween(Window.unboundedPreceding, 0)
-    price = F.product(F.expr("IF(day_no = 1, last_close, factor)")).over(so_far)
-    return steps.select(*key, "path_no", "day_no", price.alias("price"))
+def _along_path(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key, "path_no").orderBy("day_no")
+
+
+def _with_price(steps: DataFrame, factor: Column, key: Sequence[str]) -> DataFrame:
+    step = F.when(F.expr("day_no = 1"), F.col("last_close")).otherwise(factor)
+    return steps.withColumn("price", F.product(step).over(_along_path(key).rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def _require_count(name: str, count: Column | int) -> None:

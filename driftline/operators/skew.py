@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftline.sources.workspace import materialize
@@ -27,6 +27,15 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *key)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    The estimate comes from file sizes and runs no job. It doesn't see rows multiplied by `explode`.
+    """
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -37,16 +46,21 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join of `rows` to a `lookup` table, where values of `on[0]` may be hot in `rows`.
 
-    Rows of a hot value are split by the hash of their `salt_by` column, and only that value's lookup
-    rows are copied to each part. Hot values are counted in `demand`, a table that is cheaper to
-    compute than `rows` and has much the same mix of values; by default in `rows` itself.
+    A lookup that `is_small` is broadcast. Otherwise the rows of a hot value are split by the hash of
+    their `salt_by` columns, and only that value's lookup rows are copied to each part. Hot values are
+    counted in `demand`, a table that is cheaper to compute than `rows` and has much the same mix of
+    values; by default in `rows` itself.
     """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     # At most MAX_HOT_KEYS rows. A value left off holds under 1 / MAX_HOT_KEYS of all rows, and joins unsplit.
     hot = F.broadcast(_hot_keys(rows if demand is None else demand, on[0]))
-    one_part = F.expr(f"pmod(xxhash64({salt_by}), coalesce(_parts, 1))")
-    every_part = F.expr("explode(sequence(0L, coalesce(_parts, 1) - 1))")
-    split = rows.join(hot, on[0], "left").withColumn("_salt", one_part).drop("_parts")
-    copied = lookup.join(hot, on[0], "left").withColumn("_salt", every_part).drop("_parts")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return spread(side.join(hot, on[0], "left").withColumn("_salt", F.expr(salt)).drop("_parts"), *on, "_salt")
+
+    split = salted(rows, f"pmod(xxhash64({salt_by}), coalesce(_parts, 1))")
+    copied = salted(lookup, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
     return split.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
@@ -59,18 +73,23 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `rank`, from 1 by ascending `order` within each `group`, and `group_size`.
 
-    A ranking window would sort a whole group in one task. Here the rows are range-partitioned, so a
-    large group spans many tasks; each numbers its own stretch, and only the stretches' sizes meet in
-    a window. An empty `group` ranks the whole table. `order` should be unique within a group.
+    A ranking window sorts a whole group in one task, so it is used only if the table `is_small`. Otherwise
+    the rows are range-partitioned, and a large group spans many tasks; each numbers its own stretch, and
+    only the stretches' sizes meet in a window. An empty `group` ranks the whole table. Groups must not
+    be null, and `order` should be unique within a group.
     """
+    if is_small(rows):
+        in_order, whole = _group_windows(group, order)
+        rank = F.row_number().over(in_order).cast("long")
+        return rows.withColumns({"rank": rank, "group_size": F.count("*").over(whole)})
+
     columns = [*group, *order]
     ordered = rows.repartitionByRange(task_count(rows.sparkSession), *columns).sortWithinPartitions(*columns)
     # Range bounds are sampled, so the numbering is stored before two branches rely on it.
     numbered = materialize(ordered.withColumn("_position", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_stretch", F.shiftright("_position", _ROW_NUMBER_BITS))
 
-    in_order = Window.partitionBy(*group).orderBy("_stretch")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order, whole = _group_windows(group, ["_stretch"])
     stretches = (
         numbered.groupBy(*group, "_stretch")
         .agg(F.expr("count(*) AS _size"), F.expr("max(_position) AS _last"))
@@ -83,3 +102,8 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     )
     ranked = numbered.join(stretches, [*group, "_stretch"])
     return ranked.selectExpr(*rows.columns, "_position + _shift AS rank", "group_size")
+
+
+def _group_windows(group: Sequence[str], order: Sequence[str]) -> tuple[WindowSpec, WindowSpec]:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    return in_order, in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -14,8 +14,8 @@ Accounts are independent, though: Spark builds one row for each, as large as its
 horizon, and a task steps through a whole Arrow batch of them at once.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,8 @@ ENTRY_COLUMNS = (
 
 _PATH_FIELDS = ("days", "prices")
 _NESTED_COLUMNS = ("members", "deposits")
-_BYTES_PER_PASS = 16 * 2**20  # of input; trading them takes about fifteen times as much memory
+_TOTALS = "n_symbols int, n_trades bigint, n_rejected bigint, final_cash double"
+_PRICES_PER_PASS = 1_000_000  # trading them takes about 200 MB
 _DAY_BITS = 34  # room for any 32-bit day, and for the liquidation after all of them
 _LIQUIDATION_DAY = 2**32
 
@@ -105,8 +106,20 @@ def ledger(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
 
 def results(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     """One row per account with the totals of its ledger, which never leaves the task."""
-    columns = "n_symbols int, n_trades bigint, n_rejected bigint, final_cash double"
-    return with_profit(_trade(accounts, rule, _Books.totals, columns, per_member=False))
+    return with_profit(_trade(accounts, rule, _Books.totals, _TOTALS, per_member=False))
+
+
+def trial_results(blocks: DataFrame, rule: str = MOMENTUM) -> DataFrame:
+    """Like `results`, for rows that stand for many trials: each member lists the `trials` that it is part of."""
+    require_rule(rule)
+
+    def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for accounts in _accounts_of_trials(batch):
+                yield pa.record_batch(_Books(accounts, rule).totals())
+
+    schema = StructType([*blocks.drop("members").schema, *StructType.fromDDL(f"trial int, {_TOTALS}")])
+    return with_profit(blocks.mapInArrow(trade, schema))
 
 
 def open_positions(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
@@ -223,6 +236,30 @@ def _columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(batch.column_names, batch.columns))
 
 
+def _passes(price_offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut accounts, whose prices start at these offsets, into ranges of a size to trade at once."""
+    starts = np.flatnonzero(np.diff(price_offsets[:-1] // _PRICES_PER_PASS, prepend=-1))
+    return pairwise([*starts.tolist(), len(price_offsets) - 1])
+
+
+def _accounts_of_trials(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Share the members of each block out into one account per trial, a pass at a time."""
+    members = blocks["members"].flatten()
+    member, trial = owners(list_offsets(members.field("trials"))), list_values(members.field("trials"))
+    block = owners(list_offsets(blocks["members"]))[member]
+    order = np.lexsort((member, trial, block))
+    member, trial, block = member[order], trial[order], block[order]
+    offsets = np.append(np.flatnonzero(np.diff(block, prepend=-1) | np.diff(trial, prepend=0)), len(member))
+
+    paths = pa.StructArray.from_arrays([members.field(name) for name in _PATH_FIELDS], _PATH_FIELDS)
+    lengths = np.diff(list_offsets(members.field("prices")))[member]
+    labels = blocks.drop_columns(["members"])
+    for start, end in _passes(np.append(0, lengths.cumsum())[offsets]):
+        bounds = offsets[start : end + 1]
+        own = pa.ListArray.from_arrays(bounds - bounds[0], paths.take(member[bounds[0] : bounds[-1]]))
+        yield pa.record_batch({**_columns(labels.take(block[bounds[:-1]])), "trial": trial[bounds[:-1]], "members": own})
+
+
 def _trade(
     accounts: DataFrame, rule: str, report: Callable[[_Books], dict], columns: str, per_member: bool
 ) -> DataFrame:
@@ -235,8 +272,8 @@ def _trade(
 
     def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            per_pass = math.ceil(batch.num_rows * _BYTES_PER_PASS / batch.nbytes)
-            for start in range(0, batch.num_rows, per_pass):
-                yield pa.record_batch(report(_Books(batch.slice(start, per_pass), rule)))
+            price_offsets = list_offsets(batch["members"].flatten().field("prices"))
+            for start, end in _passes(price_offsets[list_offsets(batch["members"])]):
+                yield pa.record_batch(report(_Books(batch[start:end], rule)))
 
     return accounts.mapInArrow(trade, StructType([*fields, *StructType.fromDDL(columns)]))

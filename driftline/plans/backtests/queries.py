@@ -161,7 +161,7 @@ def strategy_loss_risk(
 ) -> DataFrame:
     """Each portfolio's likely losses under the momentum rule, from `trials` backtests on different picks."""
     members, numbered = inputs.members(spark, data_dir), _numbered_paths(spark, data_dir)
-    return ledgers.loss_risk(trading.results(portfolios.trial_accounts(members, numbered, trials, seed)))
+    return ledgers.loss_risk(trading.trial_results(portfolios.trial_blocks(members, numbered, trials, seed)))
 
 
 def best_portfolios(spark: SparkSession, data_dir: str, *, count: int = 10, trials: int = DEFAULT_TRIALS) -> DataFrame:

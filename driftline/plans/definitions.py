@@ -5,15 +5,25 @@ not whole queries: they read a relation that the including file must define, as
 """
 
 import re
+from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
 def sql_definition(name: str) -> str:
     """The text of `name.sql` with its includes filled in: one statement over the input tables."""
-    for subject in files(__package__).iterdir():
-        source = subject / f"{name}.sql"
-        if subject.is_dir() and source.is_file():
-            return _INCLUDE.sub(lambda include: "\n" + sql_definition(include[1]), source.read_text("utf-8"))
-    raise KeyError(f"no SQL definition is named {name!r}")
+    return _INCLUDE.sub(lambda include: "\n" + sql_definition(include[1]), _sources()[name].read_text("utf-8"))
+
+
+def has_sql_definition(name: str) -> bool:
+    """Whether SQL states this job's result. It doesn't for estimates, fitted models and free random draws."""
+    return name in _sources()
+
+
+@cache
+def _sources() -> dict[str, Traversable]:
+    subjects = (subject for subject in files(__package__).iterdir() if subject.is_dir())
+    sources = (source for subject in subjects for source in subject.iterdir())
+    return {source.name.removesuffix(".sql"): source for source in sources if source.name.endswith(".sql")}

@@ -20,5 +20,5 @@ SELECT file_path, fetched_at, line_no, line,
             THEN TRY_CAST(fields[1] AS DATE)
        END AS trade_date,
        prices[2] AS open_price, prices[3] AS high_price, prices[4] AS low_price, prices[5] AS close_price,
-       if(regexp_full_match(fields[6], '[+-]?\d+'), TRY_CAST(fields[6] AS BIGINT), NULL) AS volume
+       if(regexp_full_match(fields[6], ' *[+-]?\d+ *'), TRY_CAST(fields[6] AS BIGINT), NULL) AS volume
 FROM typed

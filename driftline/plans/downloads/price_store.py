@@ -7,11 +7,13 @@ from driftline.operators import downloads, history
 from driftline.operators.calibration import MODEL_COLUMNS, calibrate
 from driftline.operators.history import BAR_KEY
 from driftline.sources.warehouse import Warehouse
+from driftline.sources.workspace import materialize
 
 
 def ingest(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace `folder_prices` by the bars of `files` and `rejected_lines` by their bad lines; return the first."""
-    lines = downloads.parse_lines(files.select("file_path", "file_text"))
+    # Opening many small files is the costly part, so both outputs share one pass over them.
+    lines = downloads.parse_lines(materialize(files.select("file_path", "file_text")))
     warehouse.publish("rejected_lines", downloads.rejected_lines(lines))
     return warehouse.publish("folder_prices", downloads.accepted_bars(lines))
 

@@ -9,7 +9,6 @@ from driftline.functions.distributions import Quantile
 from driftline.functions.draws import DEFAULT_SEED
 from driftline.operators import listings, monte_carlo, scenarios, simulation
 from driftline.operators.calibration import calibrate, stress_volatility
-from driftline.operators.paths import pack
 from driftline.operators.simulation import DEFAULT_DAYS, DEFAULT_PATHS
 from driftline.plans import inputs
 from driftline.sources.catalog import read_table
@@ -34,7 +33,7 @@ def market_forecast(
     reason = "IF(n_returns < 2, 'short_history', 'no_positive_close') AS reason"
     left_out = calibration.where("NOT forecastable").selectExpr("symbol", reason, "n_returns", "last_close")
     warehouse.publish("unforecastable", left_out)
-    cases = _cases(calibration.where("forecastable"), ["symbol"], days, iterations, seed)
+    cases = _cases(calibration.where("forecastable"), days, iterations, seed)
     return warehouse.publish("forecasts", cases.drop("n_paths", "n_days"))
 
 
@@ -63,7 +62,8 @@ def price_paths(
 ) -> DataFrame:
     """Future prices of every symbol, compounding random daily growth from its last close. Writes `paths`."""
     grid = simulation.path_grid(inputs.models(spark, data_dir), paths)
-    return Warehouse(spark, out_dir).publish("paths", simulation.simulate(grid, days, seed, quantile=quantile))
+    prices = simulation.price_rows(simulation.with_shocks(grid, days, seed, quantile))
+    return Warehouse(spark, out_dir).publish("paths", prices)
 
 
 def bootstrap_paths(
@@ -84,14 +84,15 @@ def volatility_stress(
     spark: SparkSession, data_dir: str, *, percentages: Sequence[int] = (50, 100, 200, 300)
 ) -> DataFrame:
     """Each symbol's three cases if its volatility were these `percentages` of the past, on the same draws."""
-    key = ["symbol", "volatility_pct", "stddev", "drift"]
-    stressed = stress_volatility(inputs.models(spark, data_dir), percentages)
-    return _cases(stressed, key).select(*key, *scenarios.CASE_PRICES)
+    shocks = simulation.with_shocks(simulation.path_grid(inputs.models(spark, data_dir), DEFAULT_PATHS), DEFAULT_DAYS)
+    key, model = ["symbol", "volatility_pct"], ["stddev", "drift"]
+    paths = simulation.packed_paths(stress_volatility(shocks, percentages), key, carry=model)
+    return scenarios.summarize(paths, key + model, "path_no").select(*key, *model, *scenarios.CASE_PRICES)
 
 
 def sector_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols' forecasts rolled up by industry, by sector and for the whole market."""
-    forecasts = _cases(inputs.models(spark, data_dir), ["symbol"])
+    forecasts = _cases(inputs.models(spark, data_dir), DEFAULT_DAYS, DEFAULT_PATHS, DEFAULT_SEED)
     return listings.roll_up_forecasts(forecasts, read_table(spark, data_dir, "companies"))
 
 
@@ -109,12 +110,6 @@ def simulate_until_converged(
     return monte_carlo.converge_mean_price(inputs.models(spark, data_dir), tolerance=tolerance, seed=seed)
 
 
-def _cases(
-    models: DataFrame,
-    key: Sequence[str],
-    days: int = DEFAULT_DAYS,
-    paths: int = DEFAULT_PATHS,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    prices = simulation.simulate(simulation.path_grid(models, paths, key), days, seed, key)
-    return scenarios.summarize(pack(prices, [*key, "path_no"]), key, "path_no")
+def _cases(models: DataFrame, days: int, paths: int, seed: int) -> DataFrame:
+    shocks = simulation.with_shocks(simulation.path_grid(models, paths), days, seed)
+    return scenarios.summarize(simulation.packed_paths(shocks), path="path_no")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators import history, paths, portfolios
 from driftline.operators.calibration import calibrate
+from driftline.operators.skew import spread
 from driftline.sources.catalog import read_table
 
 
@@ -14,7 +15,7 @@ def closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """`closes` with each day's change, fractional change and log return."""
-    return history.with_returns(closes(spark, data_dir))
+    return history.with_returns(spread(closes(spark, data_dir), "symbol"))
 
 
 def models(spark: SparkSession, data_dir: str) -> DataFrame:

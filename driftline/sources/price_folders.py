@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.operators.skew import spread
@@ -53,11 +53,9 @@ def fetch_files(requests: DataFrame, location: Column | None = None) -> DataFram
                 contents = pa.array(map(storage.read, part["location"].to_pylist()), pa.binary())
                 yield pa.record_batch({"file_path": part["file_path"], "content": contents})
 
-    located = spread(requests.select("file_path"), "file_path").withColumn(
-        "location", F.col("file_path") if location is None else location
-    )
-    files = located.mapInArrow(read, "file_path string, content binary").where("content IS NOT NULL")
-    return files.selectExpr("file_path", "make_valid_utf8(string(content)) AS file_text")
+    located = requests.select("file_path", (F.col("file_path") if location is None else location).alias("location"))
+    files = spread(located, "location").mapInArrow(read, "file_path string, content binary")
+    return files.where("content IS NOT NULL").selectExpr("file_path", "make_valid_utf8(string(content)) AS file_text")
 
 
 class RestoredArchive:
@@ -67,7 +65,7 @@ class RestoredArchive:
         self._archive = archive
         self.root = qualified(archive.sparkSession, scratch_folder(archive.sparkSession))
         files = archive.where("file_path != ''").select(self._location().alias("location"), "file_text")
-        spread(files, "location").foreachPartition(_write_files)
+        spread(files, "location").mapInArrow(_write_files, "location string").count()
 
     def read(self) -> DataFrame:
         """All non-empty files, under the paths and download times that the archive recorded."""
@@ -95,10 +93,12 @@ def _as_downloads(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _write_files(files: Iterator[Row]) -> None:
+def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage = _Storage()
-    for location, text in files:
-        storage.write(location, text.encode())
+    for batch in batches:
+        for location, text in zip(batch["location"], batch["file_text"]):
+            storage.write(location.as_py(), text.as_buffer())
+        yield batch.select(["location"])
 
 
 class _Storage:
@@ -114,7 +114,7 @@ class _Storage:
         with file_system.open_input_file(path) as file:
             return file.read()
 
-    def write(self, location: str, content: bytes) -> None:
+    def write(self, location: str, content: pa.Buffer) -> None:
         """Write under a hidden name first, so that a retried task never leaves half a file."""
         file_system, path = self._locate(location)
         folder = posixpath.dirname(path)

@@ -2,33 +2,76 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftline.plans.definitions import sql_definition
 from driftline.sources.catalog import SCHEMAS
+from driftline.sources.warehouse import Table
 
 SHEET_SCHEMA = "sheet_id bigint, symbol string, day_no int, " + ", ".join(f"c_{n} double" for n in range(1, 11))
 TABLE_SCHEMAS = SCHEMAS | {"scenario_sheets": SHEET_SCHEMA}
 
 
+class Interrupted(Exception):
+    """Stands for a crash of the application."""
+
+
+@contextmanager
+def interrupted_at(table_name: str, version: int) -> Iterator[None]:
+    """Crash just before this version of this result table would be written."""
+    write = Table._write
+
+    def write_or_crash(table: Table, rows: DataFrame, number: int, *args, **kwargs) -> DataFrame:
+        if table.path.endswith(f"/{table_name}") and number == version:
+            raise Interrupted
+        return write(table, rows, number, *args, **kwargs)
+
+    with mock.patch.object(Table, "_write", write_or_crash):
+        yield
+
+
+def day(number: int) -> date:
+    """The date this many days after a Monday, 2023-11-20."""
+    return date(2023, 11, 20) + timedelta(number)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of these rows."""
+    return spark.createDataFrame(_arrow_table(rows, schema))
+
+
 def add_file(data_dir: Path | str, name: str, rows: Iterable[Sequence] | pa.Table) -> None:
     """Add rows to an input table as one more Parquet file."""
     if not isinstance(rows, pa.Table):
-        schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS[name]))
-        rows = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+        rows = _arrow_table(rows, TABLE_SCHEMAS[name])
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def closes_frame(spark: SparkSession, **histories: Sequence[float | None]) -> DataFrame:
+    """Each symbol's closes on consecutive days."""
+    rows = [(symbol, day(n), close) for symbol, closes in histories.items() for n, close in enumerate(closes)]
+    return frame(spark, rows, "symbol string, trade_date date, close_price float")
+
+
+def returns_frame(spark: SparkSession, histories: Mapping[str, Sequence[float]], first_day: int = 0) -> DataFrame:
+    """Each symbol's log returns on consecutive days, all with a close of 100."""
+    rows = [(symbol, day(first_day + n), 100.0, r) for symbol, rs in histories.items() for n, r in enumerate(rs)]
+    return frame(spark, rows, "symbol string, trade_date date, close_price float, log_returns double")
+
+
 def by_sql(data_dir: Path | str, name: str) -> pa.Table:
     """The result of a SQL definition on the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -39,9 +82,9 @@ def by_sql(data_dir: Path | str, name: str) -> pa.Table:
         return connection.sql(sql_definition(name)).to_arrow_table()
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in ascending order with nulls first."""
-    return sorted(map(tuple, frame.select(*(columns or "*")).collect()), key=_sort_key)
+    return sorted(map(tuple, rows.select(*(columns or "*")).collect()), key=_sort_key)
 
 
 def assert_same_rows(
@@ -62,6 +105,11 @@ def assert_same_rows(
             )
 
 
+def _arrow_table(rows: Iterable[Sequence], ddl: str) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def _agree(left: object, right: object, absolute: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=absolute) or math.isnan(left) and math.isnan(right)
