@@ -38,8 +38,7 @@ def _allocate(returns: np.ndarray, n_dates: int) -> tuple[np.ndarray, float, flo
     weights = np.full(len(own), 1 / len(own))
     while True:
         slopes = covariance @ weights
-        variance = weights @ slopes
-        if min(variance, 2 * (variance - slopes.min())) <= GAP_TOLERANCE * equal_variance + 8 * noise:
+        if 2 * (weights @ slopes - slopes.min()) <= GAP_TOLERANCE * equal_variance + 8 * noise:
             return weights, (history @ weights).var(ddof=1), equal_variance
         taker = slopes.argmin()
         advantage = slopes - slopes[taker]

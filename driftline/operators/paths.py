@@ -25,9 +25,9 @@ def unpack(paths: DataFrame, *carried: str) -> DataFrame:
     return paths.selectExpr(*carried, "inline(arrays_zip(days, prices)) AS (day_no, price)")
 
 
-def delivered_paths(rows: DataFrame) -> DataFrame:
-    """Pack the usable rows, those with a finite price above 0, by `symbol` and `path_id`."""
-    return pack(rows.where(is_positive_amount("price")), ["symbol", "path_id"], has_repeats=True)
+def delivered_paths(rows: DataFrame, path: Sequence[str] = ("path_id",)) -> DataFrame:
+    """Pack the usable rows, those with a finite price above 0, by `symbol` and the columns that name a `path`."""
+    return pack(rows.where(is_positive_amount("price")), ["symbol", *path], has_repeats=True)
 
 
 def past_paths(closes: DataFrame) -> DataFrame:

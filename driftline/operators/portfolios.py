@@ -4,6 +4,8 @@ A member with its packed path is a *track*: a row with `slot`, `symbol`, `n_symb
 `prices`. Popular symbols are in a large share of all portfolios, so joins on the symbol are salted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +53,9 @@ def whole_portfolios(members: DataFrame) -> DataFrame:
     return counted.where("_present = n_symbols").drop("_present")
 
 
-def number_paths(paths: DataFrame) -> DataFrame:
-    """Add `path_no`, the rank of each path's `path_id` within its symbol."""
-    ranked = rank_within(paths, ["symbol"], ["path_id"])
+def number_paths(paths: DataFrame, path: Sequence[str] = ("path_id",)) -> DataFrame:
+    """Add `path_no`, the rank of each path within its symbol by the `path` columns, and the symbol's `n_paths`."""
+    ranked = rank_within(paths, ["symbol"], path)
     return ranked.withColumnsRenamed({"rank": "path_no", "group_size": "n_paths"})
 
 

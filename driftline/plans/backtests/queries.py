@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from driftline.functions.draws import DEFAULT_SEED
 from driftline.functions.symbols import symbol_list
-from driftline.operators import exits, ledgers, portfolios, signals, trading
-from driftline.operators.paths import past_paths
+from driftline.operators import exits, ledgers, matrices, portfolios, signals, trading
+from driftline.operators.paths import delivered_paths, past_paths
 from driftline.operators.simulation import DEFAULT_DAYS, DEFAULT_PATHS
 from driftline.plans import inputs
-from driftline.sources.catalog import read_table
+from driftline.sources.catalog import read_sheets, read_table
 from driftline.sources.warehouse import Warehouse
 from driftline.sources.workspace import materialize
 
 DEFAULT_FUNDS = 10_000.0
 DEFAULT_TRIALS = 100
 
+_ORDER_COLUMNS = ("portfolio_id", "seq", "day_no", "symbol", "price", "quantity", "market_cost", "remaining_funds")
+
 
 def portfolio_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each funded portfolio's typed symbol list as clean members, in trading order."""
@@ -71,6 +73,21 @@ def backtest_ledger(
     return Warehouse(spark, out_dir).publish("ledger", entries, file_format)
 
 
+def buy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase that the rule called for, including those that came to no share."""
+    return _ledger(spark, data_dir).where("outlook = 'BUY'").select(*_ORDER_COLUMNS, "insufficient_funds")
+
+
+def sell_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale that a negative signal called for. It takes the whole position, which may be empty."""
+    return _ledger(spark, data_dir).where("outlook = 'SELL' AND NOT is_liquidation").select(*_ORDER_COLUMNS)
+
+
+def liquidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closing sale of each member, at its last price."""
+    return _ledger(spark, data_dir).where("is_liquidation").select(*_ORDER_COLUMNS)
+
+
 def rejected_buys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase that failed because the cash was at most the price of one share."""
     rejected = _ledger(spark, data_dir).where("insufficient_funds")
@@ -184,6 +201,16 @@ def every_path_backtest(spark: SparkSession, data_dir: str, *, funds: float = DE
     )
 
 
+def sheet_backtest(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each portfolio's result on paths made elsewhere: a symbol follows one column of its `scenario_sheets`."""
+    path = ["sheet_id", "column_no"]
+    cells = matrices.stack(read_sheets(spark, data_dir)).withColumnRenamed("path_no", "column_no")
+    numbered = portfolios.number_paths(delivered_paths(cells, path), path)
+    tracks = portfolios.picked_tracks(inputs.members(spark, data_dir), numbered, seed=seed)
+    results = trading.results(trading.open_accounts(tracks, ["portfolio_id"]))
+    return results.select("portfolio_id", "n_symbols", "n_trades", "funds", "final_cash", "profit_pct")
+
+
 def portfolio_forecast_backtest(
     spark: SparkSession,
     data_dir: str,

@@ -50,6 +50,20 @@ def scenario_draws(
     return draws.select("symbol", "path_no", "day_no", "drift", "stddev", "u")
 
 
+def growth_factors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = DEFAULT_DAYS,
+    paths: int = DEFAULT_PATHS,
+    seed: int = DEFAULT_SEED,
+    quantile: Quantile | None = None,
+) -> DataFrame:
+    """Each cell of the simulation grid as a shock, and as the factor that takes its price to the next day."""
+    draws = scenario_draws(spark, data_dir, days=days, paths=paths, seed=seed)
+    return simulation.with_growth_factor(draws, quantile).select("symbol", "path_no", "day_no", "shock", "factor")
+
+
 def price_paths(
     spark: SparkSession,
     data_dir: str,

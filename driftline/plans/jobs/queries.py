@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftline.operators import jobs, trading
+from driftline.operators import downloads, jobs, trading
 from driftline.plans.jobs import runner
 from driftline.sources.catalog import read_table
 from driftline.sources.price_folders import RestoredArchive
@@ -19,6 +19,12 @@ def job_validation(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return checked.select("job_id", "status", *jobs.PARAMETERS)
 
 
+def scan_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed bars of just those price files that some valid job asks for; no other file is opened."""
+    requests = jobs.requested_files(read_table(spark, data_dir, "sim_jobs")).select("file_path").distinct()
+    return downloads.accepted_bars(downloads.parse_lines(_folders(spark, data_dir).fetch(requests)))
+
+
 def job_forecast_summaries(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """The forecast half of each job that can run: per symbol, its calibration and its three cases.
 

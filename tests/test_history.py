@@ -66,8 +66,12 @@ def test_rolling_statistics_equal_those_of_each_window(spark, window_rows):
     rolling = with_rolling_calibration(returns_frame(spark, {"A": values}), window_rows, min_returns=2)
     for end, row in enumerate(rolling.orderBy("trade_date").collect(), start=1):
         window = [value for value in values[max(0, end - window_rows) : end] if value is not None]
-        expected = (np.mean(window), np.std(window, ddof=1)) if len(window) > 1 else (None, None)
-        assert (row.n_returns, row.mean, row.stddev) == pytest.approx((len(window), *expected), rel=1e-12, abs=1e-15)
+        assert row.n_returns == len(window)
+        if len(window) < 2:
+            assert (row.mean, row.stddev) == (None, None)
+        else:
+            expected = (np.mean(window), np.std(window, ddof=1))
+            assert (row.mean, row.stddev) == pytest.approx(expected, rel=1e-12, abs=1e-15)
 
 
 def test_returns_are_offered_to_sql(spark, awkward_market, caplog):

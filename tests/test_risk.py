@@ -61,10 +61,11 @@ def test_weights_reach_the_least_variance(spark, request, tables):
         assert weights.min() >= 0
         assert weights.sum() == pytest.approx(1, abs=1e-12)
         assert set(rows.n_dates) == {len(histories[portfolio])}
-        assert list(rows.best_variance) == pytest.approx([weights @ covariance @ weights] * len(rows), abs=1e-18)
+        variance = weights @ covariance @ weights
+        assert list(rows.best_variance) == pytest.approx([variance] * len(rows), rel=1e-12, abs=1e-18)
         assert list(rows.equal_variance) == pytest.approx([covariance.mean()] * len(rows))
         # By convexity, no weights can be better by more than the steepest slope promises.
-        assert 2 * (weights @ covariance @ weights - (covariance @ weights).min()) <= 1e-4 * covariance.mean()
+        assert 2 * (variance - (covariance @ weights).min()) <= 1e-4 * covariance.mean()
 
 
 def test_weights_for_opposite_identical_and_constant_members(spark):

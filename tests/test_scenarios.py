@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from driftline.operators import matrices, scenarios
-from driftline.plans.prices.queries import approx_return_quantiles
+from driftline.plans.prices.queries import approx_return_quantiles, daily_returns
 from driftline.plans.scenarios.queries import price_fan_bands, sample_paths, summary_report
 from driftline.sources.warehouse import Warehouse
 from tests.support import by_sql, frame, rows_of
@@ -72,7 +72,7 @@ def test_fan_bands_are_exact_for_small_groups(spark, request, tables):
 
 
 def test_yearly_return_quantiles_are_close_to_the_exact_ones(spark, market):
-    returns = by_sql(market, "daily_returns").to_pandas(date_as_object=False).dropna(subset="log_returns")
+    returns = daily_returns(spark, market).dropna(subset="log_returns").toArrow().to_pandas(date_as_object=False)
     years = dict(list(returns.groupby(returns.trade_date.dt.year)))
     estimates = approx_return_quantiles(spark, market).collect()
     assert sorted(row.trade_year for row in estimates) == sorted(years)
