@@ -1,6 +1,7 @@
 """Drift and volatility of return histories: the inputs of the price simulation."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.ragged import list_offsets, list_values, lockstep
-from driftline.operators.history import by_date
+from driftline.operators.history import by_date, series_ends, with_returns, with_returns_since
 
 MODEL_COLUMNS = ("n_returns", "stddev", "drift", "last_close", "last_date", "forecastable")
 """What a stored calibration table keeps of each symbol."""
@@ -16,20 +17,22 @@ MODEL_COLUMNS = ("n_returns", "stddev", "drift", "last_close", "last_date", "for
 NEGLIGIBLE_STDDEV = 1e-9
 """A deviation this small is floating-point noise on equal returns, and can't serve as a divisor."""
 
+_FORECASTABLE = "coalesce(n_returns >= 2 AND last_close > 0, false)"
+
 
 def drift(mean: Column, variance: Column) -> Column:
     """The daily drift of geometric Brownian motion."""
     return mean - 0.5 * variance
 
 
-def calibrate(returns: DataFrame, series: str = "symbol", also: Sequence[Column] = ()) -> DataFrame:
+def calibrate(returns: DataFrame, series: Sequence[str] = ("symbol",), also: Sequence[Column] = ()) -> DataFrame:
     """One row per series: the moments of its log returns, its drift and its last known close.
 
     A series is `forecastable` if it has two returns, hence a variance, and a last close above 0.
     `also` lists further aggregates to compute in the same pass.
     """
     priced_date = "IF(close_price IS NULL, NULL, trade_date)"
-    models = returns.groupBy(series).agg(
+    models = returns.groupBy(*series).agg(
         F.expr("count(trade_date) AS n_dates"),
         F.expr("count(log_returns) AS n_returns"),
         F.expr("var_samp(log_returns) AS variance"),
@@ -40,7 +43,43 @@ def calibrate(returns: DataFrame, series: str = "symbol", also: Sequence[Column]
         F.expr(f"max({priced_date}) AS last_date"),
         *also,
     )
-    return models.withColumn("forecastable", F.expr("coalesce(n_returns >= 2 AND last_close > 0, false)"))
+    return models.withColumn("forecastable", F.expr(_FORECASTABLE))
+
+
+def calibrate_quarters(closes: DataFrame) -> DataFrame:
+    """Calibrate each symbol and `quarter` by itself, keeping the closes at its two ends for `merge_quarters`."""
+    series = ["symbol", "quarter"]
+    return calibrate(with_returns(closes, series), series, also=series_ends())
+
+
+def merge_quarters(quarters: DataFrame) -> DataFrame:
+    """Each symbol's MODEL_COLUMNS over its whole history, from its rows of `calibrate_quarters` alone.
+
+    The returns are those within the quarters, and one that bridges each quarter to the one before.
+    """
+    close_before = F.lag("last_row.close_price").over(Window.partitionBy("symbol").orderBy("quarter"))
+    bridged = with_returns_since(quarters.select("*", "first_row.close_price"), close_before)
+    count, total = "n_returns + nvl2(log_returns, 1, 0)", "n_returns * nvl(mean, 0) + nvl(log_returns, 0)"
+    overall = f"try_divide(sum({total}) OVER (PARTITION BY symbol), sum({count}) OVER (PARTITION BY symbol))"
+    squares = """nvl((n_returns - 1) * variance, 0)
+        + nvl(n_returns * pow(mean - overall, 2), 0) + nvl(pow(log_returns - overall, 2), 0)"""
+    merged = (
+        bridged.withColumn("overall", F.expr(overall))
+        .groupBy("symbol")
+        .agg(
+            F.expr(f"sum({count}) AS n_returns"),
+            F.expr("max(overall) AS mean"),
+            F.expr(f"IF(sum({count}) > 1, sum({squares}) / (sum({count}) - 1), NULL) AS variance"),
+            F.expr("max_by(last_close, last_date) AS last_close"),
+            F.expr("max(last_date) AS last_date"),
+        )
+    )
+    derived = {
+        "stddev": F.sqrt("variance"),
+        "drift": drift(F.col("mean"), F.col("variance")),
+        "forecastable": F.expr(_FORECASTABLE),
+    }
+    return merged.withColumns(derived).select("symbol", *MODEL_COLUMNS)
 
 
 def describe_columns(returns: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -108,9 +147,8 @@ def weighted_volatility(series: DataFrame, decay: float = 0.94) -> DataFrame:
         offsets = list_offsets(returns)
         squares = list_values(returns) ** 2
         variance = squares.copy()
-        for step, (_, at) in enumerate(lockstep(offsets)):
-            if step:
-                variance[at] = decay * variance[at - 1] + (1 - decay) * squares[at]
+        for _, at in islice(lockstep(offsets), 1, None):
+            variance[at] = decay * variance[at - 1] + (1 - decay) * squares[at]
         return pa.ListArray.from_arrays(offsets, np.sqrt(variance))
 
     lists = series.select("symbol", F.col("dates").alias("trade_date"), volatilities("returns").alias("volatility"))

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from driftline.functions.arrays import array_sum
 from driftline.functions.numeric import nearest_rank
 from driftline.functions.ragged import list_values
+from driftline.operators.history import with_quarter
 from driftline.operators.portfolios import match
 from driftline.operators.skew import salted_join, spread
 
 QUARTER_DAYS = 92
 MIN_SHARED_DATES = 30
 
+_PART_SIZE = 64
 _MOMENTS = (
     "n bigint, a double, low_a double, high_a double, b double, low_b double, high_b double, "
     "aa double, bb double, ab double"
@@ -27,15 +29,12 @@ _COMMON_QUARTERS = "IF(first_quarter <= last_quarter, sequence(first_quarter, la
 
 
 def quarter_vectors(returns: DataFrame, column: str = "log_returns") -> DataFrame:
-    """Per symbol and `quarter` (counted from year 0), `column` as a `vector` by calendar day.
+    """Per symbol and `quarter`, `column` as a `vector` by calendar day.
 
     Days without a log return are null.
     """
-    days = returns.where("log_returns IS NOT NULL").selectExpr(
-        "symbol",
-        "year(trade_date) * 4 + quarter(trade_date) - 1 AS quarter",
-        "datediff(trade_date, trunc(trade_date, 'quarter')) AS day",
-        f"{column} AS value",
+    days = with_quarter(returns.where("log_returns IS NOT NULL")).selectExpr(
+        "symbol", "quarter", "datediff(trade_date, trunc(trade_date, 'quarter')) AS day", f"{column} AS value"
     )
     by_day = days.groupBy("symbol", "quarter").agg(F.expr("collect_list(struct(day, value)) AS entries"))
     # Passing the map through a one-element array builds it once, and not again for every day.
@@ -150,15 +149,23 @@ def _quarter_spans(vectors: DataFrame) -> DataFrame:
 
 
 def _held_pairs(members: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each pair held together, with `n_portfolios` and the quarters in which both histories run."""
+    """Each pair held together, with `n_portfolios` and the quarters in which both histories run.
+
+    A long list is cut into parts, and each two parts are paired in a task of their own.
+    """
     spans = salted_join(members, _quarter_spans(vectors), ["symbol"], "portfolio_id", "left")
-    held = "sort_array(collect_list(struct(symbol, first_quarter, last_quarter))) AS held"
-    return (
+    parts = (
         spans.fillna({"first_quarter": 0, "last_quarter": -1})
         .groupBy("portfolio_id")
-        .agg(F.expr(held))
-        .selectExpr("held", "posexplode(held) AS (position, b)")
-        .selectExpr("explode(slice(held, 1, position)) AS a", "b")
+        .agg(F.expr("sort_array(collect_list(struct(symbol, first_quarter, last_quarter))) AS held"))
+        .withColumn("start_b", F.expr(f"explode(sequence(1, size(held), {_PART_SIZE}))"))
+        .withColumn("start_a", F.expr(f"explode(sequence(1, start_b, {_PART_SIZE}))"))
+        .selectExpr("* EXCEPT (held)", *(f"slice(held, start_{side}, {_PART_SIZE}) AS part_{side}" for side in "ab"))
+    )
+    return (
+        spread(parts, "portfolio_id", "start_a", "start_b")
+        .selectExpr("explode(part_a) AS a", "part_b")
+        .selectExpr("a", "explode(filter(part_b, b -> a.symbol < b.symbol)) AS b")
         .selectExpr(
             "a.symbol AS symbol_a",
             "b.symbol AS symbol_b",

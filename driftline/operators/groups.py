@@ -2,9 +2,13 @@
 
 This uses the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (SoCC 2014). The number of passes grows with the logarithm of a chain's length, and no step
-gathers a symbol's neighbours in one task.
+gathers a symbol's neighbours in one task. Between passes, tasks shorten the chains among their own edges.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +18,10 @@ from driftline.sources.workspace import materialize
 
 def linked_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
     """Give each distinct `symbol` its group's least symbol and size; `links` has `symbol_a` and `symbol_b`."""
-    edges = materialize(
-        links.where("symbol_a != symbol_b").selectExpr(
-            "greatest(symbol_a, symbol_b) AS symbol", "least(symbol_a, symbol_b) AS neighbour"
-        )
-    )
+    ordered = ("greatest(symbol_a, symbol_b) AS symbol", "least(symbol_a, symbol_b) AS neighbour")
+    edges = materialize(_shortcut_within_batches(links.selectExpr(*ordered).distinct()))
     while not _forms_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_shortcut_within_batches(_small_star(materialize(_large_star(edges)))))
 
     labelled = symbols.join(edges, "symbol", "left").selectExpr(
         "symbol", "coalesce(neighbour, symbol) AS group_symbol"
@@ -30,6 +31,22 @@ def linked_groups(symbols: DataFrame, links: DataFrame) -> DataFrame:
     return sized.selectExpr("symbol", "group_symbol", "coalesce(size, 1) AS group_size")
 
 
+def _shortcut_within_batches(edges: DataFrame) -> DataFrame:
+    """Replace each batch of edges by direct ones to the least symbol that the batch alone can reach."""
+
+    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, ends = np.unique([column.to_numpy(zero_copy_only=False) for column in batch], return_inverse=True)
+            least = np.arange(len(names))
+            while not np.array_equal(*least[ends]):
+                np.minimum.at(least, least[ends].max(axis=0), least[ends].min(axis=0))
+                least = least[least]
+            tied = least != np.arange(len(names))
+            yield pa.record_batch([names[tied], names[least[tied]]], batch.schema)
+
+    return edges.mapInArrow(shortcut, "symbol string, neighbour string").distinct()
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, symbol, neighbour, neighbour, symbol) AS (symbol, neighbour)")
 

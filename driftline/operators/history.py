@@ -6,7 +6,7 @@ calendar has days, however often it was downloaded, which is what makes per-symb
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftline.functions.numeric import finite_or_null
@@ -19,9 +19,9 @@ BAR_VALUES = (*PRICE_COLUMNS, "volume")
 RETURN_COLUMNS = ("close_price", "change", "pct_change", "log_returns")
 
 
-def by_date(series: str = "symbol") -> WindowSpec:
+def by_date(series: Sequence[str] = ("symbol",)) -> WindowSpec:
     """The window of one price series, oldest row first."""
-    return Window.partitionBy(series).orderBy("trade_date")
+    return Window.partitionBy(*series).orderBy("trade_date")
 
 
 def clean_bars(bars: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
@@ -45,14 +45,24 @@ def with_row_numbers(closes: DataFrame) -> DataFrame:
     return closes.withColumn("row_no", F.row_number().over(by_date()))
 
 
-def with_returns(closes: DataFrame, series: str = "symbol") -> DataFrame:
+def with_quarter(rows: DataFrame) -> DataFrame:
+    """Add `quarter`, the number of whole calendar quarters from the start of year 0 to `trade_date`."""
+    return rows.withColumn("quarter", F.expr("year(trade_date) * 4 + quarter(trade_date) - 1"))
+
+
+def with_returns(closes: DataFrame, series: Sequence[str] = ("symbol",)) -> DataFrame:
     """Add `change`, `pct_change` (a fraction) and `log_returns` against the preceding row of the series.
 
     Calendar gaps don't matter and null closes aren't skipped. The change keeps the type of the close;
     the two returns are doubles, null where they are undefined.
     """
+    return with_returns_since(closes, F.lag("close_price").over(by_date(series)))
+
+
+def with_returns_since(closes: DataFrame, previous: Column) -> DataFrame:
+    """Like `with_returns`, against a given `previous` close."""
     return (
-        closes.withColumn("_previous", F.lag("close_price").over(by_date(series)))
+        closes.withColumn("_previous", previous)
         .withColumn("change", F.expr("close_price - _previous"))
         .withColumn("pct_change", F.try_divide("change", "_previous"))
         .withColumn("log_returns", F.log1p("pct_change"))
@@ -60,6 +70,14 @@ def with_returns(closes: DataFrame, series: str = "symbol") -> DataFrame:
     )
 
 
+def series_ends() -> list[Column]:
+    """Aggregates for the `first_row` and the `last_row` of a series, each with its date and its close."""
+    return [
+        F.expr(f"struct({pick}(trade_date) AS trade_date, {pick}_by(close_price, trade_date) AS close_price) AS {name}")
+        for name, pick in (("first_row", "min"), ("last_row", "max"))
+    ]
+
+
 def return_series(returns: DataFrame, min_returns: int = 1) -> DataFrame:
     """One row per symbol with enough log returns: their moments, and `dates` and `returns` oldest first."""
     return (

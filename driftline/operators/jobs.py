@@ -52,22 +52,22 @@ def validate(jobs: DataFrame) -> DataFrame:
     return checked.select(*jobs.columns, "status", "parameters.*")
 
 
-def requested_files(jobs: DataFrame) -> DataFrame:
-    """One row per valid job and symbol, with the job's parameters and the `file_path` that it needs."""
-    valid = validate(jobs).where("status = 'valid'").select("job_id", *PARAMETERS)
+def requested_files(checked: DataFrame) -> DataFrame:
+    """One row per valid job of `validate` and symbol, with the job's parameters and the `file_path` that it needs."""
+    valid = checked.where("status = 'valid'").select("job_id", *PARAMETERS)
     members = explode_symbols(valid.withColumn("symbols", F.split("symbols", ",")))
     return members.withColumn("file_path", downloads.price_file_path("folder", "symbol"))
 
 
-def plan_runs(jobs: DataFrame, fetch: FileFetcher) -> DataFrame:
-    """Add the calibration of each requested file, which is read once however many jobs ask for it.
+def plan_runs(checked: DataFrame, fetch: FileFetcher) -> DataFrame:
+    """The `requested_files` with the calibration of each, which is read once however many jobs ask for it.
 
     `problem` is `missing_file` or `short_history` where a symbol can't be forecast, and `runs` is true
     throughout a job that has no problem.
     """
-    requests = requested_files(jobs)
+    requests = requested_files(checked)
     lines = downloads.parse_lines(fetch(requests.select("file_path").distinct()), keep_empty=True)
-    calibrations = calibrate(with_returns(downloads.closes_per_file(lines), "file_path"), "file_path")
+    calibrations = calibrate(with_returns(downloads.closes_per_file(lines), ["file_path"]), ["file_path"])
     problem = "CASE WHEN forecastable IS NULL THEN 'missing_file' WHEN NOT forecastable THEN 'short_history' END"
     return (
         salted_join(requests, calibrations, ["file_path"], "job_id", "left")
@@ -76,14 +76,18 @@ def plan_runs(jobs: DataFrame, fetch: FileFetcher) -> DataFrame:
     )
 
 
-def failures(jobs: DataFrame, plan: DataFrame) -> DataFrame:
+def failures(checked: DataFrame, plan: DataFrame) -> DataFrame:
     """The jobs that can't run, as submitted, with the reason in `status` and any `symbols_at_fault`."""
-    invalid = validate(jobs).where("status != 'valid'").select("job_id", "status")
-    blocked = plan.where("problem IS NOT NULL").groupBy("job_id").agg(
-        F.expr("IF(bool_or(problem = 'missing_file'), 'missing_file', 'short_history') AS status"),
-        F.expr("sort_array(collect_list(symbol)) AS symbols_at_fault"),
+    blocked = (
+        plan.where("problem IS NOT NULL")
+        .groupBy("job_id")
+        .agg(
+            F.expr("IF(bool_or(problem = 'missing_file'), 'missing_file', 'short_history') AS problem"),
+            F.expr("sort_array(collect_list(symbol)) AS symbols_at_fault"),
+        )
     )
-    return jobs.join(invalid.unionByName(blocked, allowMissingColumns=True), "job_id")
+    judged = checked.join(blocked, "job_id", "left").withColumn("status", F.coalesce("problem", "status"))
+    return judged.where("status != 'valid'").drop("problem", *PARAMETERS)
 
 
 def simulate_runs(plan: DataFrame) -> DataFrame:

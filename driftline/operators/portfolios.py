@@ -99,8 +99,12 @@ def past_tracks(members: DataFrame, past: DataFrame) -> DataFrame:
     A portfolio is left out if any member has no close in the period.
     """
     joined = salted_join(spread(members, "portfolio_id"), past, ["symbol"], "portfolio_id", demand=members)
-    in_period = between_days(joined, F.unix_date("start_date"), F.unix_date("end_date"))
-    return whole_portfolios(in_period.where("size(days) > 0"))
+    return whole_portfolios(within_period(joined).where("size(days) > 0"))
+
+
+def within_period(tracks: DataFrame) -> DataFrame:
+    """Cut tracks of past closes down to their portfolio's period."""
+    return between_days(tracks, F.unix_date("start_date"), F.unix_date("end_date"))
 
 
 def value_over_period(members: DataFrame, past: DataFrame) -> DataFrame:

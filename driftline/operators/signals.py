@@ -9,6 +9,7 @@ With `r[t]` the fractional change on a path's t-th row (0 on the first), there a
 The outlook is BUY while the signal is at least 0, and SELL otherwise.
 """
 
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,19 +33,26 @@ class Signals(NamedTuple):
     mean_pct_change: np.ndarray
 
 
-def path_signals(prices: pa.Array, rule: str) -> Signals:
-    """Compute the signal for a column of non-empty lists of positive prices."""
+def path_signals(
+    prices: pa.Array, rule: str, first_t: np.ndarray | int = 1, first_signal: np.ndarray | float = 0.0
+) -> Signals:
+    """Compute the signal for a column of non-empty lists of positive prices.
+
+    Lists that continue earlier paths pass the `t` and the signal that their first row had there.
+    """
     offsets, price = list_offsets(prices), list_values(prices)
     previous = np.roll(price, 1)
     previous[offsets[:-1]] = price[offsets[:-1]]
     change = price - previous
     pct_change = change / previous
 
+    t = np.arange(len(price)) + np.repeat(first_t - offsets[:-1], np.diff(offsets))
     signal = np.empty_like(price)
-    carried = np.zeros(len(prices))
-    for t, (paths, at) in enumerate(lockstep(offsets), start=1):
+    signal[offsets[:-1]] = first_signal
+    carried = signal[offsets[:-1]] * (1 if rule == MOMENTUM else first_t)
+    for paths, at in islice(lockstep(offsets), 1, None):
         total = carried[paths] + pct_change[at]
-        signal[at] = latest = total / t
+        signal[at] = latest = total / t[at]
         carried[paths] = latest if rule == MOMENTUM else total
     return Signals(price, change, pct_change, signal)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from driftline.sources.workspace import materialize
+from driftline.sources.workspace import is_local, materialize
 
 ROWS_PER_SALT = 256
 MAX_HOT_KEYS = 10_000
@@ -15,8 +15,12 @@ _ROW_NUMBER_BITS = 33
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide step should use: the session's shuffle partitions, or one per core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks a wide step should use: the shuffle partitions that are set, and at least one per core."""
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    chosen = [int(value) for name in settings if (value := spark.conf.get(name, None))]
+    # Spark's default of 200 suits a cluster that may still be growing, but only makes small files on one machine.
+    unset = [] if is_local(spark) else [int(spark.conf.get(settings[0]))]
+    return max([spark.sparkContext.defaultParallelism, *(chosen or unset)])
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

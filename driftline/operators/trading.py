@@ -15,18 +15,16 @@ horizon, and a task steps through a whole Arrow batch of them at once.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from driftline.functions.arrays import array_sum
 from driftline.functions.numeric import is_positive_amount, percent_change
-from driftline.functions.ragged import list_offsets, list_values, lockstep, owners
-from driftline.operators.signals import MOMENTUM, outlook, path_signals, require_rule
+from driftline.operators.books import ACCOUNT_INPUTS, MEMBER_INPUTS, Books, Columns, in_passes, trials_in_passes
+from driftline.operators.signals import MOMENTUM, outlook, require_rule
 
 ENTRY_COLUMNS = (
     "price",
@@ -41,12 +39,7 @@ ENTRY_COLUMNS = (
     "is_liquidation",
 )
 
-_PATH_FIELDS = ("days", "prices")
-_NESTED_COLUMNS = ("members", "deposits")
 _TOTALS = "n_symbols int, n_trades bigint, n_rejected bigint, final_cash double"
-_PRICES_PER_PASS = 1_000_000  # trading them takes about 200 MB
-_DAY_BITS = 34  # room for any 32-bit day, and for the liquidation after all of them
-_LIQUIDATION_DAY = 2**32
 
 
 def open_accounts(tracks: DataFrame, key: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
@@ -54,14 +47,23 @@ def open_accounts(tracks: DataFrame, key: Sequence[str], labels: Sequence[str] =
 
     `labels` are further columns of a track to show on its ledger rows.
     """
-    member = F.struct("slot", "symbol", *labels, *_PATH_FIELDS)
+    member = F.struct("slot", "symbol", *labels, "days", "prices")
     return tracks.groupBy(*key, "funds").agg(F.sort_array(F.collect_list(member)).alias("members"))
 
 
+def resume_accounts(tracks: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `open_accounts`, for accounts that carry on from their `open_positions`.
+
+    Each track has the columns of its position, and starts with the observation that was traded last.
+    """
+    opening = F.struct("n_days", "mean_pct_change", "shares_held", "cash")
+    return open_accounts(tracks.withColumn("opening", opening), key, labels=["opening"])
+
+
 def solo_accounts(paths: DataFrame, funds: float) -> DataFrame:
     """One account per packed path, with that path as its only member."""
     members = "array(struct(0 AS slot, days, prices)) AS members"
-    return paths.selectExpr("*", members).withColumn("funds", F.lit(float(funds))).drop(*_PATH_FIELDS)
+    return paths.selectExpr("*", members).withColumn("funds", F.lit(float(funds))).drop("days", "prices")
 
 
 def with_deposits(accounts: DataFrame, contributions: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def ledger(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
         "seq int, day_no int, price double, change double, pct_change double, mean_pct_change double, "
         "quantity bigint, remaining_funds double, insufficient_funds boolean, is_liquidation boolean"
     )
-    return _trade(accounts, rule, _Books.entries, columns, per_member=True).withColumns(
+    return _trade(accounts, rule, Books.entries, _member_labels(accounts), columns).withColumns(
         {
             "market_cost": F.expr("abs(quantity) * price"),
             "outlook": F.when(F.col("is_liquidation"), "SELL").otherwise(outlook()),
@@ -106,26 +108,18 @@ def ledger(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
 
 def results(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     """One row per account with the totals of its ledger, which never leaves the task."""
-    return with_profit(_trade(accounts, rule, _Books.totals, _TOTALS, per_member=False))
+    return with_profit(_trade(accounts, rule, Books.totals, [], _TOTALS))
 
 
 def trial_results(blocks: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     """Like `results`, for rows that stand for many trials: each member lists the `trials` that it is part of."""
-    require_rule(rule)
-
-    def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for accounts in _accounts_of_trials(batch):
-                yield pa.record_batch(_Books(accounts, rule).totals())
-
-    schema = StructType([*blocks.drop("members").schema, *StructType.fromDDL(f"trial int, {_TOTALS}")])
-    return with_profit(blocks.mapInArrow(trade, schema))
+    return with_profit(_trade(blocks, rule, Books.totals, [], f"trial int, {_TOTALS}", trials_in_passes))
 
 
 def open_positions(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     """One row per member just before liquidation: its last observation, its shares and the account's cash."""
-    columns = "day_no int, price double, mean_pct_change double, shares_held bigint, cash double"
-    return _trade(accounts, rule, _Books.positions, columns, per_member=True)
+    columns = "n_days bigint, day_no int, price double, mean_pct_change double, shares_held bigint, cash double"
+    return _trade(accounts, rule, Books.positions, _member_labels(accounts), columns)
 
 
 def buy_and_hold(accounts: DataFrame) -> DataFrame:
@@ -146,134 +140,25 @@ def with_profit(totals: DataFrame) -> DataFrame:
     return totals.withColumn("profit_pct", percent_change(F.col("funds"), F.col("final_cash")))
 
 
-class _Books:
-    """Trades a batch of accounts, and holds their ledger entries end to end as arrays."""
-
-    def __init__(self, batch: pa.RecordBatch, rule: str) -> None:
-        members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
-        self.account_labels = batch.select([name for name in batch.column_names if name not in _NESTED_COLUMNS])
-        self.member_labels = members.drop_columns(list(_PATH_FIELDS))
-        self.day = list_values(members["days"])
-        self.signals = path_signals(members["prices"], rule)
-
-        member_offsets, price_offsets = list_offsets(batch["members"]), list_offsets(members["prices"])
-        self.n_symbols = np.diff(member_offsets)
-        self.offsets = price_offsets[member_offsets] + member_offsets
-        moments = self._put_in_order(member_offsets, price_offsets)
-
-        deposits = np.zeros(len(moments))
-        if "deposits" in batch.column_names:
-            paid = batch["deposits"].flatten()
-            due = (owners(list_offsets(batch["deposits"])) << _DAY_BITS) + paid.field("day_no").to_numpy()
-            np.add.at(deposits, np.searchsorted(moments, due), paid.field("amount").to_numpy())
-        self._fill_orders(batch["funds"].to_numpy().astype(np.float64), deposits)
-
-    def _put_in_order(self, member_offsets: np.ndarray, price_offsets: np.ndarray) -> np.ndarray:
-        """Find each entry's `account`, `member` and `observation`; return their sort keys."""
-        n_prices = len(self.day)
-        observation = np.concatenate((np.arange(n_prices), price_offsets[1:] - 1))
-        member = owners(price_offsets)[observation]
-        day = np.concatenate((self.day, np.full(len(observation) - n_prices, _LIQUIDATION_DAY)))
-        moments = (owners(member_offsets)[member] << _DAY_BITS) + day
-        order = np.argsort(moments, kind="stable")  # members lie in slot order, and stay so within a day
-        self.account, self.member, self.observation = owners(self.offsets), member[order], observation[order]
-        self.is_liquidation = order >= n_prices
-        return moments[order]
-
-    def _fill_orders(self, funds: np.ndarray, deposits: np.ndarray) -> None:
-        """Find each entry's `quantity`, the `cash` after it, and whether it was `rejected`."""
-        prices = self.signals.price[self.observation]
-        signal = self.signals.mean_pct_change[self.observation]
-        sells, neutral = self.is_liquidation | (signal < 0), signal == 0
-        self.quantity, self.cash = np.empty_like(prices), np.empty_like(prices)
-
-        balances, shares = funds.copy(), np.zeros(self.n_symbols.sum())
-        for accounts, at in lockstep(self.offsets):
-            member, price, cash = self.member[at], prices[at], balances[accounts] + deposits[at]
-            budget = np.where(neutral[at], funds[accounts], cash) / self.n_symbols[accounts]
-            quantity = np.where(sells[at], -shares[member], np.floor(budget / price) * (cash > price))
-            shares[member] += quantity
-            self.quantity[at] = quantity
-            self.cash[at] = balances[accounts] = cash - quantity * price
-        self.rejected = ~sells & (self.quantity == 0) & (self.cash <= prices)
-
-    def entries(self) -> dict[str, pa.Array | np.ndarray]:
-        return {
-            **_columns(self.account_labels.take(self.account)),
-            **_columns(self.member_labels.take(self.member)),
-            "seq": (np.arange(1, len(self.account) + 1) - self.offsets[self.account]).astype(np.int32),
-            "day_no": self.day[self.observation],
-            **{name: values[self.observation] for name, values in self.signals._asdict().items()},
-            "quantity": pa.array(self.quantity).cast(pa.int64()),
-            "remaining_funds": self.cash,
-            "insufficient_funds": self.rejected,
-            "is_liquidation": self.is_liquidation,
-        }
-
-    def totals(self) -> dict[str, pa.Array | np.ndarray]:
-        return {
-            **_columns(self.account_labels),
-            "n_symbols": self.n_symbols.astype(np.int32),
-            "n_trades": np.add.reduceat(self.quantity != 0, self.offsets[:-1], dtype=np.int64),
-            "n_rejected": np.add.reduceat(self.rejected, self.offsets[:-1], dtype=np.int64),
-            "final_cash": self.cash[self.offsets[1:] - 1],
-        }
-
-    def positions(self) -> dict[str, pa.Array | np.ndarray]:
-        account, last = self.account[self.is_liquidation], self.observation[self.is_liquidation]
-        return {
-            **_columns(self.account_labels.take(account)),
-            **_columns(self.member_labels),
-            "day_no": self.day[last],
-            "price": self.signals.price[last],
-            "mean_pct_change": self.signals.mean_pct_change[last],
-            "shares_held": pa.array(-self.quantity[self.is_liquidation]).cast(pa.int64()),
-            "cash": self.cash[self.offsets[1:] - self.n_symbols - 1][account],
-        }
-
-
-def _columns(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-    return dict(zip(batch.column_names, batch.columns))
-
-
-def _passes(price_offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut accounts, whose prices start at these offsets, into ranges of a size to trade at once."""
-    starts = np.flatnonzero(np.diff(price_offsets[:-1] // _PRICES_PER_PASS, prepend=-1))
-    return pairwise([*starts.tolist(), len(price_offsets) - 1])
-
-
-def _accounts_of_trials(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Share the members of each block out into one account per trial, a pass at a time."""
-    members = blocks["members"].flatten()
-    member, trial = owners(list_offsets(members.field("trials"))), list_values(members.field("trials"))
-    block = owners(list_offsets(blocks["members"]))[member]
-    order = np.lexsort((member, trial, block))
-    member, trial, block = member[order], trial[order], block[order]
-    offsets = np.append(np.flatnonzero(np.diff(block, prepend=-1) | np.diff(trial, prepend=0)), len(member))
-
-    paths = pa.StructArray.from_arrays([members.field(name) for name in _PATH_FIELDS], _PATH_FIELDS)
-    lengths = np.diff(list_offsets(members.field("prices")))[member]
-    labels = blocks.drop_columns(["members"])
-    for start, end in _passes(np.append(0, lengths.cumsum())[offsets]):
-        bounds = offsets[start : end + 1]
-        own = pa.ListArray.from_arrays(bounds - bounds[0], paths.take(member[bounds[0] : bounds[-1]]))
-        yield pa.record_batch({**_columns(labels.take(block[bounds[:-1]])), "trial": trial[bounds[:-1]], "members": own})
+def _member_labels(accounts: DataFrame) -> list[StructField]:
+    return [field for field in accounts.schema["members"].dataType.elementType if field.name not in MEMBER_INPUTS]
 
 
 def _trade(
-    accounts: DataFrame, rule: str, report: Callable[[_Books], dict], columns: str, per_member: bool
+    accounts: DataFrame,
+    rule: str,
+    report: Callable[[Books], Columns],
+    member_labels: list[StructField],
+    columns: str,
+    passes: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]] = in_passes,
 ) -> DataFrame:
-    """Trade all accounts. `report` gives their own columns, their members' if `per_member`, then `columns`."""
+    """Trade all accounts. The `report` has their own labels, then `member_labels`, then `columns`."""
     require_rule(rule)
-    fields = [field for field in accounts.schema if field.name not in _NESTED_COLUMNS]
-    if per_member:
-        member = accounts.schema["members"].dataType.elementType
-        fields += [field for field in member if field.name not in _PATH_FIELDS]
 
     def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            price_offsets = list_offsets(batch["members"].flatten().field("prices"))
-            for start, end in _passes(price_offsets[list_offsets(batch["members"])]):
-                yield pa.record_batch(report(_Books(batch[start:end], rule)))
+            for part in passes(batch):
+                yield pa.record_batch(report(Books(part, rule)))
 
-    return accounts.mapInArrow(trade, StructType([*fields, *StructType.fromDDL(columns)]))
+    labels = [field for field in accounts.schema if field.name not in ACCOUNT_INPUTS]
+    return accounts.mapInArrow(trade, StructType([*labels, *member_labels, *StructType.fromDDL(columns)]))

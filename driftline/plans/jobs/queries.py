@@ -21,7 +21,7 @@ def job_validation(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 
 def scan_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars of just those price files that some valid job asks for; no other file is opened."""
-    requests = jobs.requested_files(read_table(spark, data_dir, "sim_jobs")).select("file_path").distinct()
+    requests = jobs.requested_files(_checked_jobs(spark, data_dir)).select("file_path").distinct()
     return downloads.accepted_bars(downloads.parse_lines(_folders(spark, data_dir).fetch(requests)))
 
 
@@ -48,9 +48,13 @@ def job_batch(spark: SparkSession, data_dir: str, *, out_dir: str | None = None)
     return runner.run_batch(job_list, _folders(spark, data_dir).fetch, Warehouse(spark, out_dir))
 
 
+def _checked_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(jobs.validate(read_table(spark, data_dir, "sim_jobs")))
+
+
 def _folders(spark: SparkSession, data_dir: str) -> RestoredArchive:
     return RestoredArchive(read_table(spark, data_dir, "price_files"))
 
 
 def _plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(jobs.plan_runs(read_table(spark, data_dir, "sim_jobs"), _folders(spark, data_dir).fetch))
+    return materialize(jobs.plan_runs(_checked_jobs(spark, data_dir), _folders(spark, data_dir).fetch))

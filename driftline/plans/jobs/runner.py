@@ -46,7 +46,7 @@ def run_once(
     """
     amount = format(Decimal(str(funds)), "f") if isinstance(funds, float) else funds
     arguments = [str(value) for value in (folder, symbols, days, iterations, amount)]
-    job = spark.createDataFrame([(seed, jobs.SIMULATE, arguments)], JOB_SCHEMA)
+    job = materialize(jobs.validate(spark.createDataFrame([(seed, jobs.SIMULATE, arguments)], JOB_SCHEMA)))
     plan = materialize(jobs.plan_runs(job, fetch_files))
     if failure := jobs.failures(job, plan).first():
         raise RunFailed(f"{failure.status}: {failure.symbols_at_fault or dict(zip(jobs.ARGUMENTS, arguments))}")
@@ -81,13 +81,20 @@ def run_batch(
     already, so after a stop at any point nothing is recorded twice.
     """
     outcomes = warehouse.table("outcomes")
-    pending = _unrecorded(job_list, outcomes)
-    waves = max(1, math.ceil(pending.count() / jobs_per_wave))
-    for wave in range(waves):
-        _run_wave(pending.where(F.pmod(F.xxhash64("job_id"), waves) == wave), fetch, warehouse, outcomes)
+    pending, n_pending = materialize_counting(jobs.validate(_unrecorded(job_list, outcomes)))
+    if n_pending or not outcomes.exists():
+        for wave in _waves(pending, math.ceil(n_pending / jobs_per_wave)):
+            _run_wave(wave, fetch, warehouse, outcomes)
     return outcomes.read()
 
 
+def _waves(pending: DataFrame, count: int) -> list[DataFrame]:
+    """Split the jobs into `count` parts of about equal size, every job being in exactly one."""
+    if count <= 1:
+        return [pending]
+    return [pending.where(F.pmod(F.xxhash64("job_id"), count) == number) for number in range(count)]
+
+
 def _run_wave(wave: DataFrame, fetch: jobs.FileFetcher, warehouse: Warehouse, outcomes: Table) -> None:
     failed, summaries, ledger = map(warehouse.table, ("failed_jobs", "summaries", "ledger"))
     # A job that an interrupted wave recorded as failed stays so, even if its files have come since.

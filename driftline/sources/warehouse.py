@@ -7,6 +7,7 @@ deleted. A table has one writer at a time. Superseded subfolders are left to the
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
 from typing import NamedTuple
@@ -27,27 +28,22 @@ class _Write(NamedTuple):
     folder: str
 
 
+@dataclass
 class Table:
     """One result table.
 
     With a `key`, added rows replace stored rows of the same key. The greatest `precedence` columns
     win, so that a late delivery of old data overwrites nothing; between equals the later write wins.
+    Each file is sorted by `order_by`, which lets filters on those columns skip most of it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        precedence: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self.precedence = list(precedence)
-        self.file_format = file_format
-        self._schema: StructType | None = None
+    spark: SparkSession
+    path: str
+    key: Sequence[str] = ()
+    precedence: Sequence[str] = ()
+    order_by: Sequence[str] = ()
+    file_format: str = "parquet"
+    _schema: StructType | None = field(default=None, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -97,7 +93,7 @@ class Table:
             return self._winners([oldest, *newer])
         # The oldest write is the bulk of the table; it needs no shuffle while the newer ones are small.
         changes = self._winners(newer)
-        return oldest.join(changes, self.key, "left_anti").unionByName(changes)
+        return oldest.join(changes, list(self.key), "left_anti").unionByName(changes)
 
     def written_after(self, version: int) -> DataFrame:
         """All rows added by the writes after `version`, of which there must be one; a key may repeat."""
@@ -116,7 +112,8 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int, is_full: bool) -> DataFrame:
         folder = f"{self.path}/{version:010d}-{'full' if is_full else 'added'}-{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        ordered = rows.sortWithinPartitions(*self.order_by) if self.order_by else rows
+        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(folder, format=self.file_format, header=True)
         self._schema = rows.schema
         return self._load([folder])
@@ -140,11 +137,9 @@ class Warehouse:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "results")
 
-    def table(
-        self, name: str, key: Sequence[str] = (), precedence: Sequence[str] = (), file_format: str = "parquet"
-    ) -> Table:
-        """The table of this name, whether or not it has been written yet."""
-        return Table(self.spark, f"{self.folder}/{name}", key, precedence, file_format)
+    def table(self, name: str, key: Sequence[str] = (), **options: Sequence[str] | str) -> Table:
+        """The table of this name, whether or not it has been written yet. `options` are those of `Table`."""
+        return Table(self.spark, f"{self.folder}/{name}", key, **options)
 
     def new_path(self, name: str) -> str:
         """An unused path below `name`, for output that isn't a table. Such paths sort by their time."""

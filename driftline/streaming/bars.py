@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftline.operators.calibration import MODEL_COLUMNS, calibrate
+from driftline.operators.calibration import calibrate_quarters, merge_quarters
 from driftline.operators.history import (
     BAR_KEY,
     BAR_VALUES,
@@ -11,49 +11,51 @@ from driftline.operators.history import (
     RETURN_COLUMNS,
     by_date,
     clean_bars,
-    latest_bars,
+    series_ends,
     with_returns,
 )
 from driftline.sources.warehouse import Warehouse
+from driftline.streaming.closes import CloseLog
 from driftline.streaming.live import LiveTable, land_aggregate, start
 
-
-class CloseLog:
-    """The latest close of every symbol and date so far, with the `batch_no` that brought it."""
-
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self._table = warehouse.table(name, BAR_KEY, BAR_VERSION)
-
-    def record(self, bars: DataFrame, batch_no: int) -> DataFrame:
-        """Store a batch's bars, reduced to one per symbol and date, and return these."""
-        closes = latest_bars(bars, ["close_price"]).withColumn("batch_no", F.lit(batch_no).cast("long"))
-        return self._table.add(closes, batch_no)
-
-    def histories(self, rows: DataFrame) -> DataFrame:
-        """The whole history of each symbol in `rows`, and of no other."""
-        return self._table.read(only=rows.select("symbol").distinct())
+_QUARTER_KEY = ("symbol", "quarter")
 
 
 def follow_returns(bars: DataFrame, warehouse: Warehouse, every: str | None = None) -> LiveTable:
-    """Keep table `returns` current. A new or corrected bar rewrites its own row and the symbol's next one."""
-    closes, returns = CloseLog(warehouse, "returns_closes"), warehouse.table("returns", BAR_KEY)
+    """Keep table `returns` current. A new or corrected close rewrites its own row and the symbol's next one.
+
+    A batch reads only the quarters that it changes. For neighbours beyond them, however long the gap,
+    it needs just the first and last row of the symbol's other quarters, which `quarter_ends` holds.
+    """
+    closes, ends = CloseLog(warehouse, "returns_closes"), warehouse.table("quarter_ends", _QUARTER_KEY)
+    returns = warehouse.table("returns", BAR_KEY)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        is_new = F.col("batch_no") == batch_no
-        rows = with_returns(closes.histories(closes.record(batch, batch_no)))
-        affected = rows.withColumn("affected", is_new | F.lag(is_new).over(by_date())).where("affected")
-        returns.add(affected.select(*BAR_KEY, *RETURN_COLUMNS), batch_no)
+        rows = closes.changed_quarters(batch, batch_no)
+        changed = ends.add(rows.groupBy(*_QUARTER_KEY).agg(*series_ends(), F.lit(batch_no).alias("batch_no")), batch_no)
+        neighbours = (
+            ends.read(only=changed.select("symbol").distinct())
+            .where(F.col("batch_no") < batch_no)
+            .selectExpr("symbol", "inline(array_distinct(array(first_row, last_row)))", "false AS is_new")
+        )
+        known = rows.selectExpr(*BAR_KEY, "close_price", f"changed_in = {batch_no} AS is_new").unionByName(neighbours)
+        affected = with_returns(known).withColumn("affected", F.col("is_new") | F.lag("is_new").over(by_date()))
+        returns.add(affected.where("affected").select(*BAR_KEY, *RETURN_COLUMNS), batch_no)
 
     return LiveTable(start(bars, on_batch, returns, every), returns.read)
 
 
 def follow_calibration(bars: DataFrame, warehouse: Warehouse, every: str | None = None) -> LiveTable:
-    """Keep table `calibration` current, by recalibrating just the symbols that received bars."""
-    closes, models = CloseLog(warehouse, "calibration_closes"), warehouse.table("calibration", ["symbol"])
+    """Keep table `calibration` current for the symbols whose closes change.
+
+    A batch recomputes only the quarters that it changes, and merges them with the stored `quarter_moments`.
+    """
+    closes, moments = CloseLog(warehouse, "calibration_closes"), warehouse.table("quarter_moments", _QUARTER_KEY)
+    models = warehouse.table("calibration", ["symbol"])
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        histories = closes.histories(closes.record(batch, batch_no))
-        models.add(calibrate(with_returns(histories)).select("symbol", *MODEL_COLUMNS), batch_no)
+        changed = moments.add(calibrate_quarters(closes.changed_quarters(batch, batch_no)), batch_no)
+        models.add(merge_quarters(moments.read(only=changed.select("symbol").distinct())), batch_no)
 
     return LiveTable(start(bars, on_batch, models, every), models.read)
 

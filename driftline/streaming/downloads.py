@@ -14,7 +14,7 @@ def follow_price_files(files: DataFrame, warehouse: Warehouse, every: str | None
     A batch writes its own bars and reads nothing stored. The file fetched last wins each date, so an old
     file that arrives late adds missing dates but overwrites nothing.
     """
-    prices = warehouse.table("prices", BAR_KEY, downloads.FILE_VERSION)
+    prices = warehouse.table("prices", BAR_KEY, precedence=downloads.FILE_VERSION)
     rejected = warehouse.table("rejected_lines")
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:

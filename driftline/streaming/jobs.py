@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from driftline.operators import jobs
 from driftline.sources.warehouse import Warehouse
+from driftline.sources.workspace import materialize
 from driftline.streaming.live import LiveTable, start
 
 HOUR_KEY = ("submit_date", "submit_hour", "status")
@@ -22,9 +23,11 @@ def follow_jobs(
     totals = warehouse.table("hourly_totals", HOUR_KEY)
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        plan = plans.add(jobs.plan_runs(batch, fetch), batch_no)
-        failed = failed_jobs.add(jobs.failures(batch, plan), batch_no)
-        results = jobs.outcomes(jobs.trade_runs(plan), failed).join(batch.select("job_id", "submitted_at"), "job_id")
+        checked = materialize(jobs.validate(batch))
+        # The plan is kept, so that a replayed batch sees the price files as its first attempt did.
+        plan = plans.add(jobs.plan_runs(checked, fetch), batch_no)
+        failed = failed_jobs.add(jobs.failures(checked, plan), batch_no)
+        results = jobs.outcomes(jobs.trade_runs(plan), failed).join(checked.select("job_id", "submitted_at"), "job_id")
         hours = _as_totals(outcomes.add(results, batch_no))
         if totals.exists():
             hours = hours.unionByName(totals.read(only=hours.select(*HOUR_KEY).distinct()))

@@ -5,47 +5,76 @@ from pyspark.sql import functions as F
 
 from driftline.operators import trading
 from driftline.operators.paths import past_paths
-from driftline.operators.portfolios import past_tracks
+from driftline.operators.portfolios import past_tracks, within_period
 from driftline.operators.skew import salted_join
 from driftline.sources.warehouse import Warehouse
-from driftline.streaming.bars import CloseLog
+from driftline.sources.workspace import materialize
+from driftline.streaming.closes import CloseLog
 from driftline.streaming.live import LiveTable, start
 
+_POSITION = """struct(
+    symbol, date_from_unix_date(day_no) AS last_date, price AS last_price, mean_pct_change, shares_held, cash, n_days
+)"""
+
 
 def follow_accounts(bars: DataFrame, members: DataFrame, warehouse: Warehouse, every: str | None = None) -> LiveTable:
     """Keep each portfolio's open positions and cash current in table `paper_accounts`.
 
-    A late or corrected close changes every trade after it. So an account that received a bar within its
-    period is restated from the stored closes, and all others are left alone. An account is one stored
-    row, which is emptied if a correction takes away a member's only close.
+    An account whose new closes all lie after its last day carries on from where it stood. A late or
+    corrected close changes every trade after it, so its account is restated from the stored history.
+    An account is one stored row, which is emptied if a correction takes away a member's only close.
     """
     closes, accounts = CloseLog(warehouse, "paper_closes"), warehouse.table("paper_accounts", ["portfolio_id"])
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        touched = _touched_portfolios(members, closes.record(batch, batch_no))
-        restated = members.join(touched, "portfolio_id", "left_semi")
-        tracks = past_tracks(restated, past_paths(closes.histories(restated)))
-        accounts.add(touched.join(_statements(tracks), "portfolio_id", "left"), batch_no)
+        changes = closes.record(batch, batch_no)
+        if batch_no == 0:
+            accounts.add(_statements(_traded_afresh(members, changes)), batch_no)
+            return
+        touched = materialize(
+            _oldest_changes(members, changes)
+            .join(accounts.read(), "portfolio_id", "left")
+            .withColumn("in_order", F.expr("coalesce(oldest > array_max(positions.last_date), false)"))
+        )
+        restated = members.join(touched.where("NOT in_order"), "portfolio_id", "left_semi")
+        positions = _traded_afresh(restated, closes.histories(restated)).unionByName(
+            _traded_on(touched.where("in_order"), members, changes)
+        )
+        accounts.add(touched.select("portfolio_id").join(_statements(positions), "portfolio_id", "left"), batch_no)
 
-    def positions() -> DataFrame:
-        return accounts.read().select("portfolio_id", F.inline("positions"))
+    def current_positions() -> DataFrame:
+        return accounts.read().select("portfolio_id", F.inline("positions")).drop("n_days")
 
-    return LiveTable(start(bars, on_batch, accounts, every), positions)
+    return LiveTable(start(bars, on_batch, accounts, every), current_positions)
 
 
-def _touched_portfolios(members: DataFrame, arrived: DataFrame) -> DataFrame:
-    spans = arrived.groupBy("symbol").agg(F.expr("min(trade_date) AS oldest"), F.expr("max(trade_date) AS newest"))
+def _oldest_changes(members: DataFrame, changes: DataFrame) -> DataFrame:
+    """The portfolios whose period these changes may reach, each with the `oldest` date among them."""
+    spans = changes.groupBy("symbol").agg(F.expr("min(trade_date) AS oldest"), F.expr("max(trade_date) AS newest"))
     return (
         salted_join(members, spans, ["symbol"], "portfolio_id")
         .where("coalesce(newest >= start_date, true) AND coalesce(oldest <= end_date, true)")
-        .select("portfolio_id")
-        .distinct()
+        .groupBy("portfolio_id")
+        .agg(F.expr("min(oldest) AS oldest"))
+    )
+
+
+def _traded_afresh(members: DataFrame, closes: DataFrame) -> DataFrame:
+    return trading.open_positions(trading.open_accounts(past_tracks(members, past_paths(closes)), ["portfolio_id"]))
+
+
+def _traded_on(accounts: DataFrame, members: DataFrame, closes: DataFrame) -> DataFrame:
+    """The positions of stored accounts after these further closes."""
+    held = accounts.select("portfolio_id", F.inline("positions")).join(members, ["portfolio_id", "symbol"])
+    news = within_period(salted_join(held, past_paths(closes), ["symbol"], "portfolio_id", "left", members))
+    tracks = news.withColumns(
+        {
+            "days": F.expr("array(unix_date(last_date)) || coalesce(days, array())"),
+            "prices": F.expr("array(last_price) || coalesce(prices, array())"),
+        }
     )
+    return trading.open_positions(trading.resume_accounts(tracks, ["portfolio_id"]))
 
 
-def _statements(tracks: DataFrame) -> DataFrame:
-    position = """struct(
-        symbol, date_from_unix_date(day_no) AS last_date, price AS last_price, mean_pct_change, shares_held, cash
-    )"""
-    held = trading.open_positions(trading.open_accounts(tracks, ["portfolio_id"]))
-    return held.groupBy("portfolio_id").agg(F.expr(f"collect_list({position}) AS positions"))
+def _statements(positions: DataFrame) -> DataFrame:
+    return positions.groupBy("portfolio_id").agg(F.expr(f"collect_list({_POSITION}) AS positions"))

@@ -1,7 +1,8 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -42,8 +43,18 @@ def awkward_market(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
 
 
 @pytest.fixture
-def nothing_is_small(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Sets a Spark setting until the test ends."""
+    with ExitStack() as undo:
+
+        def set_for_test(name: str, value: object) -> None:
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, str(value))
+
+        yield set_for_test
+
+
+@pytest.fixture
+def nothing_is_small(configure: Callable[[str, object], None]) -> None:
     """Make the operators choose the plans that they use on large data."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -98,15 +98,16 @@ def test_identical_members_do_not_diversify(spark):
     assert flat[1] == 0
 
 
-@pytest.mark.parametrize("partitions", [1, 8])
-def test_long_chains_and_hubs_form_one_group_each(spark, partitions):
+@pytest.mark.parametrize("edges_per_batch", [3, 10_000])
+def test_long_chains_and_hubs_form_one_group_each(spark, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     names = [f"S{n:03d}" for n in range(400)]
     random.Random(4).shuffle(names)
     chain, star, alone = names[:150], names[150:390], names[390:]
     links = [*zip(chain, chain[1:]), *((max(star), leaf) for leaf in star), (chain[1], chain[0])]
     groups = linked_groups(
         frame(spark, zip(names), "symbol string"),
-        frame(spark, links, "symbol_a string, symbol_b string").repartition(partitions),
+        frame(spark, links, "symbol_a string, symbol_b string"),
     )
     expected = [(name, min(group), len(group)) for group in (chain, star, *zip(alone)) for name in group]
     assert rows_of(groups) == sorted(expected)

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from driftline.plans.streams import queries
 from driftline.sources.warehouse import Warehouse
-from tests.awkward_market import NOON
+from driftline.streaming.closes import CloseLog
+from tests.awkward_market import NOON, walk
 from tests.support import add_file, assert_same_rows, by_sql, day, interrupted_at, rows_of
 
 # Each stream's input, the tables that it reads as they are, and the last table that a batch writes.
@@ -49,10 +50,10 @@ def test_shuffled_deliveries_with_a_stop_in_the_middle_of_a_batch(spark, awkward
     assert Warehouse(spark, out_dir).table(last_table).version() == 2
 
 
-def test_a_late_bar_rewrites_its_own_return_and_the_next(spark, tmp_path):
+def test_a_late_bar_rewrites_two_returns_and_a_confirmed_or_stale_one_none(spark, tmp_path):
     add_file(tmp_path, "daily_prices", bars("A", {0: 10.0, 1: 11.0, 400: 13.0, 401: 14.0}) + bars("B", {5: 1.0}))
     queries.stream_daily_returns(spark, tmp_path, out_dir=tmp_path / "out")
-    add_file(tmp_path, "daily_prices", bars("A", {2: 20.0}, hour=1))
+    add_file(tmp_path, "daily_prices", bars("A", {0: 10.0, 2: 20.0}, hour=1) + bars("B", {5: 9.0}, hour=-1))
     queries.stream_daily_returns(spark, tmp_path, out_dir=tmp_path / "out")
 
     rewritten = Warehouse(spark, tmp_path / "out").table("returns").written_after(0)
@@ -70,3 +71,18 @@ def test_a_correction_can_close_a_paper_account(spark, tmp_path):
     assert rows_of(accounts, "portfolio_id", "shares_held", "cash") == [(2, 3, 10)]
     restated = Warehouse(spark, tmp_path / "out").table("paper_accounts").written_after(0)
     assert rows_of(restated, "portfolio_id") == [(1,)]
+
+
+def test_paper_accounts_carry_on_without_their_history_while_bars_come_in_date_order(spark, tmp_path, monkeypatch):
+    history = {symbol: dict(enumerate(walk(symbol, 30))) for symbol in "AB"}
+    history["HALTED"] = {0: 5.0, 1: 6.0, 20: None}
+    portfolios = [(1, "A,HALTED,B", 1e4, None, None), (2, "B", 500.0, day(3), day(15)), (3, "HALTED", 90.0, None, None)]
+    add_file(tmp_path, "portfolios", portfolios)
+    read_history = CloseLog.histories
+    monkeypatch.setattr(CloseLog, "histories", lambda log, rows: read_history(log, rows).limit(0))
+
+    for days in (range(10), range(10, 11), range(11, 30)):
+        for symbol, closes in history.items():
+            add_file(tmp_path, "daily_prices", bars(symbol, {n: closes[n] for n in days if n in closes}))
+        accounts = queries.stream_paper_trading(spark, tmp_path, out_dir=tmp_path / "out")
+    assert_same_rows(accounts, by_sql(tmp_path, "stream_paper_trading"))

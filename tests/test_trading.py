@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from driftline.operators import exits, portfolios, signals, trading
+from driftline.operators import books, exits, portfolios, signals, trading
 from driftline.plans import inputs
 from driftline.plans.backtests.queries import backtest_ledger, pick_paths
 from driftline.sources.warehouse import Warehouse
@@ -108,7 +108,7 @@ def test_an_unknown_rule_is_refused(spark):
 
 
 def test_ragged_accounts_in_several_passes_match_a_plain_loop_to_the_bit(spark, monkeypatch):
-    monkeypatch.setattr(trading, "_PRICES_PER_PASS", 500)
+    monkeypatch.setattr(books, "PRICES_PER_PASS", 500)
     generator = random.Random(5)
 
     def path():
@@ -128,7 +128,7 @@ def test_ragged_accounts_in_several_passes_match_a_plain_loop_to_the_bit(spark,
 
 
 def test_trials_that_share_paths_equal_separate_accounts(spark, awkward_market, monkeypatch):
-    monkeypatch.setattr(trading, "_PRICES_PER_PASS", 1000)
+    monkeypatch.setattr(books, "PRICES_PER_PASS", 1000)
     members = inputs.members(spark, awkward_market)
     numbered = portfolios.number_paths(inputs.scenario_paths(spark, awkward_market))
     trials = portfolios.TRIALS_PER_BLOCK + 3
