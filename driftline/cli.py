@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.functions.draws import DEFAULT_SEED
-from driftline.operators import scenarios, trading
+from driftline.operators import jobs, scenarios, trading
 from driftline.plans.directory import all_queries
 from driftline.plans.downloads.price_store import ingest
 from driftline.plans.jobs.runner import RunFailed, run_batch, run_once
@@ -42,6 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _simulate(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> None:
     arguments = (options.folder, options.symbols, options.days, options.iterations, options.funds)
     summaries, trades = run_once(spark, *arguments, seed=options.seed, out_dir=warehouse.folder)
+    _show(summaries.orderBy("symbol").select("symbol", *jobs.STATISTICS), options)
     reports = scenarios.with_report(summaries).join(trades.picks, ["job_id", "symbol"])
     for report in reports.orderBy("slot").take(options.show):
         print(*report.lines, f"Path traded: {report.path_no}", "", sep="\n")

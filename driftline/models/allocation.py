@@ -36,10 +36,8 @@ def _allocate(returns: np.ndarray, n_dates: int) -> tuple[np.ndarray, float, flo
     equal_variance = history.mean(axis=1).var(ddof=1)
 
     weights = np.full(len(own), 1 / len(own))
-    while True:
-        slopes = covariance @ weights
-        if 2 * (weights @ slopes - slopes.min()) <= GAP_TOLERANCE * equal_variance + 8 * noise:
-            return weights, (history @ weights).var(ddof=1), equal_variance
+    slopes = covariance @ weights
+    while 2 * (weights @ slopes - slopes.min()) > GAP_TOLERANCE * equal_variance + 8 * noise:
         taker = slopes.argmin()
         advantage = slopes - slopes[taker]
         curvature = np.maximum(own + own[taker] - 2 * covariance[taker], noise)
@@ -47,3 +45,5 @@ def _allocate(returns: np.ndarray, n_dates: int) -> tuple[np.ndarray, float, flo
         giver = (amounts * (2 * advantage - amounts * curvature)).argmax()
         weights[taker] += amounts[giver]
         weights[giver] -= amounts[giver]
+        slopes = covariance @ weights
+    return weights, (history @ weights).var(ddof=1), equal_variance

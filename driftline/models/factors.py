@@ -27,7 +27,9 @@ SETTLED_GAIN = 1e-3
 _COLUMNS = "symbol string, factor_no int, n_returns bigint, loading double, explained double"
 
 
-def principal_factors(returns: DataFrame, factors: int = 3, min_returns: int = 60, seed: int = DEFAULT_SEED) -> DataFrame:
+def principal_factors(
+    returns: DataFrame, factors: int = 3, min_returns: int = 60, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Per symbol and factor, its `loading` and the share of all variation that the factor `explained`."""
     columns = materialize(_standardised_columns(returns, factors, min_returns, seed))
     n_symbols, total_squares = columns.selectExpr("count(*)", "sum(n_returns - 1)").first()

@@ -1,7 +1,9 @@
 """What a task does with an Arrow batch of accounts; `driftline.operators.trading` states the rule."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ MEMBER_INPUTS = ("days", "prices", "opening")
 
 PRICES_PER_PASS = 250_000  # trading them takes about 50 MB
 
+_WORTH_A_VECTOR = 32  # accounts; for fewer, a NumPy step costs more than the arithmetic that it does
 _DAY_BITS = 34  # room for any 32-bit day, and for the liquidation after all of them
 _LIQUIDATION_DAY = 2**32
 
@@ -43,7 +46,12 @@ class Books:
             shares, cash = np.zeros(members.num_rows), funds
 
         moments = self._put_in_order(untraded, member_offsets, price_offsets)
-        self._fill_orders(funds, cash.copy(), shares.astype(np.float64), self._deposits_before(moments))
+        price, signal = self._signals.price[self._observation], self._signals.mean_pct_change[self._observation]
+        sells = self._is_liquidation | (signal < 0)
+        orders = _Orders(self._member, price, self._deposits_before(moments), sells, neutral=signal == 0)
+        self._quantity, self._cash = _fill(orders, self._offsets, funds, self._n_symbols, cash, shares)
+        self._rejected = ~sells & (self._quantity == 0) & (self._cash <= price)
+        self._opening_cash = cash
 
     def entries(self) -> Columns:
         """One row per ledger entry."""
@@ -72,6 +80,7 @@ class Books:
     def positions(self) -> Columns:
         """One row per member, as it stands just before the closing sales."""
         account, last = self._account[self._is_liquidation], self._observation[self._is_liquidation]
+        closing = self._offsets[1:] - self._n_symbols
         return {
             **_labels(self._accounts, account),
             **_labels(self._members, self._member[self._is_liquidation]),
@@ -80,7 +89,7 @@ class Books:
             "price": self._signals.price[last],
             "mean_pct_change": self._signals.mean_pct_change[last],
             "shares_held": pa.array(-self._quantity[self._is_liquidation]).cast(pa.int64()),
-            "cash": self._cash_before_closing[account],
+            "cash": np.where(closing > self._offsets[:-1], self._cash[closing - 1], self._opening_cash)[account],
         }
 
     def _put_in_order(self, untraded: np.ndarray, member_offsets: np.ndarray, price_offsets: np.ndarray) -> np.ndarray:
@@ -105,24 +114,52 @@ class Books:
             np.add.at(deposits, due, paid.field("amount").to_numpy())
         return deposits
 
-    def _fill_orders(self, funds: np.ndarray, balances: np.ndarray, shares: np.ndarray, deposits: np.ndarray) -> None:
-        """Find each entry's quantity, the cash after it, and whether it was rejected."""
-        prices, signal = self._signals.price[self._observation], self._signals.mean_pct_change[self._observation]
-        sells, neutral = self._is_liquidation | (signal < 0), signal == 0
-        opening_cash = balances.copy()
-        self._quantity, self._cash = np.empty_like(prices), np.empty_like(prices)
-
-        for accounts, at in lockstep(self._offsets):
-            member, price, cash = self._member[at], prices[at], balances[accounts] + deposits[at]
-            budget = np.where(neutral[at], funds[accounts], cash) / self._n_symbols[accounts]
-            quantity = np.where(sells[at], -shares[member], np.floor(budget / price) * (cash > price))
-            shares[member] += quantity
-            self._quantity[at] = quantity
-            self._cash[at] = balances[accounts] = cash - quantity * price
-
-        self._rejected = ~sells & (self._quantity == 0) & (self._cash <= prices)
-        closing = self._offsets[1:] - self._n_symbols
-        self._cash_before_closing = np.where(closing > self._offsets[:-1], self._cash[closing - 1], opening_cash)
+
+class _Orders(NamedTuple):
+    """One value per ledger entry."""
+
+    member: np.ndarray
+    price: np.ndarray
+    deposit: np.ndarray
+    sells: np.ndarray
+    neutral: np.ndarray
+
+
+def _fill(
+    orders: _Orders, offsets: np.ndarray, funds: np.ndarray, sizes: np.ndarray, cash: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each order's quantity and the cash after it, for accounts that open with this `cash` and these `shares`."""
+    quantities, balances = np.empty_like(orders.price), np.empty_like(orders.price)
+    cash, shares = cash.copy(), shares.astype(np.float64)
+    for accounts, at in lockstep(offsets):
+        if len(accounts) < _WORTH_A_VECTOR:
+            for account, start in zip(accounts, at):
+                rest = slice(start, offsets[account + 1])
+                own = zip(*(column[rest].tolist() for column in orders))
+                state = (funds[account].item(), sizes[account].item(), cash[account].item())
+                quantities[rest], balances[rest] = zip(*_fill_one_account(own, *state, shares))
+            break
+        member, price, deposit, sells, neutral = (column[at] for column in orders)
+        balance = cash[accounts] + deposit
+        budget = np.where(neutral, funds[accounts], balance) / sizes[accounts]
+        quantities[at] = quantity = np.where(sells, -shares[member], np.floor(budget / price) * (balance > price))
+        balances[at] = cash[accounts] = balance - quantity * price
+        shares[member] += quantity
+    return quantities, balances
+
+
+def _fill_one_account(
+    orders: Iterable[tuple], funds: float, size: int, cash: float, shares: np.ndarray
+) -> Iterator[tuple[float, float]]:
+    """The same rule on plain numbers, for the few accounts that outlast all others in their batch."""
+    held = memoryview(shares)
+    for member, price, deposit, sells, neutral in orders:
+        cash += deposit
+        budget = (funds if neutral else cash) / size
+        quantity = -held[member] if sells else math.floor(budget / price) * (cash > price)
+        cash -= quantity * price
+        held[member] += quantity
+        yield quantity, cash
 
 
 def in_passes(accounts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

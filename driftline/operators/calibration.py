@@ -116,6 +116,7 @@ def with_rolling_calibration(returns: DataFrame, window_rows: int = 60, min_retu
 
     nothing = F.expr("named_struct('n', 0L, 'mean', 0D, 'variance', 0D)")
     spans_two_blocks = F.expr(f"_block > 0 AND (_row + 1) % {window_rows} > 0")
+    earlier_tail = F.when(spans_two_blocks, F.lag("_tail", window_rows - 1).over(by_date())).otherwise(nothing)
     squares = """_head.n * _head.variance + _tail.n * _tail.variance
         + pow(_head.mean - _tail.mean, 2) * _head.n * _tail.n / n_returns"""
     enough = f"n_returns >= {max(min_returns, 2)}"
@@ -128,7 +129,7 @@ def with_rolling_calibration(returns: DataFrame, window_rows: int = 60, min_retu
         .withColumn("_block", F.expr(f"_row div {window_rows}"))
         .withColumn("_tail", running_moments(F.desc("_row")))
         .withColumn("_head", running_moments(F.asc("_row")))
-        .withColumn("_tail", F.when(spans_two_blocks, F.lag("_tail", window_rows - 1).over(by_date())).otherwise(nothing))
+        .withColumn("_tail", earlier_tail)
         .withColumn("n_returns", F.expr("_head.n + _tail.n"))
         .withColumns(statistics)
         .withColumn("drift", drift(F.col("mean"), F.expr("stddev * stddev")))

@@ -25,11 +25,8 @@ LINE_SCHEMA = StructType(
 )
 
 # Spark's casts are lenient: they take `2024-1` for a date, and `1f` or `0x1p3` for a float.
-_WRITTEN_AS = {
-    DateType(): r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    FloatType(): r"^[0-9.eE+ -]+\z",
-    LongType(): r"^[0-9+ -]+\z",
-}
+_EXACT_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_ONLY_NUMBERS = r"^[0-9.,eE+ -]*\z"
 
 FILE_VERSION = ("fetched_at", "file_path")
 
@@ -150,7 +147,7 @@ def _with_folder_and_symbol(rows: DataFrame) -> DataFrame:
 
 def _one_task_per_file(files: DataFrame) -> DataFrame:
     """Shuffle whole files, so that grouping and windows over one file's lines need no further shuffle."""
-    return spread(files, "file_path")
+    return spread(files, "file_path", in_order=True)
 
 
 def _non_empty_lines() -> Column:
@@ -162,10 +159,14 @@ def _below_header(lines: Column) -> Column:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the fields of `line` by LINE_SCHEMA. This is stricter than the CSV parser, and twice as fast."""
-    fields = {}
-    for position, field in enumerate(LINE_SCHEMA):
-        text = F.expr(f"get(_texts, {position})" if position else "substring_index(line, ',', 1)")
-        fields[field.name] = F.when(text.rlike(_WRITTEN_AS[field.dataType]), text.try_cast(field.dataType))
+    """Add the fields of `line` by LINE_SCHEMA. The CSV parser would be too lenient, and honour quotes."""
+    date, *numbers = LINE_SCHEMA
+    # The date doesn't use the split, so that a filter on it needn't split the line a second time.
+    date_text = F.substring_index("line", ",", 1)
+    fields = {date.name: F.when(date_text.rlike(_EXACT_DATE), date_text.try_cast(date.dataType))}
+    tidy_line = F.col("line").rlike(_ONLY_NUMBERS)
+    for position, field in enumerate(numbers, start=1):
+        text = F.get("_texts", position)
+        fields[field.name] = F.when(tidy_line | text.rlike(_ONLY_NUMBERS), text.try_cast(field.dataType))
     typed = lines.withColumn("_texts", F.split("line", ",")).withColumns(fields).drop("_texts")
     return typed.withColumns({name: finite_or_null(name) for name in PRICE_COLUMNS})

@@ -107,9 +107,11 @@ def loss_risk(trial_results: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(profit_pct)) AS ascending"),
     )
     tail_size = nearest_rank(F.size("ascending"), TAIL_PERCENT).cast("int")
+    # Averaging the distances from the worst result gives exactly that result when they are all equal.
+    above_worst = F.transform(F.slice("ascending", 1, tail_size), lambda result: result - F.col("worst_pct"))
     tail = {
         "p05_pct": sorted_percentile("ascending", TAIL_PERCENT),
-        "tail_pct": array_sum(F.slice("ascending", 1, tail_size)) / tail_size,
+        "tail_pct": F.col("worst_pct") + array_sum(above_worst) / tail_size,
     }
     return spread.withColumns(tail).drop("ascending")
 

@@ -48,16 +48,16 @@ def factor_matrices(rows: DataFrame, quantile: Quantile | None = None) -> DataFr
     return to_arrays(with_growth_factor(cells, quantile), "factor", "factors")
 
 
-def price_matrices(rows: DataFrame, quantile: Quantile | None = None) -> DataFrame:
-    """Compound `with_models` rows into `prices`, as wide as the matrix's longest list of draws.
+def price_matrices(draws: DataFrame, models: DataFrame, quantile: Quantile | None = None) -> DataFrame:
+    """Compound each matrix of draws whose symbol has a model into `prices`, as wide as its longest list.
 
     A matrix starts at the last close, and each row's factors lead to the next row. A path whose factor
     is missing has no price from there on. Paths are compounded separately, so a matrix may be any size.
     """
     matrix = ("matrix_id", "symbol")
-    widths = rows.groupBy(*matrix).agg(F.expr("max(size(draws)) AS width")).where("width > 0")
+    widths = draws.groupBy(*matrix).agg(F.expr("max(size(draws)) AS width")).where("width > 0")
     cells = (
-        rows.join(widths, list(matrix))
+        salted_join(with_models(draws, models), widths, matrix, "day_no", demand=draws)
         .withColumn("path_no", F.expr("explode(sequence(1, width))"))
         .withColumn("u", F.expr("get(draws, path_no - 1)"))
     )

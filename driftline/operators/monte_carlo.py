@@ -33,7 +33,8 @@ def price_risk(
             np.minimum(lowest, position, out=lowest)
         return np.exp(nearest_percentiles(position, PERCENTS)), np.mean(lowest <= math.log(dip_level))
 
-    simulated = spread(models, "symbol").withColumn("outcome", outcome("drift", "stddev", generator_seed(seed, "symbol")))
+    stream = generator_seed(seed, "symbol")
+    simulated = spread(models, "symbol").withColumn("outcome", outcome("drift", "stddev", stream))
     points = [f"last_close * outcome.growth[{index}] AS p{percent:02d}" for index, percent in enumerate(PERCENTS)]
     return simulated.selectExpr("symbol", "last_close", f"{paths}L AS n_paths", *points, "outcome.dip_share")
 

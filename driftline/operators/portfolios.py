@@ -19,6 +19,9 @@ from driftline.operators.skew import rank_within, salted_join, spread
 from driftline.operators.trading import open_accounts
 
 TRIALS_PER_BLOCK = 128
+PICKS_PER_BLOCK = 2048  # a portfolio with many members gets smaller blocks, and so more tasks
+
+_BLOCK_SIZE = f"int(least({TRIALS_PER_BLOCK}, ceil({PICKS_PER_BLOCK} / n_symbols)))"
 
 
 def members(portfolios: DataFrame) -> DataFrame:
@@ -152,16 +155,13 @@ def _picks(members: DataFrame, numbered: DataFrame, trials: int, seed: int) -> D
     """One row per tradable member and trial, with its `path_no` and its block's `_first` trial."""
     if trials < 1:
         raise ValueError(f"trials must be at least 1, not {trials}")
-    first_trials = F.expr(f"explode(sequence(1, {trials}, {TRIALS_PER_BLOCK}))")
+    first_trials = F.expr(f"explode(sequence(1, {trials}, {_BLOCK_SIZE}))")
     blocks = match(members, path_counts(numbered)).withColumn("_first", first_trials)
     if trials > 1:
-        blocks = spread(blocks, "portfolio_id", "_first")
+        blocks = spread(blocks, "portfolio_id", "_first", in_order=True)
+    own_trials = F.expr(f"explode(sequence(_first, least(_first + {_BLOCK_SIZE} - 1, {trials})))")
     pick = path_pick(seed, "portfolio_id", F.col("trial"), F.col("n_paths"))
-    return blocks.withColumn("trial", _trials_of_block(trials)).withColumn("path_no", pick)
-
-
-def _trials_of_block(trials: int) -> Column:
-    return F.expr(f"explode(sequence(_first, least(_first + {TRIALS_PER_BLOCK - 1}, {trials})))")
+    return blocks.withColumn("trial", own_trials).withColumn("path_no", pick)
 
 
 def _with_paths(picks: DataFrame, numbered: DataFrame, members: DataFrame) -> DataFrame:

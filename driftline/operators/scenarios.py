@@ -18,7 +18,6 @@ from driftline.operators.skew import rank_within
 PERCENTS = (5, 50, 95)
 CASES = ("worst", "average", "best")
 CASE_PRICES = tuple(f"{case}_price" for case in CASES)
-CASE_PERCENTS = tuple(f"{case}_pct" for case in CASES)
 
 # The printed summary: each line's format, and the columns that fill it.
 REPORT_LINES = (

@@ -28,7 +28,7 @@ def path_grid(models: DataFrame, paths: Column | int, key: Sequence[str] = ("sym
     if isinstance(paths, Column) or paths > PATHS_PER_BLOCK:
         blocks = spread(blocks, *key, "_first")
     numbers = F.sequence("_first", F.least(F.col("_first") + (PATHS_PER_BLOCK - 1), last))
-    return spread(blocks.withColumn("path_no", F.explode(numbers)).drop("_first"), *key, "path_no")
+    return spread(blocks.withColumn("path_no", F.explode(numbers)).drop("_first"), *key, "path_no", in_order=True)
 
 
 def with_days(grid: DataFrame, days: Column | int) -> DataFrame:

@@ -23,12 +23,14 @@ def task_count(spark: SparkSession) -> int:
     return max([spark.sparkContext.defaultParallelism, *(chosen or unset)])
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, in_order: bool = False) -> DataFrame:
     """Hash rows over all tasks ahead of a step that multiplies them or computes much for each.
 
     Adaptive execution sizes tasks by their input bytes, and would give such a step too few.
+    With `in_order` the rows are also sorted, which leaves little to do for a sort after they have multiplied.
     """
-    return rows.repartition(task_count(rows.sparkSession), *key)
+    hashed = rows.repartition(task_count(rows.sparkSession), *key)
+    return hashed.sortWithinPartitions(*key) if in_order else hashed
 
 
 def is_small(rows: DataFrame) -> bool:

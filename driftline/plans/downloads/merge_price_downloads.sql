@@ -1,5 +1,6 @@
 WITH both_sides AS (
-    SELECT symbol, trade_date, side, fetched_at, struct_pack(open_price, high_price, low_price, close_price, volume) AS bar
+    SELECT symbol, trade_date, side, fetched_at,
+           struct_pack(open_price, high_price, low_price, close_price, volume) AS bar
     FROM (
         SELECT 'stored' AS side, * FROM (${latest_bars})
         UNION ALL BY NAME

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from driftline.operators import downloads, history
 from driftline.operators.calibration import MODEL_COLUMNS, calibrate
 from driftline.operators.history import BAR_KEY
+from driftline.operators.skew import is_small
 from driftline.sources.warehouse import Warehouse
 from driftline.sources.workspace import materialize
 
+_TRACKED = ("stddev", "drift")
+
 
 def ingest(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace `folder_prices` by the bars of `files` and `rejected_lines` by their bad lines; return the first."""
@@ -36,10 +39,7 @@ class PriceStore:
 
     def merge(self, files: DataFrame) -> DataFrame:
         """Upsert the bars of `files`. Returns all prices; the `outcome` is `kept` where no file had the date."""
-        merge_no = self._prices.version() + 1
-        incoming = downloads.newest_bars(downloads.parse_lines(files))
-        self._prices.add(downloads.merge_outcomes(self._prices.read(), incoming, merge_no), merge_no)
-        outcome = F.when(F.col("merge_no") == merge_no, F.col("outcome")).otherwise("kept")
+        outcome = F.expr(f"IF(merge_no = {self._merge(files)}, outcome, 'kept')")
         return self._prices.read().withColumn("outcome", outcome).drop("merge_no", "changed_in")
 
     def refresh(self, files: DataFrame) -> DataFrame:
@@ -47,18 +47,35 @@ class PriceStore:
 
         Returns every symbol, with whether it was `refreshed` and its `old_stddev` and `old_drift` from before.
         """
+        as_old = [f"{name} AS old_{name}" for name in _TRACKED]
         if not self._models.exists():
-            self._models.add(self._calibrate(self._prices.read()), self._prices.version())
-        before, seen = self._models.read(), self._models.version()
+            self._store_models(_calibrate(self._prices.read()).selectExpr("*", *as_old))
+        seen = self._models.version()
 
-        self.merge(files)
+        self._merge(files)
         changed = self._prices.written_after(seen).where(F.col("changed_in") > seen).select("symbol").distinct()
-        self._models.add(self._calibrate(self._prices.read(only=changed)), self._prices.version())
+        old = self._models.read().selectExpr("symbol", *as_old)
+        self._store_models(_calibrate(self._prices.read(only=changed)).join(old, "symbol", "left"))
+
+        before = [f"IF(merge_no > {seen}, old_{name}, {name}) AS old_{name}" for name in _TRACKED]
+        return self._models.read().selectExpr("symbol", f"merge_no > {seen} AS refreshed", *MODEL_COLUMNS, *before)
+
+    def _merge(self, files: DataFrame) -> int:
+        merge_no = self._prices.version() + 1
+        stored, incoming = self._prices.read(), downloads.newest_bars(downloads.parse_lines(files))
+        if not is_small(stored):
+            # Downloads mostly cover recent days, so most of a large table needn't be shuffled to meet them.
+            incoming = materialize(incoming)
+            spans = materialize(incoming.groupBy("symbol").agg(F.expr("min(trade_date) AS oldest")))
+            stored = stored.join(spans, "symbol").where("trade_date >= oldest")
+        self._prices.add(downloads.merge_outcomes(stored, incoming, merge_no), merge_no)
+        return merge_no
+
+    def _store_models(self, models: DataFrame) -> None:
+        """Upsert models under the number of the latest merge, which they take into account."""
+        merge_no = self._prices.version()
+        self._models.add(models.withColumn("merge_no", F.lit(merge_no)), merge_no)
 
-        old = before.selectExpr("symbol", "stddev AS old_stddev", "drift AS old_drift")
-        after = self._models.read().selectExpr("symbol", f"merge_no > {seen} AS refreshed", *MODEL_COLUMNS)
-        return after.join(old, "symbol", "left")
 
-    def _calibrate(self, prices: DataFrame) -> DataFrame:
-        models = calibrate(history.with_returns(prices.select(*BAR_KEY, "close_price")))
-        return models.select("symbol", *MODEL_COLUMNS, F.lit(self._prices.version()).alias("merge_no"))
+def _calibrate(prices: DataFrame) -> DataFrame:
+    return calibrate(history.with_returns(prices.select(*BAR_KEY, "close_price"))).select("symbol", *MODEL_COLUMNS)

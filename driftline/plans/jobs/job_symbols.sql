@@ -1,7 +1,8 @@
 -- Every symbol of every valid job, with the calibration of its file and whether the job runs.
 WITH closes AS (SELECT file_path AS series, trade_date, close_price FROM (${file_bars})),
 requests AS (
-    SELECT *, unnest(string_split(symbols, ',')) AS symbol, generate_subscripts(string_split(symbols, ','), 1) - 1 AS slot
+    SELECT *, unnest(string_split(symbols, ',')) AS symbol,
+           generate_subscripts(string_split(symbols, ','), 1) - 1 AS slot
     FROM (${job_validation})
     WHERE status = 'valid'
 )

@@ -12,7 +12,7 @@ from driftline.operators import jobs, ledgers, scenarios
 from driftline.sources.job_lists import JOB_SCHEMA
 from driftline.sources.price_folders import fetch_files
 from driftline.sources.warehouse import Table, Warehouse
-from driftline.sources.workspace import materialize
+from driftline.sources.workspace import materialize, materialize_counting, scratch_scope
 
 JOBS_PER_WAVE = 1_000_000
 
@@ -84,7 +84,8 @@ def run_batch(
     pending, n_pending = materialize_counting(jobs.validate(_unrecorded(job_list, outcomes)))
     if n_pending or not outcomes.exists():
         for wave in _waves(pending, math.ceil(n_pending / jobs_per_wave)):
-            _run_wave(wave, fetch, warehouse, outcomes)
+            with scratch_scope():
+                _run_wave(wave, fetch, warehouse, outcomes)
     return outcomes.read()
 
 

@@ -32,14 +32,14 @@ def factor_arrays(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
 def price_arrays(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Prices compounded from the supplied draws. Writes `price_matrices`, and returns its elements."""
-    prices = matrices.price_matrices(_modelled_draws(spark, data_dir))
+    prices = _price_matrices(spark, data_dir)
     stored = Warehouse(spark, out_dir).publish("price_matrices", prices)
     return matrices.to_cells(stored, "prices", "price").select(*_CELL, "symbol", "n_paths", "price")
 
 
 def paths_wide(spark: SparkSession, data_dir: str, *, width: int = 10) -> DataFrame:
     """The price matrices with a column for each of the first `width` paths, for charts and spreadsheets."""
-    prices = matrices.price_matrices(_modelled_draws(spark, data_dir))
+    prices = _price_matrices(spark, data_dir)
     return matrices.widen(prices.withColumn("n_paths", F.size("prices")), "prices", width)
 
 
@@ -57,5 +57,9 @@ def stack_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrices.stack(sheets).select("sheet_id", "day_no", "path_no", "symbol", "price")
 
 
+def _price_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matrices.price_matrices(read_table(spark, data_dir, "random_draws"), inputs.models(spark, data_dir))
+
+
 def _modelled_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrices.with_models(read_table(spark, data_dir, "random_draws"), inputs.models(spark, data_dir))

@@ -6,7 +6,8 @@ pairs AS (
     GROUP BY ALL
 ), measured AS (
     SELECT symbol_a, symbol_b, count(*) AS n_dates,
-           CASE WHEN count(*) >= 30 AND min(a.log_returns) < max(a.log_returns) AND min(b.log_returns) < max(b.log_returns)
+           CASE WHEN count(*) >= 30
+                     AND min(a.log_returns) < max(a.log_returns) AND min(b.log_returns) < max(b.log_returns)
                 THEN corr(a.log_returns, b.log_returns)
            END AS correlation
     FROM pairs JOIN known a ON a.symbol = symbol_a JOIN known b ON b.symbol = symbol_b AND b.trade_date = a.trade_date

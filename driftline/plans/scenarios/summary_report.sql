@@ -1,4 +1,4 @@
--- Going through text rounds the shortest decimal form, halves away from zero.
+-- Going through text takes the shortest decimal form to two places, halves away from zero.
 WITH figures AS (
     SELECT symbol, n_days, n_paths, [
         printf('%8s', if(x < 0, '-', '') || abs(x)::VARCHAR::DECIMAL(38, 20)::DECIMAL(38, 2)::VARCHAR)

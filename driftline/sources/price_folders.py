@@ -4,6 +4,7 @@ Every reader here gives one row per file, shaped like the `price_files` archive
 `file_text` and, where it is known, `fetched_at`. `driftline.operators.downloads` parses such rows.
 """
 
+import errno
 import os
 import posixpath
 import re
@@ -71,7 +72,7 @@ class RestoredArchive:
         """All non-empty files, under the paths and download times that the archive recorded."""
         files = read_folders(self._archive.sparkSession, self.root)
         named = files.select(F.url_decode("file_path").alias("file_path"), "file_text")
-        return named.join(self._archive.select("file_path", "fetched_at"), "file_path", "left")
+        return spread(named, "file_path").join(self._archive.select("file_path", "fetched_at"), "file_path", "left")
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Like `fetch_files`, for paths as the archive recorded them."""
@@ -108,9 +109,15 @@ class _Storage:
         self._connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
     def read(self, location: str) -> bytes | None:
-        file_system, path = self._locate(location)
-        if not file_system.get_file_info(path).is_file:
-            return None
+        """The file's content, or None if there is none. Other errors are raised, so that the task is retried."""
+        try:
+            file_system, path = self._locate(location)
+            if not file_system.get_file_info(path).is_file:
+                return None
+        except (pa.ArrowInvalid, OSError) as error:
+            if isinstance(error, OSError) and error.errno != errno.ENAMETOOLONG:
+                raise
+            return None  # no file can have such a name, and one job's typo mustn't stop the others
         with file_system.open_input_file(path) as file:
             return file.read()
 

@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run on this machine."""
@@ -31,14 +36,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder under the shared root. It is removed when the application ends."""
+    """Make a new, empty folder under the shared root, to be removed when its scope or the application ends."""
     folder = new_folder(spark, "scratch")
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if (scope := _scope.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        scope.callback(file_system.delete, path, True)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch folders made inside. This keeps long-running jobs from piling them up."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage and read them back.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from driftline.sources.warehouse import Table
+from driftline.sources.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,12 @@ def start(
 
     With `every`, such as "1 minute", it runs until stopped; without, until it has read what is there.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+
+    def run_batch(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            on_batch(batch, batch_no)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{result.path}/_progress").start()
 

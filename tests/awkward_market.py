@@ -119,7 +119,8 @@ def portfolios() -> list[tuple]:
 
 def scenario_paths() -> list[tuple]:
     paths = [("HOT", enumerate(walk(n, 15), 1)) for n in range(40)]
-    paths += [(symbol, enumerate(walk((symbol, n), 10 + 9 * n, 30), 1)) for symbol in ("ECHO", "ÉCU-W") for n in range(3)]
+    for symbol in ("ECHO", "ÉCU-W"):
+        paths += [(symbol, enumerate(walk((symbol, n), 10 + 9 * n, 30), 1)) for n in range(3)]
     paths += [
         ("BRK.B", [(-1, 400.0), (2, 410.0), (3, NAN), (4, 410.0), (9, 0.0), (12, 380.0), (2**31 - 1, 390.0)]),
         ("FLAT", enumerate([20.125] * 8, 1)),
@@ -145,7 +146,8 @@ def write_awkward_market(folder: Path) -> None:
     """Write all nine tables, each shuffled and split over two files."""
     sheets = [(1, "HOT", 1, *[1.0] * 10), (1, "HOT", 2, 0.0, None, NAN, -1.0, *[None] * 6), (2, "HOT", 1, *[None] * 10)]
     payments = [(0, 1, 500.0), (0, 5, 0.1), (0, 5, 0.2), (14, 15, 70.0), (14, 16, 1e6), (28, 3, 900.0), (28, 4, 1.0)]
-    payments += [(0, 0, 5.0), (0, None, 5.0), (999, 1, 5.0), *((0, 2, amount) for amount in (None, NAN, INF, 0.0, -5.0))]
+    payments += [(0, 0, 5.0), (0, None, 5.0), (999, 1, 5.0)]
+    payments += [(0, 2, amount) for amount in (None, NAN, INF, 0.0, -5.0)]
     contributions = [(number, *payment) for number, payment in enumerate(payments)]
     tables = {
         "daily_prices": daily_prices(),

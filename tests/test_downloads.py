@@ -40,6 +40,7 @@ def test_fetching_tells_empty_files_from_missing_ones(spark, tmp_path):
     (tmp_path / "full").write_bytes(b"caf\xe9")
     (tmp_path / "empty").touch()
     paths = [f"file://{tmp_path}/full", f"{tmp_path}/empty", f"{tmp_path}/missing", str(tmp_path), f"{tmp_path}/full/x"]
+    paths += [f"{tmp_path}/{'x' * 300}", f"{tmp_path}/\0", "nonsense://host/file"]
     fetched = fetch_files(frame(spark, [(path,) for path in paths], "file_path string"))
     assert dict(fetched.collect()) == {paths[0]: "caf\N{REPLACEMENT CHARACTER}", paths[1]: ""}
 

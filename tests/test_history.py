@@ -19,7 +19,8 @@ def test_returns_of_known_closes(spark):
     assert (first.change, first.pct_change, first.log_returns) == (None, None, None)
     assert [row.change for row in rest] == list(np.float32([-0.18800354, 2.0630035, -0.56300354, -0.93699646]))
     assert [row.pct_change for row in rest[1:3]] == [0.023018170600156904, -0.00614042751834165]
-    assert [row.log_returns for row in rest[1:3]] == pytest.approx([0.02275724888423533, -0.00615935747519754], abs=1e-17)
+    log_returns = [row.log_returns for row in rest[1:3]]
+    assert log_returns == pytest.approx([0.02275724888423533, -0.00615935747519754], abs=1e-17)
 
 
 def test_zero_and_null_closes_give_no_returns(spark):

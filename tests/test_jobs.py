@@ -31,7 +31,8 @@ def test_a_single_run_equals_the_listed_job_with_its_seed(spark, folder, tmp_pat
         expected = by_sql(tmp_path, name)
         assert_same_rows(rows.select(*expected.column_names), expected)
     assert set(rows_of(trades.picks, "symbol", "path_no")) == set(rows_of(trades.ledger, "symbol", "path_no"))
-    assert rows_of(trades.results, "funds", "final_cash") == [(2500.5, rows_of(trades.ledger, "seq", "remaining_funds")[-1][1])]
+    _, final_cash = rows_of(trades.ledger, "seq", "remaining_funds")[-1]
+    assert rows_of(trades.results, "funds", "final_cash") == [(2500.5, final_cash)]
 
 
 @pytest.mark.parametrize(("symbols", "days", "reason"), [("AAA", 0, "bad_args"), ("AAA,NEW", 5, r"short_history.*NEW")])

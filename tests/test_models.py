@@ -1,6 +1,7 @@
 """Fitted models, against brute force, known parameters and held-out periods."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,7 @@ def t_likelihood(returns, location, scale, dof):
 
 
 def assert_good_clusters(rows):
-    points = rows[["x", "y"]]
-    points = ((points - points.mean()) / points.std(ddof=0)).where(points.transform(lambda c: c.nunique() > 1 + 0 * c), 0)
+    points = rows[["x", "y"]].apply(lambda c: (c - c.mean()) / c.std(ddof=0) if c.nunique() > 1 else 0 * c)
     centres = points.groupby(rows.cluster_no).mean()
     assert list(centres.sort_values(["y", "x"]).index) == list(range(1, min(5, len(points.drop_duplicates())) + 1))
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres.to_numpy(), axis=2)
@@ -147,26 +147,23 @@ def test_the_volatility_forecast_beats_last_months_value(spark, market):
 
 
 @pytest.mark.parametrize(
-    ("query", "options", "period", "prediction"),
+    ("query", "columns"),
     [
-        (queries.next_day_direction, {}, "trade_date", "up_probability"),
-        (queries.volatility_forecast, {"test_months": 1}, "month_start", "predicted"),
+        (queries.next_day_direction, ["symbol", "trade_date", "up_probability"]),
+        (partial(queries.volatility_forecast, test_months=1), ["symbol", "month_start", "predicted"]),
     ],
 )
-def test_predictions_do_not_see_the_prices_they_predict(spark, awkward_market, tmp_path, query, options, period, prediction):
+def test_predictions_do_not_see_the_prices_they_predict(spark, awkward_market, tmp_path, query, columns):
     bars = read_table(spark, awkward_market, "daily_prices")
     last_date = bars.agg(F.max("trade_date")).first()[0]
     shocked = F.when(F.col("trade_date") == last_date, F.col("close_price") / 3).otherwise(F.col("close_price"))
     add_file(tmp_path, "daily_prices", bars.withColumn("close_price", shocked.cast("float")).toArrow())
-    before, after = (query(spark, folder, **options) for folder in (awkward_market, tmp_path))
-    assert_same_rows(before.select("symbol", period, prediction), after.select("symbol", period, prediction))
+    assert_same_rows(query(spark, tmp_path).select(columns), query(spark, awkward_market).select(columns))
 
 
-@pytest.mark.parametrize(
-    ("query", "options"), [(queries.next_day_direction, {"test_dates": 999}), (queries.volatility_forecast, {"test_months": 99})]
-)
-def test_nothing_is_predicted_without_training_examples(spark, awkward_market, query, options):
-    assert query(spark, awkward_market, **options).isEmpty()
+def test_nothing_is_predicted_without_training_examples(spark, awkward_market):
+    assert queries.next_day_direction(spark, awkward_market, test_dates=999).isEmpty()
+    assert queries.volatility_forecast(spark, awkward_market, test_months=99).isEmpty()
 
 
 @BOTH_MARKETS

@@ -123,7 +123,9 @@ def test_ragged_accounts_in_several_passes_match_a_plain_loop_to_the_bit(spark,
     entries = trading.ledger(trading.open_accounts(frame(spark, rows[::-1], TRACK_SCHEMA), ["portfolio_id"]))
     columns = ("portfolio_id", "seq", "slot", "day_no", "quantity", "remaining_funds", "insufficient_funds")
     assert rows_of(entries, *columns) == [
-        (n, seq, *entry) for n, account in enumerate(accounts) for seq, entry in enumerate(trade_one_by_one(*account), 1)
+        (number, seq, *entry)
+        for number, account in enumerate(accounts)
+        for seq, entry in enumerate(trade_one_by_one(*account), start=1)
     ]
 
 

@@ -1,12 +1,13 @@
 """Result tables and working folders."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from driftline.sources import warehouse
 from driftline.sources.warehouse import Table
-from driftline.sources.workspace import materialize_counting, shared_root
+from driftline.sources.workspace import materialize_counting, scratch_folder, scratch_scope, shared_root
 from tests.support import frame, rows_of
 
 
@@ -64,6 +65,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, n_rows):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    earlier = scratch_folder(spark)
+    with scratch_scope():
+        own = scratch_folder(spark)
+        assert Path(own).is_dir()
+    assert (Path(earlier).exists(), Path(own).exists(), Path(scratch_folder(spark)).exists()) == (True, False, True)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
