@@ -1,7 +1,8 @@
 """One regression for the whole market that predicts a symbol's volatility in the coming month.
 
-It works on logarithms, where the spike that a split or a bad price leaves is a modest error and not one
-that decides the fit. The features mix a short and a long memory, as in Corsi's HAR model (2009).
+Its features leave out each month's two largest moves, so that a split or a bad price isn't expected to
+repeat, and mix a short and a long memory as in Corsi's HAR model (2009). It is fitted on logarithms,
+where such a spike in the target is a modest error and not one that decides the fit.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftline.functions.arrays import array_sum
+
 MIN_MONTH_RETURNS = 10
 FLOOR = 1e-6  # stands in for a volatility of 0 under the logarithm
 
@@ -22,26 +25,26 @@ def volatility_examples(returns: DataFrame) -> DataFrame:
 
     `level` (the log of the usual volatility) and `features` come from earlier months only.
     """
+    trimmed_mean = array_sum(F.expr("slice(squares, 1, n_returns - 2)")) / F.expr("n_returns - 2")
     months = (
         returns.groupBy("symbol", F.trunc("trade_date", "month").alias("month_start"))
         .agg(
             F.expr("count(log_returns) AS n_returns"),
             F.expr("sqrt(avg(log_returns * log_returns)) AS realized"),
-            F.expr("pow(avg(sqrt(abs(log_returns))), 2) AS typical"),
+            F.expr("sort_array(collect_list(log_returns * log_returns)) AS squares"),
         )
         .where(F.col("n_returns") >= MIN_MONTH_RETURNS)
-        .withColumns({f"log_{name}": F.log(F.greatest(name, F.lit(FLOOR))) for name in ("realized", "typical")})
+        .withColumn("typical", F.log(F.greatest(F.sqrt(trimmed_mean), F.lit(FLOOR))))
     )
     in_order = Window.partitionBy("symbol").orderBy("month_start")
     past = {
         "previous_month": F.lag("month_start").over(in_order),
         "previous": F.lag("realized").over(in_order),
-        "last_realized": F.lag("log_realized").over(in_order),
-        "last_typical": F.lag("log_typical").over(in_order),
-        "quarter_typical": F.avg("log_typical").over(in_order.rowsBetween(-3, -1)),
-        "level": F.avg("log_typical").over(in_order.rowsBetween(-12, -1)),
+        "last_month": F.lag("typical").over(in_order),
+        "last_quarter": F.avg("typical").over(in_order.rowsBetween(-3, -1)),
+        "level": F.avg("typical").over(in_order.rowsBetween(-12, -1)),
     }
-    features = "array(last_realized - last_typical, last_typical - level, quarter_typical - level) AS features"
+    features = "array(last_month - level, last_quarter - level) AS features"
     consecutive = months.withColumns(past).where("add_months(previous_month, 1) = month_start")
     return consecutive.selectExpr("symbol", "month_start", "previous", "realized", "level", features)
 

@@ -15,8 +15,9 @@ from driftline.functions.numeric import is_positive_amount
 from driftline.functions.symbols import symbol_list
 from driftline.operators.paths import between_days
 from driftline.operators.simulation import packed_paths, with_shocks
-from driftline.operators.skew import rank_within, salted_join, spread
+from driftline.operators.skew import is_small, rank_within, salted_join, spread
 from driftline.operators.trading import open_accounts
+from driftline.sources.workspace import materialize
 
 TRIALS_PER_BLOCK = 128
 PICKS_PER_BLOCK = 2048  # a portfolio with many members gets smaller blocks, and so more tasks
@@ -69,7 +70,7 @@ def path_counts(numbered: DataFrame) -> DataFrame:
 
 def picked_tracks(members: DataFrame, numbered: DataFrame, trials: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
     """For each `trial` of each portfolio, every member on one of its symbol's paths, picked uniformly."""
-    return _with_paths(_picks(members, numbered, trials, seed).drop("_first"), numbered, members)
+    return _with_paths(_picks(members, numbered, trials, seed).drop("_first"), numbered)
 
 
 def trial_blocks(members: DataFrame, numbered: DataFrame, trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -82,7 +83,7 @@ def trial_blocks(members: DataFrame, numbered: DataFrame, trials: int, seed: int
         .groupBy("portfolio_id", "_first", "slot", "symbol", "funds", "path_no")
         .agg(F.collect_list("trial").alias("trials"))
     )
-    tracks = spread(_with_paths(distinct_picks, numbered, members), "portfolio_id", "_first")
+    tracks = spread(_with_paths(distinct_picks, numbered), "portfolio_id", "_first")
     return open_accounts(tracks, ["portfolio_id", "_first"], labels=["trials"]).drop("_first")
 
 
@@ -92,7 +93,7 @@ def simulated_tracks(
     """Every member on one of `paths` simulated paths of its symbol. Each picked path is simulated once."""
     picks = members.withColumn("path_no", path_pick(seed, "portfolio_id", 1, paths).cast("int"))
     wanted = picks.select("symbol", "path_no").distinct().join(models, "symbol")
-    simulated = packed_paths(with_shocks(spread(wanted, "path_no", "symbol"), days, seed))
+    simulated = materialize(packed_paths(with_shocks(spread(wanted, "path_no", "symbol"), days, seed)))
     return whole_portfolios(salted_join(picks, simulated, ["symbol", "path_no"], "portfolio_id"))
 
 
@@ -164,5 +165,7 @@ def _picks(members: DataFrame, numbered: DataFrame, trials: int, seed: int) -> D
     return blocks.withColumn("trial", own_trials).withColumn("path_no", pick)
 
 
-def _with_paths(picks: DataFrame, numbered: DataFrame, members: DataFrame) -> DataFrame:
-    return salted_join(picks, numbered.drop("n_paths"), ["symbol", "path_no"], "portfolio_id", demand=members)
+def _with_paths(picks: DataFrame, numbered: DataFrame) -> DataFrame:
+    # Hot keys are counted per path: a popular symbol with many paths is spread by them, and needs no copies.
+    picks = picks if is_small(numbered) else materialize(picks)
+    return salted_join(picks, numbered.drop("n_paths"), ["symbol", "path_no"], "portfolio_id")

@@ -91,7 +91,7 @@ def _tiles(hashed: DataFrame, tile_size: int) -> DataFrame:
     crowded = hashed.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {tile_size}) AS parts")).where("parts > 1")
     tile = ("quarter", "bucket", "low_part", "high_part")
     entries = (
-        salted_join(hashed, crowded, ["bucket"], "symbol", "left")
+        salted_join(hashed, materialize(crowded), ["bucket"], "symbol", "left")
         .fillna(1, ["parts"])
         .selectExpr("*", "pmod(xxhash64(symbol), parts) AS own", "explode(sequence(0, parts - 1)) AS other")
         .selectExpr("*", "least(own, other) AS low_part", "greatest(own, other) AS high_part")

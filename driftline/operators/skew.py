@@ -50,30 +50,38 @@ def salted_join(
     how: str = "inner",
     demand: DataFrame | None = None,
 ) -> DataFrame:
-    """Inner or left join of `rows` to a `lookup` table, where values of `on[0]` may be hot in `rows`.
+    """Inner or left join of `rows` to a `lookup` table, where some keys may be hot in `rows`.
 
-    A lookup that `is_small` is broadcast. Otherwise the rows of a hot value are split by the hash of
-    their `salt_by` columns, and only that value's lookup rows are copied to each part. Hot values are
-    counted in `demand`, a table that is cheaper to compute than `rows` and has much the same mix of
-    values; by default in `rows` itself.
+    A lookup that `is_small` is broadcast. Otherwise the rows of a hot key are split by the hash of their
+    `salt_by` columns, and only that key's lookup rows are copied, once per ROWS_PER_SALT rows at most.
+
+    Keys are counted in `rows`, or in `demand`: a table that is cheaper to compute and has all their keys,
+    in much the same mix. It may lack the later `on` columns if the lookup has few rows per value of the first.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    # At most MAX_HOT_KEYS rows. A value left off holds under 1 / MAX_HOT_KEYS of all rows, and joins unsplit.
-    hot = F.broadcast(_hot_keys(rows if demand is None else demand, on[0]))
+    demand = rows if demand is None else demand
+    key = [name for name in on if name in demand.columns]
+    if is_small(demand):
+        # A few portfolios shouldn't cost a shuffle of the whole market.
+        lookup = lookup.join(F.broadcast(demand.select(on[0]).distinct()), on[0], "left_semi")
+    # At most MAX_HOT_KEYS rows. A key left off holds under 1 / MAX_HOT_KEYS of all rows, and joins unsplit.
+    hot = F.broadcast(_hot_keys(demand, key))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return spread(side.join(hot, on[0], "left").withColumn("_salt", F.expr(salt)).drop("_parts"), *on, "_salt")
+        return spread(side.join(hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_parts"), *on, "_salt")
 
     split = salted(rows, f"pmod(xxhash64({salt_by}), coalesce(_parts, 1))")
     copied = salted(lookup, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
-    return split.join(copied, [*on, "_salt"], how).drop("_salt")
+    # The hint keeps Spark from broadcasting exploded rows, whose size it underestimates.
+    return split.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    counts = rows.groupBy(key).count().where(f"count > {ROWS_PER_SALT}")
-    parts = f"least(ceil(count / {ROWS_PER_SALT}), {task_count(rows.sparkSession)}) AS _parts"
-    return counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).selectExpr(key, parts)
+def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(*key).count().where(f"count > {ROWS_PER_SALT}")
+    # Parts land on tasks by hash, so it takes several per task to fill the tasks evenly.
+    parts = f"least(ceil(count / {ROWS_PER_SALT}), {8 * task_count(rows.sparkSession)}) AS _parts"
+    return counts.orderBy(F.desc("count"), *key).limit(MAX_HOT_KEYS).selectExpr(*key, parts)
 
 
 def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -106,7 +114,7 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
             F.sum("_size").over(whole).alias("group_size"),
         )
     )
-    ranked = numbered.join(stretches, [*group, "_stretch"])
+    ranked = numbered.join(materialize(stretches), [*group, "_stretch"])
     return ranked.selectExpr(*rows.columns, "_position + _shift AS rank", "group_size")
 
 

@@ -53,7 +53,7 @@ class PriceStore:
         seen = self._models.version()
 
         self._merge(files)
-        changed = self._prices.written_after(seen).where(F.col("changed_in") > seen).select("symbol").distinct()
+        changed = self._prices.read().where(F.col("changed_in") > seen).select("symbol").distinct()
         old = self._models.read().selectExpr("symbol", *as_old)
         self._store_models(_calibrate(self._prices.read(only=changed)).join(old, "symbol", "left"))
 

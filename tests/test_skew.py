@@ -31,6 +31,22 @@ def test_a_salted_join_splits_the_hot_key(spark, skewed, how):
     assert max(per_task) < sum(per_task) / 4
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_value_that_a_second_key_column_spreads_is_not_copied(spark, skewed):
+    lookup = spark.range(-999, 1000).selectExpr("0L AS key", "id AS value")
+    joined = salted_join(skewed, lookup, ["key", "value"], "id").withColumn("task", F.spark_partition_id())
+    assert joined.count() >= ROWS / 2
+    assert joined.groupBy("value").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_few_rows_against_a_large_lookup(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    rows = spark.range(400).selectExpr("id", "IF(id < 300, 7, id - 350) AS key")
+    lookup = spark.range(ROWS).selectExpr("id AS key", "-id AS payload")
+    assert_same_rows(salted_join(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize("group", [["key"], []])
 @pytest.mark.usefixtures("nothing_is_small")
 def test_ranks_over_many_tasks_equal_those_of_a_window(skewed, group):
