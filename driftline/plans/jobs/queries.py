@@ -1,11 +1,13 @@
 """The job list in `sim_jobs`, run on the download folders that are archived in `price_files`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators import downloads, jobs, trading
 from driftline.plans.jobs import runner
 from driftline.sources.catalog import read_table
-from driftline.sources.price_folders import RestoredArchive
+from driftline.sources.price_folders import fetch_restored
 from driftline.sources.warehouse import Warehouse
 from driftline.sources.workspace import materialize
 
@@ -22,7 +24,7 @@ def job_validation(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def scan_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed bars of just those price files that some valid job asks for; no other file is opened."""
     requests = jobs.requested_files(_checked_jobs(spark, data_dir)).select("file_path").distinct()
-    return downloads.accepted_bars(downloads.parse_lines(_folders(spark, data_dir).fetch(requests)))
+    return downloads.accepted_bars(downloads.parse_lines(_fetcher(spark, data_dir)(requests)))
 
 
 def job_forecast_summaries(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -45,16 +47,16 @@ def forecast_and_backtest(spark: SparkSession, data_dir: str, *, out_dir: str |
 def job_batch(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Run the whole job list and give every job's outcome. With the same `out_dir`, it resumes after a stop."""
     job_list = read_table(spark, data_dir, "sim_jobs")
-    return runner.run_batch(job_list, _folders(spark, data_dir).fetch, Warehouse(spark, out_dir))
+    return runner.run_batch(job_list, _fetcher(spark, data_dir), Warehouse(spark, out_dir))
 
 
 def _checked_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(jobs.validate(read_table(spark, data_dir, "sim_jobs")))
 
 
-def _folders(spark: SparkSession, data_dir: str) -> RestoredArchive:
-    return RestoredArchive(read_table(spark, data_dir, "price_files"))
+def _fetcher(spark: SparkSession, data_dir: str) -> jobs.FileFetcher:
+    return partial(fetch_restored, read_table(spark, data_dir, "price_files"))
 
 
 def _plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(jobs.plan_runs(_checked_jobs(spark, data_dir), _folders(spark, data_dir).fetch))
+    return materialize(jobs.plan_runs(_checked_jobs(spark, data_dir), _fetcher(spark, data_dir)))

@@ -58,7 +58,7 @@ def record_forecasts(plan: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Simulate the runs of a plan; write `paths`, `summaries` and text `reports`, and return the summaries."""
     paths = warehouse.publish("paths", jobs.simulate_runs(plan))
     summaries = warehouse.publish("summaries", jobs.summarize_runs(plan, paths))
-    text = F.concat_ws("\n", F.format_string("Job %d", "job_id"), "lines")
+    text = F.concat_ws("\n", F.format_string("Job %d", "job_id"), "lines").alias("value")
     warehouse.publish("reports", scenarios.with_report(summaries).select(text), file_format="text")
     return summaries
 

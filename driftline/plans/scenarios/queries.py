@@ -24,7 +24,7 @@ def summary_report(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """The printed summary of each symbol, line by line. Writes `cases`, and `reports` as text."""
     warehouse = Warehouse(spark, out_dir)
     reports = scenarios.with_report(warehouse.publish("cases", scenario_cases(spark, data_dir)))
-    warehouse.publish("reports", reports.select(F.array_join("lines", "\n")), file_format="text")
+    warehouse.publish("reports", reports.select(F.array_join("lines", "\n").alias("value")), file_format="text")
     return reports.select("symbol", F.posexplode("lines")).selectExpr("symbol", "pos + 1 AS line_no", "col AS line")
 
 

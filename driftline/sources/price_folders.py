@@ -85,6 +85,16 @@ class RestoredArchive:
         return F.concat(F.lit(f"{self.root}/"), F.regexp_replace(undotted, r"(?<=^|/)_", "%5F"))
 
 
+def fetch_restored(archive: DataFrame, requests: DataFrame) -> DataFrame:
+    """Restore just the requested files of an archive into their folders, and fetch them from there."""
+    return RestoredArchive(archive.join(requests, "file_path", "left_semi")).fetch(requests)
+
+
+def fetch_archived(archive: DataFrame, requests: DataFrame) -> DataFrame:
+    """Like `fetch_files`, straight from the rows of an archive."""
+    return archive.join(requests, "file_path", "left_semi").select("file_path", "file_text")
+
+
 def _as_downloads(files: DataFrame, root: str) -> DataFrame:
     prefix = qualified(files.sparkSession, root).rstrip("/") + "/"
     return files.selectExpr(

@@ -34,6 +34,7 @@ class Table:
 
     With a `key`, added rows replace stored rows of the same key. The greatest `precedence` columns
     win, so that a late delivery of old data overwrites nothing; between equals the later write wins.
+    Parquet files record both, so a reader needn't name them again.
     Each file is sorted by `order_by`, which lets filters on those columns skip most of it.
     """
 
@@ -86,7 +87,12 @@ class Table:
             rows = self._load(chosen)
             return rows if only is None else rows.join(only, only.columns, "left_semi")
 
-        if not self.key or len(folders) == 1:
+        if len(folders) == 1:
+            return load(folders)
+        if not self.key:
+            recorded = self._load(folders[-1:]).schema[0].metadata
+            self.key, self.precedence = recorded.get("key", ()), recorded.get("precedence", ())
+        if not self.key:
             return load(folders)
         oldest, *newer = (load([folder]) for folder in folders)
         if self.precedence:
@@ -112,6 +118,8 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int, is_full: bool) -> DataFrame:
         folder = f"{self.path}/{version:010d}-{'full' if is_full else 'added'}-{uuid.uuid4().hex}"
+        rules = {"key": list(self.key), "precedence": list(self.precedence)}
+        rows = rows.withMetadata(rows.columns[0], {name: columns for name, columns in rules.items() if columns})
         ordered = rows.sortWithinPartitions(*self.order_by) if self.order_by else rows
         writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(folder, format=self.file_format, header=True)

@@ -51,6 +51,7 @@ def test_upserts_before_and_after_compaction(spark, rows, tmp_path, monkeypatch,
     table.add(rows((1, 9, "newest"), (2, 5, None)))
     table.add(rows((1, 3, "late")))
     assert rows_of(table.read()) == [first, (2, 5, None), (3, 5, "old")]
+    assert rows_of(Table(spark, str(tmp_path)).read()) == rows_of(table.read())
     assert rows_of(table.read(only=rows((2, 0, "")).select("key"))) == [(2, 5, None)]
 
     table.add(rows((4, 0, "new")))
