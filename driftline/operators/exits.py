@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from driftline.functions.draws import DEFAULT_SEED, keyed_uniform, path_pick, uniform_rank
 from driftline.operators.paths import between_days
-from driftline.operators.portfolios import path_counts, picked_tracks
+from driftline.operators.picks import number_paths, path_counts, pick
+from driftline.operators.sizes import fits_broadcast
 from driftline.operators.skew import rank_within
 from driftline.sources.workspace import materialize, materialize_counting
 
@@ -76,19 +77,19 @@ def equal_share() -> Column:
 
 
 def reinvest_at_random(
-    members: DataFrame, numbered: DataFrame, rule: ExitRule = ExitRule(), seed: int = DEFAULT_SEED
+    members: DataFrame, paths: DataFrame, rule: ExitRule = ExitRule(), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Follow each slot from holding to holding: after an early sale, its cash goes into a random symbol.
 
     There is one row per holding, numbered by `leg_no`. Every pass moves all open slots on by one leg
-    with two joins on uniformly drawn keys. A leg lasts two days or more, so the passes come to an end.
+    with joins on uniformly drawn keys. A leg lasts two days or more, so the passes come to an end.
     """
-    numbered = materialize(numbered)
+    numbered = materialize(number_paths(paths).join(paths, ["symbol", "path_id"]))
     market, n_symbols = materialize_counting(rank_within(path_counts(numbered), [], ["symbol"]))
     next_symbol = uniform_rank(keyed_uniform(seed, "next", *_LEG_KEY), n_symbols)
     next_path = path_pick(seed, "portfolio_id", 1, F.col("n_paths"))
 
-    entering = picked_tracks(members, numbered, seed=seed).withColumns({"leg_no": F.lit(1), "cash": equal_share()})
+    entering = pick(members, numbered, seed=seed).withColumns({"leg_no": F.lit(1), "cash": equal_share()})
     legs = []
     while True:
         held = hold_until_exit(entering, F.col("cash"), rule).select(*_LEG_COLUMNS)
@@ -102,7 +103,8 @@ def reinvest_at_random(
             .selectExpr("portfolio_id", "slot", "leg_no + 1 AS leg_no", "rank", "cash_after AS cash", "exit_day")
             .join(market, "rank")
             .withColumn("path_no", next_path)
-            .join(numbered.drop("n_paths"), ["symbol", "path_no"])
         )
-        remaining = between_days(orders, F.col("exit_day").cast("long") + 1, F.lit(None).cast("int"))
+        # There is at most one order per row of the stored leg, and they grow fewer with every pass.
+        tracks = numbered.join(F.broadcast(orders) if fits_broadcast(leg) else orders, ["symbol", "path_no"])
+        remaining = between_days(tracks, F.col("exit_day").cast("long") + 1, F.lit(None).cast("int"))
         entering = remaining.where("size(days) > 0").drop("exit_day")

@@ -1,28 +1,18 @@
-"""Portfolio members, and the price path that each of them follows.
+"""Portfolio members, and what they meet in the price history.
 
-A member with its packed path is a *track*: a row with `slot`, `symbol`, `n_symbols`, `funds`, `days` and
+A member with a packed path is a *track*: a row with `slot`, `symbol`, `n_symbols`, `funds`, `days` and
 `prices`. Popular symbols are in a large share of all portfolios, so joins on the symbol are salted.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.arrays import count_at_most
-from driftline.functions.draws import DEFAULT_SEED, keyed_uniform, path_pick, uniform_rank
+from driftline.functions.draws import DEFAULT_SEED, keyed_uniform, uniform_rank
 from driftline.functions.numeric import is_positive_amount
 from driftline.functions.symbols import symbol_list
 from driftline.operators.paths import between_days
-from driftline.operators.simulation import packed_paths, with_shocks
-from driftline.operators.skew import is_small, rank_within, salted_join, spread
-from driftline.operators.trading import open_accounts
-from driftline.sources.workspace import materialize
-
-TRIALS_PER_BLOCK = 128
-PICKS_PER_BLOCK = 2048  # a portfolio with many members gets smaller blocks, and so more tasks
-
-_BLOCK_SIZE = f"int(least({TRIALS_PER_BLOCK}, ceil({PICKS_PER_BLOCK} / n_symbols)))"
+from driftline.operators.skew import rank_within, salted_join, spread
 
 
 def members(portfolios: DataFrame) -> DataFrame:
@@ -57,46 +47,6 @@ def whole_portfolios(members: DataFrame) -> DataFrame:
     return counted.where("_present = n_symbols").drop("_present")
 
 
-def number_paths(paths: DataFrame, path: Sequence[str] = ("path_id",)) -> DataFrame:
-    """Add `path_no`, the rank of each path within its symbol by the `path` columns, and the symbol's `n_paths`."""
-    ranked = rank_within(paths, ["symbol"], path)
-    return ranked.withColumnsRenamed({"rank": "path_no", "group_size": "n_paths"})
-
-
-def path_counts(numbered: DataFrame) -> DataFrame:
-    """`symbol` and `n_paths` for every symbol of `number_paths`."""
-    return numbered.groupBy("symbol").agg(F.expr("count(*) AS n_paths"))
-
-
-def picked_tracks(members: DataFrame, numbered: DataFrame, trials: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
-    """For each `trial` of each portfolio, every member on one of its symbol's paths, picked uniformly."""
-    return _with_paths(_picks(members, numbered, trials, seed).drop("_first"), numbered)
-
-
-def trial_blocks(members: DataFrame, numbered: DataFrame, trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The trials of `picked_tracks` for `trading.trial_results`: one row per portfolio and block of trials.
-
-    Many trials pick the same path, so a block holds each path once, with the `trials` that follow it.
-    """
-    distinct_picks = (
-        _picks(members, numbered, trials, seed)
-        .groupBy("portfolio_id", "_first", "slot", "symbol", "funds", "path_no")
-        .agg(F.collect_list("trial").alias("trials"))
-    )
-    tracks = spread(_with_paths(distinct_picks, numbered), "portfolio_id", "_first")
-    return open_accounts(tracks, ["portfolio_id", "_first"], labels=["trials"]).drop("_first")
-
-
-def simulated_tracks(
-    members: DataFrame, models: DataFrame, days: int, paths: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Every member on one of `paths` simulated paths of its symbol. Each picked path is simulated once."""
-    picks = members.withColumn("path_no", path_pick(seed, "portfolio_id", 1, paths).cast("int"))
-    wanted = picks.select("symbol", "path_no").distinct().join(models, "symbol")
-    simulated = materialize(packed_paths(with_shocks(spread(wanted, "path_no", "symbol"), days, seed)))
-    return whole_portfolios(salted_join(picks, simulated, ["symbol", "path_no"], "portfolio_id"))
-
-
 def past_tracks(members: DataFrame, past: DataFrame) -> DataFrame:
     """Every member on its symbol's `paths.past_paths`, within the portfolio's period.
 
@@ -150,22 +100,3 @@ def random_candidates(symbols: DataFrame, size: int = 3, seed: int = DEFAULT_SEE
     candidates = ranked.where(F.col("group_size") >= size).withColumnRenamed("rank", "candidate_no")
     slots = candidates.select("candidate_no", F.posexplode(chosen).alias("slot", "rank"))
     return slots.join(ranked.select("rank", "symbol"), "rank").select("candidate_no", "slot", "symbol")
-
-
-def _picks(members: DataFrame, numbered: DataFrame, trials: int, seed: int) -> DataFrame:
-    """One row per tradable member and trial, with its `path_no` and its block's `_first` trial."""
-    if trials < 1:
-        raise ValueError(f"trials must be at least 1, not {trials}")
-    first_trials = F.expr(f"explode(sequence(1, {trials}, {_BLOCK_SIZE}))")
-    blocks = match(members, path_counts(numbered)).withColumn("_first", first_trials)
-    if trials > 1:
-        blocks = spread(blocks, "portfolio_id", "_first", in_order=True)
-    own_trials = F.expr(f"explode(sequence(_first, least(_first + {_BLOCK_SIZE} - 1, {trials})))")
-    pick = path_pick(seed, "portfolio_id", F.col("trial"), F.col("n_paths"))
-    return blocks.withColumn("trial", own_trials).withColumn("path_no", pick)
-
-
-def _with_paths(picks: DataFrame, numbered: DataFrame) -> DataFrame:
-    # Hot keys are counted per path: a popular symbol with many paths is spread by them, and needs no copies.
-    picks = picks if is_small(numbered) else materialize(picks)
-    return salted_join(picks, numbered.drop("n_paths"), ["symbol", "path_no"], "portfolio_id")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from driftline.operators.sizes import fits_broadcast, fits_one_task
 from driftline.sources.workspace import is_local, materialize
 
 ROWS_PER_SALT = 256
@@ -33,13 +34,14 @@ def spread(rows: DataFrame, *key: str, in_order: bool = False) -> DataFrame:
     return hashed.sortWithinPartitions(*key) if in_order else hashed
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop the rows of a large table whose `key` isn't in `wanted`, if that is small enough to broadcast.
 
-    The estimate comes from file sizes and runs no job. It doesn't see rows multiplied by `explode`.
+    This only saves work: a few portfolios shouldn't cost a shuffle of the whole market.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    if fits_one_task(rows) or not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted.select(key).distinct()), key, "left_semi")
 
 
 def salted_join(
@@ -52,19 +54,16 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left join of `rows` to a `lookup` table, where some keys may be hot in `rows`.
 
-    A lookup that `is_small` is broadcast. Otherwise the rows of a hot key are split by the hash of their
-    `salt_by` columns, and only that key's lookup rows are copied, once per ROWS_PER_SALT rows at most.
+    A lookup that `fits_broadcast` is sent to all tasks. Otherwise the rows of a hot key are split by the hash
+    of their `salt_by` columns, and only that key's lookup rows are copied, once per ROWS_PER_SALT rows at most.
 
     Keys are counted in `rows`, or in `demand`: a table that is cheaper to compute and has all their keys,
     in much the same mix. It may lack the later `on` columns if the lookup has few rows per value of the first.
     """
-    if is_small(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     demand = rows if demand is None else demand
     key = [name for name in on if name in demand.columns]
-    if is_small(demand):
-        # A few portfolios shouldn't cost a shuffle of the whole market.
-        lookup = lookup.join(F.broadcast(demand.select(on[0]).distinct()), on[0], "left_semi")
     # At most MAX_HOT_KEYS rows. A key left off holds under 1 / MAX_HOT_KEYS of all rows, and joins unsplit.
     hot = F.broadcast(_hot_keys(demand, key))
 
@@ -72,7 +71,7 @@ def salted_join(
         return spread(side.join(hot, key, "left").withColumn("_salt", F.expr(salt)).drop("_parts"), *on, "_salt")
 
     split = salted(rows, f"pmod(xxhash64({salt_by}), coalesce(_parts, 1))")
-    copied = salted(lookup, "explode(sequence(0L, coalesce(_parts, 1) - 1))")
+    copied = salted(narrow_to(lookup, demand, on[0]), "explode(sequence(0L, coalesce(_parts, 1) - 1))")
     # The hint keeps Spark from broadcasting exploded rows, whose size it underestimates.
     return split.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
@@ -87,12 +86,12 @@ def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `rank`, from 1 by ascending `order` within each `group`, and `group_size`.
 
-    A ranking window sorts a whole group in one task, so it is used only if the table `is_small`. Otherwise
-    the rows are range-partitioned, and a large group spans many tasks; each numbers its own stretch, and
-    only the stretches' sizes meet in a window. An empty `group` ranks the whole table. Groups must not
-    be null, and `order` should be unique within a group.
+    A ranking window sorts a whole group in one task, so it is used only if the table `fits_one_task`.
+    Otherwise the rows are range-partitioned, and a large group spans many tasks; each numbers its own
+    stretch, and only the stretches' sizes meet in a window. An empty `group` ranks the whole table.
+    Groups must not be null, and `order` should be unique within a group.
     """
-    if is_small(rows):
+    if fits_one_task(rows):
         in_order, whole = _group_windows(group, order)
         rank = F.row_number().over(in_order).cast("long")
         return rows.withColumns({"rank": rank, "group_size": F.count("*").over(whole)})
@@ -114,7 +113,7 @@ def rank_within(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
             F.sum("_size").over(whole).alias("group_size"),
         )
     )
-    ranked = numbered.join(materialize(stretches), [*group, "_stretch"])
+    ranked = numbered.join(stretches, [*group, "_stretch"])
     return ranked.selectExpr(*rows.columns, "_position + _shift AS rank", "group_size")
 
 

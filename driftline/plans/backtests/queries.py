@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.draws import DEFAULT_SEED
 from driftline.functions.symbols import symbol_list
-from driftline.operators import exits, ledgers, matrices, portfolios, signals, trading
+from driftline.operators import exits, ledgers, matrices, picks, portfolios, signals, trading
 from driftline.operators.paths import delivered_paths, past_paths
 from driftline.operators.simulation import DEFAULT_DAYS, DEFAULT_PATHS
 from driftline.plans import inputs
@@ -46,11 +46,10 @@ def pick_paths(
 
     Writes `left_out_portfolios`, each with the symbols that have no path.
     """
-    members, numbered = inputs.members(spark, data_dir), _numbered_paths(spark, data_dir)
-    left_out = portfolios.unmatched(members, portfolios.path_counts(numbered))
+    members, numbered = inputs.members(spark, data_dir), picks.number_paths(_held_paths(spark, data_dir))
+    left_out = portfolios.unmatched(members, picks.path_counts(numbered))
     Warehouse(spark, out_dir).publish("left_out_portfolios", left_out)
-    picks = portfolios.picked_tracks(members, numbered, trials, seed)
-    return picks.select("portfolio_id", "trial", "symbol", "n_paths", "path_id")
+    return picks.pick(members, numbered, trials, seed).select("portfolio_id", "trial", "symbol", "n_paths", "path_id")
 
 
 def momentum_signals(spark: SparkSession, data_dir: str, *, rule: str = signals.MOMENTUM) -> DataFrame:
@@ -169,16 +168,16 @@ def random_reinvestment_backtest(
     spark: SparkSession, data_dir: str, *, stop_level: float = 0.95, plateau_days: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """After each stop-loss or plateau sale, put the money into a randomly chosen symbol and carry on."""
-    members, numbered = inputs.members(spark, data_dir), _numbered_paths(spark, data_dir)
-    return exits.reinvest_at_random(members, numbered, exits.ExitRule(stop_level, plateau_days), seed)
+    members, paths = inputs.members(spark, data_dir), inputs.scenario_paths(spark, data_dir)
+    return exits.reinvest_at_random(members, paths, exits.ExitRule(stop_level, plateau_days), seed)
 
 
 def strategy_loss_risk(
     spark: SparkSession, data_dir: str, *, trials: int = DEFAULT_TRIALS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each portfolio's likely losses under the momentum rule, from `trials` backtests on different picks."""
-    members, numbered = inputs.members(spark, data_dir), _numbered_paths(spark, data_dir)
-    return ledgers.loss_risk(trading.trial_results(portfolios.trial_blocks(members, numbered, trials, seed)))
+    blocks = picks.trial_blocks(inputs.members(spark, data_dir), _held_paths(spark, data_dir), trials, seed)
+    return ledgers.loss_risk(trading.trial_results(blocks))
 
 
 def best_portfolios(spark: SparkSession, data_dir: str, *, count: int = 10, trials: int = DEFAULT_TRIALS) -> DataFrame:
@@ -203,10 +202,9 @@ def every_path_backtest(spark: SparkSession, data_dir: str, *, funds: float = DE
 
 def sheet_backtest(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each portfolio's result on paths made elsewhere: a symbol follows one column of its `scenario_sheets`."""
-    path = ["sheet_id", "column_no"]
     cells = matrices.stack(read_sheets(spark, data_dir)).withColumnRenamed("path_no", "column_no")
-    numbered = portfolios.number_paths(delivered_paths(cells, path), path)
-    tracks = portfolios.picked_tracks(inputs.members(spark, data_dir), numbered, seed=seed)
+    paths = delivered_paths(cells, ["sheet_id", "column_no"])
+    tracks = picks.picked_tracks(inputs.members(spark, data_dir), paths, seed=seed)
     results = trading.results(trading.open_accounts(tracks, ["portfolio_id"]))
     return results.select("portfolio_id", "n_symbols", "n_trades", "funds", "final_cash", "profit_pct")
 
@@ -225,9 +223,9 @@ def portfolio_forecast_backtest(
     Writes `ledger`, and `left_out_portfolios` with the symbols that can't be forecast.
     """
     warehouse = Warehouse(spark, out_dir)
-    members, models = inputs.members(spark, data_dir), materialize(inputs.models(spark, data_dir))
+    members, models = inputs.members(spark, data_dir), materialize(inputs.models(spark, data_dir, held=True))
     warehouse.publish("left_out_portfolios", portfolios.unmatched(members, models))
-    tracks = portfolios.simulated_tracks(members, models, days, paths, seed)
+    tracks = picks.simulated_tracks(members, models, days, paths, seed)
     ledger = warehouse.publish("ledger", trading.ledger(trading.open_accounts(tracks, ["portfolio_id"])))
     totals = ledgers.account_totals(ledger)
     return totals.select("portfolio_id", "n_symbols", "n_trades", "funds", "final_cash", "profit_pct")
@@ -235,7 +233,7 @@ def portfolio_forecast_backtest(
 
 def historical_backtest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """The momentum rule on past closes, over each portfolio's own period. Writes the whole `ledger`."""
-    tracks = portfolios.past_tracks(inputs.members(spark, data_dir), past_paths(inputs.closes(spark, data_dir)))
+    tracks = portfolios.past_tracks(inputs.members(spark, data_dir), _held_history(spark, data_dir))
     entries = trading.ledger(trading.open_accounts(tracks, ["portfolio_id"]))
     dated = entries.withColumn("day_no", F.date_from_unix_date("day_no")).withColumnRenamed("day_no", "trade_date")
     totals = ledgers.account_totals(Warehouse(spark, out_dir).publish("ledger", dated), day="trade_date")
@@ -245,15 +243,19 @@ def historical_backtest(spark: SparkSession, data_dir: str, *, out_dir: str | No
 
 def period_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member would have gained if bought at the start of its portfolio's period and held to the end."""
-    return portfolios.value_over_period(inputs.members(spark, data_dir), past_paths(inputs.closes(spark, data_dir)))
+    return portfolios.value_over_period(inputs.members(spark, data_dir), _held_history(spark, data_dir))
 
 
-def _numbered_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return portfolios.number_paths(inputs.scenario_paths(spark, data_dir))
+def _held_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return past_paths(inputs.closes(spark, data_dir, held=True))
+
+
+def _held_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.scenario_paths(spark, data_dir, held=True)
 
 
 def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return portfolios.picked_tracks(inputs.members(spark, data_dir), _numbered_paths(spark, data_dir))
+    return picks.picked_tracks(inputs.members(spark, data_dir), _held_paths(spark, data_dir))
 
 
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:

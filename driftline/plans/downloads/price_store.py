@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftline.operators import downloads, history
 from driftline.operators.calibration import MODEL_COLUMNS, calibrate
 from driftline.operators.history import BAR_KEY
-from driftline.operators.skew import is_small
+from driftline.operators.sizes import fits_one_task
 from driftline.sources.warehouse import Warehouse
 from driftline.sources.workspace import materialize
 
@@ -63,7 +63,7 @@ class PriceStore:
     def _merge(self, files: DataFrame) -> int:
         merge_no = self._prices.version() + 1
         stored, incoming = self._prices.read(), downloads.newest_bars(downloads.parse_lines(files))
-        if not is_small(stored):
+        if not fits_one_task(stored):
             # Downloads mostly cover recent days, so most of a large table needn't be shuffled to meet them.
             incoming = materialize(incoming)
             spans = materialize(incoming.groupBy("symbol").agg(F.expr("min(trade_date) AS oldest")))

@@ -1,26 +1,29 @@
-"""The cleaned inputs that most jobs start from."""
+"""The cleaned inputs that most jobs start from.
+
+With `held`, the caller needs only the symbols that are in a portfolio, and the others may be left out.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.operators import history, paths, portfolios
 from driftline.operators.calibration import calibrate
-from driftline.operators.skew import spread
+from driftline.operators.skew import narrow_to, spread
 from driftline.sources.catalog import read_table
 
 
-def closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def closes(spark: SparkSession, data_dir: str, held: bool = False) -> DataFrame:
     """One close per symbol and date, from the latest version of its bar."""
-    return history.closing_prices(read_table(spark, data_dir, "daily_prices"))
+    return history.closing_prices(_by_symbol(spark, data_dir, "daily_prices", held))
 
 
-def returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns(spark: SparkSession, data_dir: str, held: bool = False) -> DataFrame:
     """`closes` with each day's change, fractional change and log return."""
-    return history.with_returns(spread(closes(spark, data_dir), "symbol"))
+    return history.with_returns(spread(closes(spark, data_dir, held), "symbol"))
 
 
-def models(spark: SparkSession, data_dir: str) -> DataFrame:
+def models(spark: SparkSession, data_dir: str, held: bool = False) -> DataFrame:
     """The calibration of every symbol that can be forecast."""
-    return calibrate(returns(spark, data_dir)).where("forecastable")
+    return calibrate(returns(spark, data_dir, held)).where("forecastable")
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +31,11 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.members(read_table(spark, data_dir, "portfolios"))
 
 
-def scenario_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def scenario_paths(spark: SparkSession, data_dir: str, held: bool = False) -> DataFrame:
     """The delivered scenario paths, packed, without repeated rows or unusable prices."""
-    return paths.delivered_paths(read_table(spark, data_dir, "scenario_paths"))
+    return paths.delivered_paths(_by_symbol(spark, data_dir, "scenario_paths", held))
+
+
+def _by_symbol(spark: SparkSession, data_dir: str, name: str, held: bool) -> DataFrame:
+    rows = read_table(spark, data_dir, name)
+    return narrow_to(rows, members(spark, data_dir), "symbol") if held else rows

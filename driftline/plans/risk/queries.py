@@ -50,7 +50,7 @@ def min_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(spark: SparkSession, data_dir: str, column: str = "log_returns") -> DataFrame:
-    return materialize(comovement.quarter_vectors(inputs.returns(spark, data_dir), column))
+    return materialize(comovement.quarter_vectors(inputs.returns(spark, data_dir, held=True), column))
 
 
 def _return_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

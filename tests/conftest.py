@@ -58,3 +58,4 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 def nothing_is_small(configure: Callable[[str, object], None]) -> None:
     """Make the operators choose the plans that they use on large data."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)

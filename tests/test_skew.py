@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from driftline.operators.skew import is_small, rank_within, salted_join
+from driftline.operators.sizes import fits_broadcast, fits_one_task
+from driftline.operators.skew import rank_within, salted_join
 from tests.support import assert_same_rows
 
 ROWS = 30_000
@@ -16,9 +17,11 @@ def skewed(spark):
     return spark.range(ROWS).selectExpr("id", "IF(id % 2 = 0, 0, id % 997) AS key", "hash(id) % 1000 AS value")
 
 
-def test_smallness_follows_the_broadcast_threshold(spark):
-    assert is_small(spark.range(1000))
-    assert not is_small(spark.range(10**9))
+@pytest.mark.parametrize(
+    ("n_rows", "fits"), [(10**3, (True, True)), (4 * 10**6, (False, True)), (10**9, (False, False))]
+)
+def test_sizes_are_judged_by_the_sessions_settings(spark, n_rows, fits):
+    assert (fits_broadcast(spark.range(n_rows)), fits_one_task(spark.range(n_rows))) == fits
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -40,6 +43,7 @@ def test_a_hot_value_that_a_second_key_column_spreads_is_not_copied(spark, skewe
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.usefixtures("nothing_is_small")
 def test_few_rows_against_a_large_lookup(spark, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
     rows = spark.range(400).selectExpr("id", "IF(id < 300, 7, id - 350) AS key")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from driftline.operators import books, exits, portfolios, signals, trading
+from driftline.operators import books, exits, picks, portfolios, signals, trading
 from driftline.plans import inputs
 from driftline.plans.backtests.queries import backtest_ledger, pick_paths
 from driftline.sources.warehouse import Warehouse
@@ -132,10 +132,10 @@ def test_ragged_accounts_in_several_passes_match_a_plain_loop_to_the_bit(spark,
 def test_trials_that_share_paths_equal_separate_accounts(spark, awkward_market, monkeypatch):
     monkeypatch.setattr(books, "PRICES_PER_PASS", 1000)
     members = inputs.members(spark, awkward_market)
-    numbered = portfolios.number_paths(inputs.scenario_paths(spark, awkward_market))
-    trials = portfolios.TRIALS_PER_BLOCK + 3
-    shared = trading.trial_results(portfolios.trial_blocks(members, numbered, trials))
-    accounts = trading.open_accounts(portfolios.picked_tracks(members, numbered, trials), ["portfolio_id", "trial"])
+    paths = inputs.scenario_paths(spark, awkward_market)
+    trials = picks.TRIALS_PER_BLOCK + 3
+    shared = trading.trial_results(picks.trial_blocks(members, paths, trials))
+    accounts = trading.open_accounts(picks.picked_tracks(members, paths, trials), ["portfolio_id", "trial"])
     assert_same_rows(shared, trading.results(accounts).select(*shared.columns))
 
 
