@@ -25,25 +25,45 @@ def least_risk_weights(matrices: DataFrame) -> DataFrame:
 
 
 def _allocate(returns: np.ndarray, n_dates: int) -> tuple[np.ndarray, float, float]:
-    """Keep moving weight between the two members where that helps most, by the best amount.
+    history = returns.reshape(n_dates, -1)
+    equal_variance = history.mean(axis=1).var(ddof=1)
+    weights = _least_variance(np.atleast_2d(np.cov(history, rowvar=False)), GAP_TOLERANCE * equal_variance)
+    return weights, (history @ weights).var(ddof=1), equal_variance
+
+
+def _least_variance(covariance: np.ndarray, tolerance: float) -> np.ndarray:
+    """Wolfe's method (1976): start from the calmest member, and keep admitting the one that helps most.
 
     The variance is convex, so its slopes bound the distance to the minimum, and say when to stop.
     """
-    history = returns.reshape(n_dates, -1)
-    covariance = np.atleast_2d(np.cov(history, rowvar=False))
-    own = covariance.diagonal()
-    noise = np.finfo(float).eps * own.max()
-    equal_variance = history.mean(axis=1).var(ddof=1)
 
-    weights = np.full(len(own), 1 / len(own))
-    slopes = covariance @ weights
-    while 2 * (weights @ slopes - slopes.min()) > GAP_TOLERANCE * equal_variance + 8 * noise:
-        taker = slopes.argmin()
-        advantage = slopes - slopes[taker]
-        curvature = np.maximum(own + own[taker] - 2 * covariance[taker], noise)
-        amounts = np.minimum(weights, advantage / curvature)
-        giver = (amounts * (2 * advantage - amounts * curvature)).argmax()
-        weights[taker] += amounts[giver]
-        weights[giver] -= amounts[giver]
+    def gap(weights: np.ndarray) -> float:
         slopes = covariance @ weights
-    return weights, (history @ weights).var(ddof=1), equal_variance
+        return 2 * (weights @ slopes - slopes.min())
+
+    equal = np.full(len(covariance), 1 / len(covariance))
+    if gap(equal) <= tolerance:
+        return equal
+    weights = np.zeros(len(covariance))
+    weights[covariance.diagonal().argmin()] = 1
+    while gap(weights) > tolerance:
+        better = _admit(covariance, weights, newcomer=(covariance @ weights).argmin())
+        if better @ covariance @ better >= weights @ covariance @ weights:
+            break  # only floating-point noise is left
+        weights = better
+    return min(weights, equal, key=lambda candidate: candidate @ covariance @ candidate)
+
+
+def _admit(covariance: np.ndarray, weights: np.ndarray, newcomer: int) -> np.ndarray:
+    """Move towards the best mix of the current members and the newcomer, dropping each one that reaches 0."""
+    held = np.union1d(np.flatnonzero(weights), [newcomer])
+    shares = weights[held]
+    while True:
+        system = covariance[np.ix_(held, held)]
+        target = np.linalg.lstsq(system + system.max(), np.ones(len(held)))[0]
+        target /= target.sum()
+        if (target >= 0).all():
+            return np.bincount(held, target, len(weights))
+        reach = np.divide(shares, shares - target, out=np.full(len(held), np.inf), where=target < 0)
+        shares = np.maximum(shares + reach.min() * (target - shares), 0)
+        held, shares = np.delete(held, reach.argmin()), np.delete(shares, reach.argmin())

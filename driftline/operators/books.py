@@ -1,6 +1,5 @@
 """What a task does with an Arrow batch of accounts; `driftline.operators.trading` states the rule."""
 
-import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -61,7 +60,7 @@ class Books:
             "seq": (np.arange(1, len(self._account) + 1) - self._offsets[self._account]).astype(np.int32),
             "day_no": self._day[self._observation],
             **{name: values[self._observation] for name, values in self._signals._asdict().items()},
-            "quantity": pa.array(self._quantity).cast(pa.int64()),
+            "quantity": _whole_numbers(self._quantity),
             "remaining_funds": self._cash,
             "insufficient_funds": self._rejected,
             "is_liquidation": self._is_liquidation,
@@ -88,7 +87,7 @@ class Books:
             "day_no": self._day[last],
             "price": self._signals.price[last],
             "mean_pct_change": self._signals.mean_pct_change[last],
-            "shares_held": pa.array(-self._quantity[self._is_liquidation]).cast(pa.int64()),
+            "shares_held": _whole_numbers(-self._quantity[self._is_liquidation]),
             "cash": np.where(closing > self._offsets[:-1], self._cash[closing - 1], self._opening_cash)[account],
         }
 
@@ -156,7 +155,7 @@ def _fill_one_account(
     for member, price, deposit, sells, neutral in orders:
         cash += deposit
         budget = (funds if neutral else cash) / size
-        quantity = -held[member] if sells else math.floor(budget / price) * (cash > price)
+        quantity = -held[member] if sells else budget / price // 1 * (cash > price)
         cash -= quantity * price
         held[member] += quantity
         yield quantity, cash
@@ -192,6 +191,11 @@ def _pass_ranges(price_offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(price_offsets) - 1])
 
 
+def _whole_numbers(shares: np.ndarray) -> pa.Array:
+    """Share counts as 64-bit integers. One that an absurd price makes too large is null, and stops no other account."""
+    return pa.array(shares, mask=~(np.abs(shares) < 2**63)).cast(pa.int64())
+
+
 def _labels(rows: pa.RecordBatch, positions: np.ndarray) -> Columns:
     names = (name for name in rows.column_names if name not in ACCOUNT_INPUTS + MEMBER_INPUTS)
     return {name: rows[name].take(positions) for name in names}

@@ -63,7 +63,7 @@ def daily_equity(ledger: DataFrame, account: str = "portfolio_id") -> DataFrame:
     Holdings are a running sum of each entry's effect on its position's value, which carries members
     over days on which they have no price. The sum is kept in decimals, so a sold position leaves nothing.
     """
-    value = F.expr("CAST(position_value AS DECIMAL(37, 14))")
+    value = F.expr("TRY_CAST(position_value AS DECIMAL(37, 14))")
     effect = value - F.coalesce(F.lag(value).over(_by_member(account)), F.lit(0))
     days_so_far = _so_far(Window.partitionBy(account).orderBy("day_no"))
     return (

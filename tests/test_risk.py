@@ -75,6 +75,16 @@ def test_weights_for_opposite_identical_and_constant_members(spark):
     assert [weight for _, slot, weight in weights if slot == 0] == pytest.approx([0.75, 0.5, 0.5, 0.5, 0])
 
 
+@pytest.mark.parametrize("n_members", [60, 300])
+def test_weights_for_more_members_than_dates(spark, n_members):
+    generator = np.random.default_rng(n_members)
+    history = generator.standard_normal((30, n_members)) * generator.uniform(0.005, 0.05, n_members)
+    rows = rows_of(least_risk_weights(matrices(spark, history)), "slot", "weight")
+    covariance, weights = np.cov(history, rowvar=False), np.array([weight for _, weight in rows])
+    assert (weights.min(), weights.sum()) == (0, pytest.approx(1, abs=1e-12))
+    assert 2 * (weights @ covariance @ weights - (covariance @ weights).min()) <= 1e-4 * covariance.mean()
+
+
 def test_joint_losses_match_a_larger_simulation(spark, market):
     histories, generator = shared_histories(market), np.random.default_rng(0)
     risks = correlated_portfolio_risk(spark, market).collect()

@@ -97,6 +97,10 @@ def test_cash_equal_to_the_price_buys_nothing(spark):
     assert (entries["insufficient_funds"], entries["remaining_funds"]) == ([True, False], [10, 10])
 
 
+def test_a_quantity_too_large_to_count_is_null_and_no_error(spark):
+    assert ledger(spark, 100, [1e-300], [10])["quantity"] == [None, 5, None, -5]
+
+
 @pytest.mark.parametrize(("rule", "outlook"), [("momentum", "SELL"), ("running_mean", "BUY")])
 def test_the_two_signal_rules_differ(spark, rule, outlook):
     assert signals.last_observations(tracks(spark, 1, [100, 110, 103.4]), rule).first().outlook == outlook
