@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -28,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return 0
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = create_session()
     warehouse = Warehouse(spark, options.out)
     try:

@@ -5,14 +5,11 @@ symbols line up by joining on the quarter, with sixty times fewer rows than a jo
 quarters that all symbols concerned have in common are fetched, so one long history costs nothing extra.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.arrays import array_sum
 from driftline.functions.numeric import nearest_rank
-from driftline.functions.ragged import list_values
 from driftline.operators.history import with_quarter
 from driftline.operators.portfolios import match
 from driftline.operators.skew import salted_join, spread
@@ -20,13 +17,6 @@ from driftline.operators.skew import salted_join, spread
 QUARTER_DAYS = 92
 MIN_SHARED_DATES = 30
 
-_PART_SIZE = 64
-_MOMENTS = (
-    "n bigint, a double, low_a double, high_a double, b double, low_b double, high_b double, "
-    "aa double, bb double, ab double"
-)
-_COMMON_QUARTERS = "IF(first_quarter <= last_quarter, sequence(first_quarter, last_quarter), NULL)"
-
 
 def quarter_vectors(returns: DataFrame, column: str = "log_returns") -> DataFrame:
     """Per symbol and `quarter`, `column` as a `vector` by calendar day.
@@ -44,35 +34,18 @@ def quarter_vectors(returns: DataFrame, column: str = "log_returns") -> DataFram
     return by_day.selectExpr("symbol", "quarter", vector)
 
 
-def held_pair_correlations(members: DataFrame, vectors: DataFrame) -> DataFrame:
-    """For every two symbols that share a portfolio, the Pearson correlation of their returns.
-
-    Pairs come from each portfolio's own typed list, never from the market, and a pair is measured once
-    however many portfolios hold it. The correlation is null on too few dates, or if either side is constant.
-    """
-    quarters = spread(_held_pairs(members, vectors), "symbol_a", "symbol_b").selectExpr(
-        "symbol_a", "symbol_b", "n_portfolios", f"explode_outer({_COMMON_QUARTERS}) AS quarter"
-    )
-    for side, other in ("ab", "ba"):
-        symbol = f"symbol AS symbol_{side}"
-        lookup = vectors.selectExpr(symbol, "quarter", f"vector AS {side}")
-        on = [f"symbol_{side}", "quarter"]
-        quarters = salted_join(quarters, lookup, on, f"symbol_{other}", "left", members.selectExpr(symbol))
-
-    pair = ("symbol_a", "symbol_b", "n_portfolios")
-    moments = quarters.select(*pair, F.arrow_udf(_joint_moments, _MOMENTS)("a", "b").alias("m")).select(*pair, "m.*")
-    # Each quarter's sums are around its own means; `a` and `b` become their distances from the pair's means.
-    weighted = "try_divide(sum(n * {0}) OVER ({1}), sum(n) OVER ({1}))"
-    distances = {side: F.expr(f"{side} - {weighted.format(side, 'PARTITION BY symbol_a, symbol_b')}") for side in "ab"}
-    usable = f"sum(n) >= {MIN_SHARED_DATES} AND min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
-    pearson = "try_divide(sum(ab + n * a * b), sqrt(sum(aa + n * a * a) * sum(bb + n * b * b)))"
-    return (
-        moments.withColumns(distances)
-        .groupBy(*pair)
-        .agg(F.expr("sum(n) AS n_dates"), F.expr(f"IF({usable}, {pearson}, NULL) AS correlation"))
+def quarter_spans(vectors: DataFrame) -> DataFrame:
+    """Each symbol's `first_quarter` and `last_quarter`."""
+    return vectors.groupBy("symbol").agg(
+        F.expr("min(quarter) AS first_quarter"), F.expr("max(quarter) AS last_quarter")
     )
 
 
+def quarters_in_span() -> Column:
+    """All quarters from the row's `first_quarter` to its `last_quarter`; null if there are none."""
+    return F.expr("IF(first_quarter <= last_quarter, sequence(first_quarter, last_quarter), NULL)")
+
+
 def shared_dates(members: DataFrame, vectors: DataFrame) -> DataFrame:
     """One row per portfolio and date on which every member has a return, with their `returns` in slot order."""
     portfolio = Window.partitionBy("portfolio_id")
@@ -81,9 +54,9 @@ def shared_dates(members: DataFrame, vectors: DataFrame) -> DataFrame:
         "last_quarter": F.min("last_quarter").over(portfolio),
     }
     wanted = (
-        match(members, _quarter_spans(vectors))
+        match(members, quarter_spans(vectors))
         .withColumns(overlap)
-        .withColumn("quarter", F.expr(f"explode({_COMMON_QUARTERS})"))
+        .withColumn("quarter", F.explode(quarters_in_span()))
     )
     fetched = salted_join(wanted, vectors, ["symbol", "quarter"], "portfolio_id", demand=members)
     by_day = f"transform(sequence(0, {QUARTER_DAYS - 1}), day -> transform(slots, member -> member.vector[day]))"
@@ -123,55 +96,3 @@ def past_losses(dates: DataFrame, tail_percent: int = 5) -> DataFrame:
         (array_sum(F.slice("greatest_first", 1, tail_size)) / tail_size).alias("expected_shortfall"),
         F.expr("greatest_first[0] AS worst_loss"),
     )
-
-
-def _joint_moments(a: pa.Array, b: pa.Array) -> pa.Array:
-    """For each two vectors, over the days that both have: count, means, ranges and centred sums of products."""
-    missing = pa.scalar([None] * QUARTER_DAYS, a.type)
-    sides = {name: list_values(lists.fill_null(missing)).reshape(-1, QUARTER_DAYS) for name, lists in zip("ab", (a, b))}
-    shared = ~np.isnan(sides["a"] + sides["b"])
-    columns, centred = {"n": shared.sum(axis=1)}, {}
-    for name, values in sides.items():
-        known = np.where(shared, values, np.nan)
-        columns[name] = np.where(shared, values, 0).sum(axis=1) / np.maximum(columns["n"], 1)
-        columns[f"low_{name}"] = np.fmin.reduce(known, axis=1, initial=np.inf)
-        columns[f"high_{name}"] = np.fmax.reduce(known, axis=1, initial=-np.inf)
-        centred[name] = np.where(shared, values - columns[name][:, None], 0)
-    for left, right in ("aa", "bb", "ab"):
-        columns[left + right] = np.einsum("ij,ij->i", centred[left], centred[right])
-    return pa.record_batch(columns).to_struct_array()
-
-
-def _quarter_spans(vectors: DataFrame) -> DataFrame:
-    return vectors.groupBy("symbol").agg(
-        F.expr("min(quarter) AS first_quarter"), F.expr("max(quarter) AS last_quarter")
-    )
-
-
-def _held_pairs(members: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each pair held together, with `n_portfolios` and the quarters in which both histories run.
-
-    A long list is cut into parts, and each two parts are paired in a task of their own.
-    """
-    spans = salted_join(members, _quarter_spans(vectors), ["symbol"], "portfolio_id", "left")
-    parts = (
-        spans.fillna({"first_quarter": 0, "last_quarter": -1})
-        .groupBy("portfolio_id")
-        .agg(F.expr("sort_array(collect_list(struct(symbol, first_quarter, last_quarter))) AS held"))
-        .withColumn("start_b", F.expr(f"explode(sequence(1, size(held), {_PART_SIZE}))"))
-        .withColumn("start_a", F.expr(f"explode(sequence(1, start_b, {_PART_SIZE}))"))
-        .selectExpr("* EXCEPT (held)", *(f"slice(held, start_{side}, {_PART_SIZE}) AS part_{side}" for side in "ab"))
-    )
-    return (
-        spread(parts, "portfolio_id", "start_a", "start_b")
-        .selectExpr("explode(part_a) AS a", "part_b")
-        .selectExpr("a", "explode(filter(part_b, b -> a.symbol < b.symbol)) AS b")
-        .selectExpr(
-            "a.symbol AS symbol_a",
-            "b.symbol AS symbol_b",
-            "greatest(a.first_quarter, b.first_quarter) AS first_quarter",
-            "least(a.last_quarter, b.last_quarter) AS last_quarter",
-        )
-        .groupBy("symbol_a", "symbol_b", "first_quarter", "last_quarter")
-        .agg(F.expr("count(*) AS n_portfolios"))
-    )

@@ -107,7 +107,8 @@ def audit(files: DataFrame) -> DataFrame:
         .when(F.expr("n_dates < n_lines OR n_null_close > 0"), "damaged")
         .otherwise("ok")
     )
-    return counts.withColumn("header_ok", status).withColumnRenamed("header_ok", "status")
+    figures = ("n_lines", "n_rejected", "n_dates", "n_null_close", "first_date", "last_date")
+    return counts.select("file_path", status.alias("status"), *figures)
 
 
 def merge_outcomes(stored: DataFrame, incoming: DataFrame, merge_no: int) -> DataFrame:

@@ -13,5 +13,5 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     shuffle, however often that key was delivered.
     """
     others = [name for name in rows.columns if name not in key]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
-    return rows.groupBy(*key).agg(latest).select(*key, "latest.*")
+    latest = F.max(F.struct(*order, *(name for name in others if name not in order))).alias("latest")
+    return rows.groupBy(*key).agg(latest).select(*key, *(f"latest.{name}" for name in others))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.distributions import Quantile
 from driftline.functions.draws import DEFAULT_SEED
-from driftline.operators import listings, monte_carlo, scenarios, simulation
+from driftline.operators import convergence, listings, monte_carlo, scenarios, simulation
 from driftline.operators.calibration import calibrate, stress_volatility
 from driftline.operators.simulation import DEFAULT_DAYS, DEFAULT_PATHS
 from driftline.plans import inputs
@@ -121,7 +121,7 @@ def simulate_until_converged(
     spark: SparkSession, data_dir: str, *, tolerance: float = 0.01, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Double each symbol's paths, from 10 up to 1,280, until its expected day-20 price is known well enough."""
-    return monte_carlo.converge_mean_price(inputs.models(spark, data_dir), tolerance=tolerance, seed=seed)
+    return convergence.converge_mean_price(inputs.models(spark, data_dir), tolerance=tolerance, seed=seed)
 
 
 def _cases(models: DataFrame, days: int, paths: int, seed: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.draws import DEFAULT_SEED
 from driftline.models.allocation import least_risk_weights
-from driftline.operators import comovement, groups, monte_carlo, similarity
+from driftline.operators import comovement, correlations, groups, monte_carlo, similarity
 from driftline.operators.simulation import DEFAULT_DAYS
 from driftline.plans import inputs
 from driftline.sources.workspace import materialize
@@ -13,7 +13,7 @@ from driftline.sources.workspace import materialize
 
 def holding_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely any two symbols that are held together have moved."""
-    return comovement.held_pair_correlations(inputs.members(spark, data_dir), _vectors(spark, data_dir))
+    return correlations.held_pair_correlations(inputs.members(spark, data_dir), _vectors(spark, data_dir))
 
 
 def correlation_groups(spark: SparkSession, data_dir: str, *, min_correlation: float = 0.4) -> DataFrame:

@@ -17,7 +17,7 @@ def plan_of(rows, capsys):
 
 def test_versions_are_reduced_before_the_shuffle_and_only_needed_columns_are_read(spark, market, capsys):
     plan = plan_of(QUERIES["calibration"](spark, market), capsys)
-    assert "partial_max_by" in plan.rpartition("Exchange")[2]
+    assert "partial_max" in plan.rpartition("Exchange")[2]
     assert plan.count("Exchange") == 2
     assert "PushedFilters: [IsNotNull(trade_date)]" in plan
     assert not re.search("open_price|volume", plan)

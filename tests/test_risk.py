@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 
 from driftline.models.allocation import least_risk_weights
+from driftline.operators import correlations
 from driftline.operators.groups import linked_groups
 from driftline.operators.monte_carlo import joint_losses
 from driftline.operators.similarity import closest_symbols
-from driftline.plans.risk.queries import correlated_portfolio_risk, min_variance_weights, similar_symbols
-from tests.support import by_sql, frame, returns_frame, rows_of
+from driftline.plans.risk import queries
+from tests.support import assert_same_rows, by_sql, frame, returns_frame, rows_of
 
 
 def shared_histories(data_dir):
@@ -49,11 +50,16 @@ def assert_finds_closest(found, returns):
     assert missed <= expected / 50
 
 
+def test_lists_paired_in_parts_give_every_pair_once(spark, market, monkeypatch):
+    monkeypatch.setattr(correlations, "PART_SIZE", 3)
+    assert_same_rows(queries.holding_correlations(spark, market), by_sql(market, "holding_correlations"))
+
+
 @pytest.mark.parametrize("tables", ["market", "awkward_market"])
 def test_weights_reach_the_least_variance(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     histories = shared_histories(data_dir)
-    portfolios = dict(list(min_variance_weights(spark, data_dir).toPandas().groupby("portfolio_id")))
+    portfolios = dict(list(queries.min_variance_weights(spark, data_dir).toPandas().groupby("portfolio_id")))
     assert portfolios.keys() == histories.keys()
     for portfolio, rows in portfolios.items():
         assert sorted(rows.symbol) == sorted(histories[portfolio])
@@ -87,7 +93,7 @@ def test_weights_for_more_members_than_dates(spark, n_members):
 
 def test_joint_losses_match_a_larger_simulation(spark, market):
     histories, generator = shared_histories(market), np.random.default_rng(0)
-    risks = correlated_portfolio_risk(spark, market).collect()
+    risks = queries.correlated_portfolio_risk(spark, market).collect()
     assert sorted(row.portfolio_id for row in risks) == sorted(histories)
     for row in risks:
         history = histories[row.portfolio_id]
@@ -125,7 +131,7 @@ def test_long_chains_and_hubs_form_one_group_each(spark, configure, edges_per_ba
 
 def test_similar_symbols_in_the_market(spark, market):
     returns = by_sql(market, "daily_returns").to_pandas(date_as_object=False)
-    assert_finds_closest(similar_symbols(spark, market), returns)
+    assert_finds_closest(queries.similar_symbols(spark, market), returns)
 
 
 @pytest.mark.usefixtures("nothing_is_small")

@@ -4,7 +4,10 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from driftline.operators import books, exits, picks, portfolios, signals, trading
@@ -15,6 +18,10 @@ from tests.support import assert_same_rows, by_sql, frame, rows_of
 
 TRACK_SCHEMA = "portfolio_id bigint, slot int, symbol string, funds double, days array<int>, prices array<double>"
 
+PATHS = st.dictionaries(st.integers(-3, 12), st.just(10.0) | st.floats(5, 20), min_size=1, max_size=8).map(
+    lambda prices: (sorted(prices), [prices[day] for day in sorted(prices)])
+)
+
 # A worked example with funds of 10,000. Per day: three prices, and the quantities and outlooks that follow.
 WORKED_EXAMPLE = [
     ((1745.530029296875, 263.19000244140625, 149.6199951171875), (1, 12, 22), "BBB"),
@@ -133,6 +140,20 @@ def test_ragged_accounts_in_several_passes_match_a_plain_loop_to_the_bit(spark,
     ]
 
 
+@given(st.lists(st.tuples(st.floats(1, 1e6), st.lists(PATHS, min_size=1, max_size=4)), min_size=1, max_size=4))
+@settings(deadline=None, database=None)
+def test_any_accounts_trade_as_a_plain_loop_does_and_end_without_shares(accounts):
+    for copies in (1, 40):  # few accounts are traded one by one, many as vectors
+        rows = [
+            {"funds": funds, "members": [{"days": days, "prices": prices} for days, prices in paths]}
+            for funds, paths in accounts * copies
+        ]
+        entries = books.Books(pa.RecordBatch.from_pylist(rows), signals.MOMENTUM).entries()
+        expected = [entry[2:4] for account in accounts for entry in trade_one_by_one(*account)] * copies
+        assert list(zip(entries["quantity"].to_pylist(), entries["remaining_funds"])) == expected
+        assert sum(entries["quantity"].to_pylist()) == 0
+
+
 def test_trials_that_share_paths_equal_separate_accounts(spark, awkward_market, monkeypatch):
     monkeypatch.setattr(books, "PRICES_PER_PASS", 1000)
     members = inputs.members(spark, awkward_market)
