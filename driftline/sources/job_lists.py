@@ -16,6 +16,9 @@ def read_job_list(spark: SparkSession, path: str) -> DataFrame:
     if not path.endswith(".json"):
         return spark.read.schema(JOB_SCHEMA).parquet(path)
     document = spark.read.json(path, schema=_DOCUMENT_SCHEMA, multiLine=True, allowComments=True, mode="FAILFAST")
-    return document.selectExpr("posexplode(jobs) AS (position, job)").selectExpr(
+    jobs = document.selectExpr("posexplode(jobs) AS (position, job)").selectExpr(
         "coalesce(job.id, position + 1) AS job_id", "job.class AS job_class", "job.args"
     )
+    if repeated := jobs.groupBy("job_id").count().where("count > 1").first():
+        raise ValueError(f"{path} has {repeated['count']} jobs with the id {repeated.job_id}")
+    return jobs

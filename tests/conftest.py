@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from driftline.session import create_session
 from tests.awkward_market import write_awkward_market
+from tests.support import NOTHING_IS_SMALL
 
 
 @pytest.fixture(scope="session")
@@ -57,5 +58,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def nothing_is_small(configure: Callable[[str, object], None]) -> None:
     """Make the operators choose the plans that they use on large data."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    for setting in NOTHING_IS_SMALL.items():
+        configure(*setting)

@@ -22,6 +22,12 @@ from driftline.sources.warehouse import Table
 SHEET_SCHEMA = "sheet_id bigint, symbol string, day_no int, " + ", ".join(f"c_{n} double" for n in range(1, 11))
 TABLE_SCHEMAS = SCHEMAS | {"scenario_sheets": SHEET_SCHEMA}
 
+# Settings under which the operators choose the plans that they use on large data.
+NOTHING_IS_SMALL = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+}
+
 
 class Interrupted(Exception):
     """Stands for a crash of the application."""

@@ -6,7 +6,7 @@ import pytest
 
 from driftline.cli import main
 from driftline.plans.jobs.runner import RunFailed, run_batch, run_once
-from driftline.sources.job_lists import JOB_SCHEMA
+from driftline.sources.job_lists import JOB_SCHEMA, read_job_list
 from driftline.sources.price_folders import fetch_files
 from driftline.sources.warehouse import Warehouse
 from tests.awkward_market import NOON, price_file, walk
@@ -81,6 +81,12 @@ def test_the_batch_command_takes_a_json_list_and_can_be_repeated(spark, folder,
     assert rows_of(outcomes, "job_id", "status", "ledger_rows") == [(1, "done", 4), (9, "bad_class", None)]
 
 
+def test_a_json_list_may_not_use_an_id_twice(spark, tmp_path):
+    (tmp_path / "jobs.json").write_text('{"jobs": [{"id": 2}, /* numbered by its position */ {}]}')
+    with pytest.raises(ValueError, match="2 jobs with the id 2"):
+        read_job_list(spark, str(tmp_path / "jobs.json"))
+
+
 @pytest.mark.parametrize(("command", "table"), [("ingest", "folder_prices"), ("watch", "prices")])
 def test_the_loading_commands_take_up_new_files(spark, folder, tmp_path, command, table):
     arguments = [command, str(folder), "--out", str(tmp_path / "out")]
