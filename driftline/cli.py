@@ -10,13 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.functions.draws import DEFAULT_SEED
-from driftline.operators import jobs, scenarios, trading
+from driftline.operators import downloads, jobs, scenarios, trading
 from driftline.plans.directory import all_queries
 from driftline.plans.downloads.price_store import ingest
 from driftline.plans.jobs.runner import RunFailed, run_batch, run_once
 from driftline.session import create_session
 from driftline.sources.job_lists import read_job_list
-from driftline.sources.price_folders import fetch_files, read_folders, watch_folders
+from driftline.sources.price_folders import fetch_files, list_files, read_folders, watch_folders
 from driftline.sources.warehouse import Warehouse
 from driftline.streaming.downloads import follow_price_files
 
@@ -62,6 +62,11 @@ def _ingest(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespa
     _show(ingest(read_folders(spark, options.root), warehouse), options)
 
 
+def _audit(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> None:
+    report = warehouse.publish("file_audit", downloads.audit(fetch_files(list_files(spark, options.root))))
+    _show(report.where("status NOT IN ('ok', 'other_file')").orderBy("file_path"), options)
+
+
 def _watch(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(follow_price_files(watch_folders(spark, options.root), warehouse, options.every).final(), options)
 
@@ -109,6 +114,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("root")
     load.set_defaults(action=_ingest)
 
+    audit = commands.add_parser("audit", parents=[shared], help="show the price files to download again")
+    audit.add_argument("root")
+    audit.set_defaults(action=_audit)
+
     watch = commands.add_parser("watch", parents=[shared], help="keep a price table current as files arrive")
     watch.add_argument("root")
     watch.add_argument("--every", help="such as '1 minute'; without it, stop after catching up")

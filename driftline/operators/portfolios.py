@@ -24,7 +24,9 @@ def members(portfolios: DataFrame) -> DataFrame:
 def explode_symbols(lists: DataFrame) -> DataFrame:
     """Replace the array `symbols` by one row per `symbol`, with its `slot` (from 0) and `n_symbols`."""
     counted = lists.withColumn("n_symbols", F.size("symbols"))
-    return counted.selectExpr("*", "posexplode(symbols) AS (slot, symbol)").drop("symbols")
+    # For a plain explode, Spark would clean each list twice more to filter out the empty ones beforehand.
+    exploded = counted.selectExpr("*", "posexplode_outer(symbols) AS (slot, symbol)")
+    return exploded.where("symbol IS NOT NULL").drop("symbols")
 
 
 def match(members: DataFrame, per_symbol: DataFrame) -> DataFrame:

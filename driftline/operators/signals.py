@@ -70,7 +70,8 @@ def outlook() -> Column:
 
 def observations(tracks: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     """One row per track and day, with `day_no`, `n_days`, the columns of `Signals` and `outlook`."""
-    return _as_rows(_with_observations(tracks, rule), F.explode("observations"))
+    # Tracks are never empty. A plain explode would still test for that, by computing the signal a second time.
+    return _as_rows(_with_observations(tracks, rule), F.explode_outer("observations"))
 
 
 def last_observations(tracks: DataFrame, rule: str = MOMENTUM) -> DataFrame:

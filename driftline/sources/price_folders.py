@@ -39,6 +39,22 @@ def watch_folders(spark: SparkSession, root: str, files_per_batch: int = 100_000
     return _as_downloads(reader.load(root, "binaryFile", _BINARY_FILE_SCHEMA), root)
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The full `file_path` of every file below `root`. Unlike Spark's file sources, this sees the empty ones."""
+
+    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            storage = _Storage()
+            for batch in batches:
+                for location in batch["file_path"].to_pylist():
+                    yield pa.record_batch([storage.entries(location, recursive)], batch.schema)
+
+        return spread(entries, "file_path").mapInArrow(expand, "file_path string")
+
+    top = spark.range(1).select(F.lit(qualified(spark, root)).alias("file_path"))
+    return descend(descend(top, recursive=False), recursive=True)
+
+
 def fetch_files(requests: DataFrame, location: Column | None = None) -> DataFrame:
     """Open just the files named in `requests.file_path`, from the executors. Missing files give no row.
 
@@ -131,6 +147,14 @@ class _Storage:
         with file_system.open_input_file(path) as file:
             return file.read()
 
+    def entries(self, location: str, recursive: bool) -> list[str]:
+        """A file itself, a folder's entries, or with `recursive` all files below the folder."""
+        file_system, path = self._locate(location)
+        if file_system.get_file_info(path).is_file:
+            return [location]
+        entries = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+        return [location + entry.path.removeprefix(path) for entry in entries if entry.is_file or not recursive]
+
     def write(self, location: str, content: pa.Buffer) -> None:
         """Write under a hidden name first, so that a retried task never leaves half a file."""
         file_system, path = self._locate(location)

@@ -97,6 +97,19 @@ def test_the_loading_commands_take_up_new_files(spark, folder, tmp_path, command
     assert Warehouse(spark, tmp_path / "out").table(table).read().count() == 30 + 20 + 2 + 1
 
 
+def test_the_audit_command_finds_empty_files_at_any_depth(spark, folder, tmp_path):
+    (folder / "desk 2" / "late").mkdir(parents=True)
+    (folder / "desk 2" / "late" / "daily_CUT.csv").touch()
+    assert main(["audit", str(folder), "--out", str(tmp_path / "out")]) == 0
+    report = rows_of(Warehouse(spark, tmp_path / "out").table("file_audit").read(), "file_path", "status")
+    assert [(path.removeprefix(f"file:{folder}/"), status) for path, status in report] == [
+        ("daily_AAA.csv", "ok"),
+        ("daily_BBB.csv", "ok"),
+        ("daily_NEW.csv", "ok"),
+        ("desk 2/late/daily_CUT.csv", "empty"),
+    ]
+
+
 def test_the_run_command_passes_settings_on(spark, awkward_market, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "history_preview" in capsys.readouterr().out
