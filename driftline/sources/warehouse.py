@@ -5,11 +5,13 @@ Every write is an ordinary Spark write into a new, numbered subfolder of the tab
 deleted. A table has one writer at a time. Superseded subfolders are left to the storage's own retention.
 """
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftline.operators.versions import latest_per_key
-from driftline.sources.workspace import glob, new_folder
+from driftline.sources.workspace import entry_names, exists, new_folder
 
 MAX_LIVE_WRITES = 32
 
+_WRITE_NAME = re.compile(r"(?P<version>[0-9]+)-(?P<kind>full|added)-[0-9a-f]+")
+
 
 class _Write(NamedTuple):
     version: int
@@ -48,38 +52,35 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return self.version() >= 0
 
     def version(self) -> int:
         """The number of the latest finished write, or -1 if there is none."""
-        return _next_version(self._writes()) - 1
-
-    def has_version(self, version: int) -> bool:
-        """Whether the write with this number has finished."""
-        return any(write.version == version for write in self._writes())
+        return next((write.version for write in self._newest_first()), -1)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, and return them as read back."""
-        return self._write(rows, _next_version(self._writes()), is_full=True)
+        return self._write(rows, self.version() + 1, is_full=True)
 
     def add(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Append `rows`, or upsert them if the table has a key, and return them as read back.
 
-        Only the given rows are written; a key may come once among them. A `version` that is already
-        there isn't written again, which makes replayed micro-batches harmless.
+        Only the given rows are written; a key may come once among them. If `version` is the latest one
+        already, it isn't written again, which makes a replayed micro-batch harmless.
         """
-        writes = self._writes()
-        for write in writes:
-            if write.version == version and not write.is_full:
-                return self._load([write.folder])
-        added = self._write(rows, _next_version(writes) if version is None else version, is_full=False)
-        if self.key and len(_live(writes)) >= MAX_LIVE_WRITES:
+        latest = self.version()
+        if version == latest:
+            return self.written_after(latest - 1)
+        if version is not None and version < latest:
+            raise ValueError(f"{self.path} is at version {latest}, so version {version} belongs to another run")
+        added = self._write(rows, latest + 1 if version is None else version, is_full=False)
+        if self.key and latest >= 0 and len(self._live_folders()) > MAX_LIVE_WRITES:
             self.compact()
         return added
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, just those that match one of its rows on some key columns."""
-        folders = [write.folder for write in _live(self._writes())]
+        folders = self._live_folders()
         if not folders:
             raise FileNotFoundError(f"no finished write in {self.path}")
 
@@ -103,11 +104,12 @@ class Table:
 
     def written_after(self, version: int) -> DataFrame:
         """All rows added by the writes after `version`, of which there must be one; a key may repeat."""
-        return self._load([write.folder for write in self._writes() if write.version > version and not write.is_full])
+        later = takewhile(lambda write: write.version > version, self._newest_first())
+        return self._load([write.folder for write in later if not write.is_full])
 
     def compact(self) -> None:
         """Fold all live writes into one, so that reading no longer has to choose between versions."""
-        self._write(self.read(), self._writes()[-1].version, is_full=True)
+        self._write(self.read(), self.version(), is_full=True)
 
     def _winners(self, oldest_first: list[DataFrame]) -> DataFrame:
         if len(oldest_first) == 1:
@@ -129,13 +131,20 @@ class Table:
     def _load(self, folders: list[str]) -> DataFrame:
         return self.spark.read.load(folders, format=self.file_format, schema=self._schema, header=True)
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in glob(self.spark, f"{self.path}/[0-9]*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            version, kind, _ = folder.rpartition("/")[2].split("-")
-            writes.append(_Write(int(version), kind == "full", folder))
-        return sorted(writes)
+    def _live_folders(self) -> list[str]:
+        """The latest full write and everything added since, oldest first."""
+        folders = []
+        for write in self._newest_first():
+            folders.append(write.folder)
+            if write.is_full:
+                break
+        return folders[::-1]
+
+    def _newest_first(self) -> Iterator[_Write]:
+        """The finished writes. Markers are looked up only as far back as the caller reads."""
+        names = filter(None, map(_WRITE_NAME.fullmatch, entry_names(self.spark, self.path)))
+        attempts = (_Write(int(name["version"]), name["kind"] == "full", f"{self.path}/{name[0]}") for name in names)
+        return (write for write in sorted(attempts, reverse=True) if exists(self.spark, f"{write.folder}/_SUCCESS"))
 
 
 class Warehouse:
@@ -156,13 +165,3 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table's content with `rows`, and return them as read back."""
         return self.table(name, file_format=file_format).replace(rows)
-
-
-def _live(writes: list[_Write]) -> list[_Write]:
-    """The latest full write and everything added since."""
-    start = max((position for position, write in enumerate(writes) if write.is_full), default=0)
-    return writes[start:]
-
-
-def _next_version(writes: list[_Write]) -> int:
-    return writes[-1].version + 1 if writes else 0

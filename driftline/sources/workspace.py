@@ -73,10 +73,21 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return stored, seen.get["n"]
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, on any file system that Spark is set up to read."""
-    file_system, path = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark is set up to read."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder; none if the folder isn't there."""
+    file_system, path = _resolve(spark, folder)
+    if not file_system.exists(path):
+        return []
+    # The JVM returns all paths as one text, `{a,b}`, as each would otherwise cost a call from Python.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{text[1:-1]}".split(f",{file_system.makeQualified(path).toString()}/")[1:]
 
 
 def qualified(spark: SparkSession, location: str) -> str:

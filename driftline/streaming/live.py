@@ -46,7 +46,7 @@ def start(
 
 def land_aggregate(updates: DataFrame, table: Table, batch_no: int) -> DataFrame:
     """Upsert the updated rows of a streaming aggregate, and return them as read back."""
-    if table.has_version(batch_no):
+    if table.version() == batch_no:
         # The rows are stored already, but the aggregate's state only moves on if the batch is computed.
         updates.write.format("noop").mode("append").save()
     return table.add(updates, batch_no)

@@ -7,7 +7,7 @@ import pytest
 
 from driftline.sources import warehouse
 from driftline.sources.warehouse import Table
-from driftline.sources.workspace import materialize_counting, scratch_folder, scratch_scope, shared_root
+from driftline.sources.workspace import entry_names, materialize_counting, scratch_folder, scratch_scope, shared_root
 from tests.support import frame, rows_of
 
 
@@ -41,6 +41,8 @@ def test_a_version_is_written_once(spark, rows, tmp_path):
     table = Table(spark, str(tmp_path))
     table.add(rows((1, 0, "a")), version=4)
     assert rows_of(table.add(rows((1, 0, "replayed")), version=4)) == rows_of(table.read()) == [(1, 0, "a")]
+    with pytest.raises(ValueError, match="another run"):
+        table.add(rows((1, 0, "from a stream that lost its progress")), version=0)
 
 
 @pytest.mark.parametrize(("precedence", "first"), [((), (1, 3, "late")), (("age",), (1, 9, "newest"))])
@@ -66,6 +68,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, n_rows):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_folder_entries_keep_awkward_names(spark, tmp_path):
+    folder = tmp_path / "a, {b}"
+    assert entry_names(spark, str(folder)) == entry_names(spark, str(tmp_path)) == []
+    for name in ("x,y", "z}"):
+        (folder / name).mkdir(parents=True)
+    assert sorted(entry_names(spark, f"file://{folder}/")) == ["x,y", "z}"]
+
+
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
     earlier = scratch_folder(spark)
     with scratch_scope():
