@@ -38,7 +38,10 @@ def path_counts(numbered: DataFrame) -> DataFrame:
 
 def pick(members: DataFrame, numbered: DataFrame, trials: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
     """For each `trial` of each portfolio whose symbols all have paths, every member with one `numbered` row."""
-    return _look_up(_pick_numbers(members, numbered, trials, seed).drop("_first"), numbered, ["symbol", "path_no"])
+    per_trial = _draw_blocks(members, numbered, trials, seed).selectExpr(
+        *members.columns, "n_paths", "inline(arrays_zip(trials, numbers)) AS (trial, path_no)"
+    )
+    return _look_up(per_trial, numbered, ["symbol", "path_no"])
 
 
 def with_prices(picks: DataFrame, paths: DataFrame) -> DataFrame:
@@ -58,9 +61,10 @@ def trial_blocks(members: DataFrame, paths: DataFrame, trials: int, seed: int =
     """
     block, numbered = ("portfolio_id", "_first"), number_paths(paths)
     distinct_numbers = (
-        _pick_numbers(members, numbered, trials, seed)
-        .groupBy(*block, "slot", "symbol", "funds", "path_no")
-        .agg(F.collect_list("trial").alias("trials"))
+        _draw_blocks(members, numbered, trials, seed)
+        .withColumn("path_no", F.explode(F.array_distinct("numbers")))
+        .withColumn("trials", F.expr("filter(trials, (trial, position) -> numbers[position] = path_no)"))
+        .select(*block, "slot", "symbol", "funds", "path_no", "trials")
     )
     tracks = with_prices(_look_up(distinct_numbers, numbered, ["symbol", "path_no"]), paths)
     return open_accounts(spread(tracks, *block), block, labels=["trials"]).drop("_first")
@@ -80,17 +84,17 @@ def _id_columns(paths: DataFrame) -> list[str]:
     return [name for name in paths.columns if name not in ("symbol", "days", "prices")]
 
 
-def _pick_numbers(members: DataFrame, numbered: DataFrame, trials: int, seed: int) -> DataFrame:
-    """One row per tradable member and trial, with `n_paths`, its `path_no` and its block's `_first` trial."""
+def _draw_blocks(members: DataFrame, numbered: DataFrame, trials: int, seed: int) -> DataFrame:
+    """One row per tradable member and block of `trials`, from the `_first` on, with their paths' `numbers`."""
     if trials < 1:
         raise ValueError(f"trials must be at least 1, not {trials}")
     first_trials = F.expr(f"explode(sequence(1, {trials}, {_BLOCK_SIZE}))")
     blocks = match(members, path_counts(numbered)).withColumn("_first", first_trials)
     if trials > 1:
-        blocks = spread(blocks, "portfolio_id", "_first", in_order=True)
-    own_trials = F.expr(f"explode(sequence(_first, least(_first + {_BLOCK_SIZE} - 1, {trials})))")
-    number = path_pick(seed, "portfolio_id", F.col("trial"), F.col("n_paths"))
-    return blocks.withColumn("trial", own_trials).withColumn("path_no", number)
+        blocks = spread(blocks, "portfolio_id", "_first")
+    own_trials = F.expr(f"sequence(_first, least(_first + {_BLOCK_SIZE} - 1, {trials}))")
+    numbers = F.transform("trials", lambda trial: path_pick(seed, "portfolio_id", trial, F.col("n_paths")))
+    return blocks.withColumn("trials", own_trials).withColumn("numbers", numbers)
 
 
 def _look_up(picks: DataFrame, per_path: DataFrame, on: Sequence[str]) -> DataFrame:
