@@ -17,10 +17,14 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _is_within(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _is_within(rows: DataFrame, setting: str) -> bool:
     spark = rows.sparkSession
     limit = spark.conf.get(setting)
     if limit.startswith("-"):
         return False
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
+    return estimated_bytes(rows) <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)

@@ -1,12 +1,15 @@
 """Working folders on the storage that all executors share."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +99,15 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def arrow_file_system(location: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task opens a `qualified` location. It raises if PyArrow lacks the scheme."""
+    scheme, authority, path = re.fullmatch(r"([^:/]+):(//[^/]*)?(.*)", location, re.DOTALL).groups("")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    # Hadoop has several names for S3, and it doesn't escape the path as a URI does.
+    return FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{authority}{quote(path)}")
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
