@@ -121,5 +121,5 @@ def _best_splits(
     steps = residuals / (weights + L2_PENALTY)
     allowed = (weights >= MIN_LEAF_WEIGHT).all(axis=0) & (~rising[:, None] | (steps[1] > steps[0]))
     allowed[:, 0, -1] = True
-    gain = np.where(allowed, (residuals * steps).sum(axis=0), -np.inf)
+    gain = np.where(allowed, (residuals * steps).sum(axis=0).round(9), -np.inf)
     return np.divmod(gain.reshape(width, -1).argmax(axis=1), N_BINS)

@@ -41,7 +41,9 @@ def learn_lexicons(sample: DataFrame, n_folds: int) -> list[list[str]]:
     draws, folds, labels, found, evidence = (column.to_numpy() for column in table.toArrow().columns)
     texts = np.unique(draws, return_inverse=True)[1]
     used = (folds != left_out for left_out in range(n_folds + 1))
-    return [[stems[stem] for stem in _cover(texts[own], labels[own], found[own], evidence[own])] for own in used]
+    covers = ([stems[stem] for stem in _cover(texts[own], labels[own], found[own], evidence[own])] for own in used)
+    # A stem that starts with another chosen one matches no further word.
+    return [[stem for stem in cover if sum(map(stem.startswith, cover)) == 1] for cover in covers]
 
 
 def worded_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Wording]]:

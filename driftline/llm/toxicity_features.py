@@ -28,12 +28,11 @@ LOOKALIKES = (b"013457@$", b"oieastas")
 NEAR_WORDS = 4
 BURST_WORDS = 100
 
-# Each feature, and whether more of it can only make a text more toxic.
+# Each feature, and whether more of it can only make a text more toxic. Of equally good ones, a tree takes the first.
 FEATURES = {
-    "log_words": False,
+    "lexicon_density": True,
     "seed_density": True,
     "learned_density": True,
-    "lexicon_density": True,
     "damped_lexicon_density": True,
     "distinct_lexicon_words": True,
     "densest_burst": True,
@@ -44,6 +43,7 @@ FEATURES = {
     "punctuation_rate": False,
     "obfuscation_rate": False,
     "obfuscated_lexicon_density": True,
+    "log_words": False,
 }
 
 
