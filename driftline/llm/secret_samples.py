@@ -15,15 +15,16 @@ GENERATED_ROWS = 2_000
 CODE_WORDS = """
     abstract access account action adapter add address admin alpha api application array assets async attribute auth
     backup balance base batch binary block buffer build button bytes cache callback channel check class client column
-    com command component config connection content context controller count create current customer data database debug
-    default delete deploy description directory docs download element enable engine error event example exception export
-    factory field file filter find format function get global graph group handler header helper history home host html
-    http id image import index info input instance interface internal item java job json key layout length library list
-    listener load local lock log main manager map max message method model module name network next node null number
-    object option order org output package page parse path policy pool post process product project property provider
-    proxy public query queue read release remove report request resource response result schema search security server
-    service session set settings size source src start static status storage stream string system table target task
-    template test text thread time type update user utils value version view web widget window with worker write xml zone
+    com command component config connection content context controller count create current customer data database
+    debug default delete deploy description directory docs download element enable engine error event example
+    exception export factory field file filter find format function get global graph group handler header helper
+    history home host html http id image import index info input instance interface internal item java job json key
+    layout length library list listener load local lock log main manager map max message method model module name
+    network next node null number object option order org output package page parse path policy pool post process
+    product project property provider proxy public query queue read release remove report request resource response
+    result schema search security server service session set settings size source src start static status storage
+    stream string system table target task template test text thread time type update user utils value version view
+    web widget window with worker write xml zone
 """.split()
 
 _RANDOM_STYLES = (
@@ -43,6 +44,7 @@ _IDENTIFIER_STYLES = (
     "concat_ws('_', initcap(a), initcap(b), number)",
     "concat_ws('-', initcap(a), initcap(b), number, number % 31)",
     "concat(a, initcap(b), initcap(c))",
+    "concat(a, initcap(left(b, 3)), number % 20, initcap(left(a, 2)), initcap(right(b, 3)), initcap(c))",
     "concat(initcap(a), upper(left(b, 3)), initcap(c), number % 100)",
     "concat(repeat('-', 4), ' ', repeat('_', 4), ' ', number * number * 7919)",
 )
@@ -53,7 +55,7 @@ def bootstrap_samples(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS)
 
     The documents are those whose ids have the least hashes. Without any, only CODE_WORDS are ordinary.
     """
-    drawn = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample_documents)
+    drawn = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_documents)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/-])[A-Z]?[a-z]{2,}+(?![\w+/-])"), 0)
     words = texts.select(F.explode(plain_words).alias("word")).distinct()
