@@ -34,6 +34,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_NUMBER_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")  # eight digits are past Unicode; thousands make int() fail
 _NAME_WORD = re.compile(r"(?:has|no|with|tag|category)[-_]\S*|([a-z]+)")
 
 
@@ -99,7 +100,7 @@ class Page:
         return text, stays.count(False)
 
     def _add_text(self, text: str) -> None:
-        self._pieces.append(unescape(text))
+        self._pieces.append(unescape(_NUMBER_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
         if not (self._in_link or self._has_plain_text):
             self._has_plain_text = any(map(str.isalnum, self._pieces[-1]))
 
@@ -134,7 +135,6 @@ class Page:
         self._end_block()
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
-        self._in_link = self._has_link = False
         element.end = len(self.blocks)
         element.holds_title |= element.tag == "h1"
         element.holds_article |= element.tag == "main" or (element.tag == "article" and element.holds_title)
@@ -153,7 +153,8 @@ class Page:
             self.blocks.append(text)
             self._owners.append(owner)
             self._only_links.append(only_links)
-        self._pieces, self._has_link, self._has_plain_text = [], self._in_link, False
+        self._pieces = []
+        self._in_link = self._has_link = self._has_plain_text = False  # an unclosed link ends with its block
 
     def _find_scope(self) -> Element:
         """The element that the markup names as the article, or else the whole page."""

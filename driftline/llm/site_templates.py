@@ -25,6 +25,7 @@ from driftline.sources.workspace import materialize, materialize_counting
 
 BROADCAST_TEMPLATES = 2_000_000  # 16 MB
 
+_OUTLINE = "page bigint, site bigint, content bigint, keys array<bigint>"
 _TEXTS = {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_template_blocks": pa.int64()}
 
 
@@ -58,7 +59,7 @@ def extract_main_text(
         F.xxhash64("page_id", "url").alias("page"),
     )
     outlines = pages.where("site IS NOT NULL").select("page", "site", "html")
-    outlines = materialize(outlines.mapInArrow(_outline, "page bigint, site bigint, content bigint, keys array<bigint>"))
+    outlines = materialize(outlines.mapInArrow(_outline, _OUTLINE))
     templates, n_templates = materialize_counting(_recurring(outlines, recurrence))
 
     if n_templates <= broadcast_templates:

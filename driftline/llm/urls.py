@@ -19,7 +19,7 @@ class Rule(NamedTuple):
 
 
 def host(url: Column | str) -> Column:
-    """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case. Empty for null or without `://`."""
+    """What follows the first `://` up to `/`, `?` or `#`, with A to Z in lower case; else, or for null, empty."""
     return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, 1), _UPPER, _UPPER.lower())
 
 
