@@ -1,35 +1,48 @@
 """Result tables that are safe to rerun, to resume and to upsert into.
 
 Every write is an ordinary Spark write into a new, numbered subfolder of the table. It counts once its
-`_SUCCESS` marker exists, so a write that stops midway is never seen and nothing is overwritten or
-deleted. A table has one writer at a time. Superseded subfolders are left to the storage's own retention.
+`_SUCCESS` marker exists, so a write that stops midway is never seen and nothing is overwritten.
+A table has one writer at a time.
+
+Tables with a key are partitioned Parquet, by a hash bucket of the key and by period. Reading some keys opens
+only their partitions, and the occasional fold rewrites only the partitions that have been written to often.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftline.operators.skew import task_count
 from driftline.operators.versions import latest_per_key
-from driftline.sources.workspace import entry_names, exists, new_folder
+from driftline.sources.workspace import OwnFolder, entry_names, exists, new_folder, read_text, write_text
+
+FOLD_EVERY = 32  # writes
+FOLD_FROM = 4  # pieces of a partition
+TASKS_PER_BUCKET = 64
 
-MAX_LIVE_WRITES = 32
+# The key columns that place a row in time, and the year of each.
+PERIODS = {"trade_date": "year(trade_date)", "week_start": "year(week_start)", "quarter": "quarter div 4"}
 
 _WRITE_NAME = re.compile(r"(?P<version>[0-9]+)-(?P<kind>full|added)-[0-9a-f]+")
+_VERSION_OF_FILE = r"bigint(regexp_extract(_metadata.file_path, '/([0-9]+)-[^/]+/[^/]+/[^/]+$'))"
+
+_Pieces = dict[str, list[str]]
+"""Each partition's folders within the table, oldest first. A table without a key has one, nameless partition."""
 
 
 class _Write(NamedTuple):
     version: int
     is_full: bool
-    folder: str
+    name: str
 
 
 @dataclass
@@ -38,8 +51,10 @@ class Table:
 
     With a `key`, added rows replace stored rows of the same key. The greatest `precedence` columns
     win, so that a late delivery of old data overwrites nothing; between equals the later write wins.
-    Parquet files record both, so a reader needn't name them again.
+    The first key column is hashed into `buckets`, by default as many as suit the session that starts the table.
+    The table records all three, so a reader needn't name them again.
     Each file is sorted by `order_by`, which lets filters on those columns skip most of it.
+    With `tidy`, writes that this very object made are removed once nothing in them is current.
     """
 
     spark: SparkSession
@@ -48,7 +63,11 @@ class Table:
     precedence: Sequence[str] = ()
     order_by: Sequence[str] = ()
     file_format: str = "parquet"
+    buckets: int | None = None
+    tidy: bool = False
     _schema: StructType | None = field(default=None, init=False, repr=False)
+    _listed: dict[str, _Pieces] = field(default_factory=dict, init=False, repr=False)
+    _own: dict[_Write, OwnFolder] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -68,95 +87,157 @@ class Table:
         Only the given rows are written; a key may come once among them. If `version` is the latest one
         already, it isn't written again, which makes a replayed micro-batch harmless.
         """
-        latest = self.version()
+        writes = self._open()
+        latest = writes[-1].version if writes else -1
         if version == latest:
             return self.written_after(latest - 1)
         if version is not None and version < latest:
             raise ValueError(f"{self.path} is at version {latest}, so version {version} belongs to another run")
         added = self._write(rows, latest + 1 if version is None else version, is_full=False)
-        if self.key and latest >= 0 and len(self._live_folders()) > MAX_LIVE_WRITES:
-            self.compact()
+        if self.key and len(writes) >= FOLD_EVERY:
+            self.fold()
         return added
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, just those that match one of its rows on some key columns."""
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"no finished write in {self.path}")
-
-        def load(chosen: list[str]) -> DataFrame:
-            rows = self._load(chosen)
-            return rows if only is None else rows.join(only, only.columns, "left_semi")
-
-        if len(folders) == 1:
-            return load(folders)
-        if not self.key:
-            recorded = self._load(folders[-1:]).schema[0].metadata
-            self.key, self.precedence = recorded.get("key", ()), recorded.get("precedence", ())
-        if not self.key:
-            return load(folders)
-        oldest, *newer = (load([folder]) for folder in folders)
-        if self.precedence:
-            return self._winners([oldest, *newer])
-        # The oldest write is the bulk of the table; it needs no shuffle while the newer ones are small.
-        changes = self._winners(newer)
-        return oldest.join(changes, list(self.key), "left_anti").unionByName(changes)
+        pieces = self._pieces()
+        if only is not None and len(pieces) > 1:
+            pieces = self._holding(pieces, only)
+        return self._current(pieces, only)
 
     def written_after(self, version: int) -> DataFrame:
-        """All rows added by the writes after `version`, of which there must be one; a key may repeat."""
+        """All rows added by the writes after `version`; a key may repeat."""
+        self._open()
         later = takewhile(lambda write: write.version > version, self._newest_first())
-        return self._load([write.folder for write in later if not write.is_full])
-
-    def compact(self) -> None:
-        """Fold all live writes into one, so that reading no longer has to choose between versions."""
-        self._write(self.read(), self.version(), is_full=True)
-
-    def _winners(self, oldest_first: list[DataFrame]) -> DataFrame:
-        if len(oldest_first) == 1:
-            return oldest_first[0]
-        numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(oldest_first))
-        rivals = reduce(DataFrame.unionByName, numbered)
-        return latest_per_key(rivals, self.key, [*self.precedence, "_write"]).drop("_write")
-
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> DataFrame:
-        folder = f"{self.path}/{version:010d}-{'full' if is_full else 'added'}-{uuid.uuid4().hex}"
-        rules = {"key": list(self.key), "precedence": list(self.precedence)}
-        rows = rows.withMetadata(rows.columns[0], {name: columns for name, columns in rules.items() if columns})
-        ordered = rows.sortWithinPartitions(*self.order_by) if self.order_by else rows
+        added = (self._list(write) for write in later if not write.is_full)
+        return self._load([folder for pieces in added for (folder,) in pieces.values()])
+
+    def fold(self) -> None:
+        """Rewrite as one piece each partition that has FOLD_FROM or more. All others stay where they are."""
+        pieces = self._pieces()
+        kept = {partition: own for partition, own in pieces.items() if len(own) < FOLD_FROM}
+        folded = self._current({partition: own for partition, own in pieces.items() if partition not in kept})
+        self._write(folded, self.version(), is_full=True, kept=kept)
+
+    def _current(self, pieces: _Pieces, only: DataFrame | None = None) -> DataFrame:
+        def load(folders: list[str], *extra: str) -> DataFrame:
+            rows = self._load(folders).selectExpr("*", *extra)
+            return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)
+
+        oldest, newer = [own[0] for own in pieces.values()], [name for own in pieces.values() for name in own[1:]]
+        if not self.key or not newer:
+            return load(oldest + newer)
+        # The oldest pieces are the bulk of the table; they need no shuffle while the newer ones are small.
+        bulk, rivals = load(oldest), load(newer, f"{_VERSION_OF_FILE} AS _version")
+        changed = rivals.select(*self.key)
+        if self.precedence:
+            rivals = rivals.unionByName(bulk.join(changed, list(self.key), "left_semi"), allowMissingColumns=True)
+        winners = latest_per_key(rivals, self.key, [*self.precedence, "_version"]).drop("_version")
+        return bulk.join(changed, list(self.key), "left_anti").unionByName(winners)
+
+    def _bucket_and_period(self, columns: Sequence[str]) -> tuple[Column, Column]:
+        """Where a row lies, as far as these of its columns tell; what they don't tell is null."""
+        bucket = f"pmod(xxhash64(string({self.key[0]})), {self.buckets})" if self.key[0] in columns else "NULL"
+        period = next((PERIODS[name] for name in self.key if name in PERIODS and name in columns), "NULL")
+        return F.expr(f"string({bucket})"), F.expr(f"string({period})")
+
+    def _holding(self, pieces: _Pieces, only: DataFrame) -> _Pieces:
+        wanted = set(only.select(*self._bucket_and_period(only.columns)).distinct().collect())  # buckets times years
+
+        def is_wanted(partition: str) -> bool:
+            bucket, _, period = partition.removeprefix("_part=").partition("_")
+            return not wanted.isdisjoint({(bucket, period), (bucket, None), (None, period), (None, None)})
+
+        return {partition: own for partition, own in pieces.items() if is_wanted(partition)}
+
+    def _write(self, rows: DataFrame, version: int, is_full: bool, kept: _Pieces | None = None) -> DataFrame:
+        write = _Write(version, is_full, f"{version:010d}-{'full' if is_full else 'added'}-{uuid.uuid4().hex}")
+        self._schema, self.buckets = rows.schema, self.buckets or task_count(self.spark) // TASKS_PER_BUCKET + 1
+        folder = OwnFolder(self.spark, f"{self.path}/{write.name}")
+        layout = {"key": list(self.key), "precedence": list(self.precedence), "buckets": self.buckets}
+        layout |= {"schema": rows.schema.jsonValue(), "kept": kept or {}}
+        write_text(self.spark, f"{folder.path}/_layout.json", json.dumps(layout))
+
+        partitioning = ["_part"] if self.key else []
+        if self.key:
+            rows = rows.withColumn("_part", F.concat_ws("_", *self._bucket_and_period(self.key)))
+            rows = rows.hint("rebalance", "_part")
+        ordered = rows.sortWithinPartitions(*partitioning, *self.order_by) if self.order_by else rows
         writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(folder, format=self.file_format, header=True)
-        self._schema = rows.schema
-        return self._load([folder])
+        writer.save(folder.path, self.file_format, "append", partitioning or None, header=True)
+
+        if self.tidy:
+            self._own[write] = folder
+        if is_full:
+            self._listed.clear()
+            self._remove_superseded(before=version)
+        return self._load([own[-1] for own in self._list(write).values() if own[-1].startswith(write.name)])
+
+    def _remove_superseded(self, before: int) -> None:
+        if earlier := [write for write in self._own if write.version < before]:
+            in_use = {folder.partition("/")[0] for own in self._pieces().values() for folder in own}
+            for write in earlier:
+                if write.name not in in_use:
+                    self._own.pop(write).remove()
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, format=self.file_format, schema=self._schema, header=True)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, self.file_format, self._schema, header=True, recursiveFileLookup=True)
 
-    def _live_folders(self) -> list[str]:
-        """The latest full write and everything added since, oldest first."""
-        folders = []
+    def _pieces(self) -> _Pieces:
+        if not (writes := self._open()):
+            raise FileNotFoundError(f"no finished write in {self.path}")
+        pieces: _Pieces = {}
+        for write in writes:
+            for partition, own in self._list(write).items():
+                pieces.setdefault(partition, []).extend(own)
+        return pieces
+
+    def _list(self, write: _Write) -> _Pieces:
+        """The pieces that a write kept and those that it added. A finished write never changes."""
+        if not self.key:
+            return {"": [write.name]}
+        if write.name not in self._listed:
+            pieces = self._layout(write)["kept"] if write.is_full else {}
+            for name in entry_names(self.spark, f"{self.path}/{write.name}"):
+                if name.startswith("_part="):
+                    pieces.setdefault(name, []).append(f"{write.name}/{name}")
+            self._listed[write.name] = pieces
+        return self._listed[write.name]
+
+    def _layout(self, write: _Write) -> dict:
+        return json.loads(read_text(self.spark, f"{self.path}/{write.name}/_layout.json"))
+
+    def _open(self) -> list[_Write]:
+        """Take over the recorded layout, and return the latest full write and all since, oldest first."""
+        writes = []
         for write in self._newest_first():
-            folders.append(write.folder)
+            writes.append(write)
             if write.is_full:
                 break
-        return folders[::-1]
+        if writes and self._schema is None:
+            layout = self._layout(writes[0])
+            self.key, self.precedence, self.buckets = layout["key"], layout["precedence"], layout["buckets"]
+            self._schema = StructType.fromJson(layout["schema"])
+        return writes[::-1]
 
     def _newest_first(self) -> Iterator[_Write]:
         """The finished writes. Markers are looked up only as far back as the caller reads."""
         names = filter(None, map(_WRITE_NAME.fullmatch, entry_names(self.spark, self.path)))
-        attempts = (_Write(int(name["version"]), name["kind"] == "full", f"{self.path}/{name[0]}") for name in names)
-        return (write for write in sorted(attempts, reverse=True) if exists(self.spark, f"{write.folder}/_SUCCESS"))
+        attempts = sorted(_Write(int(name["version"]), name["kind"] == "full", name[0]) for name in names)
+        return (write for write in reversed(attempts) if exists(self.spark, f"{self.path}/{write.name}/_SUCCESS"))
 
 
 class Warehouse:
     """The folder that holds a job's result tables; a new one under the shared root unless it is named."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, folder: str | None = None, tidy: bool = False) -> None:
+        self.spark, self._tidy = spark, tidy
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "results")
 
-    def table(self, name: str, key: Sequence[str] = (), **options: Sequence[str] | str) -> Table:
+    def table(self, name: str, key: Sequence[str] = (), **options: Sequence[str] | str | int) -> Table:
         """The table of this name, whether or not it has been written yet. `options` are those of `Table`."""
-        return Table(self.spark, f"{self.folder}/{name}", key, **options)
+        return Table(self.spark, f"{self.folder}/{name}", key, tidy=self._tidy, **options)
 
     def new_path(self, name: str) -> str:
         """An unused path below `name`, for output that isn't a table. Such paths sort by their time."""

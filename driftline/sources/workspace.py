@@ -4,11 +4,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +39,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/driftline/{label}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A folder that is made here and now. Nothing else is ever removed by this library."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self._file_system, self._resolved = _resolve(spark, path)
+        if self._file_system.exists(self._resolved):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._resolved)
+
+    def remove(self) -> None:
+        """Remove the folder with all in it."""
+        self._file_system.delete(self._resolved, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._resolved)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder under the shared root, to be removed when its scope or the application ends."""
-    folder = new_folder(spark, "scratch")
-    file_system, path = _resolve(spark, folder)
-    file_system.mkdirs(path)
+    folder = OwnFolder(spark, new_folder(spark, "scratch"))
     if (scope := _scope.get()) is None:
-        file_system.deleteOnExit(path)
+        folder.remove_on_exit()
     else:
-        scope.callback(file_system.delete, path, True)
-    return folder
+        scope.callback(folder.remove)
+    return folder.path
 
 
 @contextmanager
@@ -82,6 +100,37 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Like `exists`, but not for a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def is_supported(spark: SparkSession, location: str) -> bool:
+    """Whether Spark is set up with a file system for the location's scheme."""
+    try:
+        _resolve(spark, location)
+    except Py4JJavaError as error:
+        if not re.search("UnsupportedFileSystem|ClassNotFound", error.java_exception.toString()):
+            raise
+        return False
+    return True
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder isn't there."""
     file_system, path = _resolve(spark, folder)
@@ -110,4 +159,4 @@ def arrow_file_system(location: str) -> tuple[FileSystem, str]:
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,14 +1,22 @@
 """Result tables and working folders."""
 
 from pathlib import Path
+from string import ascii_uppercase
 from types import SimpleNamespace
 
 import pytest
 
 from driftline.sources import warehouse
 from driftline.sources.warehouse import Table
-from driftline.sources.workspace import entry_names, materialize_counting, scratch_folder, scratch_scope, shared_root
-from tests.support import frame, rows_of
+from driftline.sources.workspace import (
+    entry_names,
+    exists,
+    materialize_counting,
+    scratch_folder,
+    scratch_scope,
+    shared_root,
+)
+from tests.support import day, frame, rows_of
 
 
 @pytest.fixture
@@ -47,7 +55,7 @@ def test_a_version_is_written_once(spark, rows, tmp_path):
 
 @pytest.mark.parametrize(("precedence", "first"), [((), (1, 3, "late")), (("age",), (1, 9, "newest"))])
 def test_upserts_before_and_after_compaction(spark, rows, tmp_path, monkeypatch, precedence, first):
-    monkeypatch.setattr(warehouse, "MAX_LIVE_WRITES", 3)
+    monkeypatch.setattr(warehouse, "FOLD_EVERY", 3)
     table = Table(spark, str(tmp_path), ["key"], precedence)
     table.add(rows((1, 5, "old"), (2, 5, "old"), (3, 5, "old")))
     table.add(rows((1, 9, "newest"), (2, 5, None)))
@@ -61,6 +69,43 @@ def test_upserts_before_and_after_compaction(spark, rows, tmp_path, monkeypatch,
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) < 3
 
 
+def test_a_small_batch_reads_and_folds_only_its_own_partition(spark, tmp_path):
+    def prices(*rows):
+        return frame(spark, rows, "symbol string, trade_date date, batch int")
+
+    def folders(rows):
+        return {Path(path).parent for path in rows.inputFiles()}
+
+    table = Table(spark, str(tmp_path), ["symbol", "trade_date"], buckets=4)
+    first = folders(table.add(prices(*((symbol, day(400 * n), 0) for symbol in ascii_uppercase for n in range(2)))))
+    last = warehouse.FOLD_EVERY + 1
+    for batch in range(1, last + 1):
+        table.add(prices(("A", day(0), batch)))
+
+    reopened = Table(spark, str(tmp_path))
+    own = reopened.read(only=prices(("A", day(0), 0)).drop("batch"))
+    assert rows_of(own) == [("A", day(0), last)]
+    assert (len(folders(own)), len({folder.name for folder in folders(own)})) == (2, 1)
+    assert (len(first), len(first & folders(reopened.read()))) == (8, 7)
+    assert rows_of(reopened.read(only=own.select("symbol")), "batch") == [(0,), (last,)]
+    assert rows_of(reopened.read().groupBy("batch").count()) == [(0, 23), (last, 1)]
+
+
+def test_tidying_removes_only_superseded_writes_of_the_same_object(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "FOLD_EVERY", 3)
+    Table(spark, str(tmp_path), ["key"]).add(rows((1, 0, "from an earlier run")))
+    table = Table(spark, str(tmp_path), tidy=True)
+    for age in range(1, 4):
+        added = table.add(rows((2, age, "new")))
+    assert sorted(int(path.name.partition("-")[0]) for path in tmp_path.iterdir()) == [0, 3, 3]
+    assert rows_of(table.read()) == [(1, 0, "from an earlier run"), *rows_of(added)]
+
+
+def test_a_table_with_a_key_may_start_empty(spark, rows, tmp_path):
+    assert Table(spark, str(tmp_path), ["key"]).add(rows()).isEmpty()
+    assert Table(spark, str(tmp_path)).read().columns == ["key", "age", "value"]
+
+
 @pytest.mark.parametrize("n_rows", [0, 10])
 def test_intermediate_results_go_to_the_shared_folder(spark, n_rows):
     stored, n_even = materialize_counting(spark.range(n_rows).join(spark.range(20), "id"), "id % 2 = 0")
@@ -80,8 +125,8 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     earlier = scratch_folder(spark)
     with scratch_scope():
         own = scratch_folder(spark)
-        assert Path(own).is_dir()
-    assert (Path(earlier).exists(), Path(own).exists(), Path(scratch_folder(spark)).exists()) == (True, False, True)
+        assert exists(spark, own)
+    assert [exists(spark, folder) for folder in (earlier, own, scratch_folder(spark))] == [True, False, True]
 
 
 def test_a_cluster_must_name_its_shared_folder():
