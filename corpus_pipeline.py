@@ -10,12 +10,13 @@ from driftline.llm import byte_pairs, decontamination, secret_scan, simhash, tox
 from driftline.llm.queries import BYTE_RANKS_FILE, tokenizer_file
 from driftline.llm.secret_samples import bootstrap_samples
 from driftline.llm.tables import read_table
-from driftline.sources.workspace import materialize
+from driftline.sources.workspace import OwnFolder, scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's `labels` rejects. Without toxic labels, all stay."""
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Drop the documents that a model of the folder's labelled documents rejects. Without toxic labels, all stay."""
+    model = toxicity.fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. What a stage keeps is stored as Parquet before the next reads it."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's `documents`.
+
+    Each result is stored as Parquet on shared storage, and removed once the next is complete.
+    """
+    docs, root, previous = read_table(spark, sf_dir, "documents"), scratch_folder(spark), None
+    for name, stage in STAGES:
+        folder = OwnFolder(spark, f"{root}/{name}")
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/rows")
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet(f"{folder.path}/rows"), folder
     return docs
