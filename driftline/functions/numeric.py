@@ -17,6 +17,21 @@ def is_positive_amount(name: str) -> Column:
     return (value > 0) & (value < math.inf)
 
 
+def whole_shares(amount: Column) -> Column:
+    """An amount rounded down, as a double. Spark's `floor` would stop at 2^63; from 2^52 on, a double is whole."""
+    return F.when(F.abs(amount) < 2.0**52, F.floor(amount).cast("double")).otherwise(amount)
+
+
+def share_count(shares: Column) -> Column:
+    """Whole shares as a bigint for output; null if there are too many. Money is never computed from this."""
+    return F.when(F.abs(shares) < 2.0**63, shares.try_cast("long"))
+
+
+def total_share_count(shares: Column) -> Column:
+    """An aggregate: the exact sum of share counts that aren't negative, or null if there are too many."""
+    return F.when(F.max(shares) < 2.0**63, F.try_sum(share_count(shares)))
+
+
 def percent_change(start: Column, end: Column) -> Column:
     """The move from `start` to `end`, in percent of `start`."""
     return (end - start) * 100 / start

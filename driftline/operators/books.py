@@ -1,24 +1,23 @@
 """What a task does with an Arrow batch of accounts; `driftline.operators.trading` states the rule."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from driftline.functions.ragged import list_offsets, list_values, lockstep, owners
+from driftline.functions.ragged import list_offsets, list_values, owners
+from driftline.operators.fills import Orders, fill
 from driftline.operators.signals import path_signals
 
 Columns = dict[str, pa.Array | np.ndarray]
 
 # The parts of an account and of a member that trading uses up. Everything else is passed through as a label.
-ACCOUNT_INPUTS = ("members", "deposits")
+ACCOUNT_INPUTS = ("members",)
 MEMBER_INPUTS = ("days", "prices", "opening")
 
-PRICES_PER_PASS = 250_000  # trading them takes about 50 MB
+PRICES_PER_PASS = 1_000_000  # trading them takes about 200 MB
 
-_WORTH_A_VECTOR = 32  # accounts; for fewer, a NumPy step costs more than the arithmetic that it does
 _DAY_BITS = 34  # room for any 32-bit day, and for the liquidation after all of them
 _LIQUIDATION_DAY = 2**32
 
@@ -39,17 +38,15 @@ class Books:
             n_days, signal, shares, cash = (field.to_numpy() for field in members["opening"].flatten())
             self._signals = path_signals(members["prices"], rule, n_days, signal)
             self._n_days += n_days - 1
-            untraded, cash = np.delete(untraded, price_offsets[:-1]), cash[member_offsets[:-1]]
+            untraded, cash, shares = np.delete(untraded, price_offsets[:-1]), cash[member_offsets[:-1]], shares.copy()
         else:
             self._signals = path_signals(members["prices"], rule)
             shares, cash = np.zeros(members.num_rows), funds
 
-        moments = self._put_in_order(untraded, member_offsets, price_offsets)
+        self._put_in_order(untraded, member_offsets, price_offsets)
         price, signal = self._signals.price[self._observation], self._signals.mean_pct_change[self._observation]
-        sells = self._is_liquidation | (signal < 0)
-        orders = _Orders(self._member, price, self._deposits_before(moments), sells, neutral=signal == 0)
-        self._quantity, self._cash = _fill(orders, self._offsets, funds, self._n_symbols, cash, shares)
-        self._rejected = ~sells & (self._quantity == 0) & (self._cash <= price)
+        orders = Orders(self._member, price, signal, self._is_liquidation)
+        self._quantity, self._cash, self._rejected = fill(orders, self._offsets, funds, self._n_symbols, cash, shares)
         self._opening_cash = cash
 
     def entries(self) -> Columns:
@@ -60,7 +57,7 @@ class Books:
             "seq": (np.arange(1, len(self._account) + 1) - self._offsets[self._account]).astype(np.int32),
             "day_no": self._day[self._observation],
             **{name: values[self._observation] for name, values in self._signals._asdict().items()},
-            "quantity": _whole_numbers(self._quantity),
+            "quantity": self._quantity,
             "remaining_funds": self._cash,
             "insufficient_funds": self._rejected,
             "is_liquidation": self._is_liquidation,
@@ -87,12 +84,12 @@ class Books:
             "day_no": self._day[last],
             "price": self._signals.price[last],
             "mean_pct_change": self._signals.mean_pct_change[last],
-            "shares_held": _whole_numbers(-self._quantity[self._is_liquidation]),
+            "shares_held": np.abs(self._quantity[self._is_liquidation]),
             "cash": np.where(closing > self._offsets[:-1], self._cash[closing - 1], self._opening_cash)[account],
         }
 
-    def _put_in_order(self, untraded: np.ndarray, member_offsets: np.ndarray, price_offsets: np.ndarray) -> np.ndarray:
-        """Find the account, member and observation of every entry; return the keys that they are sorted by."""
+    def _put_in_order(self, untraded: np.ndarray, member_offsets: np.ndarray, price_offsets: np.ndarray) -> None:
+        """Find the account, member and observation of every entry."""
         observation = np.concatenate((untraded, price_offsets[1:] - 1))
         member = owners(price_offsets)[observation]
         account = owners(member_offsets)[member]
@@ -102,70 +99,18 @@ class Books:
         self._account, self._member, self._observation = account[order], member[order], observation[order]
         self._offsets = np.searchsorted(self._account, np.arange(len(member_offsets)))
         self._is_liquidation = order >= len(untraded)
-        return moments[order]
-
-    def _deposits_before(self, moments: np.ndarray) -> np.ndarray:
-        """The money that is paid in just before each entry."""
-        deposits = np.zeros(len(moments))
-        if "deposits" in self._accounts.column_names:
-            account, paid = owners(list_offsets(self._accounts["deposits"])), self._accounts["deposits"].flatten()
-            due = np.searchsorted(moments, (account << _DAY_BITS) + paid.field("day_no").to_numpy())
-            np.add.at(deposits, due, paid.field("amount").to_numpy())
-        return deposits
-
-
-class _Orders(NamedTuple):
-    """One value per ledger entry."""
-
-    member: np.ndarray
-    price: np.ndarray
-    deposit: np.ndarray
-    sells: np.ndarray
-    neutral: np.ndarray
-
-
-def _fill(
-    orders: _Orders, offsets: np.ndarray, funds: np.ndarray, sizes: np.ndarray, cash: np.ndarray, shares: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each order's quantity and the cash after it, for accounts that open with this `cash` and these `shares`."""
-    quantities, balances = np.empty_like(orders.price), np.empty_like(orders.price)
-    cash, shares = cash.copy(), shares.astype(np.float64)
-    for accounts, at in lockstep(offsets):
-        if len(accounts) < _WORTH_A_VECTOR:
-            for account, start in zip(accounts, at):
-                rest = slice(start, offsets[account + 1])
-                own = zip(*(column[rest].tolist() for column in orders))
-                state = (funds[account].item(), sizes[account].item(), cash[account].item())
-                quantities[rest], balances[rest] = zip(*_fill_one_account(own, *state, shares))
-            break
-        member, price, deposit, sells, neutral = (column[at] for column in orders)
-        balance = cash[accounts] + deposit
-        budget = np.where(neutral, funds[accounts], balance) / sizes[accounts]
-        quantities[at] = quantity = np.where(sells, -shares[member], np.floor(budget / price) * (balance > price))
-        balances[at] = cash[accounts] = balance - quantity * price
-        shares[member] += quantity
-    return quantities, balances
-
-
-def _fill_one_account(
-    orders: Iterable[tuple], funds: float, size: int, cash: float, shares: np.ndarray
-) -> Iterator[tuple[float, float]]:
-    """The same rule on plain numbers, for the few accounts that outlast all others in their batch."""
-    held = memoryview(shares)
-    for member, price, deposit, sells, neutral in orders:
-        cash += deposit
-        budget = (funds if neutral else cash) / size
-        quantity = -held[member] if sells else budget / price // 1 * (cash > price)
-        cash -= quantity * price
-        held[member] += quantity
-        yield quantity, cash
 
 
 def in_passes(accounts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into as many accounts as are traded at once."""
+    """Cut a batch into as many accounts as are traded at once.
+
+    A pass takes as many steps as its longest account has entries, so accounts of like length go together.
+    """
     price_offsets = list_offsets(accounts["members"].flatten().field("prices"))
-    for start, end in _pass_ranges(price_offsets[list_offsets(accounts["members"])]):
-        yield accounts[start:end]
+    lengths = np.diff(price_offsets[list_offsets(accounts["members"])])
+    longest_first = np.argsort(-lengths, kind="stable")
+    for start, end in _pass_ranges(np.append(0, lengths[longest_first].cumsum())):
+        yield accounts.take(longest_first[start:end])
 
 
 def trials_in_passes(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -191,11 +136,6 @@ def _pass_ranges(price_offsets: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([*starts.tolist(), len(price_offsets) - 1])
 
 
-def _whole_numbers(shares: np.ndarray) -> pa.Array:
-    """Share counts as 64-bit integers. One that an absurd price makes too large is null, and stops no other account."""
-    return pa.array(shares, mask=~(np.abs(shares) < 2**63)).cast(pa.int64())
-
-
 def _labels(rows: pa.RecordBatch, positions: np.ndarray) -> Columns:
     names = (name for name in rows.column_names if name not in ACCOUNT_INPUTS + MEMBER_INPUTS)
     return {name: rows[name].take(positions) for name in names}

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.functions.draws import DEFAULT_SEED, keyed_uniform, path_pick, uniform_rank
+from driftline.functions.numeric import whole_shares
 from driftline.operators.paths import between_days
 from driftline.operators.picks import number_paths, path_counts, pick
 from driftline.operators.sizes import fits_broadcast
-from driftline.operators.skew import rank_within
+from driftline.operators.skew import rank_within, store_bucketed
 from driftline.sources.workspace import materialize, materialize_counting
 
 _LEG_KEY = ("portfolio_id", "slot", "leg_no")
@@ -58,13 +59,13 @@ def hold_until_exit(tracks: DataFrame, cash: Column, rule: ExitRule = ExitRule()
         tracks.withColumns({"_exit": rule.first_exit(), "_cash": cash})
         .selectExpr(
             "*",
-            "floor(_cash / prices[0]) AS shares",
             "days[0] AS entry_day",
             "prices[0] AS entry_price",
             "_exit.reason AS exit_reason",
             "days[_exit.position] AS exit_day",
             "prices[_exit.position] AS exit_price",
         )
+        .withColumn("shares", whole_shares(F.expr("_cash / entry_price")))
         .withColumn("profit", F.expr("shares * (exit_price - entry_price)"))
         .withColumn("cash_after", F.expr("_cash + profit"))
         .drop("_exit", "_cash", "days", "prices")
@@ -82,9 +83,11 @@ def reinvest_at_random(
     """Follow each slot from holding to holding: after an early sale, its cash goes into a random symbol.
 
     There is one row per holding, numbered by `leg_no`. Every pass moves all open slots on by one leg
-    with joins on uniformly drawn keys. A leg lasts two days or more, so the passes come to an end.
+    with joins on uniformly drawn keys. The paths are bucketed once, so that a pass shuffles only
+    its orders. A leg lasts two days or more, so the passes come to an end.
     """
-    numbered = materialize(number_paths(paths).join(paths, ["symbol", "path_id"]))
+    paths = materialize(paths)
+    numbered = store_bucketed(number_paths(paths).join(paths, ["symbol", "path_id"]), "symbol", "path_no")
     market, n_symbols = materialize_counting(rank_within(path_counts(numbered), [], ["symbol"]))
     next_symbol = uniform_rank(keyed_uniform(seed, "next", *_LEG_KEY), n_symbols)
     next_path = path_pick(seed, "portfolio_id", 1, F.col("n_paths"))
@@ -105,6 +108,7 @@ def reinvest_at_random(
             .withColumn("path_no", next_path)
         )
         # There is at most one order per row of the stored leg, and they grow fewer with every pass.
-        tracks = numbered.join(F.broadcast(orders) if fits_broadcast(leg) else orders, ["symbol", "path_no"])
+        orders = orders.hint("broadcast" if fits_broadcast(leg) else "shuffle_hash")
+        tracks = numbered.join(orders, ["symbol", "path_no"])
         remaining = between_days(tracks, F.col("exit_day").cast("long") + 1, F.lit(None).cast("int"))
         entering = remaining.where("size(days) > 0").drop("exit_day")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftline.functions.arrays import array_sum, sorted_percentile
-from driftline.functions.numeric import nearest_rank
+from driftline.functions.numeric import nearest_rank, total_share_count
 from driftline.operators.trading import with_profit
 
 BREAK_EVEN_PCT = -1e-6  # a smaller loss than this is floating-point noise
@@ -35,7 +35,7 @@ def member_totals(ledger: DataFrame, account: str = "portfolio_id") -> DataFrame
     """Per account and symbol: its purchases, its sales, its closing sale and its share of the profit."""
     totals = ledger.groupBy(account, "symbol").agg(
         F.expr("count_if(quantity > 0) AS n_buys"),
-        F.expr("sum(greatest(quantity, 0)) AS shares_bought"),
+        total_share_count(F.expr("greatest(quantity, 0)")).alias("shares_bought"),
         F.expr("count_if(quantity < 0 AND NOT is_liquidation) AS n_sales"),
         F.expr("sum(IF(quantity > 0, market_cost, 0)) AS buy_cost"),
         F.expr("sum(IF(quantity < 0 AND NOT is_liquidation, market_cost, 0)) AS sale_proceeds"),
@@ -50,8 +50,8 @@ def order_flow(ledger: DataFrame, account: str = "portfolio_id") -> DataFrame:
         # An account has one entry per symbol and day, plus perhaps its closing sale.
         F.expr("count_if(NOT is_liquidation) AS n_portfolios"),
         F.expr(f"count(DISTINCT IF(quantity != 0, {account}, NULL)) AS n_trading"),
-        F.expr("sum(greatest(quantity, 0)) AS shares_bought"),
-        F.expr("sum(greatest(-quantity, 0)) AS shares_sold"),
+        total_share_count(F.expr("greatest(quantity, 0)")).alias("shares_bought"),
+        total_share_count(F.expr("greatest(-quantity, 0)")).alias("shares_sold"),
         F.expr("sum(IF(quantity > 0, market_cost, 0)) AS buy_value"),
         F.expr("sum(IF(quantity < 0, market_cost, 0)) AS sell_value"),
     )
@@ -60,18 +60,22 @@ def order_flow(ledger: DataFrame, account: str = "portfolio_id") -> DataFrame:
 def daily_equity(ledger: DataFrame, account: str = "portfolio_id") -> DataFrame:
     """Each account's cash, holdings and equity at the end of every day, and its fall from the peak.
 
-    Holdings are a running sum of each entry's effect on its position's value, which carries members
-    over days on which they have no price. The sum is kept in decimals, so a sold position leaves nothing.
+    An entry stands for its member until that has a newer one, which carries members over days without a price.
     """
-    value = F.expr("TRY_CAST(position_value AS DECIMAL(37, 14))")
-    effect = value - F.coalesce(F.lag(value).over(_by_member(account)), F.lit(0))
-    days_so_far = _so_far(Window.partitionBy(account).orderBy("day_no"))
+    by_day = Window.partitionBy(account).orderBy("day_no")
+    days_so_far = _so_far(by_day)
+    until = F.coalesce(F.lead("since").over(_by_member(account)) - 1, F.max("since").over(Window.partitionBy(account)))
     return (
         with_positions(ledger.where("NOT is_liquidation").repartition(account), account)
-        .withColumn("effect", effect)
-        .groupBy(account, "day_no", "funds")
-        .agg(F.expr("max_by(remaining_funds, seq) AS cash"), F.expr("sum(effect) AS effect"))
-        .withColumn("holdings", F.sum("effect").over(days_so_far).cast("double"))
+        .withColumn("since", F.dense_rank().over(by_day))
+        .withColumn("until", until)
+        .withColumn("nth_day", F.explode(F.sequence("since", "until")))
+        .groupBy(account, "nth_day", "funds")
+        .agg(
+            F.expr("max(day_no) AS day_no"),
+            F.expr("max_by(remaining_funds, seq) AS cash"),
+            F.expr("sum(position_value) AS holdings"),
+        )
         .withColumn("equity", F.expr("cash + holdings"))
         .withColumn("peak", F.greatest("funds", F.max("equity").over(days_so_far)))
         .selectExpr(account, "day_no", "cash", "holdings", "equity", "peak", "(peak - equity) / peak AS drawdown")
@@ -89,7 +93,7 @@ def completed_trades(ledger: DataFrame, account: str = "portfolio_id") -> DataFr
             F.expr("min(day_no) AS entry_day"),
             F.expr("max(day_no) AS exit_day"),
             F.expr("count_if(quantity > 0) AS n_buys"),
-            F.expr("sum(greatest(quantity, 0)) AS shares"),
+            total_share_count(F.expr("greatest(quantity, 0)")).alias("shares"),
             F.expr("sum(IF(quantity > 0, market_cost, 0)) AS cost"),
             F.expr("sum(IF(quantity < 0, market_cost, 0)) AS proceeds"),
             F.expr("bool_or(is_liquidation) AS by_liquidation"),

@@ -50,7 +50,8 @@ def with_prices(picks: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def picked_tracks(members: DataFrame, paths: DataFrame, trials: int = 1, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Number the packed `paths`, `pick` among them, and add their prices."""
+    """Number the packed `paths`, `pick` among them, and add their prices. The paths are computed only once."""
+    paths = materialize(paths)
     return with_prices(pick(members, number_paths(paths), trials, seed), paths)
 
 
@@ -59,6 +60,7 @@ def trial_blocks(members: DataFrame, paths: DataFrame, trials: int, seed: int =
 
     Many trials pick the same path, so a block holds each path once, with the `trials` that follow it.
     """
+    paths = materialize(paths)
     block, numbered = ("portfolio_id", "_first"), number_paths(paths)
     distinct_numbers = (
         _draw_blocks(members, numbered, trials, seed)

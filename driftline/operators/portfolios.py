@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.arrays import count_at_most
 from driftline.functions.draws import DEFAULT_SEED, keyed_uniform, uniform_rank
-from driftline.functions.numeric import is_positive_amount
+from driftline.functions.numeric import is_positive_amount, whole_shares
 from driftline.functions.symbols import symbol_list
 from driftline.operators.paths import between_days
 from driftline.operators.skew import rank_within, salted_join, spread
@@ -82,8 +82,9 @@ def value_over_period(members: DataFrame, past: DataFrame) -> DataFrame:
             "date_from_unix_date(element_at(days, exit_at)) AS exit_date",
             "element_at(prices, entry_at) AS entry_price",
             "element_at(prices, exit_at) AS exit_price",
-            "floor(funds / n_symbols / element_at(prices, entry_at)) AS shares",
+            "funds / n_symbols / element_at(prices, entry_at) AS shares",
         )
+        .withColumn("shares", whole_shares(F.col("shares")))
         .withColumn("profit", F.expr("shares * (exit_price - entry_price)"))
     )
 

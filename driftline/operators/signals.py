@@ -9,6 +9,7 @@ With `r[t]` the fractional change on a path's t-th row (0 on the first), there a
 The outlook is BUY while the signal is at least 0, and SELL otherwise.
 """
 
+from collections.abc import Iterator, Sequence
 from itertools import islice
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from driftline.functions.ragged import list_offsets, list_values, lockstep
 
@@ -74,6 +76,29 @@ def observations(tracks: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     return _as_rows(_with_observations(tracks, rule), F.explode_outer("observations"))
 
 
+def with_signals(prices: DataFrame, path: Sequence[str]) -> DataFrame:
+    """Add the momentum `Signals` to unpacked paths of any length, whose `day_no` runs 1, 2, 3 and so on.
+
+    Each `path` must lie within one partition, as it does after a window over it.
+    """
+    derived = Signals._fields[1:]
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_day, last_price, last_signal = 1, 1.0, 0.0
+        for batch in batches:
+            # The batch is led by the last row before it, which its first path may continue.
+            day, price = np.append(last_day, batch["day_no"]), np.append(last_price, batch["price"])
+            starts = np.union1d(0, np.flatnonzero(day == 1))
+            lists = pa.ListArray.from_arrays(np.append(starts, len(day)), price)
+            found = path_signals(lists, MOMENTUM, day[starts], np.where(starts == 0, last_signal, 0.0))
+            last_day, last_price, last_signal = day[-1], price[-1], found.mean_pct_change[-1]
+            added = [getattr(found, name)[1:] for name in derived]
+            yield pa.record_batch([*batch.columns, *added], [*batch.column_names, *derived])
+
+    schema = StructType([*prices.schema, *(StructField(name, DoubleType()) for name in derived)])
+    return prices.sortWithinPartitions(*path, "day_no").mapInArrow(follow, schema)
+
+
 def last_observations(tracks: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     """Each track's last row of `observations`."""
     return _as_rows(_with_observations(tracks, rule), F.element_at("observations", -1))

@@ -1,12 +1,13 @@
 """Keeping work even across tasks when a few keys hold most of the rows."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftline.operators.sizes import fits_broadcast, fits_one_task
-from driftline.sources.workspace import is_local, materialize
+from driftline.sources.workspace import is_local, materialize, qualified, scratch_folder
 
 ROWS_PER_SALT = 256
 MAX_HOT_KEYS = 10_000
@@ -34,6 +35,17 @@ def spread(rows: DataFrame, *key: str, in_order: bool = False) -> DataFrame:
     return hashed.sortWithinPartitions(*key) if in_order else hashed
 
 
+def store_bucketed(rows: DataFrame, *key: str) -> DataFrame:
+    """Like `materialize`, in buckets of `key`, so that later joins on that key shuffle only their other side."""
+    spark, name = rows.sparkSession, f"driftline_{uuid.uuid4().hex}"
+    writer = spread(rows, *key).write.bucketBy(task_count(spark), *key)
+    writer.saveAsTable(name, format="parquet", path=f"{qualified(spark, scratch_folder(spark))}/rows")
+    # Spark records buckets only for named tables. The DataFrame keeps them, and its files, once the name is gone.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop the rows of a large table whose `key` isn't in `wanted`, if that is small enough to broadcast.
 

@@ -7,22 +7,23 @@ An account meets its members' prices by day, then by slot. With N members and st
 * otherwise it buys whole shares for F / N if the signal is exactly 0, as on a first day, or for
   cash / N if it is above 0. The first of these doesn't look at the balance, so it can overdraw.
 
-After the last day every member is sold at its last price, in slot order.
+After the last day every member is sold at its last price, in slot order. Shares are counted in doubles, so that
+no trade is too large to book; `with_share_counts` makes integers of them for output.
 
 Each purchase depends on the cash that all earlier ones left, so no window can express an account.
 Accounts are independent, though: Spark builds one row for each, as large as its symbol list times its
-horizon, and a task steps through a whole Arrow batch of them at once.
+horizon, and a task steps through a whole Arrow batch of them at once. Accounts without such a bound go
+through `driftline.operators.order_rows`.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from driftline.functions.arrays import array_sum
-from driftline.functions.numeric import is_positive_amount, percent_change
+from driftline.functions.numeric import percent_change, share_count, whole_shares
 from driftline.operators.books import ACCOUNT_INPUTS, MEMBER_INPUTS, Books, Columns, in_passes, trials_in_passes
 from driftline.operators.signals import MOMENTUM, outlook, require_rule
 
@@ -38,6 +39,7 @@ ENTRY_COLUMNS = (
     "insufficient_funds",
     "is_liquidation",
 )
+SHARE_COLUMNS = ("quantity", "shares", "shares_held")
 
 _TOTALS = "n_symbols int, n_trades bigint, n_rejected bigint, final_cash double"
 
@@ -66,39 +68,18 @@ def solo_accounts(paths: DataFrame, funds: float) -> DataFrame:
     return paths.selectExpr("*", members).withColumn("funds", F.lit(float(funds))).drop("days", "prices")
 
 
-def with_deposits(accounts: DataFrame, contributions: DataFrame) -> DataFrame:
-    """Add each portfolio's `deposits`, which reach its cash before the first trade on or after their day.
-
-    Payments count once, if they are positive and fall on day 1 to the account's last day; `n_payments`
-    and `paid_in` total them. They are summed per day first, so a portfolio may have any number.
-    """
-    per_day = (
-        contributions.where(is_positive_amount("amount") & (F.col("day_no") >= 1))
-        .dropDuplicates(["contribution_id"])
-        .groupBy("portfolio_id", "day_no")
-        .agg(F.expr("count(*) AS n_payments"), F.expr("sum(amount) AS amount"))
-    )
-    horizons = accounts.selectExpr("portfolio_id", "array_max(flatten(members.days)) AS last_day")
-    payments = (
-        per_day.join(horizons, "portfolio_id")
-        .where("day_no <= last_day")
-        .groupBy("portfolio_id")
-        .agg(
-            F.expr("sum(n_payments) AS n_payments"),
-            F.expr("sort_array(collect_list(struct(day_no, amount))) AS deposits"),
-        )
-        .withColumn("paid_in", array_sum("deposits.amount"))
-    )
-    return accounts.join(payments, "portfolio_id", "left").fillna(0, ["n_payments", "paid_in"])
-
-
 def ledger(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     """Every entry of every account, numbered by `seq`: one per member and day, then one closing sale each."""
     columns = (
         "seq int, day_no int, price double, change double, pct_change double, mean_pct_change double, "
-        "quantity bigint, remaining_funds double, insufficient_funds boolean, is_liquidation boolean"
+        "quantity double, remaining_funds double, insufficient_funds boolean, is_liquidation boolean"
     )
-    return _trade(accounts, rule, Books.entries, _member_labels(accounts), columns).withColumns(
+    return with_entry_columns(_trade(accounts, rule, Books.entries, _member_labels(accounts), columns))
+
+
+def with_entry_columns(filled: DataFrame) -> DataFrame:
+    """Add the `market_cost` and the `outlook` of each filled order."""
+    return filled.withColumns(
         {
             "market_cost": F.expr("abs(quantity) * price"),
             "outlook": F.when(F.col("is_liquidation"), "SELL").otherwise(outlook()),
@@ -106,6 +87,11 @@ def ledger(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     )
 
 
+def with_share_counts(rows: DataFrame) -> DataFrame:
+    """Turn the SHARE_COLUMNS of a finished result into bigints; a count beyond 64 bits shows as null."""
+    return rows.withColumns({name: share_count(F.col(name)) for name in SHARE_COLUMNS if name in rows.columns})
+
+
 def results(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     """One row per account with the totals of its ledger, which never leaves the task."""
     return with_profit(_trade(accounts, rule, Books.totals, [], _TOTALS))
@@ -118,20 +104,23 @@ def trial_results(blocks: DataFrame, rule: str = MOMENTUM) -> DataFrame:
 
 def open_positions(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
     """One row per member just before liquidation: its last observation, its shares and the account's cash."""
-    columns = "n_days bigint, day_no int, price double, mean_pct_change double, shares_held bigint, cash double"
+    columns = "n_days bigint, day_no int, price double, mean_pct_change double, shares_held double, cash double"
     return _trade(accounts, rule, Books.positions, _member_labels(accounts), columns)
 
 
 def buy_and_hold(accounts: DataFrame) -> DataFrame:
     """The result of spending F / N on each member's first day, and selling on its last."""
-    holdings = """transform(members, m -> named_struct(
-        'shares', floor(funds / size(members) / m.prices[0]), 'gain', element_at(m.prices, -1) - m.prices[0]
-    ))"""
+
+    def holding(member: Column) -> Column:
+        first, last = member["prices"][0], F.element_at(member["prices"], -1)
+        shares = whole_shares(F.col("funds") / F.size("members") / first)
+        return F.struct(shares.alias("shares"), (last - first).alias("gain"))
+
     totals = {
         "n_trades": F.expr("2L * size(filter(holdings, h -> h.shares > 0))"),
         "final_cash": F.expr("aggregate(holdings, funds, (cash, h) -> cash + h.shares * h.gain)"),
     }
-    held = accounts.withColumn("holdings", F.expr(holdings)).withColumns(totals)
+    held = accounts.withColumn("holdings", F.transform("members", holding)).withColumns(totals)
     return with_profit(held.drop("members", "holdings"))
 
 

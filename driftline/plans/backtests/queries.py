@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from driftline.functions.draws import DEFAULT_SEED
 from driftline.functions.symbols import symbol_list
-from driftline.operators import exits, ledgers, matrices, picks, portfolios, signals, trading
+from driftline.operators import exits, ledgers, matrices, order_rows, picks, portfolios, signals, trading
 from driftline.operators.paths import delivered_paths, past_paths
 from driftline.operators.simulation import DEFAULT_DAYS, DEFAULT_PATHS
 from driftline.plans import inputs
@@ -68,23 +68,23 @@ def backtest_ledger(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Trade each portfolio by the momentum rule and close it out. Writes the whole `ledger`."""
-    entries = _ledger(spark, data_dir).select("portfolio_id", "seq", "day_no", "symbol", *trading.ENTRY_COLUMNS)
+    entries = _entries(spark, data_dir).select("portfolio_id", "seq", "day_no", "symbol", *trading.ENTRY_COLUMNS)
     return Warehouse(spark, out_dir).publish("ledger", entries, file_format)
 
 
 def buy_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase that the rule called for, including those that came to no share."""
-    return _ledger(spark, data_dir).where("outlook = 'BUY'").select(*_ORDER_COLUMNS, "insufficient_funds")
+    return _entries(spark, data_dir).where("outlook = 'BUY'").select(*_ORDER_COLUMNS, "insufficient_funds")
 
 
 def sell_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale that a negative signal called for. It takes the whole position, which may be empty."""
-    return _ledger(spark, data_dir).where("outlook = 'SELL' AND NOT is_liquidation").select(*_ORDER_COLUMNS)
+    return _entries(spark, data_dir).where("outlook = 'SELL' AND NOT is_liquidation").select(*_ORDER_COLUMNS)
 
 
 def liquidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing sale of each member, at its last price."""
-    return _ledger(spark, data_dir).where("is_liquidation").select(*_ORDER_COLUMNS)
+    return _entries(spark, data_dir).where("is_liquidation").select(*_ORDER_COLUMNS)
 
 
 def rejected_buys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def rejected_buys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares held in a symbol, and their value, after every ledger entry."""
-    held = ledgers.with_positions(_ledger(spark, data_dir))
+    held = trading.with_share_counts(ledgers.with_positions(_ledger(spark, data_dir)))
     return held.select("portfolio_id", "seq", "day_no", "symbol", "quantity", "shares_held", "position_value")
 
 
@@ -147,8 +147,8 @@ def funds_sweep(
 
 def contribution_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The momentum backtest with the planned `contributions` paid in on the way; profit leaves them out."""
-    accounts = materialize(_accounts(spark, data_dir))
-    results = trading.results(trading.with_deposits(accounts, read_table(spark, data_dir, "contributions")))
+    tracks = materialize(_tracks(spark, data_dir))
+    results = order_rows.results_with_payments(tracks, read_table(spark, data_dir, "contributions"))
     return results.selectExpr(
         "portfolio_id", "n_payments", "funds", "paid_in", "final_cash", "final_cash - funds - paid_in AS profit"
     )
@@ -159,7 +159,7 @@ def exit_rule_backtest(
 ) -> DataFrame:
     """Buy each member once, and sell it to stop a loss or because its gain has levelled off."""
     rule = exits.ExitRule(stop_level, plateau_days)
-    return exits.hold_until_exit(_tracks(spark, data_dir), exits.equal_share(), rule).select(
+    return trading.with_share_counts(exits.hold_until_exit(_tracks(spark, data_dir), exits.equal_share(), rule)).select(
         "portfolio_id", "symbol", "shares", "entry_price", "exit_reason", "exit_day", "exit_price", "profit"
     )
 
@@ -169,7 +169,8 @@ def random_reinvestment_backtest(
 ) -> DataFrame:
     """After each stop-loss or plateau sale, put the money into a randomly chosen symbol and carry on."""
     members, paths = inputs.members(spark, data_dir), inputs.scenario_paths(spark, data_dir)
-    return exits.reinvest_at_random(members, paths, exits.ExitRule(stop_level, plateau_days), seed)
+    legs = exits.reinvest_at_random(members, paths, exits.ExitRule(stop_level, plateau_days), seed)
+    return trading.with_share_counts(legs)
 
 
 def strategy_loss_risk(
@@ -243,7 +244,8 @@ def historical_backtest(spark: SparkSession, data_dir: str, *, out_dir: str | No
 
 def period_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member would have gained if bought at the start of its portfolio's period and held to the end."""
-    return portfolios.value_over_period(inputs.members(spark, data_dir), _held_history(spark, data_dir))
+    valued = portfolios.value_over_period(inputs.members(spark, data_dir), _held_history(spark, data_dir))
+    return trading.with_share_counts(valued)
 
 
 def _held_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,3 +266,7 @@ def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.ledger(_accounts(spark, data_dir))
+
+
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trading.with_share_counts(_ledger(spark, data_dir))

@@ -2,13 +2,12 @@
 
 import math
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
-from tests.support import add_file, day
+from tests.support import NOON, add_file, day
 
 NAN, INF = math.nan, math.inf
-NOON = datetime(2024, 3, 1, 12)
 HEADER = "timestamp,open,high,low,close,volume"
 
 

@@ -2,15 +2,17 @@
 
 import math
 import uuid
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from driftline.plans.definitions import sql_definition
 from driftline.sources.catalog import SCHEMAS
 from driftline.sources.warehouse import Table
 
+NOON = datetime(2024, 3, 1, 12)
 SHEET_SCHEMA = "sheet_id bigint, symbol string, day_no int, " + ", ".join(f"c_{n} double" for n in range(1, 11))
 TABLE_SCHEMAS = SCHEMAS | {"scenario_sheets": SHEET_SCHEMA}
 
@@ -66,6 +69,40 @@ def add_file(data_dir: Path | str, name: str, rows: Iterable[Sequence] | pa.Tabl
     pq.write_table(rows, folder / f"{uuid.uuid4().hex}.parquet")
 
 
+def bars(symbol: str, closes: Mapping[int, float | None], hour: int = 0) -> list[tuple]:
+    """Rows of `daily_prices` from a mapping of day numbers to closes, fetched this many hours after NOON."""
+    fetched_at = NOON + timedelta(hours=hour)
+    return [(1000 * hour + n, symbol, day(n), *[close] * 4, 1, fetched_at) for n, close in closes.items()]
+
+
+def path_rows(symbol: str, prices: Mapping[int, float | None], path_id: int = 1) -> list[tuple]:
+    """Rows of `scenario_paths` from a mapping of day numbers to prices."""
+    return [(path_id, symbol, day_no, price) for day_no, price in prices.items()]
+
+
+def trade_one_by_one(
+    funds: float, members: Sequence[tuple[list[int], list[float]]], payments: Iterable[tuple[int, float]] = ()
+) -> Iterator[tuple]:
+    """The momentum rule as a plain loop; yields slot, day, quantity, cash and whether a buy was rejected."""
+    orders = []
+    for slot, (days, prices) in enumerate(members):
+        signal = 0.0
+        for t, (day_no, previous, price) in enumerate(zip(days, prices[:1] + prices, prices), start=1):
+            signal = (signal + (price - previous) / previous) / t
+            orders.append((day_no, slot, price, signal))
+    closing = [(days[-1], slot, prices[-1], -1) for slot, (days, prices) in enumerate(members)]
+    cash, held, unpaid = funds, Counter(), deque(payments)
+    for day_no, slot, price, signal in sorted(orders) + closing:
+        while unpaid and unpaid[0][0] <= day_no:
+            cash += unpaid.popleft()[1]
+        rejected = signal >= 0 and cash <= price
+        budget = 0 if rejected else (cash if signal else funds) / len(members)
+        quantity = -held[slot] if signal < 0 else math.floor(budget / price)
+        held[slot] += quantity
+        cash -= quantity * price
+        yield slot, day_no, quantity, cash, rejected
+
+
 def closes_frame(spark: SparkSession, **histories: Sequence[float | None]) -> DataFrame:
     """Each symbol's closes on consecutive days."""
     rows = [(symbol, day(n), close) for symbol, closes in histories.items() for n, close in enumerate(closes)]
@@ -93,6 +130,15 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*(columns or "*")).collect()), key=_sort_key)
 
 
+def close_to(rows: Iterable[tuple]) -> list[tuple]:
+    """Expected rows whose numbers may be off by a billionth."""
+
+    def loosely(value: object) -> object:
+        return pytest.approx(value, rel=1e-9, abs=1e-12) if type(value) in (int, float) else value
+
+    return [tuple(map(loosely, row)) for row in rows]
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, absolute: float = 1e-12
 ) -> None:

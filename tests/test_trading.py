@@ -14,7 +14,7 @@ from driftline.operators import books, exits, picks, portfolios, signals, tradin
 from driftline.plans import inputs
 from driftline.plans.backtests.queries import backtest_ledger, pick_paths
 from driftline.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, by_sql, frame, rows_of
+from tests.support import assert_same_rows, by_sql, frame, rows_of, trade_one_by_one
 
 TRACK_SCHEMA = "portfolio_id bigint, slot int, symbol string, funds double, days array<int>, prices array<double>"
 
@@ -54,26 +54,7 @@ def tracks(spark, funds, *paths):
 
 def ledger(spark, funds, *paths):
     accounts = trading.open_accounts(tracks(spark, funds, *paths), ["portfolio_id"])
-    return trading.ledger(accounts).toArrow().sort_by("seq").to_pydict()
-
-
-def trade_one_by_one(funds, members):
-    """The momentum rule as a plain loop; yields slot, day, quantity, cash and whether a buy was rejected."""
-    orders = []
-    for slot, (days, prices) in enumerate(members):
-        signal = 0.0
-        for t, (day, previous, price) in enumerate(zip(days, prices[:1] + prices, prices), start=1):
-            signal = (signal + (price - previous) / previous) / t
-            orders.append((day, slot, price, signal))
-    closing = [(days[-1], slot, prices[-1], -1) for slot, (days, prices) in enumerate(members)]
-    cash, held = funds, Counter()
-    for day, slot, price, signal in sorted(orders) + closing:
-        rejected = signal >= 0 and cash <= price
-        budget = 0 if rejected else (cash if signal else funds) / len(members)
-        quantity = -held[slot] if signal < 0 else math.floor(budget / price)
-        held[slot] += quantity
-        cash -= quantity * price
-        yield slot, day, quantity, cash, rejected
+    return trading.with_share_counts(trading.ledger(accounts)).toArrow().sort_by("seq").to_pydict()
 
 
 def test_the_worked_example(spark):
@@ -104,8 +85,9 @@ def test_cash_equal_to_the_price_buys_nothing(spark):
     assert (entries["insufficient_funds"], entries["remaining_funds"]) == ([True, False], [10, 10])
 
 
-def test_a_quantity_too_large_to_count_is_null_and_no_error(spark):
-    assert ledger(spark, 100, [1e-300], [10])["quantity"] == [None, 5, None, -5]
+def test_a_quantity_too_large_to_show_is_null_but_keeps_its_cost(spark):
+    entries = ledger(spark, 100, [1e-300], [10])
+    assert (entries["quantity"], entries["market_cost"]) == ([None, 5, None, -5], pytest.approx([50] * 4))
 
 
 @pytest.mark.parametrize(("rule", "outlook"), [("momentum", "SELL"), ("running_mean", "BUY")])
@@ -143,15 +125,15 @@ def test_ragged_accounts_in_several_passes_match_a_plain_loop_to_the_bit(spark,
 @given(st.lists(st.tuples(st.floats(1, 1e6), st.lists(PATHS, min_size=1, max_size=4)), min_size=1, max_size=4))
 @settings(deadline=None, database=None)
 def test_any_accounts_trade_as_a_plain_loop_does_and_end_without_shares(accounts):
-    for copies in (1, 40):  # few accounts are traded one by one, many as vectors
+    for copies in (1, 40):
         rows = [
             {"funds": funds, "members": [{"days": days, "prices": prices} for days, prices in paths]}
             for funds, paths in accounts * copies
         ]
         entries = books.Books(pa.RecordBatch.from_pylist(rows), signals.MOMENTUM).entries()
         expected = [entry[2:4] for account in accounts for entry in trade_one_by_one(*account)] * copies
-        assert list(zip(entries["quantity"].to_pylist(), entries["remaining_funds"])) == expected
-        assert sum(entries["quantity"].to_pylist()) == 0
+        assert list(zip(entries["quantity"], entries["remaining_funds"])) == expected
+        assert sum(entries["quantity"]) == 0
 
 
 def test_trials_that_share_paths_equal_separate_accounts(spark, awkward_market, monkeypatch):
