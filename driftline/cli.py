@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.functions.draws import DEFAULT_SEED
-from driftline.operators import downloads, jobs, scenarios, trading
+from driftline.operators import downloads, jobs, matrices, scenarios, trading
 from driftline.plans.directory import all_queries
 from driftline.plans.downloads.price_store import ingest
 from driftline.plans.jobs.runner import RunFailed, run_batch, run_once
@@ -20,6 +20,8 @@ from driftline.sources.price_folders import fetch_files, list_files, read_folder
 from driftline.sources.warehouse import Warehouse
 from driftline.streaming.downloads import follow_price_files
 
+_PATHS_PER_LINE = 10
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = create_session()
-    warehouse = Warehouse(spark, options.out)
+    warehouse = Warehouse(spark, options.out, options.tidy)
     try:
         options.action(spark, warehouse, options)
     except RunFailed as failure:
@@ -44,7 +46,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _simulate(spark: SparkSession, warehouse: Warehouse, options: argparse.Namespace) -> None:
     arguments = (options.folder, options.symbols, options.days, options.iterations, options.funds)
-    summaries, trades = run_once(spark, *arguments, seed=options.seed, out_dir=warehouse.folder)
+    previews, summaries, trades = run_once(spark, *arguments, seed=options.seed, out_dir=warehouse.folder)
+    prices = previews.arrays("price")
+    wide = matrices.to_sheets(prices, "prices", min(int(options.iterations), _PATHS_PER_LINE))
+    _show(previews.returns.orderBy("symbol", "row_no").drop("job_id"), options)
+    for days in (previews.arrays("factor"), prices):
+        _show(days.orderBy("symbol", "day_no").drop("job_id"), options)
+    _show(wide.orderBy("symbol", "first_path_no", "day_no").drop("job_id"), options)
     _show(summaries.orderBy("symbol").select("symbol", *jobs.STATISTICS), options)
     reports = scenarios.with_report(summaries).join(trades.picks, ["job_id", "symbol"])
     for report in reports.orderBy("slot").take(options.show):
@@ -95,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--out", help="folder for the tables; by default a new one under spark.checkpoint.dir")
+    shared.add_argument("--tidy", action="store_true", help="remove this run's own writes once they are superseded")
     shared.add_argument("--show", type=int, default=100, help="how many rows to print")
 
     simulate = commands.add_parser("simulate", parents=[shared], help="forecast and trade one list of symbols")

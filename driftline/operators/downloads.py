@@ -1,5 +1,7 @@
 """Parsing, checking and merging downloaded price files, given as rows of `file_path` and `file_text`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FloatType, LongType, StructField, StructType
@@ -8,6 +10,7 @@ from driftline.functions.numeric import finite_or_null
 from driftline.operators.history import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
 from driftline.operators.skew import spread
 from driftline.operators.versions import latest_per_key
+from driftline.sources.workspace import materialize
 
 # The price file format: its name, its header, and the types of its fields in that order.
 FILE_NAME = "daily_%s.csv"
@@ -39,6 +42,11 @@ def price_file_path(folder: Column | str, symbol: Column | str) -> Column:
     return F.concat(folder, F.format_string(FILE_NAME, symbol))
 
 
+def is_price_file() -> Column:
+    """Whether the row's `file_path` names a price file."""
+    return F.col("file_path").rlike(FILE_PATTERN)
+
+
 def parse_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per `line` below the header of each price file, with its `folder`, `symbol` and typed fields.
 
@@ -46,12 +54,17 @@ def parse_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     written exactly yyyy-MM-dd. Any other field that can't be read is null on its own.
     With `keep_empty`, a file without such lines still gives one row, whose line is null.
     """
-    price_files = _with_folder_and_symbol(_one_task_per_file(files.where(_is_price_file())))
+    price_files = _with_folder_and_symbol(_one_task_per_file(files.where(is_price_file())))
     explode = F.explode_outer if keep_empty else F.explode
     lines = price_files.withColumn("line", explode(_below_header(_non_empty_lines())))
     return _with_fields(lines.drop("file_text"))
 
 
+def parse_once(files: DataFrame) -> DataFrame:
+    """`parse_lines`, stored so that several outputs share one pass. Only a rejected line keeps its text."""
+    return materialize(parse_lines(files).withColumn("line", F.expr("IF(trade_date IS NULL, line, NULL)")))
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """`file_path` and `line` of the parsed lines that have no valid date."""
     return lines.where("trade_date IS NULL").select("file_path", "line")
@@ -64,14 +77,14 @@ def accepted_bars(lines: DataFrame) -> DataFrame:
     return latest_per_key(dated, key, _REPEAT_ORDER).select("folder", *BAR_KEY, *BAR_VALUES)
 
 
-def closes_per_file(lines: DataFrame) -> DataFrame:
-    """`file_path`, `trade_date` and `close_price` of the accepted bars.
+def closes_per_file(lines: DataFrame, file: Sequence[str] = ("file_path",)) -> DataFrame:
+    """The `file` columns, `trade_date` and `close_price` of the accepted bars.
 
     All undated lines of a file leave one row without a close. It yields no return, and keeps a file that
     has nothing else from looking missing.
     """
     close = F.max_by(F.expr("IF(trade_date IS NULL, NULL, close_price)"), F.struct(*_REPEAT_ORDER[:2]))
-    return lines.groupBy("file_path", "trade_date").agg(close.alias("close_price"))
+    return lines.groupBy(*file, "trade_date").agg(close.alias("close_price"))
 
 
 def newest_bars(lines: DataFrame) -> DataFrame:
@@ -84,7 +97,7 @@ def audit(files: DataFrame) -> DataFrame:
     """One row per file: its line counts, its date range and a `status` that says whether it can be used."""
     shaped = (
         _one_task_per_file(files.select("file_path", "file_text"))
-        .withColumn("lines", F.when(_is_price_file(), _non_empty_lines()))
+        .withColumn("lines", F.when(is_price_file(), _non_empty_lines()))
         .withColumn("header_ok", F.get("lines", 0).isin(HEADER, f"\N{BYTE ORDER MARK}{HEADER}"))
     )
     lines = _with_fields(shaped.withColumn("line", F.explode_outer(_below_header(F.col("lines")))))
@@ -100,7 +113,7 @@ def audit(files: DataFrame) -> DataFrame:
         F.expr("max(trade_date) AS last_date"),
     )
     status = (
-        F.when(~_is_price_file(), "other_file")
+        F.when(~is_price_file(), "other_file")
         .when(F.expr("header_ok IS NULL"), "empty")
         .when(F.expr("NOT header_ok"), "bad_header")
         .when(F.expr("n_dates = 0"), "no_rows")
@@ -137,10 +150,6 @@ def merge_outcomes(stored: DataFrame, incoming: DataFrame, merge_no: int) -> Dat
     )
 
 
-def _is_price_file() -> Column:
-    return F.col("file_path").rlike(FILE_PATTERN)
-
-
 def _with_folder_and_symbol(rows: DataFrame) -> DataFrame:
     parts = {"folder": 1, "symbol": 2}
     return rows.withColumns({name: F.regexp_extract("file_path", FILE_PATTERN, n) for name, n in parts.items()})

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from driftline.functions.draws import path_pick
 from driftline.functions.numeric import is_positive_amount
 from driftline.functions.symbols import symbol_list
-from driftline.operators import downloads, ledgers, scenarios, simulation, trading
+from driftline.operators import downloads, ledgers, order_rows, scenarios, signals, simulation
 from driftline.operators.calibration import calibrate
 from driftline.operators.history import with_returns
+from driftline.operators.paths import pack
 from driftline.operators.portfolios import explode_symbols
 from driftline.operators.skew import salted_join, spread
 
@@ -21,10 +22,13 @@ SIMULATE = "--simulate"
 ARGUMENTS = ("folder", "symbols", "days", "iterations", "funds")
 PARAMETERS = ("folder", "symbols", "n_symbols", "days", "iterations", "funds")
 RUN_KEY = ("job_id", "symbol")
+PATH_KEY = (*RUN_KEY, "path_no")
+DAY_KEY = (*RUN_KEY, "day_no")
 STATISTICS = ("n_returns", "variance", "stddev", "mean", "drift")
+PROBLEMS = ("unsupported_scheme", "missing_file", "short_history")  # a job reports the first that it has
 
 FileFetcher = Callable[[DataFrame], DataFrame]
-"""Takes distinct `file_path` rows, and returns `file_path` and `file_text` of those that exist."""
+"""Takes distinct `file_path` rows, and adds `file_text` to those that exist; it is null for an unsupported scheme."""
 
 
 def validate(jobs: DataFrame) -> DataFrame:
@@ -62,13 +66,15 @@ def requested_files(checked: DataFrame) -> DataFrame:
 def plan_runs(checked: DataFrame, fetch: FileFetcher) -> DataFrame:
     """The `requested_files` with the calibration of each, which is read once however many jobs ask for it.
 
-    `problem` is `missing_file` or `short_history` where a symbol can't be forecast, and `runs` is true
-    throughout a job that has no problem.
+    `problem` is one of PROBLEMS where a symbol can't be forecast, and `runs` is true throughout a job that has none.
     """
     requests = requested_files(checked)
-    lines = downloads.parse_lines(fetch(requests.select("file_path").distinct()), keep_empty=True)
-    calibrations = calibrate(with_returns(downloads.closes_per_file(lines), ["file_path"]), ["file_path"])
-    problem = "CASE WHEN forecastable IS NULL THEN 'missing_file' WHEN NOT forecastable THEN 'short_history' END"
+    files = fetch(requests.select("file_path").distinct()).withColumn("readable", F.isnotnull("file_text"))
+    file = ["file_path", "readable"]
+    closes = downloads.closes_per_file(downloads.parse_lines(files, keep_empty=True), file)
+    calibrations = calibrate(with_returns(closes, file), file)
+    problem = """CASE WHEN NOT readable THEN 'unsupported_scheme'
+        WHEN readable IS NULL THEN 'missing_file' WHEN NOT forecastable THEN 'short_history' END"""
     return (
         salted_join(requests, calibrations, ["file_path"], "job_id", "left")
         .withColumn("problem", F.expr(problem))
@@ -82,7 +88,7 @@ def failures(checked: DataFrame, plan: DataFrame) -> DataFrame:
         plan.where("problem IS NOT NULL")
         .groupBy("job_id")
         .agg(
-            F.expr("IF(bool_or(problem = 'missing_file'), 'missing_file', 'short_history') AS problem"),
+            F.min_by("problem", F.array_position(F.lit(list(PROBLEMS)), F.col("problem"))).alias("problem"),
             F.expr("sort_array(collect_list(symbol)) AS symbols_at_fault"),
         )
     )
@@ -91,14 +97,28 @@ def failures(checked: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def simulate_runs(plan: DataFrame) -> DataFrame:
-    """All packed paths of every running job and symbol."""
-    grid = simulation.path_grid(plan.where("runs"), F.col("iterations"), RUN_KEY)
-    return simulation.packed_paths(_with_shocks(grid), RUN_KEY)
+    """One row per running job, symbol, path and day, with its `price` and the job's `last_day`.
+
+    A job may ask for any number of days, so its paths are never packed whole.
+    """
+    return _price_rows(_path_grid(plan))
+
+
+def simulate_cells(plan: DataFrame, days: Column) -> DataFrame:
+    """Like `simulate_runs`, up to day `days`, with the `factor` that leads from each `price` to the next."""
+    factors = simulation.with_growth_factor(simulation.with_draws(_path_grid(plan), days, seed=F.col("job_id")))
+    return simulation.with_prices(factors, RUN_KEY).select(*PATH_KEY, "day_no", "factor", "price")
 
 
-def summarize_runs(plan: DataFrame, paths: DataFrame) -> DataFrame:
-    """Per running job and symbol: its parameters, its statistics and the cases of its `paths`."""
-    cases = scenarios.summarize(paths, RUN_KEY, "path_no")
+def in_blocks(prices: DataFrame) -> DataFrame:
+    """Pack the rows of `simulate_runs` into one per path and `block_no`, which holds DAYS_PER_BLOCK days at most."""
+    numbered = prices.withColumn("block_no", F.expr(f"int((day_no - 1) div {simulation.DAYS_PER_BLOCK})"))
+    return pack(numbered, [*PATH_KEY, "last_day", "block_no"])
+
+
+def summarize_runs(plan: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per running job and symbol: its parameters, its statistics and the cases of its `simulate_runs` prices."""
+    cases = scenarios.combine_points(scenarios.points_of_rows(prices, PATH_KEY), RUN_KEY, "path_no")
     return plan.where("runs").select(*RUN_KEY, "days", "iterations", *STATISTICS).join(cases, list(RUN_KEY))
 
 
@@ -110,9 +130,8 @@ def with_picks(plan: DataFrame) -> DataFrame:
 
 def trade_runs(plan: DataFrame) -> DataFrame:
     """The ledger of every running job. Only the picked paths are simulated, whatever the iterations."""
-    shocks = _with_shocks(spread(with_picks(plan), "job_id"))
-    tracks = simulation.packed_paths(shocks, RUN_KEY, carry=["slot", "funds"])
-    return trading.ledger(trading.open_accounts(tracks, ["job_id"], labels=["path_no"]))
+    prices = _price_rows(spread(with_picks(plan), "job_id"), "slot", "n_symbols", "funds")
+    return order_rows.ledger_of_rows(signals.with_signals(prices, PATH_KEY), "job_id")
 
 
 def outcomes(ledger: DataFrame, failed: DataFrame) -> DataFrame:
@@ -123,8 +142,13 @@ def outcomes(ledger: DataFrame, failed: DataFrame) -> DataFrame:
     return done.unionByName(failed.select("job_id", "status"), allowMissingColumns=True)
 
 
-def _with_shocks(grid: DataFrame) -> DataFrame:
-    return simulation.with_shocks(grid, days=F.col("days"), seed=F.col("job_id"))
+def _path_grid(plan: DataFrame) -> DataFrame:
+    return simulation.path_grid(plan.where("runs"), F.col("iterations"), RUN_KEY)
+
+
+def _price_rows(grid: DataFrame, *carry: str) -> DataFrame:
+    shocks = simulation.with_shocks(grid, days=F.col("days"), seed=F.col("job_id"))
+    return simulation.price_rows(shocks.withColumnRenamed("days", "last_day"), RUN_KEY, ["last_day", *carry])
 
 
 def _number(name: str, pattern: str, data_type: str) -> Column:

@@ -1,7 +1,7 @@
 """Scenarios in matrix form: a row per day that holds one value per path, as an array or as `c_N` columns."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,10 +36,10 @@ def to_cells(rows: DataFrame, array: str, value: str) -> DataFrame:
     )
 
 
-def to_arrays(cells: DataFrame, value: str, array: str) -> DataFrame:
-    """The inverse of `to_cells`: one row per matrix and day, with its values in path order."""
+def to_arrays(cells: DataFrame, value: str, array: str, key: Sequence[str] = (*MATRIX_ROW, "symbol")) -> DataFrame:
+    """The inverse of `to_cells`: one row per `key`, which names a matrix and a day, with its values in path order."""
     in_order = F.expr(f"sort_array(collect_list(struct(path_no, {value}))).{value} AS {array}")
-    return cells.groupBy(*MATRIX_ROW, "symbol").agg(in_order)
+    return cells.groupBy(*key).agg(in_order)
 
 
 def factor_matrices(rows: DataFrame, quantile: Quantile | None = None) -> DataFrame:
@@ -90,6 +90,12 @@ def widen(rows: DataFrame, array: str, width: int) -> DataFrame:
     return rows.selectExpr("*", *columns).drop(array)
 
 
+def to_sheets(rows: DataFrame, array: str, width: int) -> DataFrame:
+    """Like `widen`, but no path is lost: a longer array fills several rows, whose `c_1` is path `first_path_no`."""
+    sheets = rows.withColumn("first_path_no", F.explode(F.sequence(F.lit(1), F.size(array), F.lit(width))))
+    return widen(sheets.withColumn(array, F.slice(array, F.col("first_path_no"), width)), array, width)
+
+
 def stack(sheets: DataFrame) -> DataFrame:
     """The inverse of `widen`: one row per non-null `c_N` cell, as `path_no` and `price`."""
     cells = {name: match[1] for name in sheets.columns if (match := _PATH_COLUMN.fullmatch(name))}

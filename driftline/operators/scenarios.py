@@ -1,4 +1,4 @@
-"""Summaries of sets of price paths. All inputs are packed paths (see `driftline.operators.paths`).
+"""Summaries of sets of price paths. Inputs are packed paths (see `driftline.operators.paths`) unless stated.
 
 Each path is first reduced to a few numbers in its own row; only those are combined per symbol, by
 aggregates that tasks compute in part, so no task sees all paths of a symbol.
@@ -38,6 +38,18 @@ def with_path_points(paths: DataFrame) -> DataFrame:
     return paths.withColumn("_ascending", F.sort_array("prices")).withColumns(shape | points).drop("_ascending")
 
 
+def points_of_rows(prices: DataFrame, path: Sequence[str]) -> DataFrame:
+    """One row per `path` with the columns of `with_path_points`, for paths that may be too long to pack.
+
+    `prices` has one row for each `day_no` from 1 to the path's `last_day`. Spark's sort spills what doesn't fit.
+    """
+    rank = F.row_number().over(Window.partitionBy(*path).orderBy("price"))
+    ranks = {f"p{percent:02d}": nearest_rank(F.col("last_day"), percent) for percent in PERCENTS}
+    points = [F.max(F.when(F.col("rank") == wanted, F.col("price"))).alias(name) for name, wanted in ranks.items()]
+    shape = F.expr("count(*) AS n_days"), F.expr("min_by(price, day_no) AS first_price")
+    return prices.withColumn("rank", rank).groupBy(*path).agg(*shape, *points)
+
+
 def describe_paths(paths: DataFrame, key: Sequence[str] = ("symbol", "path_id")) -> DataFrame:
     """Count, mean, sample deviation, extremes and percentiles of each path over its days."""
     # Moments are taken around the first price, so that a flat path has a deviation of exactly 0.

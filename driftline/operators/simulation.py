@@ -18,6 +18,7 @@ from driftline.operators.skew import spread
 DEFAULT_DAYS = 20
 DEFAULT_PATHS = 10
 PATHS_PER_BLOCK = 4096
+DAYS_PER_BLOCK = 4096
 
 
 def path_grid(models: DataFrame, paths: Column | int, key: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -32,9 +33,11 @@ def path_grid(models: DataFrame, paths: Column | int, key: Sequence[str] = ("sym
 
 
 def with_days(grid: DataFrame, days: Column | int) -> DataFrame:
-    """Repeat every row for each `day_no` from 1 to `days`."""
+    """Repeat every row for each `day_no` from 1 to `days`. No array holds more than a block of the days."""
     _require_count("days", days)
-    return grid.withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    blocks = grid.withColumn("_first_day", F.explode(F.sequence(F.lit(1), F.lit(days), F.lit(DAYS_PER_BLOCK))))
+    numbers = F.sequence("_first_day", F.least(F.col("_first_day") + (DAYS_PER_BLOCK - 1), F.lit(days)))
+    return blocks.withColumn("day_no", F.explode(numbers)).drop("_first_day")
 
 
 def with_draws(grid: DataFrame, days: Column | int, seed: Column | int = DEFAULT_SEED) -> DataFrame:
@@ -62,17 +65,22 @@ def with_shocks(
     return with_shock(_with_previous_draws(grid, days, seed), quantile)
 
 
-def price_rows(shocks: DataFrame, key: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Compound `with_shocks` rows into `key, path_no, day_no, price`.
+def price_rows(shocks: DataFrame, key: Sequence[str] = ("symbol",), carry: Sequence[str] = ()) -> DataFrame:
+    """Compound `with_shocks` rows into `key`, `path_no`, the model's `carry` columns, `day_no` and `price`.
 
     Day 1 is the last close, so a horizon holds one random step fewer than it has days.
     """
-    return _with_price(shocks, growth_factor(F.col("shock")), key).select(*key, "path_no", "day_no", "price")
+    return _with_price(shocks, growth_factor(F.col("shock")), key).select(*key, "path_no", *carry, "day_no", "price")
+
+
+def with_prices(factors: DataFrame, key: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Add to `with_growth_factor` rows the same `price` that `price_rows` gives."""
+    return _with_price(factors, F.lag("factor").over(_along_path(key)), key)
 
 
 def packed_paths(shocks: DataFrame, key: Sequence[str] = ("symbol",), carry: Sequence[str] = ()) -> DataFrame:
-    """Like `price_rows`, with one row per path: `key`, `path_no`, the model's `carry` columns, `days` and `prices`."""
-    return pack(_with_price(shocks, growth_factor(F.col("shock")), key), [*key, "path_no", *carry])
+    """Like `price_rows`, with one row per path, which holds its `days` and `prices`."""
+    return pack(price_rows(shocks, key, carry), [*key, "path_no", *carry])
 
 
 def resample(
@@ -101,8 +109,9 @@ def _along_path(key: Sequence[str]) -> WindowSpec:
 
 
 def _with_price(steps: DataFrame, factor: Column, key: Sequence[str]) -> DataFrame:
-    step = F.when(F.expr("day_no = 1"), F.col("last_close")).otherwise(factor)
-    return steps.withColumn("price", F.product(step).over(_along_path(key).rowsBetween(Window.unboundedPreceding, 0)))
+    steps = steps.withColumn("price", F.when(F.expr("day_no = 1"), F.col("last_close")).otherwise(factor))
+    so_far = _along_path(key).rowsBetween(Window.unboundedPreceding, 0)
+    return steps.withColumn("price", F.product("price").over(so_far))
 
 
 def _require_count(name: str, count: Column | int) -> None:

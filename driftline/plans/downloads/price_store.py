@@ -15,8 +15,7 @@ _TRACKED = ("stddev", "drift")
 
 def ingest(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace `folder_prices` by the bars of `files` and `rejected_lines` by their bad lines; return the first."""
-    # Opening many small files is the costly part, so both outputs share one pass over them.
-    lines = downloads.parse_lines(materialize(files.select("file_path", "file_text")))
+    lines = downloads.parse_once(files.select("file_path", "file_text"))
     warehouse.publish("rejected_lines", downloads.rejected_lines(lines))
     return warehouse.publish("folder_prices", downloads.accepted_bars(lines))
 

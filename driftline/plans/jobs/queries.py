@@ -3,8 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from driftline.operators import downloads, jobs, trading
+from driftline.operators import downloads, jobs, matrices, trading
+from driftline.operators.previews import PREVIEW_ROWS, preview_runs
 from driftline.plans.jobs import runner
 from driftline.sources.catalog import read_table
 from driftline.sources.price_folders import fetch_restored
@@ -30,11 +32,27 @@ def scan_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_forecast_summaries(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """The forecast half of each job that can run: per symbol, its calibration and its three cases.
 
-    Writes the simulated `paths` (one row each), the `summaries`, and the `reports` as text.
+    Writes the simulated `paths` (packed in blocks of days), the `summaries`, and the `reports` as text.
     """
     return runner.record_forecasts(_plan(spark, data_dir), Warehouse(spark, out_dir)).drop("n_paths", "n_days")
 
 
+def job_path_matrices(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """The growth factor and the price of every path and day that each job simulates.
+
+    Writes them as daily arrays in `matrices`, from which the result is read, and in wide form in `price_sheets`.
+    """
+    stored = runner.record_matrices(_plan(spark, data_dir), Warehouse(spark, out_dir))
+    days = stored.select(*jobs.DAY_KEY, F.arrays_zip("factors", "prices").alias("cells"))
+    values = ("cell.factors AS factor", "cell.prices AS price")
+    return matrices.to_cells(days, "cells", "cell").selectExpr(*jobs.DAY_KEY, "path_no", "n_paths", *values)
+
+
+def job_stage_previews(spark: SparkSession, data_dir: str, *, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The first `rows` of the returns, the growth factors and the simulated prices of each job and symbol."""
+    return preview_runs(_plan(spark, data_dir), _fetcher(spark, data_dir), rows).values()
+
+
 def forecast_and_backtest(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """From price files, through simulated paths, to the trade ledger of each job that can run.
 

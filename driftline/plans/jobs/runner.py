@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.draws import DEFAULT_SEED
-from driftline.operators import jobs, ledgers, scenarios
+from driftline.operators import jobs, ledgers, matrices, scenarios, trading
+from driftline.operators.paths import unpack
+from driftline.operators.previews import Previews, preview_runs
+from driftline.operators.skew import spread
 from driftline.sources.job_lists import JOB_SCHEMA
 from driftline.sources.price_folders import fetch_files
 from driftline.sources.warehouse import Table, Warehouse
 from driftline.sources.workspace import materialize, materialize_counting, scratch_scope
 
 JOBS_PER_WAVE = 1_000_000
+PATHS_PER_SHEET = 50
 
 
 class RunFailed(ValueError):
@@ -39,10 +43,10 @@ def run_once(
     funds: float | str,
     seed: int = DEFAULT_SEED,
     out_dir: str | None = None,
-) -> tuple[DataFrame, Trades]:
+) -> tuple[Previews, DataFrame, Trades]:
     """Forecast the comma-separated `symbols` from their files in `folder`, and trade one path of each.
 
-    Returns the forecast summaries and the trades, which equal those of a listed job whose id is `seed`.
+    Returns the previews, the forecast summaries and the trades, which equal those of a listed job whose id is `seed`.
     """
     amount = format(Decimal(str(funds)), "f") if isinstance(funds, float) else funds
     arguments = [str(value) for value in (folder, symbols, days, iterations, amount)]
@@ -51,24 +55,39 @@ def run_once(
     if failure := jobs.failures(job, plan).first():
         raise RunFailed(f"{failure.status}: {failure.symbols_at_fault or dict(zip(jobs.ARGUMENTS, arguments))}")
     warehouse = Warehouse(spark, out_dir)
-    return record_forecasts(plan, warehouse), record_trades(plan, warehouse)
+    return preview_runs(plan, fetch_files), record_forecasts(plan, warehouse), record_trades(plan, warehouse)
 
 
 def record_forecasts(plan: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Simulate the runs of a plan; write `paths`, `summaries` and text `reports`, and return the summaries."""
-    paths = warehouse.publish("paths", jobs.simulate_runs(plan))
-    summaries = warehouse.publish("summaries", jobs.summarize_runs(plan, paths))
+    paths = warehouse.publish("paths", jobs.in_blocks(jobs.simulate_runs(plan)))
+    prices = unpack(spread(paths, *jobs.PATH_KEY, in_order=True), *jobs.PATH_KEY, "last_day")
+    summaries = warehouse.publish("summaries", jobs.summarize_runs(plan, prices))
     text = F.concat_ws("\n", F.format_string("Job %d", "job_id"), "lines").alias("value")
     warehouse.publish("reports", scenarios.with_report(summaries).select(text), file_format="text")
     return summaries
 
 
+def record_matrices(plan: DataFrame, warehouse: Warehouse, paths_per_sheet: int = PATHS_PER_SHEET) -> DataFrame:
+    """Simulate the runs of a plan as daily arrays of `factors` and `prices`; write and return these `matrices`.
+
+    Also writes the prices of all paths as `price_sheets`, which have `paths_per_sheet` columns each.
+    """
+    cells = jobs.simulate_cells(plan, F.col("days")).withColumn("cell", F.struct("factor", "price"))
+    days = matrices.to_arrays(cells, "cell", "cells", jobs.DAY_KEY)
+    arrays = days.selectExpr(*jobs.DAY_KEY, "cells.factor AS factors", "cells.price AS prices")
+    stored = warehouse.publish("matrices", arrays)
+    warehouse.publish("price_sheets", matrices.to_sheets(stored.drop("factors"), "prices", paths_per_sheet))
+    return stored
+
+
 def record_trades(plan: DataFrame, warehouse: Warehouse) -> Trades:
     """Trade the runs of a plan; write `picks`, `ledger` and `results`."""
     picks = warehouse.publish("picks", jobs.with_picks(plan).select("job_id", "slot", "symbol", "path_no"))
     ledger = warehouse.publish("ledger", jobs.trade_runs(plan))
     totals = ledgers.account_totals(ledger, "job_id").select("job_id", "funds", "final_cash", "profit_pct")
-    return Trades(picks, ledger, warehouse.publish("results", totals))
+    entries = trading.with_share_counts(ledger).withColumn("seq", F.col("seq").try_cast("int"))
+    return Trades(picks, entries, warehouse.publish("results", totals))
 
 
 def run_batch(

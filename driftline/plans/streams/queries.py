@@ -4,13 +4,11 @@ Each reads an input table as a stream until it has caught up, and returns the ta
 again with the same `out_dir`, it carries on with just the files that have been added since.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from driftline.plans import inputs
 from driftline.sources.catalog import read_table, stream_table
-from driftline.sources.price_folders import fetch_archived
+from driftline.sources.price_folders import RestoredArchive
 from driftline.sources.warehouse import Warehouse
 from driftline.streaming.bars import follow_calibration, follow_returns, follow_weekly_bars
 from driftline.streaming.downloads import follow_price_files
@@ -52,6 +50,9 @@ def stream_paper_trading(spark: SparkSession, data_dir: str, *, out_dir: str | N
 
 
 def stream_job_runs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Run `sim_jobs` on the archived price files as they are submitted, and total their outcomes by hour."""
-    fetch = partial(fetch_archived, read_table(spark, data_dir, "price_files"))
+    """Run `sim_jobs` on the archived price files as they are submitted, and total their outcomes by hour.
+
+    The files are laid out once, when the stream starts. A batch opens only those that its jobs ask for.
+    """
+    fetch = RestoredArchive(read_table(spark, data_dir, "price_files")).fetch
     return follow_jobs(stream_table(spark, data_dir, "sim_jobs"), fetch, Warehouse(spark, out_dir)).final()

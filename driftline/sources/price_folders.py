@@ -5,24 +5,38 @@ Every reader here gives one row per file, shaped like the `price_files` archive
 """
 
 import errno
-import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from driftline.operators.downloads import is_price_file
 from driftline.operators.skew import spread
 from driftline.sources.catalog import ANY_FILE_AGE
-from driftline.sources.workspace import qualified, scratch_folder
+from driftline.sources.workspace import (
+    arrow_file_system,
+    is_file,
+    is_supported,
+    materialize,
+    materialize_counting,
+    qualified,
+    scratch_folder,
+)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
+_TEXT = "make_valid_utf8(string(content))"
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(?=/)"
+_TOP_AND_PATH = re.compile(rf"({_SCHEME}(?://[^/]*)?)(.*)", re.DOTALL)
 _FILES_PER_BATCH = 128
+_PATHS_PER_SCAN = 10_000
 
 
 def read_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -55,50 +69,53 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return descend(descend(top, recursive=False), recursive=True)
 
 
-def fetch_files(requests: DataFrame, location: Column | None = None) -> DataFrame:
-    """Open just the files named in `requests.file_path`, from the executors. Missing files give no row.
+def fetch_files(requests: DataFrame) -> DataFrame:
+    """Open just the files named in `requests.file_path`. Missing files give no row.
 
-    Nothing is listed, each path may be on a different file system (local, hdfs, s3 or gs), and an empty
-    file is told from a missing one. `location` says where a file lies if that isn't its `file_path`.
+    Each path may be on a different file system, and one without a scheme is on Spark's default file system.
+    Nothing is listed, and an empty file is told from a missing one. Tasks open the files themselves where PyArrow
+    can; other file systems are read through Spark. The text is null if Spark doesn't know the scheme either.
     """
+    spark = requests.sparkSession
+    root, working_folder = (qualified(spark, folder).rstrip("/") for folder in ("/", "."))
+    path = F.col("file_path")
+    base = F.when(path.rlike(_SCHEME), "").when(path.startswith("/"), root).otherwise(f"{working_folder}/")
+    opened = _open_in_tasks(requests.select(path, F.concat(base, path).alias("location")))
+    opened, n_left = materialize_counting(opened, "NOT reached")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage = _Storage()
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                part = batch.slice(start, _FILES_PER_BATCH)
-                contents = pa.array(map(storage.read, part["location"].to_pylist()), pa.binary())
-                yield pa.record_batch({"file_path": part["file_path"], "content": contents})
-
-    located = requests.select("file_path", (F.col("file_path") if location is None else location).alias("location"))
-    files = spread(located, "location").mapInArrow(read, "file_path string, content binary")
-    return files.where("content IS NOT NULL").selectExpr("file_path", "make_valid_utf8(string(content)) AS file_text")
+    files = _found(opened)
+    if n_left:
+        left = opened.where("NOT reached").select("file_path", "location").toLocalIterator()
+        while some := list(islice(left, _PATHS_PER_SCAN)):
+            files = files.unionByName(materialize(_read_through_spark(spark, some)))
+    return files
 
 
 class RestoredArchive:
-    """The rows of a `price_files` archive table, written out as files in a scratch folder on shared storage."""
+    """The price files of a `price_files` archive table, written out in a scratch folder on shared storage.
+
+    Each folder gets a short name of its own, and so does a file whose name might not suit the storage. Thus no
+    recorded path can be too long, clash with another or lead outside the root.
+    """
 
     def __init__(self, archive: DataFrame) -> None:
-        self._archive = archive
+        self._files = archive.where(is_price_file())
         self.root = qualified(archive.sparkSession, scratch_folder(archive.sparkSession))
-        files = archive.where("file_path != ''").select(self._location().alias("location"), "file_text")
-        spread(files, "location").mapInArrow(_write_files, "location string").count()
+        self._files.select(self._location(), "file_text").mapInArrow(_write_files, "location string").count()
 
     def read(self) -> DataFrame:
-        """All non-empty files, under the paths and download times that the archive recorded."""
-        files = read_folders(self._archive.sparkSession, self.root)
-        named = files.select(F.url_decode("file_path").alias("file_path"), "file_text")
-        return spread(named, "file_path").join(self._archive.select("file_path", "fetched_at"), "file_path", "left")
+        """All files, under the paths and download times that the archive recorded."""
+        return self.fetch(self._files.select("file_path", "fetched_at"))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Like `fetch_files`, for paths as the archive recorded them."""
-        return fetch_files(requests, self._location())
+        return _found(_open_in_tasks(requests.select("*", self._location())))
 
     def _location(self) -> Column:
-        """Where a `file_path` lies. It is escaped so that it can neither leave the root nor be hidden."""
-        nested = F.regexp_replace(F.url_encode("file_path"), r"(?<!^)(?<!%2F)%2F(?!\z)", "/")
-        undotted = F.regexp_replace(nested, r"(?<=^|/)\.", "%2E")
-        return F.concat(F.lit(f"{self.root}/"), F.regexp_replace(undotted, r"(?<=^|/)_", "%5F"))
+        name = F.substring_index("file_path", "/", -1)
+        folder = F.left("file_path", F.length("file_path") - F.length(name))
+        safe_name = F.when(name.rlike(r"^daily_[A-Z0-9.-]{1,64}\.csv\z"), name).otherwise(F.sha2(name, 256))
+        return F.concat_ws("/", F.lit(self.root), F.sha2(folder, 256), safe_name).alias("location")
 
 
 def fetch_restored(archive: DataFrame, requests: DataFrame) -> DataFrame:
@@ -106,9 +123,39 @@ def fetch_restored(archive: DataFrame, requests: DataFrame) -> DataFrame:
     return RestoredArchive(archive.join(requests, "file_path", "left_semi")).fetch(requests)
 
 
-def fetch_archived(archive: DataFrame, requests: DataFrame) -> DataFrame:
-    """Like `fetch_files`, straight from the rows of an archive."""
-    return archive.join(requests, "file_path", "left_semi").select("file_path", "file_text")
+def _open_in_tasks(located: DataFrame) -> DataFrame:
+    """Add the `content` at each `location`, null if there is none, and whether its file system was `reached`."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = _Storage()
+        for batch in batches:
+            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
+                part = batch.slice(start, _FILES_PER_BATCH)
+                contents, reached = zip(*map(storage.read, part["location"].to_pylist()))
+                yield part.append_column("content", pa.array(contents, pa.binary())).append_column("reached", reached)
+
+    schema = StructType([*located.schema, *StructType.fromDDL("content binary, reached boolean")])
+    return spread(located, "location").mapInArrow(read, schema)
+
+
+def _found(opened: DataFrame) -> DataFrame:
+    files = opened.where("content IS NOT NULL").withColumn("file_text", F.expr(_TEXT))
+    return files.drop("location", "content", "reached")
+
+
+def _read_through_spark(spark: SparkSession, requests: Sequence[tuple[str, str]]) -> DataFrame:
+    """`file_path` and `file_text` for pairs of path and location, of which there are _PATHS_PER_SCAN at most."""
+    rows = []
+    for file_path, location in requests:
+        if not is_supported(spark, location):
+            rows.append((file_path, None))
+        elif is_file(spark, location):
+            rows.append((file_path, qualified(spark, location)))
+    literal_paths = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in {path for _, path in rows if path}]
+    contents = spark.read.load(literal_paths, "binaryFile", _BINARY_FILE_SCHEMA)
+    files = spark.createDataFrame(rows, "file_path string, path string").join(contents, "path", "left")
+    # Spark's readers skip empty files.
+    return files.selectExpr("file_path", f"IF(path IS NULL, NULL, coalesce({_TEXT}, '')) AS file_text")
 
 
 def _as_downloads(files: DataFrame, root: str) -> DataFrame:
@@ -116,7 +163,7 @@ def _as_downloads(files: DataFrame, root: str) -> DataFrame:
     return files.selectExpr(
         f"substring(path, {len(prefix) + 1}) AS file_path",
         "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS fetched_at",
-        "make_valid_utf8(string(content)) AS file_text",
+        f"{_TEXT} AS file_text",
     )
 
 
@@ -132,20 +179,22 @@ class _Storage:
     """Whole-file access from inside a task, with one connection per file system."""
 
     def __init__(self) -> None:
-        self._connections: dict[str, tuple[fs.FileSystem, str]] = {}
+        self._connections: dict[str, tuple[fs.FileSystem, str] | None] = {}
 
-    def read(self, location: str) -> bytes | None:
-        """The file's content, or None if there is none. Other errors are raised, so that the task is retried."""
+    def read(self, location: str) -> tuple[bytes | None, bool]:
+        """The file's content or None, and whether PyArrow can reach it. Other errors make Spark retry the task."""
         try:
             file_system, path = self._locate(location)
             if not file_system.get_file_info(path).is_file:
-                return None
+                return None, True
+        except _Unreachable:
+            return None, False
         except (pa.ArrowInvalid, OSError) as error:
             if isinstance(error, OSError) and error.errno != errno.ENAMETOOLONG:
                 raise
-            return None  # no file can have such a name, and one job's typo mustn't stop the others
+            return None, True  # no file can have such a name, and one job's typo mustn't stop the others
         with file_system.open_input_file(path) as file:
-            return file.read()
+            return file.read(), True
 
     def entries(self, location: str, recursive: bool) -> list[str]:
         """A file itself, a folder's entries, or with `recursive` all files below the folder."""
@@ -166,12 +215,16 @@ class _Storage:
         file_system.move(unfinished, path)
 
     def _locate(self, location: str) -> tuple[fs.FileSystem, str]:
-        uri = _URI.fullmatch(location)
-        if uri is None or uri["scheme"] == "file":
-            return fs.LocalFileSystem(), os.path.abspath(uri["path"] if uri else location)
-        scheme = "s3" if uri["scheme"] in ("s3a", "s3n") else uri["scheme"]
-        top = f"{scheme}://{uri['authority'] or ''}/"
+        top, path = _TOP_AND_PATH.fullmatch(location).groups()
         if top not in self._connections:
-            self._connections[top] = fs.FileSystem.from_uri(top)
+            self._connections[top] = None
+            with suppress(pa.ArrowException, OSError, ValueError, ImportError):
+                self._connections[top] = arrow_file_system(f"{top}/")
+        if self._connections[top] is None:
+            raise _Unreachable(f"PyArrow can't open {top}")
         file_system, base = self._connections[top]
-        return file_system, base.rstrip("/") + uri["path"]
+        return file_system, base.rstrip("/") + path
+
+
+class _Unreachable(OSError):
+    """PyArrow lacks a file system, or what it needs to connect to it."""

@@ -1,6 +1,6 @@
 """Returns, calibration and weekly bars, kept current as daily bars arrive in any order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.operators.calibration import calibrate_quarters, merge_quarters
@@ -10,13 +10,13 @@ from driftline.operators.history import (
     BAR_VERSION,
     RETURN_COLUMNS,
     by_date,
-    clean_bars,
+    latest_bars,
     series_ends,
     with_returns,
 )
 from driftline.sources.warehouse import Warehouse
 from driftline.streaming.closes import CloseLog
-from driftline.streaming.live import LiveTable, land_aggregate, start
+from driftline.streaming.live import LiveTable, start, upsert_merged
 
 _QUARTER_KEY = ("symbol", "quarter")
 
@@ -64,32 +64,21 @@ def follow_weekly_bars(bars: DataFrame, warehouse: Warehouse, every: str | None
     """Keep table `weekly_bars` current. A late or corrected bar revises its week, and only that."""
     weeks = warehouse.table("weekly_bars", ["symbol", "week_start"])
 
-    def on_batch(updates: DataFrame, batch_no: int) -> None:
-        land_aggregate(updates, weeks, batch_no)
-
-    return LiveTable(start(weekly_bars(bars), on_batch, weeks, every), weeks.read)
+    def merge(versions: DataFrame) -> DataFrame:
+        return weekly_bars(versions.select("symbol", F.inline("days")))
 
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        upsert_merged(weeks, weekly_bars(batch), merge, batch_no)
 
-def weekly_bars(bars: DataFrame) -> DataFrame:
-    """Roll raw daily bars, static or streaming, up into weeks that start on Monday.
+    return LiveTable(start(bars, on_batch, weeks, every), lambda: weeks.read().drop("days"))
 
-    One aggregate keeps the latest version for each day of the week. So a week's state has a fixed size,
-    and tasks reduce repeated downloads before the shuffle.
-    """
-
-    def latest_on(weekday: int) -> Column:
-        return F.expr(f"max(IF(weekday = {weekday}, bar, NULL))")
 
+def weekly_bars(bars: DataFrame) -> DataFrame:
+    """Roll raw daily bars up into weeks that start on Monday. `days` keeps the latest version of each day's bar."""
     weeks = (
-        clean_bars(bars)
-        .selectExpr(
-            "symbol",
-            "date_sub(trade_date, weekday(trade_date)) AS week_start",
-            "weekday(trade_date) AS weekday",
-            f"struct({', '.join((*BAR_VERSION, *BAR_VALUES))}) AS bar",
-        )
-        .groupBy("symbol", "week_start")
-        .agg(F.array_compact(F.array(*map(latest_on, range(7)))).alias("days"))
+        latest_bars(bars)
+        .groupBy("symbol", F.expr("date_sub(trade_date, weekday(trade_date)) AS week_start"))
+        .agg(F.sort_array(F.collect_list(F.struct("trade_date", *BAR_VERSION, *BAR_VALUES))).alias("days"))
     )
     return weeks.selectExpr(
         "symbol",
@@ -100,4 +89,5 @@ def weekly_bars(bars: DataFrame) -> DataFrame:
         "array_min(days.low_price) AS low_price",
         "try_element_at(array_compact(days.close_price), -1) AS close_price",
         "aggregate(days.volume, bigint(NULL), (total, day) -> coalesce(total + day, total, day)) AS volume",
+        "days",
     )

@@ -18,7 +18,7 @@ def follow_price_files(files: DataFrame, warehouse: Warehouse, every: str | None
     rejected = warehouse.table("rejected_lines")
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        lines = downloads.parse_lines(batch)
+        lines = downloads.parse_once(batch)
         rejected.add(downloads.rejected_lines(lines), batch_no)
         prices.add(downloads.newest_bars(lines), batch_no)
 

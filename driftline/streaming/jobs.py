@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from driftline.operators import jobs
 from driftline.sources.warehouse import Warehouse
 from driftline.sources.workspace import materialize
-from driftline.streaming.live import LiveTable, start
+from driftline.streaming.live import LiveTable, start, upsert_merged
 
 HOUR_KEY = ("submit_date", "submit_hour", "status")
 _TOTALS = ("n_jobs", "total_funds", "total_final_cash")
@@ -28,14 +28,15 @@ def follow_jobs(
         plan = plans.add(jobs.plan_runs(checked, fetch), batch_no)
         failed = failed_jobs.add(jobs.failures(checked, plan), batch_no)
         results = jobs.outcomes(jobs.trade_runs(plan), failed).join(checked.select("job_id", "submitted_at"), "job_id")
-        hours = _as_totals(outcomes.add(results, batch_no))
-        if totals.exists():
-            hours = hours.unionByName(totals.read(only=hours.select(*HOUR_KEY).distinct()))
-        totals.add(hours.groupBy(*HOUR_KEY).agg(*(F.sum(name).alias(name) for name in _TOTALS)), batch_no)
+        upsert_merged(totals, _add_up(_as_totals(outcomes.add(results, batch_no))), _add_up, batch_no)
 
     return LiveTable(start(submitted, on_batch, totals, every), totals.read)
 
 
+def _add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*HOUR_KEY).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
 def _as_totals(outcomes: DataFrame) -> DataFrame:
     return outcomes.selectExpr(
         "date(submitted_at) AS submit_date",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from driftline.sources.warehouse import Table
-from driftline.sources.workspace import scratch_scope
+from driftline.sources.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,12 @@ def start(
     return writer.option("checkpointLocation", f"{result.path}/_progress").start()
 
 
-def land_aggregate(updates: DataFrame, table: Table, batch_no: int) -> DataFrame:
-    """Upsert the updated rows of a streaming aggregate, and return them as read back."""
-    if table.version() == batch_no:
-        # The rows are stored already, but the aggregate's state only moves on if the batch is computed.
-        updates.write.format("noop").mode("append").save()
-    return table.add(updates, batch_no)
+def upsert_merged(table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_no: int) -> DataFrame:
+    """`merge` a batch's aggregated `rows` with the stored ones of the same keys, upsert the result and return it.
+
+    The table is thus the state of a streaming aggregate, and executors hold none between batches.
+    """
+    if 0 <= table.version() < batch_no:
+        rows = materialize(rows)
+        rows = merge(rows.unionByName(table.read(only=rows.select(*table.key))))
+    return table.add(rows, batch_no)

@@ -31,11 +31,10 @@ def follow_accounts(bars: DataFrame, members: DataFrame, warehouse: Warehouse, e
         if batch_no == 0:
             accounts.add(_statements(_traded_afresh(members, changes)), batch_no)
             return
-        touched = materialize(
-            _oldest_changes(members, changes)
-            .join(accounts.read(), "portfolio_id", "left")
-            .withColumn("in_order", F.expr("coalesce(oldest > array_max(positions.last_date), false)"))
-        )
+        reached = materialize(_oldest_changes(members, changes))
+        stored = reached.join(accounts.read(only=reached.select("portfolio_id")), "portfolio_id", "left")
+        in_order = F.expr("coalesce(oldest > array_max(positions.last_date), false)")
+        touched = materialize(stored.withColumn("in_order", in_order))
         restated = members.join(touched.where("NOT in_order"), "portfolio_id", "left_semi")
         positions = _traded_afresh(restated, closes.histories(restated)).unionByName(
             _traded_on(touched.where("in_order"), members, changes)
@@ -43,7 +42,7 @@ def follow_accounts(bars: DataFrame, members: DataFrame, warehouse: Warehouse, e
         accounts.add(touched.select("portfolio_id").join(_statements(positions), "portfolio_id", "left"), batch_no)
 
     def current_positions() -> DataFrame:
-        return accounts.read().select("portfolio_id", F.inline("positions")).drop("n_days")
+        return trading.with_share_counts(accounts.read().select("portfolio_id", F.inline("positions")).drop("n_days"))
 
     return LiveTable(start(bars, on_batch, accounts, every), current_positions)
 

@@ -2,25 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from driftline.operators.paths import delivered_paths
+from driftline.operators.paths import delivered_paths, unpack
 from driftline.operators.scenarios import combine_points, with_path_points
 from driftline.sources.warehouse import Warehouse
-from driftline.streaming.live import LiveTable, land_aggregate, start
+from driftline.streaming.live import LiveTable, start, upsert_merged
 
 
 def follow_cases(path_rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> LiveTable:
     """Keep table `cases` current from a stream of `path_id, symbol, day_no, price` rows.
 
-    The stream's state is kept per path, so it is as small as a horizon however many paths a symbol has.
-    A path's new percentiles replace its earlier ones in `path_points`, from which the symbols that
-    received rows are summarised again; an incomplete path thus leaves no trace.
+    Table `paths` holds each path as far as it has come, with its percentiles. A batch completes the paths that it
+    touches, and summarises their symbols again from the percentiles alone; an incomplete path thus leaves no trace.
     """
-    points = warehouse.table("path_points", ["symbol", "path_id"])
-    cases = warehouse.table("cases", ["symbol"])
+    paths, cases = warehouse.table("paths", ["symbol", "path_id"]), warehouse.table("cases", ["symbol"])
 
-    def on_batch(updates: DataFrame, batch_no: int) -> None:
-        touched = land_aggregate(updates, points, batch_no).select("symbol").distinct()
-        cases.add(combine_points(points.read(only=touched)), batch_no)
+    def pack(rows: DataFrame) -> DataFrame:
+        return with_path_points(delivered_paths(rows))
 
-    paths = with_path_points(delivered_paths(path_rows)).drop("days", "prices")
-    return LiveTable(start(paths, on_batch, cases, every), cases.read)
+    def on_batch(batch: DataFrame, batch_no: int) -> None:
+        touched = upsert_merged(paths, pack(batch), lambda parts: pack(unpack(parts, *paths.key)), batch_no)
+        cases.add(combine_points(paths.read(only=touched.select("symbol").distinct())), batch_no)
+
+    return LiveTable(start(path_rows, on_batch, cases, every), cases.read)

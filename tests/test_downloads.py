@@ -11,8 +11,8 @@ from driftline.plans.downloads.queries import ingest_price_files, merge_price_do
 from driftline.sources.catalog import read_table
 from driftline.sources.price_folders import RestoredArchive, fetch_files, read_folders
 from driftline.sources.warehouse import Warehouse
-from tests.awkward_market import HEADER, NOON, price_file, write_awkward_market
-from tests.support import Interrupted, add_file, assert_same_rows, by_sql, frame, interrupted_at, rows_of
+from tests.awkward_market import HEADER, price_file, write_awkward_market
+from tests.support import NOON, Interrupted, add_file, assert_same_rows, by_sql, frame, interrupted_at, rows_of
 
 
 def test_a_bad_field_is_null_but_a_bad_date_rejects_the_line(spark):
@@ -36,21 +36,42 @@ def test_files_in_folders_carry_their_relative_path_and_utc_time(spark, tmp_path
     ]
 
 
-def test_fetching_tells_empty_files_from_missing_ones(spark, tmp_path):
+def test_fetching_tells_empty_and_unreadable_files_from_missing_ones(spark, tmp_path):
     (tmp_path / "full").write_bytes(b"caf\xe9")
     (tmp_path / "empty").touch()
     paths = [f"file://{tmp_path}/full", f"{tmp_path}/empty", f"{tmp_path}/missing", str(tmp_path), f"{tmp_path}/full/x"]
     paths += [f"{tmp_path}/{'x' * 300}", f"{tmp_path}/\0", "nonsense://host/file"]
     fetched = fetch_files(frame(spark, [(path,) for path in paths], "file_path string"))
-    assert dict(fetched.collect()) == {paths[0]: "caf\N{REPLACEMENT CHARACTER}", paths[1]: ""}
+    assert dict(fetched.collect()) == {paths[0]: "caf\N{REPLACEMENT CHARACTER}", paths[1]: "", paths[-1]: None}
 
 
-def test_an_archive_is_restored_whole_and_inside_its_root(spark, awkward_market):
+def test_a_bare_path_is_on_the_default_file_system_even_if_only_spark_can_read_that(spark, tmp_path):
+    (tmp_path / "a [1]*.csv").write_text("text")
+    (tmp_path / "empty").touch()
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.cluster.link./prices", tmp_path.as_uri())
+    session.conf.set("fs.defaultFS", "viewfs://cluster")
+    paths = ["/prices/a [1]*.csv", "/prices/empty", "/prices/missing", f"{tmp_path}/empty"]
+    fetched = fetch_files(frame(session, [(path,) for path in paths], "file_path string"))
+    assert dict(fetched.collect()) == {paths[0]: "text", paths[1]: ""}
+
+
+def test_the_price_files_of_an_archive_are_restored_inside_its_root(spark, awkward_market):
     archive = read_table(spark, awkward_market, "price_files")
-    restored = RestoredArchive(archive)
+    restored, price_files = RestoredArchive(archive), archive.where(downloads.is_price_file())
     on_disk = [path for path in Path(restored.root.removeprefix("file:")).rglob("*") if path.is_file()]
-    assert len(on_disk) == archive.count()
-    assert rows_of(restored.read(), *archive.columns) == rows_of(archive.where("file_text != ''"))
+    assert len(on_disk) == price_files.count() == archive.count() - 3
+    assert rows_of(restored.read(), *archive.columns) == rows_of(price_files)
+    assert not any(restored.root.removeprefix("file:") in path for path in restored.read().inputFiles())
+
+
+@pytest.mark.parametrize("load", [ingest_price_files, merge_price_downloads])
+def test_no_name_in_an_archive_stops_a_load(spark, tmp_path, load):
+    paths = [f"f/{'ж' * 45}.txt", "f/old", "f/old/daily_A.csv", "f/daily_B.csv", "f/daily_B.csv/daily_C.csv"]
+    paths += [f"{'long' * 2_000}/daily_{'Ж' * 300}.csv"]
+    add_file(tmp_path, "price_files", [(path, NOON, price_file([1.0])) for path in paths])
+    add_file(tmp_path, "daily_prices", [])
+    assert rows_of(load(spark, tmp_path), "symbol") == [("A",), ("B",), ("C",), ("Ж" * 300,)]
 
 
 def test_ingesting_twice_doubles_nothing(spark, awkward_market, tmp_path):

@@ -5,12 +5,25 @@ import json
 import pytest
 
 from driftline.cli import main
+from driftline.operators.matrices import stack
+from driftline.operators.simulation import DAYS_PER_BLOCK
+from driftline.plans.jobs.queries import job_batch, job_path_matrices
 from driftline.plans.jobs.runner import RunFailed, run_batch, run_once
 from driftline.sources.job_lists import JOB_SCHEMA, read_job_list
 from driftline.sources.price_folders import fetch_files
 from driftline.sources.warehouse import Warehouse
-from tests.awkward_market import NOON, price_file, walk
-from tests.support import Interrupted, add_file, assert_same_rows, by_sql, frame, interrupted_at, rows_of
+from tests.awkward_market import price_file, walk
+from tests.support import (
+    NOON,
+    Interrupted,
+    add_file,
+    assert_same_rows,
+    by_sql,
+    frame,
+    interrupted_at,
+    rows_of,
+    trade_one_by_one,
+)
 
 
 @pytest.fixture
@@ -26,7 +39,7 @@ def test_a_single_run_equals_the_listed_job_with_its_seed(spark, folder, tmp_pat
     add_file(tmp_path, "price_files", [(f"x/{path.name}", NOON, path.read_text()) for path in folder.iterdir()])
     add_file(tmp_path, "sim_jobs", [(7, "--simulate", ["x/", "BBB,AAA", "5", "3", "2500.5"], NOON)])
 
-    summaries, trades = run_once(spark, folder.as_uri(), " bbb, aaa", 5, 3, 2500.5, seed=7)
+    _, summaries, trades = run_once(spark, folder.as_uri(), " bbb, aaa", 5, 3, 2500.5, seed=7)
     for rows, name in ((summaries, "job_forecast_summaries"), (trades.ledger, "forecast_and_backtest")):
         expected = by_sql(tmp_path, name)
         assert_same_rows(rows.select(*expected.column_names), expected)
@@ -41,6 +54,40 @@ def test_a_single_run_says_why_it_fails(spark, folder, symbols, days, reason):
         run_once(spark, str(folder), symbols, days, 3, 1000)
 
 
+def test_an_unsupported_scheme_is_not_taken_for_a_missing_file(spark):
+    with pytest.raises(RunFailed, match="unsupported_scheme"):
+        run_once(spark, "nonsense://host/prices", "AAA", 5, 3, 1000)
+
+
+def test_a_horizon_longer_than_a_block_and_a_batch_matches_a_plain_loop(spark, folder, tmp_path, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 999)
+    for symbol in "AB":
+        (folder / f"daily_{symbol}.csv").write_text(price_file([50.0, 50.1, 50.0]))
+    days = DAYS_PER_BLOCK + 4
+    _, summaries, trades = run_once(spark, str(folder), "A,B", days, 1, 1000, out_dir=tmp_path / "out")
+
+    blocks = rows_of(Warehouse(spark, tmp_path / "out").table("paths").read(), "symbol", "days", "prices")
+    assert [len(block[1]) for block in blocks] == [DAYS_PER_BLOCK, 4] * 2
+    members = [(first[1] + rest[1], first[2] + rest[2]) for first, rest in (blocks[:2], blocks[2:])]
+    columns = ("seq", "slot", "day_no", "quantity", "remaining_funds", "insufficient_funds")
+    assert [row[1:] for row in rows_of(trades.ledger, *columns)] == list(trade_one_by_one(1000.0, members))
+    medians = [(symbol, sorted(prices)[days // 2 - 1]) for symbol, (_, prices) in zip("AB", members)]
+    assert rows_of(summaries, "symbol", "average_price") == medians
+
+
+def test_ten_days_of_a_hundred_paths_are_ten_arrays_of_a_hundred(spark, tmp_path):
+    folder = "ж" * 300
+    add_file(tmp_path, "price_files", [(f"{folder}/daily_A.csv", NOON, price_file(walk("A", 9)))])
+    add_file(tmp_path, "sim_jobs", [(1, "--simulate", [folder, "A", "10", "100", "500"], NOON)])
+    assert rows_of(job_batch(spark, tmp_path), "status") == [("done",)]
+
+    cells, warehouse = job_path_matrices(spark, tmp_path, out_dir=tmp_path / "out"), Warehouse(spark, tmp_path / "out")
+    sizes = warehouse.table("matrices").read().selectExpr("day_no", "size(factors)", "size(prices)")
+    assert rows_of(sizes) == [(day_no, 100, 100) for day_no in range(1, 11)]
+    wide = stack(warehouse.table("price_sheets").read()).selectExpr("day_no", "first_path_no + path_no - 1", "price")
+    assert rows_of(wide) == rows_of(cells, "day_no", "path_no", "price")
+
+
 def test_a_batch_resumes_after_stops_without_writing_a_job_twice(spark, folder, tmp_path):
     lists = ["AAA,BBB", "AAA", "NOPE", "BBB,NEW", "", "BBB", "AAA,BBB"]
     jobs = frame(spark, [(n, "--simulate", [str(folder), s, "4", "2", "900"]) for n, s in enumerate(lists)], JOB_SCHEMA)
@@ -67,6 +114,7 @@ def test_the_simulate_command_reports_and_sets_the_exit_status(folder, capsys):
     assert main(["simulate", str(folder), "AAA,BBB", "5", "3", "1000"]) == 0
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("summary for BBB symbol.", "Path traded:", "SELL", "profit_pct"))
+    assert all(f"|{column}" in printed for column in ("log_returns", "factors", "prices", "c_3"))
 
     assert main(["simulate", str(folder), "AAA,NOPE", "5", "3", "1000"]) == 1
     assert "missing_file" in capsys.readouterr().err

@@ -1,6 +1,5 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they are stopped."""
 
-from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from driftline.plans.streams import queries
-from driftline.sources.warehouse import Warehouse
+from driftline.sources.catalog import read_table, stream_table
+from driftline.sources.price_folders import RestoredArchive
+from driftline.sources.warehouse import Table, Warehouse
+from driftline.streaming.bars import follow_weekly_bars
 from driftline.streaming.closes import CloseLog
-from tests.awkward_market import NOON, walk
-from tests.support import add_file, assert_same_rows, by_sql, day, interrupted_at, rows_of
+from tests.awkward_market import price_file, walk
+from tests.support import NOON, add_file, assert_same_rows, bars, by_sql, day, interrupted_at, rows_of
 
 # Each stream's input, the tables that it reads as they are, and the last table that a batch writes.
 STREAMS = {
@@ -25,12 +27,6 @@ STREAMS = {
 }
 
 
-def bars(symbol, closes, hour=0):
-    """Bars from a mapping of day numbers to closes."""
-    fetched_at = NOON + timedelta(hours=hour)
-    return [(1000 * hour + n, symbol, day(n), *[close] * 4, 1, fetched_at) for n, close in closes.items()]
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_deliveries_with_a_stop_in_the_middle_of_a_batch(spark, awkward_market, tmp_path, name):
     source, fixed, last_table = STREAMS[name]
@@ -48,6 +44,26 @@ def test_shuffled_deliveries_with_a_stop_in_the_middle_of_a_batch(spark, awkward
 
     assert_same_rows(stream(spark, data_dir, out_dir=out_dir), by_sql(awkward_market, name))
     assert Warehouse(spark, out_dir).table(last_table).version() == 2
+    assert not list(out_dir.glob("*/_progress/state/*")), "executors should hold no state between batches"
+
+
+def test_a_new_bar_opens_only_its_own_year_of_the_weeks(spark, tmp_path, monkeypatch):
+    add_file(tmp_path, "daily_prices", bars("A", {-800: 1.0, -400: 2.0, 0: 3.0}))
+    queries.stream_weekly_bars(spark, tmp_path, out_dir=tmp_path / "out")
+    add_file(tmp_path, "daily_prices", bars("A", {1: 4.0}))
+    load, opened = Table._load, []
+    monkeypatch.setattr(Table, "_load", lambda table, folders: opened.extend(folders) or load(table, folders))
+    live = follow_weekly_bars(stream_table(spark, tmp_path, "daily_prices"), Warehouse(spark, tmp_path / "out"))
+    live.query.awaitTermination()
+    assert {folder.rpartition("_")[2] for folder in opened} == {"2023"}
+    assert rows_of(live.read(), "open_price", "close_price") == [(1, 1), (2, 2), (3, 4)]
+
+
+def test_files_laid_out_for_a_job_stream_are_fetched_without_the_archive(spark, tmp_path):
+    add_file(tmp_path, "price_files", [(f"x/daily_{symbol}.csv", NOON, price_file([1.0])) for symbol in "AB"])
+    fetch = RestoredArchive(read_table(spark, tmp_path, "price_files")).fetch
+    files = fetch(spark.sql("SELECT 'x/daily_A.csv' AS file_path"))
+    assert (files.inputFiles(), rows_of(files)) == ([], [("x/daily_A.csv", price_file([1.0]))])
 
 
 def test_a_late_bar_rewrites_two_returns_and_a_confirmed_or_stale_one_none(spark, tmp_path):
