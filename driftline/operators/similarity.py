@@ -3,7 +3,8 @@
 Vectors are hashed by random hyperplanes (Charikar, STOC 2002), and only those in the same bucket are
 compared, by a matrix product that keeps one best match per vector. Signatures lengthen with the market
 so that buckets stay small, and enough of them are taken to keep the recall. Identical vectors are
-searched once, and a bucket that is crowded all the same is cut into tiles, none of which is skipped.
+searched once, and a bucket that is crowded all the same is cut into tiles. A crowd's members are compared
+with each other once, not once per hash table.
 """
 
 import math
@@ -11,14 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.draws import DEFAULT_SEED
 from driftline.functions.ragged import list_offsets, list_values
 from driftline.operators.comovement import QUARTER_DAYS, quarter_vectors
 from driftline.operators.skew import salted_join, spread
-from driftline.sources.workspace import materialize
+from driftline.sources.workspace import materialize, materialize_counting
 
 RECALL = 0.995
 """The chance of finding a match whose similarity is just at the threshold; closer ones are found more often."""
@@ -87,16 +88,44 @@ def _nearest(vectors: DataFrame, min_similarity: float, seed: int, bucket_size:
 
 
 def _tiles(hashed: DataFrame, tile_size: int) -> DataFrame:
-    """One row per tile: a bucket, or two parts of a crowded one. Any two vectors of a bucket share a tile."""
-    crowded = hashed.groupBy("bucket").agg(F.expr(f"ceil(count(*) / {tile_size}) AS parts")).where("parts > 1")
-    tile = ("quarter", "bucket", "low_part", "high_part")
-    entries = (
-        salted_join(hashed, materialize(crowded), ["bucket"], "symbol", "left")
-        .fillna(1, ["parts"])
-        .selectExpr("*", "pmod(xxhash64(symbol), parts) AS own", "explode(sequence(0, parts - 1)) AS other")
-        .selectExpr("*", "least(own, other) AS low_part", "greatest(own, other) AS high_part")
+    """One row per tile: a bucket, or two parts of a crowded one. Any two vectors that share a bucket share a tile."""
+    member = ["quarter", "symbol", "bucket"]
+    crowded, n_crowded = materialize_counting(hashed.groupBy("bucket").count().where(F.col("count") > tile_size))
+    if n_crowded:
+        in_crowds = salted_join(hashed.select(member), crowded, ["bucket"], "symbol")
+        places = materialize(_places_in_crowds(in_crowds, tile_size))
+        hashed = hashed.join(places, member, "left").selectExpr("*", "explode(coalesce(others, array(0L))) AS other")
+        hashed = hashed.withColumn("parts", F.sort_array(F.array("own", "other")))
+    tile = ["quarter", "bucket", *(["parts"] if n_crowded else [])]
+    return spread(hashed, *tile).groupBy(*tile).agg(F.expr("collect_list(struct(symbol, vector)) AS entries"))
+
+
+def _places_in_crowds(members: DataFrame, tile_size: int) -> DataFrame:
+    """For each member of a crowded bucket, its `own` part of the bucket and the `others` that it must meet.
+
+    A crowd fills a bucket in every hash table. Its members all meet in the largest of these, their home. Elsewhere
+    they are guests: they get parts of their own, which meet the bucket's other parts but not each other.
+    """
+    home = F.max_by("bucket", F.struct("count", "bucket")).over(Window.partitionBy("quarter", "symbol"))
+    members = materialize(members.withColumn("home", home))
+    visitors = members.where("home != bucket").groupBy("bucket", "home").count()
+    guests = visitors.groupBy("bucket").agg(F.expr("max(struct(count, home)) AS guests"))
+    return (
+        salted_join(members, guests, ["bucket"], "symbol", "left")
+        .selectExpr(
+            "*",
+            "home <=> guests.home AS is_guest",
+            f"ceil((count - coalesce(guests.count, 0)) / {tile_size}) AS n_parts",
+            f"ceil(coalesce(guests.count, 0) / {tile_size}) AS n_guest_parts",
+        )
+        .selectExpr(
+            "quarter",
+            "symbol",
+            "bucket",
+            "IF(is_guest, n_parts + pmod(xxhash64(symbol), n_guest_parts), pmod(xxhash64(symbol), n_parts)) AS own",
+            "filter(sequence(0L, n_parts + n_guest_parts - 1), part -> part < n_parts OR NOT is_guest) AS others",
+        )
     )
-    return spread(entries, *tile).groupBy(*tile).agg(F.expr("collect_list(struct(symbol, vector)) AS entries"))
 
 
 def _best_matches(tiles: pa.RecordBatch, min_similarity: float) -> pa.RecordBatch:

@@ -2,13 +2,14 @@
 
 import math
 import random
+from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
 import pytest
 
 from driftline.models.allocation import least_risk_weights
-from driftline.operators import correlations
+from driftline.operators import correlations, similarity
 from driftline.operators.groups import linked_groups
 from driftline.operators.monte_carlo import joint_losses
 from driftline.operators.similarity import closest_symbols
@@ -147,3 +148,16 @@ def test_similar_symbols_with_copies_a_crowd_and_matches_at_the_threshold(spark)
     ]
     returns = returns_frame(spark, {f"S{n}": values for n, values in enumerate(series)}, first_day=45)
     assert_finds_closest(closest_symbols(returns, bucket_size=4), returns.toArrow().to_pandas(date_as_object=False))
+
+
+def test_a_crowd_is_compared_once_and_not_in_every_hash_table(spark):
+    def pairs_compared(n_tables):
+        crowd = spark.range(400).selectExpr("0 AS quarter", "string(id) AS symbol", "array(1D) AS vector")
+        # Each table also holds an outsider, which must meet the whole crowd.
+        buckets = f"explode(IF(int(symbol) < {n_tables}, array(int(symbol)), sequence(0, {n_tables - 1}))) AS bucket"
+        tiles = similarity._tiles(crowd.selectExpr("*", buckets), tile_size=10).select("entries.symbol").collect()
+        return [pair for (symbols,) in tiles for pair in combinations(sorted(symbols), 2)]
+
+    once, in_eight_tables = pairs_compared(1), pairs_compared(8)
+    assert len(set(in_eight_tables)) == math.comb(400, 2) - math.comb(8, 2)
+    assert len(in_eight_tables) < 1.2 * len(once)
