@@ -37,11 +37,16 @@ def coverage(companies: DataFrame, priced: DataFrame, members: DataFrame) -> Dat
     )
 
 
+def with_groups(per_symbol: DataFrame, companies: DataFrame, *groups: str) -> DataFrame:
+    """Add each symbol's current `groups`, such as its sector. One that is missing or blank is UNKNOWN."""
+    listed = per_symbol.join(current_listings(companies, *groups).drop("listing_id"), "symbol", "left")
+    return listed.withColumns({name: _group_name(name) for name in groups})
+
+
 def roll_up_forecasts(forecasts: DataFrame, companies: DataFrame) -> DataFrame:
     """The symbols' case percentages by industry, by sector and for the whole market."""
     return (
-        forecasts.join(current_listings(companies, "sector", "industry"), "symbol", "left")
-        .withColumns({name: _group_name(name) for name in ("sector", "industry")})
+        with_groups(forecasts, companies, "sector", "industry")
         .rollup("sector", "industry")
         .agg(
             F.expr("count(*) AS n_symbols"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from driftline.functions.distributions import Quantile
 from driftline.functions.draws import DEFAULT_SEED
-from driftline.operators import convergence, listings, monte_carlo, scenarios, simulation
-from driftline.operators.calibration import calibrate, stress_volatility
+from driftline.operators import convergence, listings, monte_carlo, scenarios, selection, simulation
+from driftline.operators.calibration import calibrate, stress_volatility, with_rolling_calibration
 from driftline.operators.simulation import DEFAULT_DAYS, DEFAULT_PATHS
 from driftline.plans import inputs
 from driftline.sources.catalog import read_table
@@ -124,6 +124,17 @@ def simulate_until_converged(
     return convergence.converge_mean_price(inputs.models(spark, data_dir), tolerance=tolerance, seed=seed)
 
 
+def walk_forward_selection(
+    spark: SparkSession, data_dir: str, *, funds: float = 10_000.0, out_dir: str | None = None
+) -> DataFrame:
+    """Would choosing symbols by their forecast have paid? Each fifth of the monthly ranking is held and compounded.
+
+    Writes each month's `rankings`.
+    """
+    rankings = selection.monthly_rankings(with_rolling_calibration(inputs.returns(spark, data_dir)))
+    return selection.quintile_results(Warehouse(spark, out_dir).publish("rankings", rankings), funds)
+
+
 def _cases(models: DataFrame, days: int, paths: int, seed: int) -> DataFrame:
     shocks = simulation.with_shocks(simulation.path_grid(models, paths), days, seed)
     return scenarios.summarize(simulation.packed_paths(shocks), path="path_no")

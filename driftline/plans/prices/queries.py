@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftline.operators import diagnostics, history, listings
+from driftline.operators import diagnostics, history, listings, splits
 from driftline.operators.calibration import (
     calibrate,
     describe_columns,
@@ -15,6 +15,7 @@ from driftline.operators.calibration import (
 )
 from driftline.plans import inputs
 from driftline.sources.catalog import read_table
+from driftline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,21 @@ def history_preview(spark: SparkSession, data_dir: str, *, rows: int = 5) -> Dat
     return history.with_returns(earliest).select("symbol", "row_no", "trade_date", *history.RETURN_COLUMNS)
 
 
+def split_adjusted_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Every close restated for the stock splits after it, so that a split no longer looks like a crash.
+
+    Writes this `adjusted_history`, the `splits` found, and each symbol's `calibration` from the adjusted returns.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    bars = history.latest_bars(read_table(spark, data_dir, "daily_prices"), history.PRICE_COLUMNS)
+    adjusted = splits.with_adjusted_closes(splits.with_split_ratios(bars))
+    columns = (*history.BAR_KEY, "close_price", "split_ratio", "adjusted_close", "log_returns")
+    stored = warehouse.publish("adjusted_history", adjusted.select(*columns))
+    warehouse.publish("splits", stored.where("split_ratio != 1").select(*history.BAR_KEY, "split_ratio"))
+    warehouse.publish("calibration", calibrate(stored.withColumn("close_price", F.col("adjusted_close"))))
+    return stored
+
+
 def column_stats(spark: SparkSession, data_dir: str, *, columns: Sequence[str] = history.RETURN_COLUMNS) -> DataFrame:
     """Count, variance, deviation and mean of the named `columns` of the daily returns, per symbol."""
     return describe_columns(daily_returns(spark, data_dir), columns)

@@ -1,13 +1,25 @@
-"""Risk that comes from symbols moving together, measured on their whole return histories."""
+"""Risk that comes from symbols moving together, and from portfolios holding the same ones."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.draws import DEFAULT_SEED
 from driftline.models.allocation import least_risk_weights
-from driftline.operators import comovement, correlations, groups, monte_carlo, similarity
+from driftline.operators import (
+    comovement,
+    correlations,
+    groups,
+    listings,
+    monte_carlo,
+    picks,
+    pooling,
+    portfolios,
+    similarity,
+)
 from driftline.operators.simulation import DEFAULT_DAYS
 from driftline.plans import inputs
+from driftline.sources.catalog import read_table
+from driftline.sources.warehouse import Warehouse
 from driftline.sources.workspace import materialize
 
 
@@ -49,6 +61,23 @@ def min_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("portfolio_id", "symbol", "n_dates", "weight", "best_variance", "equal_variance")
 
 
+def pooled_loss_attribution(
+    spark: SparkSession, data_dir: str, *, trials: int = 1000, seed: int = DEFAULT_SEED, out_dir: str | None = None
+) -> DataFrame:
+    """The loss of all portfolios together under shared scenarios, and which sectors and symbols cause its worst 5%.
+
+    Writes `left_out_portfolios`, each with the symbols that have no path.
+    """
+    members, paths = inputs.members(spark, data_dir), materialize(inputs.scenario_paths(spark, data_dir, held=True))
+    numbered = picks.number_paths(paths)
+    counts = picks.path_counts(numbered)
+    Warehouse(spark, out_dir).publish("left_out_portfolios", portfolios.unmatched(members, counts))
+    held = pooling.exposures(portfolios.match(members, counts))
+    held = listings.with_groups(held, read_table(spark, data_dir, "companies"), "sector")
+    losses = pooling.trial_losses(held, numbered.join(paths, ["symbol", "path_id"]), trials, seed)
+    return pooling.attribute(losses, trials)
+
+
 def _vectors(spark: SparkSession, data_dir: str, column: str = "log_returns") -> DataFrame:
     return materialize(comovement.quarter_vectors(inputs.returns(spark, data_dir, held=True), column))
 
