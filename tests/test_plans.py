@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from driftline.operators.skew import store_bucketed
 from driftline.plans.directory import all_queries
 from tests.support import TABLE_SCHEMAS, add_file
 
@@ -38,17 +39,37 @@ def test_large_plans_have_no_cross_join_and_broadcast_only_the_capped_list_of_ho
     assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=")
 
 
+@pytest.mark.parametrize("name", ["portfolio_pnl", "strategy_loss_risk", "random_reinvestment_backtest"])
+def test_a_backtest_scans_the_delivered_paths_once(spark, awkward_market, capsys, monkeypatch, name):
+    plans, writer_of = [], type(spark.range(0)).write.fget
+    recording = property(lambda rows: plans.append(plan_of(rows, capsys)) or writer_of(rows))
+    monkeypatch.setattr(type(spark.range(0)), "write", recording)
+    plans.append(plan_of(QUERIES[name](spark, awkward_market), capsys))
+    assert len(re.findall(r"FileScan parquet \[path_id#\d+L,symbol#\d+,day_no", "".join(plans))) == 1
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_bucketed_table_is_joined_without_shuffling_it(spark, capsys):
+    stored = store_bucketed(spark.range(100).selectExpr("string(id % 7) AS symbol", "id AS n"), "symbol", "n")
+    orders = spark.range(5).selectExpr("string(id) AS symbol", "id AS n")
+    joined = stored.join(orders.hint("shuffle_hash"), ["symbol", "n"])
+    assert (plan_of(joined, capsys).count("Exchange"), joined.count()) == (1, 5)
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "correlation_groups",
         "job_batch",
+        "pooled_loss_attribution",
         "random_reinvestment_backtest",
         "regime_switching_forecast",
         "return_factors",
         "risk_clusters",
         "similar_symbols",
         "simulate_until_converged",
+        "walk_forward_selection",
     ],
 )
 def test_jobs_that_take_several_passes_cope_with_empty_tables(spark, tmp_path, name):
