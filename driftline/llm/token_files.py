@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.ragged import list_offsets, list_values
-from driftline.llm.batches import as_lists, byte_lengths, even_ranges, pack_ids
+from driftline.llm.batches import SLICE_BYTES, as_lists, byte_lengths, even_ranges, pack_ids
 from driftline.llm.tokenizing import TextEncoder, WordEncoder
 from driftline.operators.sizes import estimated_bytes
+from driftline.operators.skew import task_count
 from driftline.sources.workspace import arrow_file_system, exists, qualified
 
 SHARD_BYTES = 128 * 2**20  # of stored input
 
-_TEXT_BYTES_PER_PASS = 12 * 2**20
 _IDS_PER_BATCH = 2**20
 _SHARD = "shard int, name string, dtype string, n_documents bigint, n_unnamed bigint, n_tokens bigint"
 
@@ -90,7 +90,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
 def _shards_by_size(docs: DataFrame) -> int:
     """Spark's estimate for a join can be absurdly high, so the shuffle partitions that are set bound it."""
-    return min(estimated_bytes(docs) // SHARD_BYTES + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return min(estimated_bytes(docs) // SHARD_BYTES + 1, task_count(docs.sparkSession))
 
 
 def _write_shard(
@@ -108,12 +108,13 @@ def _write_shard(
         )
         offsets.write(np.zeros(1, "<u8"))
         for batch in batches:
-            for start, end in even_ranges(byte_lengths(batch["text"]), _TEXT_BYTES_PER_PASS):
+            for start, end in even_ranges(byte_lengths(batch["text"]), SLICE_BYTES):
                 ids = encoder.encode(batch["text"][start:end])
                 ends = list_offsets(ids)[1:]
                 tokens.write(np.insert(list_values(ids).astype(dtype), ends, end_id))
                 offsets.write((n_tokens + ends + np.arange(1, len(ends) + 1)).astype("<u8"))
                 n_tokens += int(ends[-1]) + len(ends)
+                pa.default_memory_pool().release_unused()
             doc_ids.write(batch["doc_id"].fill_null(0).to_numpy().astype("<i8"))
             n_documents, n_unnamed = n_documents + len(batch), n_unnamed + batch["doc_id"].null_count
     counts = {"n_documents": [n_documents], "n_unnamed": [n_unnamed], "n_tokens": [n_tokens]}

@@ -61,7 +61,10 @@ class WordEncoder(TextEncoder):
     def _recall(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS or self._words.nbytes > 16 * REMEMBERED_WORDS:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Looked up this way round, the hash table holds only the few words that are asked for.
+        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         unseen = words.take(new)
