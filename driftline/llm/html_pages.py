@@ -1,193 +1,108 @@
-"""One web page as blocks of text under a tree of elements. `site_templates` applies this to a crawl."""
+"""What one page alone shows about where its article is. `site_templates` adds what the whole site shows."""
 
-import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from html import unescape
-from itertools import accumulate
-
-import xxhash
-
-INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q s samp small source span "
-    "strike strong sub sup time tt u var wbr".split()
-)
-EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table thead tbody tr th td".split())
-# The open elements that a start tag ends without an end tag of their own.
-IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
-
-# Markup that says an element isn't part of the article: tags, and words in a class, id or role.
-CHROME_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
-CHROME_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
-)
-
-_MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
-           | [!?][^>]*+(?:>|\Z) )""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NUMBER_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")  # eight digits are past Unicode; thousands make int() fail
-_NAME_WORD = re.compile(r"(?:has|no|with|tag|category)[-_]\S*|([a-z]+)")
-
-
-@dataclass(slots=True, eq=False)
-class Element:
-    """An element that holds the page's blocks from `first` up to `end`."""
-
-    tag: str
-    names: str
-    parent: "Element | None"
-    first: int
-    end: int = 0
-    is_chrome: bool = False
-    holds_title: bool = False
-    holds_article: bool = False
-    own_length: int = 0
-    digest: int = 0
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, compress
+
+from driftline.llm.html_tree import Block, Element, Tree
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("ul ol dl table".split())
+PROSE_TAGS = HEADINGS | LISTS | frozenset("p blockquote pre li dt dd thead tbody tr th td".split())
+
+# So many like paragraphs, with so many characters, are an article even if the comments below it are longer.
+BODY_PARAGRAPHS = 3
+BODY_LENGTH = 300
 
 
 class Page:
-    """Reads any string as HTML, in time linear in its length: missing and stray end tags are tolerated."""
+    """A parsed page. Its `prose` is the running text of the article, and the elements around that."""
 
     def __init__(self, html: str) -> None:
-        self.blocks: list[str] = []
-        self._owners: list[Element] = []
-        self._only_links: list[bool] = []
-        self._elements = [Element("", "", None, 0)]
-        self._open, self._open_tags = self._elements[:], Counter()
-        self._pieces: list[str] = []
-        self._in_link = self._has_link = self._has_plain_text = False
-
-        parts = _MARKUP.split(html)
-        self._add_text(parts[0])
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-            if closing:
-                self._end_tag(tag.lower())
-            elif tag:
-                self._start_tag(tag.lower(), attributes)
-            if text:
-                self._add_text(text)
-        while self._open:
-            self._close()
+        tree = Tree(html)
+        self._blocks, self._elements = tree.blocks, tree.elements
+        self._spread_chrome()
         self._scope = self._find_scope()
-        self._unmarked = self._find_unmarked()
         self._prose = self._find_prose()
 
     def subtrees(self) -> Iterator[tuple[Element, bool]]:
-        """Each element that holds text, and whether it is or holds the running text of the article."""
+        """Each element that holds text, and whether it is prose."""
         return ((element, element in self._prose) for element in self._elements[1:] if element.first < element.end)
 
     def main_text(self, templates: Sequence[Element] = ()) -> tuple[str, int]:
-        """The text without the `templates`, and the number of blocks that they held.
+        """The text without the `templates`, and the number of blocks that went with them.
 
-        A site's rarer menus and adverts recur too seldom to be counted, so what the markup or its links give away as
-        such goes as well.
+        A site's rarer menus and adverts recur too seldom to be counted, and comments never do. So what the markup,
+        its links or its place outside the article give away goes as well.
         """
-        stays, removed_to = [True] * len(self.blocks), 0
-        for element in templates:
+        stays, removed_to = [True] * len(self._blocks), 0
+        for element in map(self._box_of, templates):
             if element.end > removed_to:
                 stays[element.first : element.end], removed_to = [False] * (element.end - element.first), element.end
-        left = (at for at in self._unmarked if stays[at])
-        text = " ".join(self.blocks[at] for at in left if not self._only_links[at] or self._owners[at] in self._prose)
-        return text, stays.count(False)
-
-    def _add_text(self, text: str) -> None:
-        self._pieces.append(unescape(_NUMBER_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
-        if not (self._in_link or self._has_plain_text):
-            self._has_plain_text = any(map(str.isalnum, self._pieces[-1]))
-
-    def _start_tag(self, tag: str, attributes: str) -> None:
-        names, is_chrome = _read_attributes(attributes) if attributes and tag not in ("html", "body") else ("", False)
-        if tag == "a":
-            self._in_link = self._has_link = True
-        if tag in EMPTY_TAGS:
-            self._pieces.append("" if tag in INLINE_TAGS else " ")
-        elif tag not in INLINE_TAGS or is_chrome:
-            ended = () if tag in INLINE_TAGS else ("p", *IMPLIED_ENDS.get(tag, "").split())
-            while self._open[-1].tag in ended:
-                self._close()
-            self._end_block()
-            element = Element(tag, names, self._open[-1], len(self.blocks), is_chrome=is_chrome or tag in CHROME_TAGS)
-            self._elements.append(element)
-            self._open.append(element)
-            self._open_tags[tag] += 1
-            if tag == "svg" and attributes.endswith("/"):
-                self._close()
-
-    def _end_tag(self, tag: str) -> None:
-        if tag == "a":
-            self._in_link = False
-        if self._open_tags[tag]:
-            while self._close().tag != tag:
-                pass
-        elif tag not in INLINE_TAGS:
-            self._end_block()
-
-    def _close(self) -> Element:
-        self._end_block()
-        element = self._open.pop()
-        self._open_tags[element.tag] -= 1
-        element.end = len(self.blocks)
-        element.holds_title |= element.tag == "h1"
-        element.holds_article |= element.tag == "main" or (element.tag == "article" and element.holds_title)
-        element.digest = xxhash.xxh64_intdigest(element.tag.encode(), element.digest)
-        if parent := element.parent:
-            parent.holds_title |= element.holds_title
-            parent.holds_article |= element.holds_article
-            parent.digest = xxhash.xxh64_intdigest(element.digest.to_bytes(8), parent.digest)
-        return element
-
-    def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            owner, only_links = self._open[-1], self._has_link and not self._has_plain_text
-            owner.digest = xxhash.xxh64_intdigest(text.encode(), owner.digest)
-            owner.own_length += 0 if only_links else len(text)
-            self.blocks.append(text)
-            self._owners.append(owner)
-            self._only_links.append(only_links)
-        self._pieces = []
-        self._in_link = self._has_link = self._has_plain_text = False  # an unclosed link ends with its block
-
-    def _find_scope(self) -> Element:
-        """The element that the markup names as the article, or else the whole page."""
-        before = [0, *accumulate(map(len, self.blocks))]
+        left = [
+            stays[at] and self._is_unmarked(at) and (not block.is_menu or block.owner in self._prose)
+            for at, block in enumerate(self._blocks)
+        ]
+        article = self._scope if self._scope.tag == "article" else self._around_title(left)
+        blocks = compress(self._blocks[article.first : article.end], left[article.first : article.end])
+        return " ".join(block.text for block in blocks), stays.count(False)
+
+    def _box_of(self, template: Element) -> Element:
+        """A recurring heading, such as "Your replies", takes with it the box that it opens, whatever fills that."""
+        box = template.parent
+        return box if template.tag in HEADINGS and box.first == template.first and box not in self._prose else template
+
+    def _around_title(self, left: list[bool]) -> Element:
+        """The smallest element that holds the only title and a body of text, or else the scope."""
+        titles = {block.owner for block in compress(self._blocks, left) if block.owner.tag == "h1"}
+        if len(titles) != 1:
+            return self._scope
+        before = [0, *accumulate(len(block.text) * is_left for block, is_left in zip(self._blocks, left))]
+        counts, lengths = _like_siblings(compress(self._blocks, left))
+        bodies = {kind[0] for kind in counts if counts[kind] >= BODY_PARAGRAPHS and lengths[kind] >= BODY_LENGTH}
+        sections = Counter(_kind(element) for element in self._elements if element.names or element.tag == "section")
+
+        (title,) = titles
+        around, own_length = title.parent, before[title.end] - before[title.first]
+        while around is not self._scope:
+            holds_most = 2 * (before[around.end] - before[around.first]) > before[-1] + own_length
+            if (holds_most or around in bodies) and sections[_kind(around)] < 2:
+                break
+            around = around.parent
+        return around
+
+    def _spread_chrome(self) -> None:
         for element in self._elements[1:]:
             # Layouts put names like `sidebar-left`, and some put a form, around the whole page.
             if element.is_chrome and element.holds_title and element.tag not in ("header", "nav"):
-                element.is_chrome = 2 * (before[element.end] - before[element.first]) <= before[-1]
+                element.is_chrome = not self._holds_most(element)
             element.is_chrome = element.parent.is_chrome or (element.is_chrome and not element.holds_article)
+
+    def _holds_most(self, element: Element) -> bool:
+        return 2 * element.plain_length > self._elements[0].plain_length
+
+    def _find_scope(self) -> Element:
+        """The element that the markup names as the article, or else the whole page."""
         articles = [element for element in self._elements if element.tag == "article" and not element.is_chrome]
+        titled = [article for article in articles if article.holds_title]
         mains = [element for element in self._elements if element.tag == "main"]
-        for found in ([article for article in articles if article.holds_title], mains):
-            if len(found) == 1:
-                return found[0]
-        return self._elements[0]
+        return next((found[0] for found in (titled, mains) if len(found) == 1), self._elements[0])
 
-    def _find_unmarked(self) -> list[int]:
-        """The blocks in the scope that aren't chrome. An article's title may stand in a header of its own."""
-        owners, titled = self._owners, self._scope.tag == "article"
-        within = range(self._scope.first, self._scope.end)
-        return [at for at in within if not owners[at].is_chrome or (titled and owners[at].tag == "h1")]
+    def _is_unmarked(self, at: int) -> bool:
+        """Whether a block is in the scope and isn't chrome. An article's title may stand in a header of its own."""
+        owner = self._blocks[at].owner
+        is_title = owner.tag == "h1" and self._scope.parent is not None
+        return self._scope.first <= at < self._scope.end and (is_title or not owner.is_chrome)
 
     def _find_prose(self) -> set[Element]:
-        """The title and the like siblings with the most text, all around them, and the plain markup beside them."""
-        owners, lengths = dict.fromkeys(self._owners[at] for at in self._unmarked), Counter()
-        for owner in owners:
-            lengths[owner.parent, owner.tag, owner.names] += owner.own_length
-        if not lengths.total():
-            return set()
-        fullest = max(lengths, key=lengths.get)
-        prose = {own for own in owners if own.tag == "h1" or (own.parent, own.tag, own.names) == fullest}
+        """The title and the like siblings with the most text, the plain markup beside them, and all around them."""
+        blocks = [block for at, block in enumerate(self._blocks) if self._is_unmarked(at)]
+        _, lengths = _like_siblings(blocks)
+        fullest = max(lengths, key=lengths.get, default=(None,))
+        prose = {block.owner for block in blocks if block.owner.tag == "h1" or _kind(block.owner) == fullest}
         for element in self._elements:
-            if element.tag in PROSE_TAGS and (element.parent in prose or element.parent in (fullest[0], self._scope)):
+            is_plain = element.tag in PROSE_TAGS and (element.plain_length or element.tag not in LISTS)
+            if is_plain and (element.parent in prose or element.parent in (fullest[0], self._scope)):
                 prose.add(element)
         for element in list(prose):
             while (element := element.parent) and element not in prose:
@@ -195,9 +110,15 @@ class Page:
         return prose
 
 
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """An element's class, and whether its attributes mark it as chrome or hide it."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower()
-    return values.get("class", ""), is_hidden or not CHROME_WORDS.isdisjoint(_NAME_WORD.findall(names.lower()))
+def _kind(element: Element) -> tuple[Element | None, str, str]:
+    return element.parent, element.tag, element.names
+
+
+def _like_siblings(blocks: Iterable[Block]) -> tuple[Counter, Counter]:
+    """The number of blocks outside menus, and their characters, by their owner's parent, tag and class."""
+    counts, lengths = Counter(), Counter()
+    for block in blocks:
+        if not block.is_menu:
+            counts[_kind(block.owner)] += 1
+            lengths[_kind(block.owner)] += len(block.text)
+    return counts, lengths

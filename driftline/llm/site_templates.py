@@ -5,7 +5,7 @@ recur on many are deleted. Only hashes are shuffled for the count, and they are
 
 Recurrence alone would make two mistakes. Articles are copied and quoted within a site, so copies of a page count once,
 and running text must be on nearly all pages before it goes. And a host with few pages shows too little of its template,
-so chrome that the markup names as such is removed afterwards (`html_pages.Page.main_text`).
+so what a page's own markup shows to be outside its article is removed afterwards (`html_pages.Page.main_text`).
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm import urls
-from driftline.llm.html_pages import Element, Page
+from driftline.llm.html_pages import Page
+from driftline.llm.html_tree import Element
 from driftline.operators.skew import salted_join
 from driftline.sources.workspace import materialize, materialize_counting
 

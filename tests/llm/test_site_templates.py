@@ -70,12 +70,28 @@ def test_what_a_site_repeats_goes_but_copied_and_quoted_articles_stay(spark, bro
         ("<div><p>text<ul><li>one<li><a href=x>two</a></ul><table><tr><td>a<td>b</table>", "text one two a b"),
         ("<nav><a href=x>unclosed<main><p>kept", "kept"),
         ("<p>cut <a href=", "cut"),
+        ("<article><h1>Title</h1><p>body<ul><li><a href=x>more</a><li><a href=y>news</a></ul></article>", "Title body"),
+        ("<div><h1>Title</h1><p>the longer body</div><div><p>a comment</div>", "Title the longer body"),
+        ("<div><h1>A very long title</h1><p>lead</div><div><p>the body</div>", "A very long title lead the body"),
+        ("<section><h1>Title</h1><p>first part</section><section><p>end</section>", "Title first part end"),
     ],
 )
 def test_single_pages(html, text):
     assert Page(html).main_text()[0] == text
 
 
+def test_comments_go_even_if_they_are_unmarked_and_longer_than_the_article():
+    body, comments = ([prose((kind, n), size) for n in range(3)] for kind, size in (("body", 30), ("comment", 300)))
+    html = f"<div><h1>Title</h1><p>{'<p>'.join(body)}</div><div><p>{'<p>'.join(comments)}</div>"
+    assert Page(html).main_text()[0] == " ".join(["Title", *body])
+
+
+def test_a_box_goes_with_its_recurring_heading():
+    page = Page("<div><p>the article itself</div><div><h3>Your replies</h3><p>first!</div>")
+    heading = [element for element, _ in page.subtrees() if element.tag == "h3"]
+    assert page.main_text(heading) == ("the article itself", 2)
+
+
 @pytest.mark.parametrize("piece", ["<div>w ", "<p>w</p>", "</i></div>w ", "< w", "<span class=x>w "])
 def test_very_long_and_very_deep_pages_are_read_whole(piece):
     assert Page(piece * 50_000).main_text()[0].count("w") == 50_000
