@@ -30,10 +30,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder, and recount `n_chars`. All documents stay, and a null text stays null."""
+    """Replace every secret by a placeholder, and recount `n_chars` there. All other documents stay as they are."""
     spans = secret_scan.find_secrets("text", secret_scan.fit_randomness(bootstrap_samples(docs)))
-    redacted = docs.withColumn("text", secret_scan.redact("text", spans))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    scanned = docs.select(F.struct("*").alias("row"), secret_scan.redact("text", spans).alias("text"))
+    n_chars = F.expr("IF(text <=> row.text, row.n_chars, length(text))")
+    redacted = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return scanned.select(redacted.alias("row")).select("row.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
