@@ -14,7 +14,7 @@ from driftline.functions.symbols import symbol_list
 from driftline.operators import downloads, ledgers, order_rows, scenarios, signals, simulation
 from driftline.operators.calibration import calibrate
 from driftline.operators.history import with_returns
-from driftline.operators.paths import pack
+from driftline.operators.paths import pack, unpack
 from driftline.operators.portfolios import explode_symbols
 from driftline.operators.skew import salted_join, spread
 
@@ -97,28 +97,26 @@ def failures(checked: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def simulate_runs(plan: DataFrame) -> DataFrame:
-    """One row per running job, symbol, path and day, with its `price` and the job's `last_day`.
+    """All paths of every running job and symbol, with the job's `last_day`.
 
-    A job may ask for any number of days, so its paths are never packed whole.
+    A job may ask for any number of days, so a path is packed in one row per `block_no` of DAYS_PER_BLOCK days.
     """
-    return _price_rows(_path_grid(plan))
+    block_no = F.expr(f"int((day_no - 1) div {simulation.DAYS_PER_BLOCK})")
+    return pack(_price_rows(_path_grid(plan)).withColumn("block_no", block_no), [*PATH_KEY, "last_day", "block_no"])
 
 
 def simulate_cells(plan: DataFrame, days: Column) -> DataFrame:
-    """Like `simulate_runs`, up to day `days`, with the `factor` that leads from each `price` to the next."""
+    """One row per path of `simulate_runs` and day up to `days`, with the `factor` that leads on from its `price`."""
     factors = simulation.with_growth_factor(simulation.with_draws(_path_grid(plan), days, seed=F.col("job_id")))
     return simulation.with_prices(factors, RUN_KEY).select(*PATH_KEY, "day_no", "factor", "price")
 
 
-def in_blocks(prices: DataFrame) -> DataFrame:
-    """Pack the rows of `simulate_runs` into one per path and `block_no`, which holds DAYS_PER_BLOCK days at most."""
-    numbered = prices.withColumn("block_no", F.expr(f"int((day_no - 1) div {simulation.DAYS_PER_BLOCK})"))
-    return pack(numbered, [*PATH_KEY, "last_day", "block_no"])
-
-
-def summarize_runs(plan: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per running job and symbol: its parameters, its statistics and the cases of its `simulate_runs` prices."""
-    cases = scenarios.combine_points(scenarios.points_of_rows(prices, PATH_KEY), RUN_KEY, "path_no")
+def summarize_runs(plan: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per running job and symbol: its parameters, its statistics and the cases of its `paths`."""
+    is_whole = F.col("last_day") <= simulation.DAYS_PER_BLOCK
+    long_ones = scenarios.points_of_rows(unpack(paths.where(~is_whole), *PATH_KEY, "last_day"), PATH_KEY)
+    points = scenarios.with_path_points(paths.where(is_whole)).select(long_ones.columns).unionByName(long_ones)
+    cases = scenarios.combine_points(points, RUN_KEY, "path_no")
     return plan.where("runs").select(*RUN_KEY, "days", "iterations", *STATISTICS).join(cases, list(RUN_KEY))
 
 
@@ -148,7 +146,8 @@ def _path_grid(plan: DataFrame) -> DataFrame:
 
 def _price_rows(grid: DataFrame, *carry: str) -> DataFrame:
     shocks = simulation.with_shocks(grid, days=F.col("days"), seed=F.col("job_id"))
-    return simulation.price_rows(shocks.withColumnRenamed("days", "last_day"), RUN_KEY, ["last_day", *carry])
+    # As part of the key, `last_day` can be filtered on before anything is simulated.
+    return simulation.price_rows(shocks.withColumnRenamed("days", "last_day"), [*RUN_KEY, "last_day"], carry)
 
 
 def _number(name: str, pattern: str, data_type: str) -> Column:

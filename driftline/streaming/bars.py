@@ -1,6 +1,6 @@
 """Returns, calibration and weekly bars, kept current as daily bars arrive in any order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftline.operators.calibration import calibrate_quarters, merge_quarters
@@ -10,7 +10,7 @@ from driftline.operators.history import (
     BAR_VERSION,
     RETURN_COLUMNS,
     by_date,
-    latest_bars,
+    clean_bars,
     series_ends,
     with_returns,
 )
@@ -74,11 +74,25 @@ def follow_weekly_bars(bars: DataFrame, warehouse: Warehouse, every: str | None
 
 
 def weekly_bars(bars: DataFrame) -> DataFrame:
-    """Roll raw daily bars up into weeks that start on Monday. `days` keeps the latest version of each day's bar."""
+    """Roll raw daily bars up into weeks that start on Monday, with the latest version of each of their `days`.
+
+    One aggregate keeps the latest version for each day of the week, so tasks reduce repeated downloads before the
+    only shuffle.
+    """
+
+    def latest_on(weekday: int) -> Column:
+        return F.expr(f"max(IF(weekday = {weekday}, bar, NULL))")
+
     weeks = (
-        latest_bars(bars)
-        .groupBy("symbol", F.expr("date_sub(trade_date, weekday(trade_date)) AS week_start"))
-        .agg(F.sort_array(F.collect_list(F.struct("trade_date", *BAR_VERSION, *BAR_VALUES))).alias("days"))
+        clean_bars(bars)
+        .selectExpr(
+            "symbol",
+            "date_sub(trade_date, weekday(trade_date)) AS week_start",
+            "weekday(trade_date) AS weekday",
+            f"struct({', '.join((*BAR_VERSION, *BAR_VALUES))}, trade_date) AS bar",
+        )
+        .groupBy("symbol", "week_start")
+        .agg(F.array_compact(F.array(*map(latest_on, range(7)))).alias("days"))
     )
     return weeks.selectExpr(
         "symbol",
