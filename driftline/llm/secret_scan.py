@@ -47,6 +47,7 @@ MIN_LOG_RATIO_PER_STEP = 0.4
 CLASS_WEIGHT = 0.3  # the least share of a transition's probability that depends on its characters' classes alone
 PLACEHOLDER = "[SECRET]"
 
+_BLOCK_LENGTH = 1024
 _SPAN = "struct<start: int, order: int, kind: string, end: int>"
 
 
@@ -59,13 +60,16 @@ class RandomnessModel:
     def log_ratio(self, value: Column) -> Column:
         """The log-likelihood ratio of a string of ALPHABET characters: above 0 if it is likelier to be random."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<array<double>>")
-        places = F.transform(F.regexp_extract_all(value, F.lit("."), 0), lambda c: F.position(c, F.lit(ALPHABET)) - 1)
 
         def step(state: Column, place: Column) -> Column:
             ratio = F.coalesce(F.get(F.get(table, state["place"]), place), F.lit(0.0))
             return F.struct(place.alias("place"), (state["total"] + ratio).alias("total"))
 
-        return F.aggregate(places, F.expr("struct(-1 AS place, 0D AS total)"), step)["total"]
+        def walk(state: Column, block: Column) -> Column:
+            places = F.transform(F.split(block, ""), lambda character: F.position(character, F.lit(ALPHABET)) - 1)
+            return F.aggregate(places, state, step)
+
+        return F.aggregate(_in_blocks(value), F.expr("struct(-1 AS place, 0D AS total)"), walk)["total"]
 
     def is_random(self, value: Column) -> Column:
         """Whether the evidence is strong both in all and per character."""
@@ -113,21 +117,23 @@ def redact(text: Column | str, spans: Column, placeholder: str = PLACEHOLDER) ->
     """The text with each run of overlapping or touching `spans` replaced by one placeholder. Null stays null."""
     text = F.col(text) if isinstance(text, str) else text
 
-    def replace(spans: Column, reach: Column, characters: Column) -> Column:
+    def replace(spans: Column, reach: Column, blocks: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            # A substring is found by walking from the start, so it is cut from just the blocks that hold it.
+            first, last = ((place / _BLOCK_LENGTH).cast("int") for place in (start, end))
+            holding = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(holding, start % _BLOCK_LENGTH + 1, end - start)
 
         def up_to(span: Column, index: Column) -> Column:
             covered = F.coalesce(F.get(reach, index - 1), F.lit(0))
             starts_run = (index == 0) | (span["start"] > covered)
             return F.when(starts_run, F.concat(between(covered, span["start"]), F.lit(placeholder)))
 
-        return F.concat_ws("", F.transform(spans, up_to), between(F.element_at(reach, -1), F.size(characters)))
+        return F.concat_ws("", F.transform(spans, up_to), between(F.element_at(reach, -1), F.length(text)))
 
     def replace_any(spans: Column) -> Column:
-        # Taking a substring walks the text from its start, so many spans are cut from an array of characters instead.
-        parts = F.struct(_running(spans["end"], F.greatest).alias("reach"), F.split(text, "").alias("characters"))
-        replaced = _let(parts, lambda parts: replace(spans, parts["reach"], parts["characters"]))
+        parts = F.struct(_running(spans["end"], F.greatest).alias("reach"), _in_blocks(text).alias("blocks"))
+        replaced = _let(parts, lambda parts: replace(spans, parts["reach"], parts["blocks"]))
         return F.when(F.size(spans) > 0, replaced).otherwise(text)
 
     return _let(spans, replace_any)
@@ -158,6 +164,11 @@ def _spans(text: Column, pattern: Pattern, order: int, accept: Callable[[Column]
     return _let(F.transform(F.regexp_extract_all(text, regex, pattern.group), judged), locate)
 
 
+def _in_blocks(text: Column) -> Column:
+    """A text cut into blocks of code points, as a long one is too large to hold character by character."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}+"), 0)
+
+
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of an array of numbers from 0 up, in log2(n) passes that each double the reach."""
 
