@@ -47,7 +47,8 @@ class Criteria:
 
     One of its segments must reach `min_score` of its own BM25 score in some passage. A word of the item is shared if
     it is in a run of `run_words` that recurs nearby. Then `min_overlap` of the words must be shared in both the
-    question and the answer, or in one of them with at least `min_words` shared in all.
+    question and the answer, or in one of them with at least `min_words` shared in all. An item shorter than one run
+    would turn up by chance, and isn't looked for.
     """
 
     min_score: float = 0.7
@@ -79,7 +80,7 @@ def find_contamination(
     """One row per row of `docs` and item in its text: `doc_id`, `item_id`, `score` and both overlaps, from 0 to 1.
 
     `items` has `item_id`, `question` and `answer`. Null texts, questions and answers are empty; an empty part has a
-    null overlap and asks for none, and an item without words matches nothing. Repeated items count once, repeated
+    null overlap and asks for none, and an item of too few words matches nothing. Repeated items count once, repeated
     documents each. Other columns are ignored. A benchmark of over `index_bytes` is indexed and searched in parts.
     """
     found = (docs.select("doc_id", F.inline(matches)) for matches in _matchers(items, criteria, index_bytes))
@@ -121,7 +122,8 @@ class ItemMatcher:
 
         # An item's last segment is moved back to its full length, as a stub would match too easily.
         n_words = np.diff(self._offsets)
-        self._segment_items, starts = _steps(-(-n_words // SEGMENT_WORDS), SEGMENT_WORDS)
+        n_segments = -(-n_words // SEGMENT_WORDS) * (n_words >= criteria.run_words)
+        self._segment_items, starts = _steps(n_segments, SEGMENT_WORDS)
         lengths = np.minimum(n_words[self._segment_items], SEGMENT_WORDS)
         starts = self._offsets[self._segment_items] + np.minimum(starts, n_words[self._segment_items] - lengths)
         terms = self._terms[concatenated_ranges(starts, lengths)]

@@ -82,7 +82,7 @@ def test_disguised_and_partial_copies_count_but_shuffled_words_do_not(spark):
 @pytest.mark.parametrize("index_bytes", [400, 10**6])
 def test_odd_rows_with_the_benchmark_whole_or_in_parts(spark, index_bytes):
     odd_items = [(2, None, None), (3, "", "?!"), (None, "Ten plus five?", "15"), (4, "漢字の質問はこれです", "答えはそれです")]
-    benchmark = items(spark, *[(1, QUESTION, ANSWER)] * 2, *odd_items)
+    benchmark = items(spark, *[(1, QUESTION, ANSWER)] * 2, *odd_items, (5, "Five?", "is"))
     clean = [(1, None), (2, ""), (3, prose(3)), (3, prose(3)), (4, "ten plus five is 16")]
     leaking = [(None, "So: ten plus five? 15."), (6, "前漢字の質問はこれです。答えはそれです後"), *[(5, f"{QUESTION} {ANSWER}")] * 2]
     docs = documents(spark, clean + leaking)
