@@ -41,7 +41,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must be 0 to 7: beyond that the Hamming balls are no longer small")
     radius = max_distance // len(SEGMENTS)
-    rows = _table_rows(fingerprints, radius)
+    rows = _table_rows(spread(fingerprints, "fingerprint"), radius)
 
     crowded, n_crowded = materialize_counting(_buckets_over(_table_rows(fingerprints, 0), bucket_rows))
     if n_crowded:
