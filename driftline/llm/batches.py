@@ -50,18 +50,23 @@ def _offsets_of_filled(lists: pa.ListArray) -> np.ndarray:
     return offsets - np.searchsorted(np.flatnonzero(byte_lengths(lists.flatten()) == 0), offsets)
 
 
+def readable(text: Column | str) -> Column:
+    """A text as Python can take it: null is empty, and bytes that aren't UTF-8 become the replacement character."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
 def text_function(
     convert: Callable[[pa.Array], pa.Array], return_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands whole texts to `convert`, about `slice_bytes` at a time. Null counts as empty."""
+    """A column function that hands whole texts to `convert`, about `slice_bytes` at a time; see `readable`."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            texts = texts.fill_null("")
             for start, end in even_ranges(byte_lengths(texts), slice_bytes):
                 yield convert(texts[start:end])
 
-    return F.arrow_udf(apply, return_type)
+    function = F.arrow_udf(apply, return_type)
+    return lambda text: function(readable(text))
 
 
 def even_ranges(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftline.llm import urls
+from driftline.llm.batches import readable
 from driftline.llm.html_pages import Page
 from driftline.llm.html_tree import Element
 from driftline.operators.skew import salted_join
@@ -55,7 +56,7 @@ def extract_main_text(
     pages = pages.select(
         F.col("page_id").cast("bigint"),
         "url",
-        F.coalesce("html", F.lit("")).alias("html"),
+        readable("html").alias("html"),
         site.alias("site"),
         F.xxhash64("page_id", "url").alias("page"),
     )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftline.functions.ragged import list_offsets, list_values
-from driftline.llm.batches import SLICE_BYTES, as_lists, byte_lengths, even_ranges, pack_ids
+from driftline.llm.batches import SLICE_BYTES, as_lists, byte_lengths, even_ranges, pack_ids, readable
 from driftline.llm.tokenizing import TextEncoder, WordEncoder
 from driftline.operators.sizes import estimated_bytes
 from driftline.operators.skew import task_count
@@ -63,7 +63,7 @@ def write_token_files(
             yield _write_shard(chain([first], batches), make_encoder(definition), folder, end_id, dtype)
 
     n_shards = n_shards or max(spark.sparkContext.defaultParallelism, _shards_by_size(docs))
-    texts = docs.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     # The start of the text lets many rows with one id span shards, and keeps the sampled bounds small.
     ranges = texts.repartitionByRange(n_shards, "doc_id", F.left("text", F.lit(32)))
     shards = ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write, _SHARD)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftline.llm.batches import readable
 from driftline.operators.skew import spread
 from driftline.sources.workspace import materialize
 
@@ -29,6 +30,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     drawn = marks.select("doc_id", "label", F.xxhash64("doc_id").alias("draw")).orderBy("draw").limit(max_rows)
-    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text").join(F.broadcast(drawn), "doc_id")
+    texts = docs.select("doc_id", readable("text").alias("text")).join(F.broadcast(drawn), "doc_id")
     one_per_id = texts.groupBy("draw", "label").agg(F.min("text").alias("text"))
     return materialize(spread(one_per_id.groupBy("text", "label").agg(F.min("draw").alias("draw")), "draw"))

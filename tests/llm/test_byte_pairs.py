@@ -74,3 +74,8 @@ def test_unknown_ids_decode_to_null(spark, ranks):
     lists = [[ranks[b"a"], ranks[b"\xc3"]], None, [], [-1], [0, 10**9], [None]]
     decoded = frame(spark, enumerate(lists), "n int, ids array<int>").select("n", decode("ids", ranks))
     assert [data for _, data in rows_of(decoded)] == [b"a\xc3", b"", b"", None, None, None]
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark, ranks):
+    damaged = spark.sql("SELECT string(X'61FF62') AS text")  # corrupted on purpose for the test
+    assert rows_of(damaged.select(decode(encode("text", ranks), ranks))) == [("a\ufffdb".encode(),)]
