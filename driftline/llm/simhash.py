@@ -49,15 +49,7 @@ def near_duplicate_groups(
     form a group like any other. Other columns are ignored.
     """
     prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    return group_fingerprints(prints, max_distance)
-
-
-def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Like `near_duplicate_groups`, for a stored table of `doc_id` and `fingerprint`."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
-    rooted = materialize(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"))
-
+    rooted = _connect(prints, max_distance)
     linked = rooted.where("root IS NOT NULL")
     least = materialize(linked.groupBy("root").agg(F.min("least_id").alias("component_id")))
     alone = rooted.where("root IS NULL").selectExpr("fingerprint", "least_id AS component_id")
@@ -73,10 +65,19 @@ def drop_near_duplicates(
     A null id ranks last. Rows with the same id are told apart by their texts, and repeated rows stay once.
     """
     identity = F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash)")
-    groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), shingle_words, max_distance)
-    keepers = groups.where("doc_id = component_id").select("doc_id").distinct()
-    rows = docs.select(identity.alias("doc_id"), F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-    return rows.join(keepers, "doc_id", "left_semi").select("row.*")
+    prints = docs.select(identity.alias("doc_id"), fingerprint("text", shingle_words).alias("fingerprint"))
+    groups = _connect(prints, max_distance).groupBy(F.coalesce("root", "fingerprint"))
+    keepers = groups.agg(F.min("least_id").alias("doc_id")).select("doc_id")
+    # With exactly the keepers' type, the join reuses the shuffle that drops repeated rows.
+    rows = docs.select(identity.cast(keepers.schema[0].dataType).alias("doc_id"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["doc_id"]).join(keepers, "doc_id", "left_semi").select("row.*")
+
+
+def _connect(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct `fingerprint` with its `least_id`, and the `root` of its group if it links to any other."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    roots = connected_components(spanning_links(distinct.select("fingerprint"), max_distance))
+    return materialize(distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

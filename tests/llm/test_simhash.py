@@ -11,7 +11,7 @@ from driftline.llm.components import connected_components
 from driftline.llm.hamming import spanning_links
 from driftline.llm.queries import simhash_groups
 from driftline.llm.simhash import drop_near_duplicates
-from tests.llm.support import documents, prose, read_rows, write_tables
+from tests.llm.support import documents, plan_of, prose, read_rows, write_tables
 from tests.support import frame, rows_of
 
 ODD_TEXTS = [None, "", " \t\n", "one", "One\x0btwo", "one two", "É a\xa0b\x1cc d", "a b c " * 50, prose(1, 70_000)]
@@ -78,4 +78,6 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = [(None, prose("unnamed")), (1, prose(1)), (1, prose("same id")), (2, None), (5, prose(5, 3_000))]
     dropped = [(None, prose(1)), (1, prose(1)), (3, ""), (6, prose(5, 3_000).upper() + " more")]
     copies = [(n, prose(1)) for n in range(100, 700)]
-    assert rows_of(drop_near_duplicates(documents(spark, dropped + copies + kept))) == rows_of(documents(spark, kept))
+    distinct = drop_near_duplicates(documents(spark, dropped + copies + kept))
+    assert rows_of(distinct) == rows_of(documents(spark, kept))
+    assert "hashpartitioning(cast" not in plan_of(distinct), "the texts should be shuffled only once"
