@@ -43,12 +43,14 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int
     radius = max_distance // len(SEGMENTS)
     rows = _table_rows(spread(fingerprints, "fingerprint"), radius)
 
-    crowded, n_crowded = materialize_counting(_buckets_over(_table_rows(fingerprints, 0), bucket_rows))
+    filed = _table_rows(fingerprints, 0)
+    crowded, n_crowded = materialize_counting(_buckets_over(filed, bucket_rows))
     if n_crowded:
-        # A crowd also probes the buckets around its own.
+        # A crowd also probes the buckets around its own. Where nothing is filed, those probes can find nothing.
         centres = crowded.selectExpr("mask AS own_mask", "key AS fingerprint")
         near = materialize(_table_rows(centres, radius).where("mask = own_mask").select(_BUCKET).distinct())
-        rows, crowd = _set_apart(rows, near)
+        occupied = materialize(_buckets_over(filed, 0).join(near, _BUCKET))
+        rows, crowd = _set_apart(rows, near)[0], _set_apart(rows, occupied)[1]
         rows = reduce(DataFrame.unionByName, _split_until_small(crowd, max_distance, bucket_rows), rows)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
