@@ -74,7 +74,7 @@ def fetch_files(requests: DataFrame) -> DataFrame:
 
     Each path may be on a different file system, and one without a scheme is on Spark's default file system.
     Nothing is listed, and an empty file is told from a missing one. Tasks open the files themselves where PyArrow
-    can; other file systems are read through Spark. The text is null if Spark doesn't know the scheme either.
+    can; where it lacks the scheme or the credentials, Spark reads them. The text is null if Spark lacks the scheme too.
     """
     spark = requests.sparkSession
     root, working_folder = (qualified(spark, folder).rstrip("/") for folder in ("/", "."))
@@ -109,7 +109,10 @@ class RestoredArchive:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Like `fetch_files`, for paths as the archive recorded them."""
-        return _found(_open_in_tasks(requests.select("*", self._location())))
+        opened = _open_in_tasks(requests.select("*", self._location()))
+        # A failure to read must make Spark retry the task, and not pass for a missing file.
+        content = F.expr("IF(reached, content, raise_error('could not read ' || location))")
+        return _found(opened.withColumn("content", content))
 
     def _location(self) -> Column:
         name = F.substring_index("file_path", "/", -1)
@@ -182,19 +185,17 @@ class _Storage:
         self._connections: dict[str, tuple[fs.FileSystem, str] | None] = {}
 
     def read(self, location: str) -> tuple[bytes | None, bool]:
-        """The file's content or None, and whether PyArrow can reach it. Other errors make Spark retry the task."""
+        """The file's content or None, and whether PyArrow could find that out."""
         try:
             file_system, path = self._locate(location)
             if not file_system.get_file_info(path).is_file:
                 return None, True
-        except _Unreachable:
-            return None, False
-        except (pa.ArrowInvalid, OSError) as error:
-            if isinstance(error, OSError) and error.errno != errno.ENAMETOOLONG:
-                raise
+            with file_system.open_input_file(path) as file:
+                return file.read(), True
+        except pa.ArrowInvalid:
             return None, True  # no file can have such a name, and one job's typo mustn't stop the others
-        with file_system.open_input_file(path) as file:
-            return file.read(), True
+        except OSError as error:
+            return None, error.errno == errno.ENAMETOOLONG
 
     def entries(self, location: str, recursive: bool) -> list[str]:
         """A file itself, a folder's entries, or with `recursive` all files below the folder."""
@@ -221,10 +222,6 @@ class _Storage:
             with suppress(pa.ArrowException, OSError, ValueError, ImportError):
                 self._connections[top] = arrow_file_system(f"{top}/")
         if self._connections[top] is None:
-            raise _Unreachable(f"PyArrow can't open {top}")
+            raise OSError(f"PyArrow can't connect to {top}")
         file_system, base = self._connections[top]
         return file_system, base.rstrip("/") + path
-
-
-class _Unreachable(OSError):
-    """PyArrow lacks a file system, or what it needs to connect to it."""

@@ -5,10 +5,11 @@ from collections import defaultdict
 
 import pytest
 
+from driftline.operators import ledgers
 from driftline.plans.backtests import queries
 from driftline.plans.risk.queries import pooled_loss_attribution
 from driftline.plans.streams.queries import stream_paper_trading
-from tests.support import add_file, bars, close_to, day, path_rows, rows_of, trade_one_by_one
+from tests.support import add_file, bars, close_to, day, frame, path_rows, rows_of, trade_one_by_one
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +98,16 @@ def test_reinvestment_in_a_market_of_one_symbol(spark, tmp_path):
     ]
 
 
+def test_loss_risk_and_the_best_portfolios_from_known_trials(spark):
+    profits = {1: [-30.0, -10.0, *[2.0] * 38], 2: [5.0] * 40, 3: [-1e-9, 0.0] * 20}
+    trials = frame(spark, [(n, p) for n, own in profits.items() for p in own], "portfolio_id bigint, profit_pct double")
+    risks = ledgers.loss_risk(trials)
+    assert rows_of(risks, "portfolio_id", "mean_pct", "n_losses", "worst_pct", "p05_pct", "tail_pct") == close_to(
+        [(1, 0.9, 2, -30, -10, -20), (2, 5, 0, 5, 5, 5), (3, -5e-10, 0, -1e-9, -1e-9, -1e-9)]
+    )
+    assert rows_of(ledgers.top_by_mean(risks, 2), "rank_no", "portfolio_id") == [(1, 2), (2, 1)]
+
+
 def test_pooled_losses_of_certain_gains(spark, worked):
     add_file(worked, "companies", [(1, "A", "A Ltd", "Energy", None)])
     assert rows_of(pooled_loss_attribution(spark, worked)) == close_to(
