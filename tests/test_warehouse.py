@@ -88,7 +88,7 @@ def test_a_small_batch_reads_and_folds_only_its_own_partition(spark, tmp_path):
     assert (len(folders(own)), len({folder.name for folder in folders(own)})) == (2, 1)
     assert (len(first), len(first & folders(reopened.read()))) == (8, 7)
     assert rows_of(reopened.read(only=own.select("symbol")), "batch") == [(0,), (last,)]
-    assert rows_of(reopened.read().groupBy("batch").count()) == [(0, 23), (last, 1)]
+    assert rows_of(reopened.read().groupBy("batch").count()) == [(0, 2 * len(ascii_uppercase) - 1), (last, 1)]
 
 
 def test_tidying_removes_only_superseded_writes_of_the_same_object(spark, rows, tmp_path, monkeypatch):
