@@ -1,13 +1,14 @@
 """Token ids from a file of the `tokenizers` library, for the texts that a task holds."""
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from driftline.llm.batches import as_lists, split_at_white_space
+from driftline.llm.batches import Words, as_lists, split_at_white_space
 
 REMEMBERED_WORDS = 2_000_000  # about 80 MB
 
@@ -46,6 +47,8 @@ class WordEncoder(TextEncoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self._forget()
+        self._separator_ids = self._ids(_SEPARATOR)
+        self._ignores_case = self._ids(ascii_uppercase) == self._ids(ascii_lowercase)
         if self.encode(pa.array([_PROBE])).to_pylist() != [self._ids(_PROBE)]:
             raise ValueError("this tokenizer doesn't encode words independently of each other")
 
@@ -53,6 +56,10 @@ class WordEncoder(TextEncoder):
         """The ids of each text."""
         spaced = split_at_white_space(texts.cast(pa.string()))
         words = split_at_white_space(pc.replace_substring_regex(spaced.vocabulary, "([A-Za-z])([.,;:!?])", r"\1 \2"))
+        if self._ignores_case:
+            typed = words.vocabulary
+            folded = pc.if_else(pc.utf8_is_alpha(typed), pc.ascii_lower(typed), typed).dictionary_encode()
+            words = Words(words.offsets, folded.indices.to_numpy()[words.codes], folded.dictionary)
         return spaced.substitute(words.substitute(self._recall(words.vocabulary)))
 
     def _forget(self) -> None:
@@ -77,6 +84,6 @@ class WordEncoder(TextEncoder):
         """One call costs as much as a short word, so many are sent as one text with a rare word between them."""
         ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words.to_pylist(), ""])), np.int32)
         ends = np.flatnonzero(ids == ids[-1:])
-        if len(ends) != len(words) or ids[-1:].tolist() != self._ids(_SEPARATOR):
+        if len(ends) != len(words) or ids[-1:].tolist() != self._separator_ids:
             return super().encode(words)
         return as_lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
