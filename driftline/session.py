@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Packed paths are small, so a task can hold many more of them than the default 128 before it sorts.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # A micro-batch or a wave of jobs compiles more classes than the default 100, and the next one needs them again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
