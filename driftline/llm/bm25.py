@@ -21,7 +21,7 @@ from driftline.llm.batches import concatenated_ranges, even_ranges, to_offsets
 
 K1 = 1.2
 B = 0.75
-BLOCK_ENTRIES = 8
+BLOCK_ENTRIES = 16
 NO_TERM = -1
 
 _DENSE_TERMS = 256  # the commonest terms are in most blocks, so a matrix product sums their maxima

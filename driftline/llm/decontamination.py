@@ -1,9 +1,9 @@
 """Finding the test items of a benchmark in training texts.
 
-The items are cut into short segments, which are the entries of a BM25 index. Every text is covered by overlapping
-passages, so that any copied segment lies wholly within one, and every passage is a query. All segments above a
-score threshold are retrieved. As BM25 ignores word order, their items are then verified: the words of the question
-and of the answer must recur near the passage in unbroken runs.
+The items are cut into short segments, which are the entries of a BM25 index. They overlap, so that any long excerpt
+holds a whole one. Every text is covered by overlapping passages, so that any copied segment lies wholly within one,
+and every passage is a query. All segments above a score threshold are retrieved. As BM25 ignores word order, their
+items are then verified: the words of the question and of the answer must recur near the passage in unbroken runs.
 
 Words are runs of letters and digits, compared without case; punctuation and line breaks don't hide a copy. The
 index travels to the texts, which are never shuffled.
@@ -34,7 +34,7 @@ from driftline.sources.workspace import materialize
 
 SEGMENT_WORDS = 16
 PASSAGE_WORDS = 48
-INDEX_BYTES = 8 * 2**20  # of item text; its index takes about ten times as much
+INDEX_BYTES = 8 * 2**20  # of item text; its index takes about twenty times as much
 
 _STRIDE = PASSAGE_WORDS - SEGMENT_WORDS + 1
 _MATCH_FIELDS = {"item_id": "int64", "score": "double", "question_overlap": "double", "answer_overlap": "double"}
@@ -47,14 +47,20 @@ class Criteria:
 
     One of its segments must reach `min_score` of its own BM25 score in some passage. A word of the item is shared if
     it is in a run of `run_words` that recurs nearby. Then `min_overlap` of the words must be shared in both the
-    question and the answer, or in one of them with at least `min_words` shared in all. An item shorter than one run
-    would turn up by chance, and isn't looked for.
+    question and the answer, or in one of them with at least `min_words` shared in all. An unbroken excerpt of
+    `excerpt_words` always counts, however long its item is. An item shorter than one run would turn up by chance, and
+    isn't looked for.
     """
 
     min_score: float = 0.7
     run_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 13
+    excerpt_words: int = 20
+
+    def __post_init__(self) -> None:
+        if self.excerpt_words < SEGMENT_WORDS:
+            raise ValueError(f"excerpt_words must be at least {SEGMENT_WORDS}, the length of an indexed segment")
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -122,8 +128,9 @@ class ItemMatcher:
 
         # An item's last segment is moved back to its full length, as a stub would match too easily.
         n_words = np.diff(self._offsets)
-        n_segments = -(-n_words // SEGMENT_WORDS) * (n_words >= criteria.run_words)
-        self._segment_items, starts = _steps(n_segments, SEGMENT_WORDS)
+        stride = min(criteria.excerpt_words - SEGMENT_WORDS + 1, SEGMENT_WORDS)
+        n_segments = _windows_to_cover(n_words, SEGMENT_WORDS, stride) * (n_words >= criteria.run_words)
+        self._segment_items, starts = _steps(n_segments, stride)
         lengths = np.minimum(n_words[self._segment_items], SEGMENT_WORDS)
         starts = self._offsets[self._segment_items] + np.minimum(starts, n_words[self._segment_items] - lengths)
         terms = self._terms[concatenated_ranges(starts, lengths)]
@@ -133,7 +140,7 @@ class ItemMatcher:
         """The verified items of each text, each with its best overlap."""
         offsets, terms = self._as_terms(texts)
         n_words = np.diff(offsets)
-        passage_texts, starts = _steps(-(-np.maximum(n_words - PASSAGE_WORDS, 0) // _STRIDE) + 1, _STRIDE)
+        passage_texts, starts = _steps(_windows_to_cover(n_words, PASSAGE_WORDS, _STRIDE), _STRIDE)
         padded = np.append(terms, np.full(PASSAGE_WORDS, NO_TERM, terms.dtype))
         passages = sliding_window_view(padded, PASSAGE_WORDS)[offsets[passage_texts] + starts]
         passages[np.arange(PASSAGE_WORDS) >= (n_words[passage_texts] - starts)[:, None]] = NO_TERM
@@ -168,7 +175,8 @@ class ItemMatcher:
         parts = self._terms[first:answer].tolist(), self._terms[answer:end].tolist()
         shared = [_count_shared(part, nearby, self._criteria.run_words) for part in parts]
         leaks = [count >= self._criteria.min_overlap * len(part) for count, part in zip(shared, parts) if part]
-        if all(leaks) or (any(leaks) and sum(shared) >= self._criteria.min_words):
+        overlaps = all(leaks) or (any(leaks) and sum(shared) >= self._criteria.min_words)
+        if overlaps or _share_a_run(parts[0] + parts[1], nearby, self._criteria.excerpt_words):
             return sum(shared), [count / len(part) if part else None for count, part in zip(shared, parts)]
         return None
 
@@ -180,13 +188,24 @@ def _plain_words(texts: pa.Array) -> pa.ListArray:
     return without_empty_strings(pc.ascii_split_whitespace(spaced))
 
 
+def _windows_to_cover(n_words: np.ndarray, width: int, stride: int) -> np.ndarray:
+    return -(-np.maximum(n_words - width, 0) // stride) + 1
+
+
 def _steps(counts: np.ndarray, stride: int) -> tuple[np.ndarray, np.ndarray]:
     """For each of `counts`, its position that many times, and beside it 0, stride, 2 * stride, ..."""
     return owners(to_offsets(counts)), stride * concatenated_ranges(np.zeros_like(counts), counts)
 
 
+def _runs(words: list[int], run_words: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[skipped:] for skipped in range(run_words)))
+
+
+def _share_a_run(item: list[int], text: list[int], run_words: int) -> bool:
+    return not set(_runs(item, run_words)).isdisjoint(_runs(text, run_words))
+
+
 def _count_shared(part: list[int], text: list[int], run_words: int) -> int:
     run_words = min(run_words, len(part))
-    in_text = set(zip(*(text[skipped:] for skipped in range(run_words))))
-    runs = zip(*(part[skipped:] for skipped in range(run_words)))
+    in_text, runs = set(_runs(text, run_words)), _runs(part, run_words)
     return len({word for start, run in enumerate(runs) if run in in_text for word in range(start, start + run_words)})

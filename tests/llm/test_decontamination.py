@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from driftline.llm import bm25
-from driftline.llm.decontamination import PASSAGE_WORDS, drop_contaminated, find_contamination, split_items
+from driftline.llm.decontamination import PASSAGE_WORDS, Criteria, drop_contaminated, find_contamination, split_items
 from driftline.llm.queries import benchmark_leaks
 from tests.llm.support import documents, plan_of, prose, read_rows, with_clashing_columns
 from tests.support import frame, rows_of
@@ -79,6 +79,26 @@ def test_disguised_and_partial_copies_count_but_shuffled_words_do_not(spark):
     assert (found[1].score, found[3].question_overlap, found[3].answer_overlap) == (pytest.approx(1), 1, 0)
 
 
+@pytest.mark.parametrize("excerpt_words", [16, Criteria().excerpt_words, 50])
+def test_every_excerpt_of_a_long_item_counts_but_a_word_less_does_not(spark, excerpt_words):
+    question, answer = prose("long question", 120), prose("long answer", 100)
+    words = f"{question} {answer}".split()
+    starts = range(len(words) - excerpt_words + 1)
+
+    def quoting(start, length):
+        return f"{prose(start, start % 70)} quote {' '.join(words[start : start + length])} unquote {prose(-start)}"
+
+    texts = [(n, quoting(n, excerpt_words)) for n in starts] + [(-1, quoting(n, excerpt_words - 1)) for n in starts]
+    criteria = Criteria(excerpt_words=excerpt_words)
+    found = find_contamination(documents(spark, texts), items(spark, (1, question, answer)), criteria)
+    assert rows_of(found, "doc_id") == [(n,) for n in starts]
+
+
+def test_excerpts_too_short_to_be_retrieved_are_refused():
+    with pytest.raises(ValueError, match="excerpt_words"):
+        Criteria(excerpt_words=15)
+
+
 @pytest.mark.parametrize("index_bytes", [400, 10**6])
 def test_odd_rows_with_the_benchmark_whole_or_in_parts(spark, index_bytes):
     odd_items = [(2, None, None), (3, "", "?!"), (None, "Ten plus five?", "15"), (4, "漢字の質問はこれです", "答えはそれです")]
