@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -122,30 +123,49 @@ def _write_shard(
 
 
 def _read_shard(folder: str, shard: dict, packed: bool) -> Iterator[pa.RecordBatch]:
+    """Only the stretch that a batch needs is fetched from each file, so a shard may be of any size."""
     file_system, root = arrow_file_system(folder)
-    tokens, offsets, doc_ids = (
-        _map_array(file_system, f"{root}/{shard['name']}.{part}", dtype)
-        for part, dtype in (("tokens", shard["dtype"]), ("offsets", "<u8"), ("doc_ids", "<i8"))
-    )
-    if (len(tokens), len(offsets) - 1, len(doc_ids)) != (shard["n_tokens"], shard["n_documents"], shard["n_documents"]):
-        raise OSError(f"the files of {shard['name']} don't have the sizes that the manifest lists")
-    offsets = offsets.astype(np.int64)
-    for start, end in even_ranges(np.diff(offsets), _IDS_PER_BATCH):
-        bounds = offsets[start : end + 1]
-        ids = as_lists(bounds - bounds[0], tokens[bounds[0] : bounds[-1]].astype(np.int32))
-        yield pa.record_batch(
-            {
-                "doc_id": pa.array(doc_ids[start:end], mask=np.arange(start, end) < shard["n_unnamed"]),
-                "start": shard["base"] + bounds[:-1],
-                "n_tokens": np.diff(bounds),
-                "token_ids": pack_ids(ids) if packed else ids,
-            }
+    n_documents = shard["n_documents"]
+    with ExitStack() as stack:
+        tokens, offsets, doc_ids = (
+            _StoredArray(stack.enter_context(_open(file_system, f"{root}/{shard['name']}.{part}")), np.dtype(dtype))
+            for part, dtype in (("tokens", shard["dtype"]), ("offsets", "<u8"), ("doc_ids", "<i8"))
         )
-
-
-def _map_array(file_system: FileSystem, path: str, dtype: str) -> np.ndarray:
-    """A file as an array: mapped if its storage is mounted, and otherwise fetched."""
-    if isinstance(file_system, LocalFileSystem):
-        return np.memmap(path, dtype, "r")
-    with file_system.open_input_stream(path) as stream:
-        return np.frombuffer(stream.read(), dtype)
+        if not (tokens.holds(shard["n_tokens"]) and offsets.holds(n_documents + 1) and doc_ids.holds(n_documents)):
+            raise OSError(f"the files of {shard['name']} don't have the sizes that the manifest lists")
+        for start, bounds in _batch_bounds(offsets, n_documents):
+            end = start + len(bounds) - 1
+            ids = as_lists(bounds - bounds[0], tokens.read(bounds[0], bounds[-1]).astype(np.int32))
+            yield pa.record_batch(
+                {
+                    "doc_id": pa.array(doc_ids.read(start, end), mask=np.arange(start, end) < shard["n_unnamed"]),
+                    "start": shard["base"] + bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                    "token_ids": pack_ids(ids) if packed else ids,
+                }
+            )
+
+
+def _open(file_system: FileSystem, path: str) -> pa.NativeFile:
+    """A file for reading at any place: memory-mapped if its storage is mounted."""
+    return pa.memory_map(path) if isinstance(file_system, LocalFileSystem) else file_system.open_input_file(path)
+
+
+class _StoredArray(NamedTuple):
+    file: pa.NativeFile
+    dtype: np.dtype
+
+    def holds(self, n_values: int) -> bool:
+        return self.file.size() == n_values * self.dtype.itemsize
+
+    def read(self, start: int, end: int) -> np.ndarray:
+        self.file.seek(start * self.dtype.itemsize)
+        return np.frombuffer(self.file.read_buffer((end - start) * self.dtype.itemsize), self.dtype)
+
+
+def _batch_bounds(offsets: _StoredArray, n_documents: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each batch of a shard: the number of its first document, and its documents' offsets followed by its end."""
+    for first in range(0, n_documents, _IDS_PER_BATCH):
+        bounds = offsets.read(first, min(first + _IDS_PER_BATCH, n_documents) + 1).astype(np.int64)
+        for start, end in even_ranges(np.diff(bounds), _IDS_PER_BATCH):
+            yield first + start, bounds[start : end + 1]

@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from tokenizers import Tokenizer
 
-from driftline.llm import tokenizing
+from driftline.llm import token_files, tokenizing
 from driftline.llm.queries import WORD_TOKENIZER_FILE, token_file_digests, tokenizer_file
 from driftline.llm.token_files import read_token_files, write_token_files
 from tests.llm.support import documents, prose, read_rows
@@ -71,6 +72,25 @@ def test_leftovers_are_ignored_damage_is_noticed_and_nothing_is_overwritten(spar
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_shard_that_cannot_be_mapped_is_fetched_batch_by_batch(spark, tmp_path, monkeypatch):
+    texts = [prose(n, n % 150) for n in range(1_200)]
+    docs = documents(spark, enumerate(texts))
+    write_token_files(docs, tokenizer_file(WORD_TOKENIZER_FILE), str(tmp_path), 2, n_shards=1)
+    (shard,) = pq.read_table(tmp_path / "manifest").to_pylist()
+    unmounted = SubTreeFileSystem(str(tmp_path.parent), LocalFileSystem()), tmp_path.name
+    monkeypatch.setattr(token_files, "arrow_file_system", lambda _: unmounted)
+    monkeypatch.setattr(token_files, "_IDS_PER_BATCH", 500)
+
+    stored, held, before = [], [], pa.total_allocated_bytes()
+    for batch in token_files._read_shard(str(tmp_path), shard, packed=False):
+        stored += [(row["doc_id"], row["start"], row["token_ids"]) for row in batch.to_pylist()]
+        held.append(pa.total_allocated_bytes() - before)
+
+    ids = [[*own, 2] for own in library_ids(WORD_TOKENIZER_FILE, texts)]
+    assert stored == list(zip(range(len(ids)), accumulate(map(len, ids), initial=0), ids))
+    assert max(held) < (tmp_path / f"{shard['name']}.tokens").stat().st_size / 10
+
+
 @given(st.lists(st.lists(st.sampled_from(TRICKY_PARTS)).map("".join) | st.text(), max_size=5))
 @settings(deadline=None, database=None, max_examples=300)
 def test_encoding_word_by_word_changes_no_id(encoders, texts):
