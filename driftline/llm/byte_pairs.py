@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,12 +34,24 @@ from driftline.llm.batches import (
 # The split pattern that the public GPT-2 style rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits added to Unicode after version 16, which tiktoken still splits like punctuation.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 
 _NO_RANK = np.iinfo(np.int32).max
 _PADDING = _NO_RANK - 1
 _FREE_SLOT = -1
 
+_NEWER = regex.sub(r"(\w+)\s*", lambda digits: chr(int(digits[1], 16)), f"[{NEWER_CODE_POINTS.strip()}]")
+_SPLIT_WITHOUT_NEWER = regex.sub(r"\\p\{[LN]\}", lambda known: f"[{known[0]}--{_NEWER}]", f"(?V1){SPLIT_PATTERN}")
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The tokens of a `.tiktoken` file on this machine: per line, a token in base64 and its rank."""
@@ -128,8 +141,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words = _cut_before_spaces(texts)
-        split = regex.compile(SPLIT_PATTERN).findall
-        matches = pa.array([split(word) for word in words.vocabulary.to_pylist()], pa.list_(pa.string()))
+        matches = _split_into_pieces(words.vocabulary)
         coded = matches.flatten().cast(pa.binary()).dictionary_encode()
         pieces = Words(list_offsets(matches), coded.indices.to_numpy(), coded.dictionary)
         return words.substitute(pieces.substitute(self._encode_pieces(pieces.vocabulary)))
@@ -214,6 +226,13 @@ def _cut_before_spaces(texts: pa.Array) -> Words:
     return Words(np.searchsorted(cuts, offsets), coded.indices.to_numpy(), coded.dictionary)
 
 
+def _split_into_pieces(words: pa.Array) -> pa.ListArray:
+    """The two patterns agree on words without NEWER_CODE_POINTS, and the plain one is faster."""
+    any_newer = pc.any(pc.match_substring_regex(words, _NEWER)).as_py()
+    split = regex.compile(_SPLIT_WITHOUT_NEWER if any_newer else SPLIT_PATTERN).findall
+    return pa.array([split(word) for word in words.to_pylist()], pa.list_(pa.string()))
+
+
 def _concatenate_tokens(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
     """The last of `tokens` is null, and stands in for every id outside the vocabulary."""
     ids, bounds = lists.flatten().fill_null(-1).to_numpy(), list_offsets(lists)

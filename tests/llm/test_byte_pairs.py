@@ -3,11 +3,13 @@
 import hashlib
 import random
 import string
+import sys
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -46,6 +48,15 @@ def test_any_texts_match_tiktoken(encoders, texts):
     assert own.encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected, texts))
 
 
+def test_every_letter_and_digit_of_unicode_is_split_as_tiktoken_does(encoders):
+    own, expected = encoders
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe stays with the s only after a letter or digit.
+    texts = [f"a{character}'s" for character in characters]
+    encoded = own.encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != expected(text)] == []
+
+
 @pytest.mark.parametrize("alphabet", ["a", " ", "ab", "=-", "01", string.ascii_lowercase, "漢字é"])
 def test_pieces_of_every_length_match_tiktoken(encoders, alphabet):
     own, expected = encoders
