@@ -76,8 +76,7 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     The result is binary because a part of a text's tokens needn't be valid UTF-8. An id that is null or not in
     `ranks` makes its row's result null.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
+    tokens = _tokens_by_id(ranks)
 
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -88,6 +87,20 @@ def decode(ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     return F.arrow_udf(convert, "binary")(ids)
 
 
+def round_trip(text: Column | str, ranks: Mapping[bytes, int]) -> Column:
+    """A struct of each text's packed `ids` and the bytes `decoded` from them. Both are empty for an empty or null text.
+
+    It equals `encode` followed by `decode`, but takes one Python worker per task where keeping both results takes two.
+    """
+    encoder, tokens = Encoder(ranks), _tokens_by_id(ranks)
+
+    def convert(texts: pa.Array) -> pa.StructArray:
+        ids = pack_ids(encoder.encode(texts))
+        return pa.StructArray.from_arrays([ids, _concatenate_tokens(unpack_ids(ids), tokens)], ["ids", "decoded"])
+
+    return text_function(convert, "struct<ids: binary, decoded: binary>")(text)
+
+
 class PairTable:
     """An open-addressing hash table from two adjacent token ids to the rank of the token that they form."""
 
@@ -233,6 +246,11 @@ def _split_into_pieces(words: pa.Array) -> pa.ListArray:
     return pa.array([split(word) for word in words.to_pylist()], pa.list_(pa.string()))
 
 
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.BinaryArray:
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
+
+
 def _concatenate_tokens(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
     """The last of `tokens` is null, and stands in for every id outside the vocabulary."""
     ids, bounds = lists.flatten().fill_null(-1).to_numpy(), list_offsets(lists)

@@ -97,13 +97,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of byte-level BPE tokens, and digests of their ids and of what they decode to."""
     ranks = byte_pairs.read_ranks(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
-    ids = byte_pairs.encode("text", ranks, packed=True)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
-    return encoded.select(
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", byte_pairs.round_trip("text", ranks).alias("trip")).select(
         "doc_id",
-        F.expr("length(ids) DIV 4 AS n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"),
+        F.expr("length(trip.ids) DIV 4 AS n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

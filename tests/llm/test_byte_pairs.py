@@ -14,7 +14,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from driftline.llm.byte_pairs import SPLIT_PATTERN, Encoder, decode, encode
+from driftline.llm.byte_pairs import SPLIT_PATTERN, Encoder, decode, encode, round_trip
 from driftline.llm.queries import byte_pair_digests
 from tests.llm.support import documents, plan_of, prose, read_rows
 from tests.support import frame, rows_of
@@ -38,6 +38,7 @@ def test_the_job_matches_tiktoken_without_a_shuffle(spark, corpus, encoders):
 
     found = byte_pair_digests(spark, corpus)
     assert "Exchange" not in plan_of(found)
+    assert plan_of(found).count("ArrowEvalPython") == plan_of(found).count("apply(") == 1
     assert rows_of(found) == sorted(map(digests, read_rows(corpus, "documents")))
 
 
@@ -81,6 +82,15 @@ def test_odd_rows_make_the_round_trip(spark, ranks, packed):
     assert rows_of(decoded) == [(doc_id, (text or "").encode()) for doc_id, text in rows]
 
 
+def test_a_round_trip_in_one_worker_equals_the_two_steps(spark, ranks):
+    rows = [(None, "no id"), (1, None), (2, ""), (3, "é😀\0 "), (3, "é😀\0 "), (4, prose(4, 10**5))]
+    docs, ids = documents(spark, rows), encode("text", ranks, packed=True)
+    both = round_trip("text", ranks).alias("trip")
+    in_two_steps = docs.select("doc_id", ids.alias("ids"), decode(ids, ranks).alias("decoded"))
+    assert rows_of(docs.select("doc_id", both).select("doc_id", "trip.*")) == rows_of(in_two_steps)
+    assert documents(spark, []).select(both).collect() == []
+
+
 def test_unknown_ids_decode_to_null(spark, ranks):
     lists = [[ranks[b"a"], ranks[b"\xc3"]], None, [], [-1], [0, 10**9], [None]]
     decoded = frame(spark, enumerate(lists), "n int, ids array<int>").select("n", decode("ids", ranks))
