@@ -22,6 +22,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of all tables that `rows` are read from, or None if one's isn't known. Joins don't inflate it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size())]
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return None if unknown in sizes else sum(sizes)
+
+
 def _is_within(rows: DataFrame, setting: str) -> bool:
     spark = rows.sparkSession
     limit = spark.conf.get(setting)
