@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from driftline.functions.ragged import list_offsets, list_values
 from driftline.llm.batches import SLICE_BYTES, as_lists, byte_lengths, even_ranges, pack_ids, readable
 from driftline.llm.tokenizing import TextEncoder, WordEncoder
-from driftline.operators.sizes import estimated_bytes
+from driftline.operators.sizes import source_bytes
 from driftline.operators.skew import task_count
 from driftline.sources.workspace import arrow_file_system, exists, qualified
 
@@ -90,8 +90,9 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
 
 def _shards_by_size(docs: DataFrame) -> int:
-    """Spark's estimate for a join can be absurdly high, so the shuffle partitions that are set bound it."""
-    return min(estimated_bytes(docs) // SHARD_BYTES + 1, task_count(docs.sparkSession))
+    """One shard per SHARD_BYTES of the tables read, or if their size isn't known, one per shuffle partition."""
+    size = source_bytes(docs)
+    return task_count(docs.sparkSession) if size is None else size // SHARD_BYTES + 1
 
 
 def _write_shard(

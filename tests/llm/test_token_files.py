@@ -14,8 +14,10 @@ from tokenizers import Tokenizer
 
 from driftline.llm import token_files, tokenizing
 from driftline.llm.queries import WORD_TOKENIZER_FILE, token_file_digests, tokenizer_file
+from driftline.llm.tables import read_table
 from driftline.llm.token_files import read_token_files, write_token_files
-from tests.llm.support import documents, prose, read_rows
+from driftline.operators.skew import task_count
+from tests.llm.support import documents, prose, read_rows, write_tables
 from tests.support import rows_of
 
 TRICKY_PARTS = [*"aB'.,!? \n\t\x01\x1c\x85\xa0\u0301Σİ7😀", "'s", "word", "<|endoftext|>"]
@@ -59,6 +61,15 @@ def test_odd_rows_lie_in_order_in_flat_files(spark, tmp_path, name, by_word, end
     assert (np.concatenate(tokens).tolist(), np.concatenate(ends).tolist()) == (sum(ids, []), starts[1:])
 
 
+def test_shards_grow_in_number_with_the_input_whatever_the_shuffle_partitions(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, documents=[(n, prose(n)) for n in range(400)])
+    wanted = task_count(spark) + 3
+    monkeypatch.setattr(token_files, "SHARD_BYTES", (tmp_path / "documents.parquet").stat().st_size // wanted + 1)
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, tokenizer_file(WORD_TOKENIZER_FILE), str(tmp_path / "tokens"), 2)
+    assert len(pq.read_table(tmp_path / "tokens" / "manifest")) == wanted
+
+
 def test_leftovers_are_ignored_damage_is_noticed_and_nothing_is_overwritten(spark, tmp_path):
     arguments = documents(spark, [(1, "some words")]), tokenizer_file(WORD_TOKENIZER_FILE), str(tmp_path), 2
     write_token_files(*arguments)
