@@ -3,12 +3,17 @@
 Vectors are hashed by random hyperplanes (Charikar, STOC 2002), and only those in the same bucket are
 compared, by a matrix product that keeps one best match per vector. Signatures lengthen with the market
 so that buckets stay small, and enough of them are taken to keep the recall. Identical vectors are
-searched once, and a bucket that is crowded all the same is cut into tiles. A crowd's members are compared
-with each other once, not once per hash table.
+searched once, and a bucket that is crowded all the same is cut into tiles.
+
+A crowd of near-identical vectors fills a bucket in every hash table, so it is searched once, on its own: it is
+hashed again by hyperplanes through its centre. How many tables that takes depends on how clearly a member's best
+match stands out, which is measured on a few members. Where hashing would save nothing, all members are compared.
 """
 
 import math
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,15 @@ from driftline.sources.workspace import materialize, materialize_counting
 RECALL = 0.995
 """The chance of finding a match whose similarity is just at the threshold; closer ones are found more often."""
 
+CROWD_RECALL = 0.97
+"""The share of a crowd's members that should meet their very best match when the crowd is hashed again."""
+
+PROBES = 256
+"""About so many members of a crowd are matched exactly, to learn how many hash tables the crowd needs."""
+
+_MIN_MATCHED_PROBES = 64
+_MEMBER = ["quarter", "symbol", "bucket"]
+
 
 def closest_symbols(
     returns: DataFrame,
@@ -48,8 +62,8 @@ def closest_symbols(
             F.expr("min(symbol) AS symbol"), F.expr("max(symbol) AS twin"), F.expr("first(vector) AS vector")
         )
     )
-    nearest = _nearest(shapes.select("quarter", "symbol", "vector"), min_similarity, seed, bucket_size)
-    per_shape = shapes.join(nearest, ["quarter", "symbol"], "left").selectExpr(
+    tiles = _candidates(shapes.select("quarter", "symbol", "vector"), min_similarity, seed, bucket_size)
+    per_shape = shapes.join(_best_in(tiles, min_similarity), ["quarter", "symbol"], "left").selectExpr(
         "shape", "quarter", "symbol AS leader", "twin", "match_symbol", "similarity"
     )
     return salted_join(vectors.drop("vector"), per_shape, ["shape", "quarter"], "symbol").selectExpr(
@@ -61,54 +75,117 @@ def closest_symbols(
     )
 
 
-def _nearest(vectors: DataFrame, min_similarity: float, seed: int, bucket_size: int) -> DataFrame:
-    """`quarter, symbol, match_symbol, similarity` for the vectors that meet a close enough one in a bucket."""
+def _candidates(vectors: DataFrame, min_similarity: float, seed: int, bucket_size: int) -> DataFrame:
+    """Tiles in which nearly every vector that has a close enough match meets its best one."""
     largest = vectors.groupBy("quarter").count().agg(F.max("count")).first()[0] or 1
     bits = max(1, math.ceil(math.log2(largest / bucket_size)))
     collision = (1 - math.acos(min_similarity) / math.pi) ** bits
     tables = 1 if collision >= RECALL else math.ceil(math.log(1 - RECALL) / math.log(1 - collision))
+    tile_size = 8 * bucket_size
 
-    @F.arrow_udf("array<bigint>")
-    def signatures(lists: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(seed % 2**64).standard_normal((QUARTER_DAYS, tables * bits))
-        sides = (_unit_rows(lists) @ planes > 0).reshape(-1, tables, bits)
-        codes = sides @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
-        return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * tables, codes.ravel())
+    def split(crowds: DataFrame) -> DataFrame:
+        plans = materialize(_plans_for_crowds(crowds, min_similarity, tile_size))
+        return _signed(salted_join(crowds, plans, ["family"], "symbol"), seed + 1)
 
-    def best_in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _best_matches(batch, min_similarity)
+    plan = (f"array_repeat(0D, {QUARTER_DAYS}) AS centre", f"{bits} AS bits", f"{tables} AS tables")
+    return _tiles(_in_buckets(_signed(vectors.selectExpr("*", "quarter AS family", *plan), seed)), tile_size, split)
 
-    signed = materialize(vectors.withColumn("signatures", signatures("vector")))
-    hashed = signed.selectExpr("quarter", "symbol", "vector", "explode(signatures) AS signature")
-    tiles = _tiles(hashed.withColumn("bucket", F.xxhash64("quarter", "signature")), 8 * bucket_size)
-    found = tiles.mapInArrow(best_in_tiles, "quarter int, symbol string, match_symbol string, similarity double")
-    best = found.groupBy("quarter", "symbol").agg(F.expr("max(struct(similarity, match_symbol)) AS best"))
-    return best.select("quarter", "symbol", "best.*")
 
+def _signed(planned: DataFrame, seed: int) -> DataFrame:
+    """Store each vector with `signatures`: for each of its `tables`, its sides of `bits` planes through `centre`."""
+
+    @F.arrow_udf("array<bigint>")
+    def sides(vectors: pa.Array, centres: pa.Array, bits: pa.Array, tables: pa.Array) -> pa.Array:
+        centred = _unit_rows(vectors) - list_values(centres).reshape(-1, QUARTER_DAYS)
+        places = np.arange(bits.to_numpy().max())
+        worth = (places < bits.to_numpy()[:, None]) << places
+        codes = np.empty((len(centred), tables.to_numpy().max()), np.int64)
+        for table in range(codes.shape[1]):
+            planes = np.random.default_rng([seed % 2**64, table]).standard_normal((len(places), QUARTER_DAYS))
+            codes[:, table] = ((centred @ planes.T > 0) * worth).sum(axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * codes.shape[1], codes.ravel())
+
+    signatures = F.slice(sides("vector", "centre", "bits", "tables"), 1, F.col("tables"))
+    return materialize(planned.select("quarter", "symbol", "vector", "family", signatures.alias("signatures")))
+
+
+def _in_buckets(signed: DataFrame) -> DataFrame:
+    """Each vector once per hash table. Only vectors of one `family`, a quarter or a crowd, share a `bucket`."""
+    rows = signed.selectExpr("*", "posexplode(signatures) AS (table_no, signature)")
+    return rows.selectExpr("quarter", "symbol", "vector", "xxhash64(family, table_no, signature) AS bucket")
+
+
+def _plans_for_crowds(crowds: DataFrame, min_similarity: float, tile_size: int) -> DataFrame:
+    """The `centre`, `bits` and `tables` of each `family` that hashing would copy less often than tiling it does."""
+    sizes = crowds.groupBy("family").agg(F.expr("count(*) AS size")).where(F.col("size") > tile_size)
+    members = salted_join(crowds, materialize(sizes), ["family"], "symbol").selectExpr(
+        "*", f"ceil(size / {tile_size}) AS n_parts", f"pmod(xxhash64(symbol, family), size) < {PROBES} AS is_probe"
+    )
+    parts = F.expr("explode(IF(is_probe, sequence(0L, n_parts - 1), array(pmod(xxhash64(symbol), n_parts))))")
+    best = _best_in(_gather(members.withColumn("part", parts), "family", "part"), min_similarity)
+    matches = crowds.selectExpr("quarter", "symbol AS match_symbol", "vector AS match_vector")
+    probes = members.where("is_probe").join(best, ["quarter", "symbol"]).join(matches, ["quarter", "match_symbol"])
+    plans = probes.groupBy("family").applyInArrow(_plan, "family bigint, centre array<double>, bits long, tables long")
+    return plans.where("tables > 0")
 
-def _tiles(hashed: DataFrame, tile_size: int) -> DataFrame:
-    """One row per tile: a bucket, or two parts of a crowded one. Any two vectors that share a bucket share a tile."""
-    member = ["quarter", "symbol", "bucket"]
+
+def _plan(probes: pa.Table) -> pa.Table:
+    """The fewest tables in which CROWD_RECALL of one crowd's probes would meet their match.
+
+    There are none if that takes as many as the crowd has parts, or if too few probes have a match to judge by.
+    """
+    own, matched = (_unit_rows(probes[name].combine_chunks()) for name in ("vector", "match_vector"))
+    # Unlike the mean, the median isn't drawn out of a tight crowd by the few strangers in its bucket.
+    centre = np.median(own, axis=0)
+    own, matched = own - centre, matched - centre
+    lengths = np.linalg.norm(own, axis=1) * np.linalg.norm(matched, axis=1)
+    cosines = np.divide((own * matched).sum(axis=1), lengths, out=np.zeros(len(own)), where=lengths > 0)
+
+    n_parts = probes["n_parts"][0].as_py()
+    bits = math.ceil(math.log2(2 * n_parts))
+    missed = 1 - (1 - np.arccos(np.sort(cosines).clip(-1, 1)) / np.pi) ** bits
+    tables = bisect_left(range(n_parts), CROWD_RECALL, key=lambda count: 1 - np.mean(missed**count))
+    pays = tables < n_parts and len(probes) >= _MIN_MATCHED_PROBES
+    chosen = {"centre": [centre], "bits": [bits], "tables": [tables if pays else 0]}
+    return pa.table({"family": probes["family"][:1], **chosen})
+
+
+def _tiles(hashed: DataFrame, tile_size: int, split: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """One row per tile: a bucket, or two parts of a crowded one.
+
+    Any two vectors that share a bucket share a tile, unless `split` gives their crowd signatures of its own.
+    """
     crowded, n_crowded = materialize_counting(hashed.groupBy("bucket").count().where(F.col("count") > tile_size))
-    if n_crowded:
-        in_crowds = salted_join(hashed.select(member), crowded, ["bucket"], "symbol")
-        places = materialize(_places_in_crowds(in_crowds, tile_size))
-        hashed = hashed.join(places, member, "left").selectExpr("*", "explode(coalesce(others, array(0L))) AS other")
-        hashed = hashed.withColumn("parts", F.sort_array(F.array("own", "other")))
-    tile = ["quarter", "bucket", *(["parts"] if n_crowded else [])]
-    return spread(hashed, *tile).groupBy(*tile).agg(F.expr("collect_list(struct(symbol, vector)) AS entries"))
+    if not n_crowded:
+        return _gather(hashed, "bucket")
+    home = F.max_by("bucket", F.struct("count", "bucket")).over(Window.partitionBy("quarter", "symbol"))
+    members = materialize(salted_join(hashed.select(_MEMBER), crowded, ["bucket"], "symbol").withColumn("home", home))
+
+    met_elsewhere, finer = members.where("home != bucket").select("bucket", "home"), []
+    if split:
+        at_home = hashed.join(members.where("home = bucket"), _MEMBER, "left_semi")
+        signed = split(materialize(at_home.withColumnRenamed("bucket", "family")))
+        met_elsewhere = met_elsewhere.unionByName(signed.selectExpr("family AS bucket", "family AS home"))
+        finer.append(_tiles(_in_buckets(signed), tile_size))
+
+    places = materialize(_places_in_crowds(members, met_elsewhere, tile_size))
+    placed = hashed.join(places, _MEMBER, "left").selectExpr("*", "explode(coalesce(others, array(0L))) AS other")
+    tiles = _gather(placed.withColumn("parts", F.sort_array(F.array("own", "other"))), "bucket", "parts")
+    return reduce(DataFrame.unionByName, finer, tiles)
 
 
-def _places_in_crowds(members: DataFrame, tile_size: int) -> DataFrame:
+def _gather(rows: DataFrame, *tile: str) -> DataFrame:
+    entries = F.expr("collect_list(struct(symbol, vector)) AS entries")
+    return spread(rows, "quarter", *tile).groupBy("quarter", *tile).agg(entries).select("quarter", "entries")
+
+
+def _places_in_crowds(members: DataFrame, met_elsewhere: DataFrame, tile_size: int) -> DataFrame:
     """For each member of a crowded bucket, its `own` part of the bucket and the `others` that it must meet.
 
-    A crowd fills a bucket in every hash table. Its members all meet in the largest of these, their home. Elsewhere
-    they are guests: they get parts of their own, which meet the bucket's other parts but not each other.
+    A crowd is the vectors with the same `home`, the largest of their buckets. In a bucket where they have
+    `met_elsewhere` they are guests: they get parts of their own, which meet the other parts but not each other.
     """
-    home = F.max_by("bucket", F.struct("count", "bucket")).over(Window.partitionBy("quarter", "symbol"))
-    members = materialize(members.withColumn("home", home))
-    visitors = members.where("home != bucket").groupBy("bucket", "home").count()
+    visitors = met_elsewhere.groupBy("bucket", "home").count()
     guests = visitors.groupBy("bucket").agg(F.expr("max(struct(count, home)) AS guests"))
     return (
         salted_join(members, guests, ["bucket"], "symbol", "left")
@@ -128,6 +205,18 @@ def _places_in_crowds(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _best_in(tiles: DataFrame, min_similarity: float) -> DataFrame:
+    """`quarter, symbol, match_symbol, similarity` for the vectors that meet a close enough one in a tile."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _best_matches(batch, min_similarity)
+
+    found = tiles.mapInArrow(search, "quarter int, symbol string, match_symbol string, similarity double")
+    best = found.groupBy("quarter", "symbol").agg(F.expr("max(struct(similarity, match_symbol)) AS best"))
+    return best.select("quarter", "symbol", "best.*")
+
+
 def _best_matches(tiles: pa.RecordBatch, min_similarity: float) -> pa.RecordBatch:
     offsets, entries = list_offsets(tiles["entries"]), tiles["entries"].flatten()
     units = _unit_rows(entries.field("vector"))

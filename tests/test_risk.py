@@ -6,10 +6,12 @@ from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from driftline.models.allocation import least_risk_weights
 from driftline.operators import correlations, similarity
+from driftline.operators.comovement import QUARTER_DAYS
 from driftline.operators.groups import linked_groups
 from driftline.operators.monte_carlo import joint_losses
 from driftline.operators.similarity import closest_symbols
@@ -161,3 +163,25 @@ def test_a_crowd_is_compared_once_and_not_in_every_hash_table(spark):
     once, in_eight_tables = pairs_compared(1), pairs_compared(8)
     assert len(set(in_eight_tables)) == math.comb(400, 2) - math.comb(8, 2)
     assert len(in_eight_tables) < 1.2 * len(once)
+
+
+def search_crowd(spark, size, n_factors):
+    """The comparisons made in a crowd whose members differ by a few factors, and the share of best matches found."""
+    generator = np.random.default_rng(8)
+    base, factors = generator.standard_normal(QUARTER_DAYS), generator.standard_normal((n_factors, QUARTER_DAYS))
+    series = base + 0.001 * generator.standard_normal((size, n_factors)) @ factors
+    table = pa.table({"quarter": np.zeros(size, np.int32), "symbol": np.arange(size).astype(str), "vector": [*series]})
+    tiles = similarity._candidates(spark.createDataFrame(table), min_similarity=0.9, seed=1, bucket_size=4)
+    found = similarity._best_in(tiles, 0.9).selectExpr("int(symbol) AS n", "similarity").toArrow().sort_by("n")
+
+    units = series / np.linalg.norm(series, axis=1, keepdims=True)
+    best = (units @ units.T - np.eye(size)).max(axis=1)
+    comparisons = tiles.selectExpr("sum(size(entries) * (size(entries) - 1) / 2)").first()[0]
+    return comparisons, np.mean(found["similarity"].to_numpy() > best - 1e-13)
+
+
+def test_doubling_a_crowd_does_not_square_its_comparisons(spark):
+    (fewer, small_recall), (more, large_recall) = (search_crowd(spark, size, n_factors=12) for size in (2_048, 4_096))
+    assert min(small_recall, large_recall) >= 0.9
+    assert more < 3 * fewer
+    assert more < math.comb(4_096, 2) / 2
