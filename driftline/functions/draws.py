@@ -29,7 +29,7 @@ def day_draw(seed: Column | int, day: Column | str = "day_no") -> Column:
     return keyed_uniform(seed, "draw", "symbol", "path_no", day)
 
 
-def path_pick(seed: Column | int, account: str, trial: Column | int, n_paths: Column | int) -> Column:
+def path_pick(seed: Column | int, account: Column | str, trial: Column | int, n_paths: Column | int) -> Column:
     """The rank of the path that an account follows for the row's `symbol` in one trial."""
     return uniform_rank(keyed_uniform(seed, "pick", account, F.lit(trial), "symbol"), n_paths)
 

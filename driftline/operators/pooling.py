@@ -1,4 +1,7 @@
-"""The loss of all portfolios together, in trials in which all holders of a symbol meet the same path."""
+"""The loss of all portfolios together, in trials in which all holders of a symbol meet the same path.
+
+A symbol's losses in all trials are one array in one row, so no join, sort or aggregate holds symbols times trials.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +15,8 @@ from driftline.sources.workspace import materialize
 
 TAIL_PERCENT = 5
 
+_POOL = 0  # the account that picks the paths for all portfolios
+
 
 def exposures(members: DataFrame) -> DataFrame:
     """Per symbol, the money that the equal splits of all portfolios put into it. Members carry their `n_paths`."""
@@ -19,38 +24,67 @@ def exposures(members: DataFrame) -> DataFrame:
 
 
 def trial_losses(held: DataFrame, numbered_paths: DataFrame, trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Each row of `exposures` once per `trial`, with its `loss` from the first to the last price of the picked path."""
+    """Each row of `exposures` with its `losses` by trial, from the first to the last price of the picked path."""
     if trials < 1:
         raise ValueError(f"trials must be at least 1, not {trials}")
-    falls = numbered_paths.selectExpr("symbol", "path_no", "1 - element_at(prices, -1) / prices[0] AS fall")
-    picks = (
+
+    def picked(trial: Column) -> Column:
+        return path_pick(seed, F.lit(_POOL), trial, F.col("n_paths"))
+
+    # A symbol gathers all its paths, or each trial's pick if those are fewer, so never more than `trials` of them.
+    gathers_all = F.col("n_paths") <= trials
+    wanted = (
         spread(held, "symbol")
-        .selectExpr("*", "0 AS pool", f"explode(sequence(1, {trials})) AS trial")
-        .withColumn("path_no", path_pick(seed, "pool", F.col("trial"), F.col("n_paths")))
+        .selectExpr("*", f"explode(sequence(1, least(n_paths, {trials}))) AS place")
+        .withColumn("path_no", F.when(gathers_all, F.col("place")).otherwise(picked(F.col("place"))))
+    )
+    falls = numbered_paths.selectExpr("symbol", "path_no", "1 - element_at(prices, -1) / prices[0] AS fall")
+    # The hint keeps Spark from broadcasting the exploded rows, whose size it underestimates.
+    found = wanted.join(falls.hint("broadcast" if fits_broadcast(falls) else "merge"), ["symbol", "path_no"])
+    gathered = (
+        spread(found, "symbol")
+        .groupBy("symbol")
+        .agg(F.first(F.struct(*held.columns)).alias("held"), _listed("fall", by="place").alias("falls"))
+        .select("held.*", "falls")
     )
-    # The hint keeps Spark from broadcasting the exploded picks, whose size it underestimates.
-    found = picks.join(falls.hint("broadcast" if fits_broadcast(falls) else "merge"), ["symbol", "path_no"])
-    return found.selectExpr(*held.columns, "trial", "exposure * fall AS loss")
+
+    def loss(trial: Column) -> Column:
+        place = F.when(gathers_all, picked(trial)).otherwise(trial)
+        return F.col("exposure") * F.element_at("falls", place.cast("int"))
+
+    return gathered.select(*held.columns, F.transform(F.expr(f"sequence(1, {trials})"), loss).alias("losses"))
 
 
 def attribute(losses: DataFrame, trials: int) -> DataFrame:
     """For each symbol, each `sector` and the total: its own tail losses, and its part in the total's tail."""
     n_tail = -(-trials * TAIL_PERCENT // 100)
-    groups = f"stack(3, 'symbol', symbol, 'sector', sector, 'total', '{ALL}') AS (grain, name)"
-    per_trial = materialize(
-        losses.selectExpr("*", groups)
-        .groupBy("grain", "name", "trial")
-        .agg(F.expr("sum(exposure) AS exposure"), F.expr("sum(loss) AS loss"))
+    symbols = materialize(losses).selectExpr("'symbol' AS grain", "symbol AS name", "exposure", "losses", "sector")
+    sectors = materialize(_add_up(symbols, "sector", F.col("sector")))
+    total = _add_up(sectors, "total", F.lit(ALL))
+    worst = total.select(F.posexplode("losses").alias("at", "loss")).orderBy(F.desc("loss"), "at").take(n_tail)
+
+    in_worst_trials = F.transform(F.lit([row.at for row in worst]).cast("array<int>"), lambda at: F.get("losses", at))
+    groups = symbols.drop("sector").unionByName(sectors).unionByName(total)
+    return groups.withColumn("tail", F.slice(F.reverse(F.sort_array("losses")), 1, n_tail)).select(
+        "grain",
+        "name",
+        "exposure",
+        F.array_min("tail").alias("value_at_risk"),
+        (array_sum("tail") / n_tail).alias("expected_shortfall"),
+        (array_sum(in_worst_trials) / n_tail).alias("contribution"),
     )
-    worst = per_trial.where("grain = 'total'").orderBy(F.desc("loss"), "trial").take(n_tail)
 
-    def in_worst_trials(value: str) -> Column:
-        return F.when(F.col("trial").isin([row.trial for row in worst]), F.col(value))
 
-    tail = F.slice(F.sort_array(F.collect_list("loss"), asc=False), 1, n_tail)
-    return per_trial.groupBy("grain", "name").agg(
-        F.expr("max(exposure) AS exposure"),
-        F.array_min(tail).alias("value_at_risk"),
-        (array_sum(tail) / n_tail).alias("expected_shortfall"),
-        F.avg(in_worst_trials("loss")).alias("contribution"),
+def _add_up(parts: DataFrame, grain: str, name: Column) -> DataFrame:
+    """The `exposure` and `losses` of all parts with the same `name`. Each task adds up its own before the shuffle."""
+    per_trial = (
+        parts.select(name.alias("name"), "exposure", F.posexplode("losses").alias("at", "loss"))
+        .groupBy("name", "at")
+        .agg(F.expr("sum(exposure) AS exposure"), F.expr("sum(loss) AS loss"))
     )
+    sums = per_trial.groupBy("name").agg(F.expr("max(exposure) AS exposure"), _listed("loss", by="at").alias("losses"))
+    return sums.select(F.lit(grain).alias("grain"), "*")
+
+
+def _listed(value: str, by: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(by, value)))[value]
