@@ -16,7 +16,7 @@ Columns = dict[str, pa.Array | np.ndarray]
 ACCOUNT_INPUTS = ("members",)
 MEMBER_INPUTS = ("days", "prices", "opening")
 
-PRICES_PER_PASS = 1_000_000  # trading them takes about 200 MB
+PRICES_PER_PASS = 100_000  # trading them takes about 20 MB, in each of an executor's Python workers
 
 _DAY_BITS = 34  # room for any 32-bit day, and for the liquidation after all of them
 _LIQUIDATION_DAY = 2**32

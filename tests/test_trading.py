@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -136,6 +137,20 @@ def test_any_accounts_trade_as_a_plain_loop_does_and_end_without_shares(accounts
         assert sum(entries["quantity"]) == 0
 
 
+def test_a_full_batch_of_accounts_is_traded_in_little_memory():
+    path = (list(range(20)), [10.0 + day % 3 for day in range(20)])
+    account = {"funds": 1000.0, "members": [{"days": path[0], "prices": path[1]}] * 5}
+    batch = pa.RecordBatch.from_pylist([account] * 10_000)
+    tracemalloc.start()
+    try:
+        passes = [books.Books(part, signals.MOMENTUM).totals()["final_cash"] for part in books.in_passes(batch)]
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 40e6
+    assert [cash for part in passes for cash in part] == [list(trade_one_by_one(1000.0, [path] * 5))[-1][3]] * 10_000
+
+
 def test_trials_that_share_paths_equal_separate_accounts(spark, awkward_market, monkeypatch):
     monkeypatch.setattr(books, "PRICES_PER_PASS", 1000)
     members = inputs.members(spark, awkward_market)
