@@ -1,7 +1,7 @@
 """What a task does with an Arrow batch of accounts; `driftline.operators.trading` states the rule."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ Columns = dict[str, pa.Array | np.ndarray]
 # The parts of an account and of a member that trading uses up. Everything else is passed through as a label.
 ACCOUNT_INPUTS = ("members",)
 MEMBER_INPUTS = ("days", "prices", "opening")
+TRIAL_INPUTS = ("starts_block", "trials", "days", "prices")
 
 PRICES_PER_PASS = 100_000  # trading them takes about 20 MB, in each of an executor's Python workers
 
@@ -102,38 +103,65 @@ class Books:
 
 
 def in_passes(accounts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into as many accounts as are traded at once.
+    """Cut a batch into as many accounts as are traded at once."""
+    price_offsets = list_offsets(accounts["members"].flatten().field("prices"))
+    for chosen in _passes(np.diff(price_offsets[list_offsets(accounts["members"])])):
+        yield accounts.take(chosen)
+
+
+def accounts_in_passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All batches of a task, each `in_passes`."""
+    return chain.from_iterable(map(in_passes, batches))
+
+
+def trials_in_passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Like `accounts_in_passes`, after sharing each block's tracks out into one account per `trial` that they list.
+
+    A block's tracks lie together in slot order, from the one that `starts_block`.
+    """
+    for tracks in _whole_blocks(batches):
+        track, trial = owners(list_offsets(tracks["trials"])), list_values(tracks["trials"])
+        block = np.cumsum(tracks["starts_block"].to_numpy(zero_copy_only=False))[track]
+        order = np.lexsort((track, trial, block))
+        track, trial, block = track[order], trial[order], block[order]
+        starts = np.flatnonzero((np.diff(block, prepend=-1) != 0) | (np.diff(trial, prepend=0) != 0))
+        accounts = pa.ListArray.from_arrays(np.append(starts, len(track)), track)
+
+        labels, paths = tracks.drop_columns(TRIAL_INPUTS), tracks.select(["days", "prices"]).to_struct_array()
+        for chosen in _passes(np.add.reduceat(np.diff(list_offsets(tracks["prices"]))[track], starts)):
+            own, first = accounts.take(chosen), starts[chosen]
+            members = pa.ListArray.from_arrays(list_offsets(own), paths.take(own.flatten()))
+            yield pa.record_batch({**_labels(labels, track[first]), "trial": trial[first], "members": members})
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same tracks, with the last block of each batch held back until its end has arrived."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["starts_block"].to_numpy(zero_copy_only=False))
+        if len(starts) and (waiting or starts[-1]):
+            yield _joined([*waiting, batch[: starts[-1]]])
+            waiting = [batch[starts[-1] :]]
+        else:
+            waiting.append(batch)
+    if waiting:
+        yield _joined(waiting)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.concat_arrays([batch.to_struct_array() for batch in batches]))
+
+
+def _passes(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of each pass's accounts, given how many prices each account has.
 
     A pass takes as many steps as its longest account has entries, so accounts of like length go together.
     """
-    price_offsets = list_offsets(accounts["members"].flatten().field("prices"))
-    lengths = np.diff(price_offsets[list_offsets(accounts["members"])])
     longest_first = np.argsort(-lengths, kind="stable")
-    for start, end in _pass_ranges(np.append(0, lengths[longest_first].cumsum())):
-        yield accounts.take(longest_first[start:end])
-
-
-def trials_in_passes(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Like `in_passes`, after sharing each row's members out into one account per `trial` that they list."""
-    members = blocks["members"].flatten()
-    member, trial = owners(list_offsets(members.field("trials"))), list_values(members.field("trials"))
-    block = owners(list_offsets(blocks["members"]))[member]
-    order = np.lexsort((member, trial, block))
-    member, trial, block = member[order], trial[order], block[order]
-    starts_account = (np.diff(block, prepend=-1) != 0) | (np.diff(trial, prepend=0) != 0)
-    offsets = np.append(np.flatnonzero(starts_account), len(member))
-
-    paths = pa.RecordBatch.from_struct_array(members).select(["days", "prices"]).to_struct_array()
-    lengths = np.diff(list_offsets(members.field("prices")))[member]
-    for start, end in _pass_ranges(np.append(0, lengths.cumsum())[offsets]):
-        bounds = offsets[start : end + 1]
-        own = pa.ListArray.from_arrays(bounds - bounds[0], paths.take(member[bounds[0] : bounds[-1]]))
-        yield pa.record_batch({**_labels(blocks, block[bounds[:-1]]), "trial": trial[bounds[:-1]], "members": own})
-
-
-def _pass_ranges(price_offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    starts = np.flatnonzero(np.diff(price_offsets[:-1] // PRICES_PER_PASS, prepend=-1))
-    return pairwise([*starts.tolist(), len(price_offsets) - 1])
+    prices_before = np.append(0, lengths[longest_first].cumsum())[:-1]
+    starts = np.flatnonzero(np.diff(prices_before // PRICES_PER_PASS, prepend=-1))
+    for start, end in pairwise([*starts.tolist(), len(lengths)]):
+        yield longest_first[start:end]
 
 
 def _labels(rows: pa.RecordBatch, positions: np.ndarray) -> Columns:

@@ -13,12 +13,12 @@ from driftline.functions.draws import DEFAULT_SEED, path_pick
 from driftline.operators.portfolios import match, whole_portfolios
 from driftline.operators.simulation import packed_paths, with_shocks
 from driftline.operators.sizes import fits_broadcast
-from driftline.operators.skew import rank_within, salted_join, spread
-from driftline.operators.trading import open_accounts
+from driftline.operators.skew import rank_within, salted_join, spread, task_count
 from driftline.sources.workspace import materialize
 
 TRIALS_PER_BLOCK = 128
 PICKS_PER_BLOCK = 2048  # a portfolio with many members gets smaller blocks, and so more tasks
+PICKS_PER_TASK = 400_000  # a task sorts the paths of its blocks, so more picks get more tasks and not larger ones
 
 _BLOCK_SIZE = f"int(least({TRIALS_PER_BLOCK}, ceil({PICKS_PER_BLOCK} / n_symbols)))"
 
@@ -56,20 +56,22 @@ def picked_tracks(members: DataFrame, paths: DataFrame, trials: int = 1, seed: i
 
 
 def trial_blocks(members: DataFrame, paths: DataFrame, trials: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The trials of `picked_tracks` for `trading.trial_results`: one row per portfolio and block of trials.
+    """The trials of `picked_tracks` for `trading.trial_results`: the tracks of each portfolio and `block` of trials.
 
     Many trials pick the same path, so a block holds each path once, with the `trials` that follow it.
     """
     paths = materialize(paths)
-    block, numbered = ("portfolio_id", "_first"), number_paths(paths)
+    numbered = number_paths(paths)
     distinct_numbers = (
         _draw_blocks(members, numbered, trials, seed)
         .withColumn("path_no", F.explode(F.array_distinct("numbers")))
         .withColumn("trials", F.expr("filter(trials, (trial, position) -> numbers[position] = path_no)"))
-        .select(*block, "slot", "symbol", "funds", "path_no", "trials")
+        .selectExpr("portfolio_id", "_first AS block", "slot", "symbol", "funds", "path_no", "trials")
     )
     tracks = with_prices(_look_up(distinct_numbers, numbered, ["symbol", "path_no"]), paths)
-    return open_accounts(spread(tracks, *block), block, labels=["trials"]).drop("_first")
+    tracks = tracks.select("portfolio_id", "block", "funds", "slot", "symbol", "trials", "days", "prices")
+    tasks = max(task_count(members.sparkSession), -(-members.count() * trials // PICKS_PER_TASK))
+    return tracks.repartition(tasks, "portfolio_id", "block")
 
 
 def simulated_tracks(

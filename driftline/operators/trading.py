@@ -19,12 +19,20 @@ through `driftline.operators.order_rows`.
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from driftline.functions.numeric import percent_change, share_count, whole_shares
-from driftline.operators.books import ACCOUNT_INPUTS, MEMBER_INPUTS, Books, Columns, in_passes, trials_in_passes
+from driftline.operators.books import (
+    ACCOUNT_INPUTS,
+    MEMBER_INPUTS,
+    TRIAL_INPUTS,
+    Books,
+    Columns,
+    accounts_in_passes,
+    trials_in_passes,
+)
 from driftline.operators.signals import MOMENTUM, outlook, require_rule
 
 ENTRY_COLUMNS = (
@@ -98,8 +106,19 @@ def results(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
 
 
 def trial_results(blocks: DataFrame, rule: str = MOMENTUM) -> DataFrame:
-    """Like `results`, for rows that stand for many trials: each member lists the `trials` that it is part of."""
-    return with_profit(_trade(blocks, rule, Books.totals, [], f"trial int, {_TOTALS}", trials_in_passes))
+    """Like `results`, for tracks that each list the `trials` of their portfolio's `block` that they are part of.
+
+    A block can hold thousands of paths. They reach Python as sorted rows of one path each, so that Spark's limit on
+    the rows of an Arrow batch also limits its size.
+    """
+    block = ["portfolio_id", "block", "funds"]
+    starts_block = F.row_number().over(Window.partitionBy(*block).orderBy("slot", "symbol")) == 1
+    tracks = (
+        blocks.withColumn("starts_block", starts_block)
+        .sortWithinPartitions(*block, "slot", "symbol")
+        .select("portfolio_id", "funds", *TRIAL_INPUTS)
+    )
+    return with_profit(_trade(tracks, rule, Books.totals, [], f"trial int, {_TOTALS}", trials_in_passes, TRIAL_INPUTS))
 
 
 def open_positions(accounts: DataFrame, rule: str = MOMENTUM) -> DataFrame:
@@ -139,15 +158,15 @@ def _trade(
     report: Callable[[Books], Columns],
     member_labels: list[StructField],
     columns: str,
-    passes: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]] = in_passes,
+    passes: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = accounts_in_passes,
+    inputs: Sequence[str] = ACCOUNT_INPUTS,
 ) -> DataFrame:
     """Trade all accounts. The `report` has their own labels, then `member_labels`, then `columns`."""
     require_rule(rule)
 
     def trade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in passes(batch):
-                yield pa.record_batch(report(Books(part, rule)))
+        for part in passes(batches):
+            yield pa.record_batch(report(Books(part, rule)))
 
-    labels = [field for field in accounts.schema if field.name not in ACCOUNT_INPUTS]
+    labels = [field for field in accounts.schema if field.name not in inputs]
     return accounts.mapInArrow(trade, StructType([*labels, *member_labels, *StructType.fromDDL(columns)]))

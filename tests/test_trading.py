@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from driftline.operators import books, exits, picks, portfolios, signals, trading
+from driftline.operators.skew import task_count
 from driftline.plans import inputs
 from driftline.plans.backtests.queries import backtest_ledger, pick_paths
 from driftline.sources.warehouse import Warehouse
@@ -161,6 +162,43 @@ def test_trials_that_share_paths_equal_separate_accounts(spark, awkward_market,
     assert_same_rows(shared, trading.results(accounts).select(*shared.columns))
 
 
+def test_more_trials_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(picks, "PICKS_PER_TASK", 10)
+    members = portfolios.members(frame(spark, [(1, "A,B", 100.0)], "portfolio_id bigint, symbols string, funds double"))
+    rows = [("A", 1, [1], [5.0]), ("B", 2, [1], [7.0])]
+    paths = frame(spark, rows, "symbol string, path_id bigint, days array<int>, prices array<double>")
+    tasks = 3 * task_count(spark)
+    assert picks.trial_blocks(members, paths, trials=5 * tasks).rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize("paths_per_batch", [1, 4, 25])
+def test_trials_are_traded_from_batches_of_a_few_paths(spark, configure, paths_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", paths_per_batch)
+    generator = random.Random(7)
+
+    def path():
+        days = sorted(generator.sample(range(12), generator.randint(1, 8)))
+        return days, [generator.uniform(5, 20) for _ in days]
+
+    rows = [
+        (portfolio, block, 500.0, slot, "CBA"[slot], [block + later for later in laters], *path())
+        for portfolio in range(20)
+        for block in (1, 4)
+        for slot in range(portfolio % 3 + 1)
+        for laters in generator.choice([[[0, 1, 2]], [[1], [0, 2]], [[2], [0], [1]]])
+    ]
+    schema = "portfolio_id bigint, block int, funds double, slot int, symbol string, trials array<int>, "
+    blocks = frame(spark, rows[::-1], schema + "days array<int>, prices array<double>")
+
+    def final_cash(portfolio, trial):
+        paths = [row[-2:] for row in rows if row[0] == portfolio and trial in row[5]]
+        return list(trade_one_by_one(500.0, paths))[-1][3]
+
+    assert rows_of(trading.trial_results(blocks), "portfolio_id", "trial", "final_cash") == [
+        (portfolio, trial, final_cash(portfolio, trial)) for portfolio in range(20) for trial in range(1, 7)
+    ]
+
+
 @pytest.mark.parametrize(
     ("rule", "expected"),
     [
