@@ -37,7 +37,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each pattern found, a digest of those spans, and all spans."""
+    """Per document: how many secrets each pattern found, a digest of those matches' spans, and all spans."""
     docs = read_table(spark, data_dir, "documents")
     model = secret_scan.fit_randomness(bootstrap_samples(docs))
 
@@ -45,7 +45,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span["kind"] != secret_scan.RANDOM.kind)
-    return docs.select("doc_id", secret_scan.find_secrets("text", model).alias("spans")).select(
+    return docs.select("doc_id", secret_scan.find_secrets("text", model, whole_matches=True).alias("spans")).select(
         "doc_id",
         *(count(pattern.kind) for pattern in secret_scan.BASE_PATTERNS),
         F.sha2(secret_scan.describe_spans(base), 256).alias("base_sha256"),

@@ -48,7 +48,7 @@ CLASS_WEIGHT = 0.3  # the least share of a transition's probability that depends
 PLACEHOLDER = "[SECRET]"
 
 _BLOCK_LENGTH = 1024
-_SPAN = "struct<start: int, order: int, kind: string, end: int>"
+_SPAN = "struct<start: int, order: int, kind: string, end: int, match_start: int>"
 
 
 @dataclass(frozen=True)
@@ -92,11 +92,14 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel([[round(math.log(random[a + b] / ordinary[a + b]), 3) for b in ALPHABET] for a in ALPHABET])
 
 
-def find_secrets(text: Column | str, model: RandomnessModel) -> Column:
+def find_secrets(text: Column | str, model: RandomnessModel, whole_matches: bool = False) -> Column:
     """The spans of a whole text, ordered by start and then by kind as in BASE_PATTERNS.
 
     The patterns' spans are all kept, even where they overlap. The model adds spans of kind `random`, except where
-    a pattern has found the very same stretch.
+    a pattern has found the very same secret.
+
+    A span covers the secret alone, which is what `redact` should replace. With `whole_matches` it covers all that its
+    pattern matched, so an assignment starts at its keyword.
     """
     text = F.coalesce(text, F.lit(""))
     found = [_spans(text, pattern, order) for order, pattern in enumerate(BASE_PATTERNS)]
@@ -108,9 +111,12 @@ def find_secrets(text: Column | str, model: RandomnessModel) -> Column:
             same = before["start"].eqNullSafe(span["start"]) & before["end"].eqNullSafe(span["end"])
             return (span["kind"] != RANDOM.kind) | ~same
 
-        return F.transform(F.filter(spans, is_new), lambda span: span.dropFields("order"))
+        return F.filter(spans, is_new)
 
-    return _let(F.sort_array(F.concat(*found)), without_repeats)
+    spans = _let(F.sort_array(F.concat(*found)), without_repeats)
+    if whole_matches:
+        spans = F.sort_array(F.transform(spans, lambda span: span.withField("start", span["match_start"])))
+    return F.transform(spans, lambda span: span.dropFields("order", "match_start"))
 
 
 def redact(text: Column | str, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
@@ -152,13 +158,18 @@ def _spans(text: Column, pattern: Pattern, order: int, accept: Callable[[Column]
         is_secret = F.length(secret) >= pattern.min_length
         return F.when(is_secret & accept(secret) if accept else is_secret, F.length(secret))
 
-    def span(length: Column, end: Column) -> Column:
-        return F.struct(end - length, F.lit(order), F.lit(pattern.kind), end).cast(_SPAN)
+    def places(matches: Column) -> Column:
+        gaps = F.split(text, regex)
+        ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
+        return F.zip_with(matches, ends, lambda match, end: F.array(end - F.length(match), end))
+
+    def span(length: Column, place: Column) -> Column:
+        match_start, end = place[0], place[1]
+        return F.struct(end - length, F.lit(order), F.lit(pattern.kind), end, match_start).cast(_SPAN)
 
     def locate(lengths: Column) -> Column:
-        matches, gaps = F.regexp_extract_all(text, regex, 0), F.split(text, regex)
-        ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
-        spans = F.filter(F.zip_with(lengths, ends, span), lambda found: found["start"].isNotNull())
+        placed = _let(F.regexp_extract_all(text, regex, 0), places)
+        spans = F.filter(F.zip_with(lengths, placed, span), lambda found: found["start"].isNotNull())
         return F.when(F.array_max(lengths) > 0, spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
     return _let(F.transform(F.regexp_extract_all(text, regex, pattern.group), judged), locate)

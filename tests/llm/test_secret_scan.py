@@ -42,7 +42,7 @@ ODD_TEXTS = [
 
 def plain_spans(text):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(PLAIN_PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -74,6 +74,19 @@ def test_the_job_keeps_exactly_the_spans_of_the_patterns(spark, corpus, tmp_path
         ]
 
 
+def test_the_job_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    cases = {
+        "😀 password = hunter22": "assign:2:21",
+        f'token = "{HEX}"': "assign:0:41,hex:9:41",
+        f"secret: {KEY}": "assign:0:32",
+        "passwd: short": "",
+    }
+    found = secret_spans(spark, write_tables(tmp_path, documents=enumerate(cases)))
+    assert rows_of(found, "doc_id", "spans", "base_sha256") == [
+        (doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in enumerate(cases.values())
+    ]
+
+
 def test_unseen_random_strings_are_found(spark, model):
     generator = random.Random(1)
     alphabets = (string.ascii_letters + string.digits, ALPHABET[:64], "0123456789ABCDEF", ALPHABET[26:62])
