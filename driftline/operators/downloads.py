@@ -47,14 +47,16 @@ def is_price_file() -> Column:
     return F.col("file_path").rlike(FILE_PATTERN)
 
 
-def parse_lines(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+def parse_lines(files: DataFrame, keep_empty: bool = False, already_spread: bool = False) -> DataFrame:
     """One row per `line` below the header of each price file, with its `folder`, `symbol` and typed fields.
 
     Files with other names are ignored. `trade_date` is null unless the line starts with a real date
     written exactly yyyy-MM-dd. Any other field that can't be read is null on its own.
     With `keep_empty`, a file without such lines still gives one row, whose line is null.
+    Files that are `already_spread` over all tasks are parsed without shuffling their text.
     """
-    price_files = _with_folder_and_symbol(_one_task_per_file(files.where(is_price_file())))
+    named = files.where(is_price_file())
+    price_files = _with_folder_and_symbol(named if already_spread else _one_task_per_file(named))
     explode = F.explode_outer if keep_empty else F.explode
     lines = price_files.withColumn("line", explode(_below_header(_non_empty_lines())))
     return _with_fields(lines.drop("file_text"))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from driftline.operators import downloads, history
 from driftline.operators.calibration import MODEL_COLUMNS, calibrate
 from driftline.operators.history import BAR_KEY
-from driftline.operators.sizes import fits_one_task
+from driftline.operators.sizes import fits_broadcast, fits_one_task
+from driftline.operators.skew import store_bucketed
 from driftline.sources.warehouse import Warehouse
 from driftline.sources.workspace import materialize
 
@@ -36,9 +37,12 @@ class PriceStore:
             stored = history.latest_bars(first_bars).drop("bar_id")
             self._prices.replace(stored.selectExpr("*", "0 AS changed_in", "'kept' AS outcome", "0 AS merge_no"))
 
-    def merge(self, files: DataFrame) -> DataFrame:
-        """Upsert the bars of `files`. Returns all prices; the `outcome` is `kept` where no file had the date."""
-        outcome = F.expr(f"IF(merge_no = {self._merge(files)}, outcome, 'kept')")
+    def merge(self, files: DataFrame, already_spread: bool = False) -> DataFrame:
+        """Upsert the bars of `files`. Returns all prices; the `outcome` is `kept` where no file had the date.
+
+        Files that are `already_spread` over all tasks are parsed where they lie.
+        """
+        outcome = F.expr(f"IF(merge_no = {self._merge(files, already_spread)}, outcome, 'kept')")
         return self._prices.read().withColumn("outcome", outcome).drop("merge_no", "changed_in")
 
     def refresh(self, files: DataFrame) -> DataFrame:
@@ -59,14 +63,16 @@ class PriceStore:
         before = [f"IF(merge_no > {seen}, old_{name}, {name}) AS old_{name}" for name in _TRACKED]
         return self._models.read().selectExpr("symbol", f"merge_no > {seen} AS refreshed", *MODEL_COLUMNS, *before)
 
-    def _merge(self, files: DataFrame) -> int:
+    def _merge(self, files: DataFrame, already_spread: bool = False) -> int:
         merge_no = self._prices.version() + 1
-        stored, incoming = self._prices.read(), downloads.newest_bars(downloads.parse_lines(files))
+        lines = downloads.parse_lines(files, already_spread=already_spread)
+        stored, incoming = self._prices.read(), downloads.newest_bars(lines)
         if not fits_one_task(stored):
+            incoming = store_bucketed(incoming, *BAR_KEY)
             # Downloads mostly cover recent days, so most of a large table needn't be shuffled to meet them.
-            incoming = materialize(incoming)
             spans = materialize(incoming.groupBy("symbol").agg(F.expr("min(trade_date) AS oldest")))
-            stored = stored.join(spans, "symbol").where("trade_date >= oldest")
+            if fits_broadcast(spans):  # or else this join would itself shuffle the whole table
+                stored = stored.join(spans, "symbol").where("trade_date >= oldest")
         self._prices.add(downloads.merge_outcomes(stored, incoming, merge_no), merge_no)
         return merge_no
 

@@ -25,7 +25,7 @@ def price_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_price_downloads(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Upsert the downloads into the stored table `prices`, and return it with what the merge did to each row."""
     files = RestoredArchive(read_table(spark, data_dir, "price_files")).read()
-    return _open_store(spark, data_dir, out_dir).merge(files).drop("fetched_at")
+    return _open_store(spark, data_dir, out_dir).merge(files, already_spread=True).drop("fetched_at")
 
 
 def refresh_calibration(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

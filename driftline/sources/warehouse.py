@@ -127,13 +127,18 @@ class Table:
         oldest, newer = [own[0] for own in pieces.values()], [name for own in pieces.values() for name in own[1:]]
         if not self.key or not newer:
             return load(oldest + newer)
+        settled = [own[0] for own in pieces.values() if len(own) == 1]
+        upserted = [own[0] for own in pieces.values() if len(own) > 1]
         # The oldest pieces are the bulk of the table; they need no shuffle while the newer ones are small.
-        bulk, rivals = load(oldest), load(newer, f"{_VERSION_OF_FILE} AS _version")
+        bulk, rivals = load(upserted), load(newer, f"{_VERSION_OF_FILE} AS _version")
         changed = rivals.select(*self.key)
         if self.precedence:
             rivals = rivals.unionByName(bulk.join(changed, list(self.key), "left_semi"), allowMissingColumns=True)
-        winners = latest_per_key(rivals, self.key, [*self.precedence, "_version"]).drop("_version")
-        return bulk.join(changed, list(self.key), "left_anti").unionByName(winners)
+        # A write holds a key once, so the rows of a partition's only upsert have no rivals among themselves.
+        if self.precedence or len(newer) > len(upserted):
+            rivals = latest_per_key(rivals, self.key, [*self.precedence, "_version"])
+        current = bulk.join(changed, list(self.key), "left_anti").unionByName(rivals.drop("_version"))
+        return current.unionByName(load(settled)) if settled else current
 
     def _bucket_and_period(self, columns: Sequence[str]) -> tuple[Column, Column]:
         """Where a row lies, as far as these of its columns tell; what they don't tell is null."""

@@ -12,7 +12,46 @@ from driftline.sources.catalog import read_table
 from driftline.sources.price_folders import RestoredArchive, fetch_files, read_folders
 from driftline.sources.warehouse import Warehouse
 from tests.awkward_market import HEADER, price_file, write_awkward_market
-from tests.support import NOON, Interrupted, add_file, assert_same_rows, by_sql, frame, interrupted_at, rows_of
+from tests.support import (
+    NOON,
+    NOTHING_IS_SMALL,
+    Interrupted,
+    add_file,
+    assert_same_rows,
+    bars,
+    by_sql,
+    day,
+    frame,
+    interrupted_at,
+    rows_of,
+)
+
+SIZES = {
+    "small": {},
+    "many bars": {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"},
+    "many symbols": NOTHING_IS_SMALL,
+}
+
+
+@pytest.fixture(params=SIZES)
+def odd_downloads(request, tmp_path, configure):
+    """A data folder with null keys, repeats and an empty file, under the plans for each size of data."""
+    for setting in SIZES[request.param].items():
+        configure(*setting)
+    stored = [*bars("A", {0: 1.0, 1: 2.0, 2: 3.0, 3: 4.0}), *bars("B", {0: 5.0}), *bars(None, {0: 6.0})]
+    stored += [(7, "A", None, *[7.0] * 4, 1, NOON), (8, "C", day(0), *[8.0] * 4, 1, None)]
+    # Damaged files, made up for the test.
+    lines = {
+        ("x/daily_A.csv", 1): [f"{day(2)},3,3,3,3,1", f"{day(3)},4,4,4,,1", f"{day(4)},1,1,1,1,1", "no date"],
+        ("y/daily_A.csv", 1): [f"{day(4)},9,9,9,9,1"],
+        ("x/daily_B.csv", -1): [f"{day(0)},9,9,9,9,1"],
+        ("x/daily_C.csv", -1): [f"{day(0)},9,9,9,9,1"],
+        ("x/daily_D.csv", 1): [],
+    }
+    files = [(path, NOON + timedelta(days), "\n".join([HEADER, *own])) for (path, days), own in lines.items()]
+    add_file(tmp_path, "daily_prices", stored * 2)
+    add_file(tmp_path, "price_files", files * 2)
+    return tmp_path
 
 
 def test_a_bad_field_is_null_but_a_bad_date_rejects_the_line(spark):
@@ -91,6 +130,19 @@ def test_merging_the_same_files_again_changes_no_value(spark, awkward_market, tm
     assert {row.outcome for row in again.collect()} == {"kept", "stale", "unchanged"}
 
 
+def test_a_merge_copes_with_null_keys_repeats_and_empty_files(spark, odd_downloads):
+    assert rows_of(merge_price_downloads(spark, odd_downloads), "symbol", "trade_date", "close_price", "outcome") == [
+        (None, day(0), 6.0, "kept"),
+        ("A", day(0), 1.0, "kept"),
+        ("A", day(1), 2.0, "kept"),
+        ("A", day(2), 3.0, "unchanged"),
+        ("A", day(3), None, "updated"),
+        ("A", day(4), 9.0, "inserted"),
+        ("B", day(0), 5.0, "stale"),
+        ("C", day(0), 9.0, "updated"),
+    ]
+
+
 def test_a_refresh_survives_a_stop_and_then_touches_only_changed_symbols(spark, tmp_path):
     data_dir, out_dir = tmp_path / "data", tmp_path / "out"
     write_awkward_market(data_dir)

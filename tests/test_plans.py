@@ -16,6 +16,20 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def all_plans_of(spark, awkward_market, capsys, monkeypatch):
+    """Runs a job, and gives the plan of every table that it writes and then that of its result."""
+
+    def run(name):
+        plans, writer_of = [], type(spark.range(0)).write.fget
+        recording = property(lambda rows: plans.append(plan_of(rows, capsys)) or writer_of(rows))
+        monkeypatch.setattr(type(spark.range(0)), "write", recording)
+        plans.append(plan_of(QUERIES[name](spark, awkward_market), capsys))
+        return plans
+
+    return run
+
+
 def test_versions_are_reduced_before_the_shuffle_and_only_needed_columns_are_read(spark, market, capsys):
     plan = plan_of(QUERIES["calibration"](spark, market), capsys)
     assert "partial_max" in plan.rpartition("Exchange")[2]
@@ -48,6 +62,15 @@ def test_a_backtest_scans_the_delivered_paths_once(spark, awkward_market, capsys
     assert len(re.findall(r"FileScan parquet \[path_id#\d+L,symbol#\d+,day_no", "".join(plans))) == 1
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_merge_does_not_shuffle_rows_that_already_lie_where_they_are_needed(all_plans_of):
+    seeding, parsing, _, upsert, reading = all_plans_of("merge_price_downloads")
+    assert "partial_max" in seeding.rpartition("Exchange")[2]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", parsing) == ["symbol", "location"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", upsert) == ["_part", "symbol"]
+    assert reading.count("Exchange") == 2
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_bucketed_table_is_joined_without_shuffling_it(spark, capsys):
     stored = store_bucketed(spark.range(100).selectExpr("string(id % 7) AS symbol", "id AS n"), "symbol", "n")

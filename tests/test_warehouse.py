@@ -1,5 +1,6 @@
 """Result tables and working folders."""
 
+import re
 from pathlib import Path
 from string import ascii_uppercase
 from types import SimpleNamespace
@@ -91,6 +92,23 @@ def test_a_small_batch_reads_and_folds_only_its_own_partition(spark, tmp_path):
     assert rows_of(reopened.read().groupBy("batch").count()) == [(0, 2 * len(ascii_uppercase) - 1), (last, 1)]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_reading_joins_only_the_upserted_partitions_and_keeps_null_keys(spark, tmp_path, capsys):
+    def prices(*rows):
+        return frame(spark, rows, "symbol string, trade_date date, batch int")
+
+    untouched = [(None, day(0), 0), ("A", None, 0), ("A", day(-800), 0), ("A", day(-400), 0)]
+    table = Table(spark, str(tmp_path), ["symbol", "trade_date"], buckets=1)
+    table.add(prices(*untouched, ("A", day(0), 0)))
+    table.add(prices(("A", day(0), 1), ("B", day(0), 1)))
+    assert rows_of(table.read()) == [*untouched, ("A", day(0), 1), ("B", day(0), 1)]
+
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"InMemoryFileIndex\((\d+) paths", plan) == ["1", "1", "1", "3"]
+    assert "Aggregate" not in plan
+
+
 def test_tidying_removes_only_superseded_writes_of_the_same_object(spark, rows, tmp_path, monkeypatch):
     monkeypatch.setattr(warehouse, "FOLD_EVERY", 3)
     Table(spark, str(tmp_path), ["key"]).add(rows((1, 0, "from an earlier run")))
