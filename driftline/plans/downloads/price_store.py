Shuffle the merged closes once in refresh_calibration

Symptom: refresh_calibration wrote 720 MB of shuffle and read 702 MB for 0.07 GB of input.
Evidence: After the merge, 266 MB went into resolving the price table's versions three times: twice to list the changed symbols, and once by symbol and date between two shuffles by symbol.
Fix: List the changed symbols once, without resolving versions, and choose each latest close within the one shuffle by symbol that the returns need. The joins there hash their one row per symbol, so the closes are sorted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1136 -> 872 s, shuffle 8.27 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.89 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 672 -> 369 MB; at 6 GB of input CPU 5092 -> 3765 s, shuffle 52.83 -> 33.39 GB, spill 4.08 -> 0.00 GB, read 16.97 -> 12.39 GB, longest task 36 -> 13 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 1051 -> 826 s, shuffle 7.82 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 1.80 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 672 -> 369 MB.

@@ -7,7 +7,8 @@ from driftline.operators import downloads, history
 from driftline.operators.calibration import MODEL_COLUMNS, calibrate
 from driftline.operators.history import BAR_KEY
 from driftline.operators.sizes import fits_broadcast, fits_one_task
-from driftline.operators.skew import store_bucketed
+from driftline.operators.skew import spread, store_bucketed
+from driftline.operators.versions import latest_per_key
 from driftline.sources.warehouse import Warehouse
 from driftline.sources.workspace import materialize
 
@@ -56,9 +57,11 @@ class PriceStore:
         seen = self._models.version()
 
         self._merge(files)
-        changed = self._prices.read().where(F.col("changed_in") > seen).select("symbol").distinct()
-        old = self._models.read().selectExpr("symbol", *as_old)
-        self._store_models(_calibrate(self._prices.read(only=changed)).join(old, "symbol", "left"))
+        # A bar's `changed_in` never falls, so its replaced versions name no further symbol.
+        changes = self._prices.read(keep_replaced=True).where(F.col("changed_in") > seen)
+        changed = materialize(changes.select("symbol").distinct())
+        old = self._models.read().selectExpr("symbol", *as_old).hint("shuffle_hash")
+        self._store_models(_calibrate(self._closes_of(changed)).join(old, "symbol", "left"))
 
         before = [f"IF(merge_no > {seen}, old_{name}, {name}) AS old_{name}" for name in _TRACKED]
         return self._models.read().selectExpr("symbol", f"merge_no > {seen} AS refreshed", *MODEL_COLUMNS, *before)
@@ -76,6 +79,16 @@ class PriceStore:
         self._prices.add(downloads.merge_outcomes(stored, incoming, merge_no), merge_no)
         return merge_no
 
+    def _closes_of(self, symbols: DataFrame) -> DataFrame:
+        """The current closes of these symbols, chosen within the one shuffle by symbol that their returns need.
+
+        Folds keep the stored versions of a bar few, so the calendar still bounds a symbol's rows.
+        """
+        if not fits_broadcast(symbols):
+            symbols = symbols.hint("shuffle_hash")  # a merge join would sort all closes a second time
+        versions = self._prices.read(only=symbols, keep_replaced=True).select(*BAR_KEY, "close_price", "merge_no")
+        return latest_per_key(spread(versions, "symbol"), BAR_KEY, ["merge_no"])
+
     def _store_models(self, models: DataFrame) -> None:
         """Upsert models under the number of the latest merge, which they take into account."""
         merge_no = self._prices.version()

@@ -98,12 +98,16 @@ class Table:
             self.fold()
         return added
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, just those that match one of its rows on some key columns."""
+    def read(self, only: DataFrame | None = None, keep_replaced: bool = False) -> DataFrame:
+        """The current rows; with `only`, just those that match one of its rows on some key columns.
+
+        With `keep_replaced`, rows that were replaced since their partition's last fold come too. That saves
+        a shuffle by the whole key for a caller who can tell the versions apart, or needn't.
+        """
         pieces = self._pieces()
         if only is not None and len(pieces) > 1:
             pieces = self._holding(pieces, only)
-        return self._current(pieces, only)
+        return self._current(pieces, only, keep_replaced)
 
     def written_after(self, version: int) -> DataFrame:
         """All rows added by the writes after `version`; a key may repeat."""
@@ -119,13 +123,13 @@ class Table:
         folded = self._current({partition: own for partition, own in pieces.items() if partition not in kept})
         self._write(folded, self.version(), is_full=True, kept=kept)
 
-    def _current(self, pieces: _Pieces, only: DataFrame | None = None) -> DataFrame:
+    def _current(self, pieces: _Pieces, only: DataFrame | None = None, keep_replaced: bool = False) -> DataFrame:
         def load(folders: list[str], *extra: str) -> DataFrame:
             rows = self._load(folders).selectExpr("*", *extra)
             return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)
 
         oldest, newer = [own[0] for own in pieces.values()], [name for own in pieces.values() for name in own[1:]]
-        if not self.key or not newer:
+        if keep_replaced or not self.key or not newer:
             return load(oldest + newer)
         settled = [own[0] for own in pieces.values() if len(own) == 1]
         upserted = [own[0] for own in pieces.values() if len(own) > 1]

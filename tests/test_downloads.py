@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from driftline.operators import downloads
+from driftline.plans.downloads.price_store import PriceStore
 from driftline.plans.downloads.queries import ingest_price_files, merge_price_downloads, refresh_calibration
-from driftline.sources.catalog import read_table
+from driftline.sources.catalog import SCHEMAS, read_table
 from driftline.sources.price_folders import RestoredArchive, fetch_files, read_folders
-from driftline.sources.warehouse import Warehouse
+from driftline.sources.warehouse import FOLD_EVERY, Warehouse
 from tests.awkward_market import HEADER, price_file, write_awkward_market
 from tests.support import (
     NOON,
@@ -143,6 +144,39 @@ def test_a_merge_copes_with_null_keys_repeats_and_empty_files(spark, odd_downloa
     ]
 
 
+def test_a_refresh_copes_with_null_keys_repeats_and_empty_files(spark, odd_downloads):
+    assert rows_of(refresh_calibration(spark, odd_downloads), "symbol", "refreshed", "n_returns", "last_close") == [
+        (None, False, 0, 6.0),
+        ("A", True, 2, 9.0),
+        ("B", False, 0, 5.0),
+        ("C", True, 0, 9.0),
+    ]
+
+
+@pytest.mark.parametrize("job", [merge_price_downloads, refresh_calibration])
+@pytest.mark.usefixtures("nothing_is_small")
+def test_without_downloads_the_stored_rows_stay(spark, tmp_path, job):
+    add_file(tmp_path, "daily_prices", bars("A", {0: 1.0}))
+    add_file(tmp_path, "price_files", [])
+    assert rows_of(job(spark, tmp_path), "symbol") == [("A",)]
+
+
+@pytest.mark.parametrize("fold_every", [3, FOLD_EVERY])
+def test_a_refresh_takes_the_last_closes_of_all_merges_since_the_one_before(spark, tmp_path, monkeypatch, fold_every):
+    def download(symbol, hour, close):
+        file = (f"x/daily_{symbol}.csv", NOON + timedelta(hours=hour), price_file([close]))
+        return frame(spark, [file], SCHEMAS["price_files"])
+
+    monkeypatch.setattr("driftline.sources.warehouse.FOLD_EVERY", fold_every)
+    first_bars = frame(spark, [bar for symbol in "ABC" for bar in bars(symbol, {0: 9.0})], SCHEMAS["daily_prices"])
+    store = PriceStore(Warehouse(spark, tmp_path, tidy=True), first_bars)
+    store.refresh(download("A", 1, 8.0))
+    store.merge(download("B", 2, 7.0))
+    store.merge(download("C", 3, 6.0))
+    models = store.refresh(download("C", 4, 5.0))
+    assert rows_of(models, "symbol", "refreshed", "last_close") == [("A", False, 8), ("B", True, 7), ("C", True, 5)]
+
+
 def test_a_refresh_survives_a_stop_and_then_touches_only_changed_symbols(spark, tmp_path):
     data_dir, out_dir = tmp_path / "data", tmp_path / "out"
     write_awkward_market(data_dir)

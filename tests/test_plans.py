@@ -71,6 +71,15 @@ def test_a_merge_does_not_shuffle_rows_that_already_lie_where_they_are_needed(al
     assert reading.count("Exchange") == 2
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_refresh_shuffles_and_sorts_the_merged_closes_once(all_plans_of):
+    *_, recalibration, _ = all_plans_of("refresh_calibration")
+    # One exchange each for the closes, the changed symbols and the old statistics.
+    assert recalibration.count("Exchange hashpartitioning(symbol") == 3
+    assert recalibration.count("Sort [") == 1
+    assert not re.search("open_price|volume", recalibration)
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_bucketed_table_is_joined_without_shuffling_it(spark, capsys):
     stored = store_bucketed(spark.range(100).selectExpr("string(id % 7) AS symbol", "id AS n"), "symbol", "n")
